@@ -1,0 +1,27 @@
+"""Exact, mergeable counting of distinct orders.
+
+Order ids are cut into blocks of 64, and the orders seen in a block are the bits of one bigint.
+Sets merge with ``bit_or`` and are counted with ``bit_count``. Tills number orders consecutively,
+so far fewer rows are shuffled than by ``count_distinct``, and never more. Several conditional
+counts share one pass, where ``count_distinct`` would copy every line once for each of them.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
+
+_BLOCK_BITS = 6
+
+
+def order_block_and_bit(order_id: Column, id_type: DataType) -> tuple[Column, Column]:
+    """The block of an order and its bit there. An id that is no integer has a block to itself."""
+    one = F.lit(1).cast("bigint")
+    if not isinstance(id_type, IntegralType):
+        return order_id, one
+    place = F.pmod(order_id, 2**_BLOCK_BITS).cast("int")
+    return F.shiftright(order_id, _BLOCK_BITS), F.call_function("shiftleft", one, place)
+
+
+def count_orders(bits: Column | str) -> Column:
+    """Aggregate: the number of orders, over rows that each hold all the bits of one block."""
+    return F.coalesce(F.sum(F.bit_count(bits)), F.lit(0))
