@@ -1,6 +1,5 @@
 """Store, product, date and location dimensions, and their surrogate keys."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +11,6 @@ from tillstar.operators.joins import require_unique_keys
 from tillstar.operators.ranking import with_place
 from tillstar.operators.staging import union_all
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Dimension:

@@ -36,14 +36,16 @@ def load_workbooks(
     sheet_name: str = DEFAULT_SHEET,
     *,
     strict: bool = False,
+    free_form: bool = False,
     city_regions: DataFrame | None = None,
 ) -> LoadResult:
     """Validate and clean the workbooks in a folder, build their star and publish it as CSV.
 
     A workbook with any fault is left out whole and listed in ``RejectedWorkbooks``; with
-    ``strict`` it stops the run instead. ``city_regions`` adds the location dimension.
+    ``strict`` it stops the run instead. ``free_form`` also accepts dates and times whose layout
+    has to be inferred, and ``city_regions`` adds the location dimension.
     """
-    screening = screen_workbooks(read_files(spark, input_folder), sheet_name)
+    screening = screen_workbooks(read_files(spark, input_folder), sheet_name, free_form)
     log_findings(log, "Rejected workbooks", screening.rejected, "the RejectedWorkbooks table")
     if strict and (first := screening.rejected.orderBy("source_file").first()):
         raise ValidationError(f"A workbook is rejected: {first.asDict()}")
@@ -70,6 +72,7 @@ def load_table(
     file_format: str = "parquet",
     *,
     strict: bool = False,
+    free_form: bool = False,
     city_regions: DataFrame | None = None,
 ) -> LoadResult:
     """Clean a raw sales table, build its star and publish it with the invalid rows as ``Quarantine``.
@@ -77,7 +80,7 @@ def load_table(
     Raises, writing nothing, for doubled or missing columns, for a table without rows and, with
     ``strict``, for any invalid row.
     """
-    feed = clean_feed(raw)
+    feed = clean_feed(raw, free_form)
     feed.require_rows()
     if strict:
         feed.require_valid()

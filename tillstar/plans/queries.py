@@ -11,7 +11,7 @@ from tillstar.model.dimensions import PRODUCT, STORE
 from tillstar.model.star import FACT_TABLE, Star, read_star
 from tillstar.operators.staging import union_all
 from tillstar.plans import incremental
-from tillstar.plans.dashboard import refresh_dashboard
+from tillstar.plans.dashboard import load_star_csv, refresh_dashboard
 from tillstar.plans.load import load_table, load_workbooks
 from tillstar.plans.publish import publish_star
 from tillstar.quality.cleaning import valid_lines
@@ -45,6 +45,13 @@ def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star and load it back: every line with the attributes of all three dimensions."""
+    export = publish_star(read_star(spark, data_dir), new_folder(spark, "star-csv"), "csv")
+    star = load_star_csv(spark, export.root)
+    return star.lines(*star.stores.columns, *star.products.columns, *star.dates.columns)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star, refresh all four pages from the export, and return their cards as one row."""
     export = publish_star(read_star(spark, data_dir), new_folder(spark, "star-csv"), "csv")

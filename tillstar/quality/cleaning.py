@@ -126,6 +126,11 @@ def rule_order(rule: Column) -> Column:
     return F.array_position(F.lit(list(RULES)), rule)
 
 
+def rule_at(order: Column) -> Column:
+    """The rule at a place in :data:`RULES`, null for a null place."""
+    return F.get(F.lit(list(RULES)), (order - 1).cast("int"))
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The valid rows among judged rows, without the verdict columns."""
     return judged.where(is_valid()).drop("failed_rule", "hour_repaired", "raw")

@@ -15,18 +15,18 @@ from tillstar.functions.text import fits, trim_text
 from tillstar.functions.times import SECONDS_PER_HOUR, format_time
 from tillstar.operators.staging import computed_once
 from tillstar.quality.cleaning import standardize_dates, standardize_times
-from tillstar.schema import ROW_LOCATOR
+from tillstar.schema import ROW_LOCATOR, TEXT
 
 # Two-digit years from this one on lie in the 1900s, as in POSIX.
 _FIRST_YEAR_OF_LAST_CENTURY = 69
 
 _HALF_DAY = r"\s*[ap]\.?m\b\.?"
-_ZONE = r"(?:\s*(?:z|utc|gmt|[acemnp][sd]t)\b)?(?:\s*[+-]\d\d:?\d\d\b)?"
 _CLOCK = (
     rf"(?<![\d:])\d{{1,2}}:\d{{1,2}}(?::\d{{1,2}}(?:[.,]\d+)?)?(?![\d:])(?:{_HALF_DAY})?"
     rf"|(?<![\d.:])\d{{1,2}}(?:\.\d\d){{0,2}}(?:\s*o'?clock)?{_HALF_DAY}"
     r"|(?<![\d.:])\d{1,2}\s*(?:h\s?\d\d\b|h\b|o'?clock)"
 )
+_ZONED_CLOCK = rf"(?:{_CLOCK})(?:\s*(?:z|utc|gmt|[acemnp][sd]t)\b)?(?:\s*[+-]\d\d:?\d\d\b)?"
 _WEEKDAY = "|".join([*DAY_NAMES, *(name[:3] for name in DAY_NAMES), "tues", "thur", "thurs"]).lower()
 
 # Rewritten first, in this order, so that the patterns above meet fewer forms.
@@ -45,22 +45,34 @@ _REWRITES = (
 
 def recover_dates_and_times(raw: DataFrame) -> DataFrame:
     """Each row's date and time, with how they were read: ``listed``, ``inferred`` or ``unreadable``."""
-    texts = {f"{column}_text": _typed_text(raw, column) for column in ("order_date", "order_time")}
-    rows = raw.select(*ROW_LOCATOR, "order_date", "order_time", "order_hour").withColumns(texts)
-    rows = computed_once(standardize_times(computed_once(standardize_dates(rows))))
-    rows = computed_once(_infer_times(computed_once(_infer_dates(rows))))
-
-    def how(listed: str, inferred: str) -> Column:
-        read = F.when(F.col(listed).isNotNull(), "listed").when(F.col(inferred).isNotNull(), "inferred")
-        return read.otherwise("unreadable")
-
-    return rows.select(
-        *ROW_LOCATOR,
-        F.coalesce("order_date", "inferred_date").alias("order_date"),
-        how("order_date", "inferred_date").alias("date_layout"),
-        F.coalesce("order_time", format_time(F.col("inferred_time"))).alias("order_time"),
-        how("order_time", "inferred_time").alias("time_layout"),
-    )
+    columns = []
+    for part in ("date", "time"):
+        listed, inferred = F.col(f"order_{part}"), F.col(f"inferred_{part}")
+        layout = F.when(listed.isNotNull(), "listed").when(inferred.isNotNull(), "inferred").otherwise("unreadable")
+        columns += [F.coalesce(listed, inferred).alias(f"order_{part}"), layout.alias(f"{part}_layout")]
+    readings = _read_both_ways(raw.select(*ROW_LOCATOR, "order_date", "order_time", "order_hour"))
+    return readings.select(*[f"sent.{column}" for column in ROW_LOCATOR], *columns)
+
+
+def with_recovered_cells(raw: DataFrame) -> DataFrame:
+    """The raw rows with each inferred date and time rewritten as ISO text, so that cleaning accepts it."""
+    sent = F.col("sent")
+    for part in ("date", "time"):
+        column, text = f"order_{part}", F.col(f"inferred_{part}").cast("string")
+        if isinstance(raw.schema[column].dataType, StructType):
+            sent = sent.withField(f"{column}.cell", F.coalesce(text, f"sent.{column}.cell"))
+        elif raw.schema[column].dataType == TEXT:
+            sent = sent.withField(column, F.coalesce(text, f"sent.{column}"))
+    return _read_both_ways(raw).select(sent.alias("sent")).select("sent.*")
+
+
+def _read_both_ways(raw: DataFrame) -> DataFrame:
+    """Each row as ``sent``, with its date and time read by the accepted layouts and, failing that, inferred."""
+    texts = [_typed_text(raw, column).alias(f"{column}_text") for column in ("order_date", "order_time")]
+    rows = raw.select(F.struct("*").alias("sent"), "order_date", "order_time", "order_hour", *texts)
+    for step in (standardize_dates, standardize_times, _infer_dates, _infer_times):
+        rows = computed_once(step(rows))
+    return rows
 
 
 def _typed_text(raw: DataFrame, column: str) -> Column:
@@ -82,11 +94,15 @@ def _real_date(year: Column, month: Column, day: Column) -> Column:
     return F.regexp_substr(iso, F.lit(rf"\A{ISO_DATE}\z")).try_cast("date")
 
 
+def _numbers(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\d+"), 0)
+
+
 def _infer_dates(rows: DataFrame) -> DataFrame:
-    text = F.col("order_date_text")
+    text, without_time = F.col("order_date_text"), F.regexp_replace(_unread_text("order_date"), _ZONED_CLOCK, " ")
     parts = computed_once(
-        rows.withColumn("order_date_text", F.regexp_replace(_unread_text("order_date"), f"(?:{_CLOCK}){_ZONE}", " "))
-        .withColumns({"numbers": F.regexp_extract_all(text, F.lit(r"\d+"), 0), "word": F.regexp_replace(text, "[^a-z]", "")})
+        rows.withColumn("order_date_text", without_time)
+        .withColumns({"numbers": _numbers(text), "word": F.regexp_replace(text, "[^a-z]", "")})
         .withColumn("month", month_number(F.col("word")).cast("string"))
     )
     first, second, third = (F.get("numbers", index) for index in range(3))
@@ -105,16 +121,12 @@ def _infer_dates(rows: DataFrame) -> DataFrame:
 
 def _infer_times(rows: DataFrame) -> DataFrame:
     clock = F.col("order_time_text")
-    parts = computed_once(
-        rows.withColumn("order_time_text", F.regexp_extract(_unread_text("order_time"), _CLOCK, 0)).withColumn(
-            "numbers", F.slice(F.regexp_extract_all(clock, F.lit(r"\d+"), 0), 1, 3).cast("array<int>")
-        )
-    )
+    clocks = rows.withColumn("order_time_text", F.regexp_extract(_unread_text("order_time"), _CLOCK, 0))
+    parts = computed_once(clocks.withColumn("numbers", F.slice(_numbers(clock), 1, 3).cast("array<int>")))
     stated = F.get("numbers", 0)
     minute, second = (F.coalesce(F.get("numbers", index), F.lit(0)) for index in (1, 2))
-    hour = (
-        F.when(~clock.rlike(_HALF_DAY), stated)
-        .when(stated.between(1, 12), stated % 12 + F.when(clock.contains("p"), 12).otherwise(0))
-    )
+    half_day = F.when(clock.contains("p"), 12).otherwise(0)
+    hour = F.when(~clock.rlike(_HALF_DAY), stated).when(stated.between(1, 12), stated % 12 + half_day)
     seconds = F.when((hour < 24) & (minute < 60) & (second < 60), hour * SECONDS_PER_HOUR + minute * 60 + second)
-    return parts.withColumn("inferred_time", seconds).drop("numbers")
+    timed = parts.withColumn("inferred_time", seconds).drop("numbers")
+    return timed.withColumn("inferred_time", format_time(F.col("inferred_time")))

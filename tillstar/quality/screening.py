@@ -1,6 +1,5 @@
 """Accepting or rejecting delivered workbooks, each as a whole."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_money
 from tillstar.quality.cleaning import accepted, judge_rows
+from tillstar.quality.free_form import with_recovered_cells
 from tillstar.quality.validation import gate_files
 from tillstar.schema import DEFAULT_SHEET
 from tillstar.sources.scratch import stored
 from tillstar.sources.workbooks import scan_sheets
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Screening:
@@ -30,13 +28,13 @@ class Screening:
         return self.ledger.where(F.col("status") != "loaded").select("source_file", *failure)
 
 
-def screen_workbooks(files: DataFrame, sheet_name: str = DEFAULT_SHEET) -> Screening:
+def screen_workbooks(files: DataFrame, sheet_name: str = DEFAULT_SHEET, free_form: bool = False) -> Screening:
     """Accept the workbooks whose structure is sound and whose every row is valid.
 
     The ledger's ``status`` is ``loaded``, ``invalid_rows``, or what is wrong with the structure.
     """
     scan = scan_sheets(files, sheet_name)
-    judged = stored(judge_rows(scan.rows))
+    judged = stored(judge_rows(with_recovered_cells(scan.rows) if free_form else scan.rows))
     totals = judged.groupBy("source_file").agg(sum_money("revenue").alias("revenue"), F.count_if("hour_repaired").alias("repaired"))
     passed = F.col("passed")
     ledger = stored(

@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import ValidationError
 from tillstar.operators.staging import spine, union_all
-from tillstar.quality.cleaning import RULES, accepted, broken_rules, cell_text, is_valid, judge_rows, rule_order
+from tillstar.quality.cleaning import (
+    RULES,
+    accepted,
+    broken_rules,
+    cell_text,
+    is_valid,
+    judge_rows,
+    rule_at,
+    rule_order,
+)
+from tillstar.quality.free_form import with_recovered_cells
 from tillstar.quality.headings import conform_columns, with_row_locator
 from tillstar.schema import CELL_COLUMNS, ROW_LOCATOR
 from tillstar.sources.publication import Publication
@@ -54,9 +64,14 @@ class CleanedFeed:
         raise ValidationError(f"Missing or invalid {rule} at {places}")
 
 
-def clean_feed(table: DataFrame) -> CleanedFeed:
-    """Check the columns of any raw sales table and clean it, counting as it goes. Extra columns stay."""
+def clean_feed(table: DataFrame, free_form: bool = False) -> CleanedFeed:
+    """Check the columns of any raw sales table and clean it, counting as it goes. Extra columns stay.
+
+    ``free_form`` also accepts dates and times whose layout has to be inferred.
+    """
     raw = with_row_locator(conform_columns(table))
+    if free_form:
+        raw = with_recovered_cells(raw)
     others = [f"`{column.replace('`', '``')}`" for column in raw.columns if column not in CELL_COLUMNS]
     counts = Observation()
     judged = judge_rows(raw, others, with_raw_cells=True).observe(
@@ -71,9 +86,9 @@ def clean_feed(table: DataFrame) -> CleanedFeed:
     return feed
 
 
-def clean_sales(table: DataFrame) -> DataFrame:
+def clean_sales(table: DataFrame, free_form: bool = False) -> DataFrame:
     """Every row of a raw sales table, cleaned. Raises if there is none or if any breaks a rule."""
-    feed = clean_feed(table)
+    feed = clean_feed(table, free_form)
     feed.require_rows()
     feed.require_valid()
     return feed.lines
@@ -153,7 +168,7 @@ def gate_files(judged: DataFrame) -> DataFrame:
         "source_file",
         "row_count",
         F.col("rule").isNull().alias("passed"),
-        F.element_at(F.lit(list(RULES)), F.col("rule").cast("int")).alias("failed_rule"),
+        rule_at(F.col("rule")).alias("failed_rule"),
         F.coalesce("failed", F.lit(0)).alias("failed_rows"),
         "sample_rows",
     )

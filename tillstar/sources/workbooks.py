@@ -4,7 +4,7 @@ A workbook is a zip file and cannot be split, so one task reads it; the format i
 sheet at about a million rows. Everything after decoding is spread over the cluster again.
 """
 
-import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -21,8 +21,6 @@ from tillstar.schema import CELL_COLUMNS, DEFAULT_SHEET, ROW_LOCATOR, SHEET_HEAD
 from tillstar.sources.scratch import stored
 from tillstar.sources.xlsx import DECODED, decode_workbooks
 
-log = logging.getLogger(__name__)
-
 _MILLIS_PER_DAY = 1_000 * SECONDS_PER_DAY
 _DAYS_TO_1904 = (date(1904, 1, 1) - SERIAL_EPOCH).days
 
@@ -49,8 +47,11 @@ def check_structure(files: DataFrame, sheet_name: str = DEFAULT_SHEET) -> DataFr
     return _judge_sheets(_decode(files, sheet_name, with_rows=False)).drop("places", "counts_from_1904")
 
 
-def scan_sheets(files: DataFrame, sheet_name: str = DEFAULT_SHEET) -> WorkbookScan:
-    """Read the required columns of every sound workbook, by heading. Nothing is validated yet."""
+def scan_sheets(files: DataFrame, sheet_name: str = DEFAULT_SHEET, null_values: Collection[str] = ()) -> WorkbookScan:
+    """Read the required columns of every sound workbook, by heading. Nothing is validated yet.
+
+    Only empty and error cells are null, since "N/A" can be a real size. ``null_values`` adds to them.
+    """
     decoded = stored(_decode(files, sheet_name, with_rows=True))
     sheets = _judge_sheets(decoded.where(F.col("source_row").isNull()))
     layouts = sheets.where(F.col("status") == "ok").select("source_file", "places", "counts_from_1904")
@@ -59,6 +60,8 @@ def scan_sheets(files: DataFrame, sheet_name: str = DEFAULT_SHEET) -> WorkbookSc
     columns = []
     for index, column in enumerate(CELL_COLUMNS):
         text, kind = (F.try_element_at(values, F.col("places")[index]) for values in ("cells", "kinds"))
+        if null_values:
+            text = F.when(~text.isin(*null_values), text)
         columns.append((_typed_cell(kind, text) if column in ("order_date", "order_time") else text).alias(column))
     return WorkbookScan(
         structure=sheets.drop("places", "counts_from_1904"),

@@ -11,7 +11,7 @@ from tillstar.functions.money import sum_money, sum_totals
 from tillstar.functions.order_sets import count_orders, order_block_and_bit
 from tillstar.model.measures import with_ratios
 from tillstar.model.star import Star
-from tillstar.quality.cleaning import RULES, judge_rows, valid_lines
+from tillstar.quality.cleaning import RULES, judge_rows, rule_at, valid_lines
 from tillstar.sources.publication import Draft
 from tillstar.streaming.sink import publish_batches, upsert_from_details
 
@@ -70,7 +70,7 @@ def feed_health(raw: DataFrame, output_folder: str, alert_above_percent: int = 5
 
     def summarize(details: DataFrame) -> DataFrame:
         rows, invalid, breaks = F.sum("row_count"), F.sum("invalid_rows"), F.array(*[F.sum(rule) for rule in RULES])
-        worst_rule = F.element_at(F.lit(list(RULES)), F.array_position(breaks, F.array_max(breaks)).cast("int"))
+        worst_rule = rule_at(F.array_position(breaks, F.array_max(breaks)))
         return details.groupBy(*keys).agg(
             F.count_distinct("source_file").alias("files"),
             rows.alias("row_count"),
