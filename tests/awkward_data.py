@@ -119,7 +119,13 @@ def _feed(chance: random.Random) -> list[dict]:
     def pick(good: list, bad: list):
         return chance.choice(bad if chance.random() < 0.03 else good)
 
-    arrivals = {"b.xlsx": 0, "B.xlsx": 0, "\N{CROISSANT}.xlsx": 1, "\N{FULLWIDTH LATIN CAPITAL LETTER A}": 1, "late": 80}
+    arrivals = {
+        "b.xlsx": 0,
+        "B.xlsx": 0,
+        "\N{CROISSANT}.xlsx": 1,
+        "\N{FULLWIDTH LATIN CAPITAL LETTER A}": 1,
+        "late": 80,
+    }
     rows = [
         raw_row(
             number,

@@ -134,7 +134,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     expected = duck(data_dir).execute(sql)
-    assert result.dtypes == [(name, str(kind).lower().replace("varchar", "string")) for name, kind, *_ in expected.description]
+    columns = [(name, str(kind).lower().replace("varchar", "string")) for name, kind, *_ in expected.description]
+    assert result.dtypes == columns
     assert_same_rows(result, expected.fetchall())
 
 

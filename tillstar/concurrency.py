@@ -1,7 +1,9 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,5 +13,10 @@ from pyspark.sql import SparkSession
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of the actions, in order. A small table's job then does not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Any], Any], inputs: Mapping[str, Any]) -> dict[str, Any]:
+    """The result of one action for each of several named inputs, under the same names."""
+    return dict(zip(inputs, concurrently(spark, *(partial(action, given) for given in inputs.values()))))

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 _ROWS_LOGGED = 200
 
@@ -10,8 +10,12 @@ _ROWS_LOGGED = 200
 def log_findings(log: logging.Logger, title: str, findings: DataFrame, kept_in: str) -> None:
     """Log each row as a warning. A list too long for a log is cut, saying where all of it is kept."""
     rows = findings.orderBy(*findings.columns).take(_ROWS_LOGGED + 1)
-    lines = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items() if value is not None) for row in rows]
+    lines = [_describe(row) for row in rows]
     if len(lines) > _ROWS_LOGGED:
         lines[-1] = f"and more; all are in {kept_in}"
     if lines:
         log.warning("%s:\n  %s", title, "\n  ".join(lines))
+
+
+def _describe(row: Row) -> str:
+    return ", ".join(f"{name}={value!r}" for name, value in row.asDict().items() if value is not None)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 MONTH_NAMES = tuple("January February March April May June July August September October November December".split())
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-HOURS_PER_DAY = 24
+HOURS_PER_DAY, DAYS_PER_WEEK, MONTHS_PER_YEAR = 24, 7, 12
 
 # The first and last hour of each part of the trading day.
 TimeBands = Mapping[str, tuple[int, int]]
@@ -41,12 +41,12 @@ def calendar_parts(date: Column) -> dict[str, Column]:
 
 def month_index(date: Column | str) -> Column:
     """Months since January of year 0: a cheap grouping key on which "a year earlier" is minus 12."""
-    return F.year(date) * 12 + F.month(date) - 1
+    return F.year(date) * MONTHS_PER_YEAR + F.month(date) - 1
 
 
 def month_label(index: Column) -> Column:
     """A :func:`month_index` as ``yyyy-MM``."""
-    year, month = F.floor(index / 12).cast("string"), (index % 12 + 1).cast("string")
+    year, month = F.floor(index / MONTHS_PER_YEAR).cast("string"), (index % MONTHS_PER_YEAR + 1).cast("string")
     return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(month, 2, "0"))
 
 

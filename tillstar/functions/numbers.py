@@ -1,24 +1,25 @@
 """Numbers and whole numbers from raw cells."""
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import fits
-
-# Spark's own cast also takes "NaN", "inf", "3d" and hexadecimal, so the text is matched first.
-_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+from tillstar.functions.text import last_byte
 
 
 def finite(number: Column) -> Column:
-    """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    """The number as a double, or null for NaN and the infinities."""
+    # The remainder is NaN for those and the number itself otherwise. A condition would evaluate it twice.
+    return F.nanvl(number % math.inf, F.lit(None).cast("double"))
 
 
 def to_number(text: Column) -> Column:
-    """Trimmed decimal or scientific text as a finite double."""
-    return F.when(fits(text, _NUMBER), finite(text.cast("double")))
+    """Trimmed decimal or scientific text as a finite double, and anything else as null."""
+    # Spark's cast also takes "NaN", "-inf", "3d" and hexadecimal. These tests rule them out far faster than a pattern.
+    starts_and_ends_right = text.between("+", ":") & last_byte(text).between(b".", b"9")
+    is_hexadecimal = text.contains("x") | text.contains("X")
+    return F.when(starts_and_ends_right & ~is_hexadecimal, finite(text.try_cast("double")))
 
 
 def whole_number(number: Column, minimum: int | None = None, maximum: int | None = None) -> Column:

@@ -15,10 +15,15 @@ def trim_text(value: Column) -> Column:
     """The value as text without outer white space, or null if it is blank. Case and inner spaces stay."""
     text = value.cast("string")
     # Most cells start and end with visible ASCII, which is ten times cheaper to see than to trim.
-    unpadded = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    unpadded = text.between("!", "~") & last_byte(text).between(b"!", b"~")
     return F.when(unpadded, text).otherwise(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
 
 
+def last_byte(text: Column) -> Column:
+    """The last byte of the text in UTF-8, found without counting its characters."""
+    return F.substring(text.cast("binary"), -1, 1)
+
+
 def fits(text: Column, pattern: str) -> Column:
     """Whether the regular expression matches the whole text."""
     return text.rlike(rf"\A(?:{pattern})\z")

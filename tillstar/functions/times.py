@@ -65,7 +65,6 @@ def hour_of_time(seconds: Column) -> Column:
 
 def format_time(seconds: Column) -> Column:
     """Seconds since midnight as ``HH:mm:ss``."""
-    hour, minute, second = (
-        F.lpad(part.cast("string"), 2, "0") for part in (hour_of_time(seconds), F.floor(seconds / 60) % 60, seconds % 60)
-    )
+    parts = (hour_of_time(seconds), F.floor(seconds / 60) % 60, seconds % 60)
+    hour, minute, second = (F.lpad(part.cast("string"), 2, "0") for part in parts)
     return F.concat(hour, F.lit(":"), minute, F.lit(":"), second)

@@ -30,7 +30,8 @@ def _orders(star: Star) -> DataFrame:
 
 
 def _count_products(baskets: DataFrame) -> DataFrame:
-    return baskets.select(F.explode("products").alias("product"), "count").groupBy("product").agg(F.sum("count").alias("baskets"))
+    items = baskets.select(F.explode("products").alias("product"), "count")
+    return items.groupBy("product").agg(F.sum("count").alias("baskets"))
 
 
 def _count_partners(baskets: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def _count_partners(baskets: DataFrame) -> DataFrame:
     shuffled. The further pieces of a very wide basket go to other tasks.
     """
     size, start = F.size("products"), F.col("start")
-    pieces = baskets.where(size > 1).withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_PRODUCTS_PER_PIECE))))
+    starts = F.sequence(F.lit(1), size - 1, F.lit(_PRODUCTS_PER_PIECE))
+    pieces = baskets.where(size > 1).withColumn("start", F.explode(starts))
     return (
         pieces.where(start == 1)
         .unionByName(pieces.where(start > 1).repartition("products", "start"))
@@ -122,9 +124,8 @@ def suggest_add_ons(star: Star, per_product: int = 3, holdout_days: int = 90) ->
 
     Scored by how often a held-out basket holds a suggestion, against suggesting only best sellers.
     """
-    baskets = checkpointed(
-        _orders(star).withColumn("held_out", in_last_days(star, F.col("order_date"), holdout_days)).groupBy("held_out", "products").count()
-    )
+    held_out = in_last_days(star, F.col("order_date"), holdout_days)
+    baskets = checkpointed(_orders(star).withColumn("held_out", held_out).groupBy("held_out", "products").count())
     earlier = baskets.where(~F.col("held_out"))
     fallbacks = checkpointed(_other_best_sellers(_count_products(earlier), per_product))
 
@@ -156,12 +157,15 @@ def _other_best_sellers(products: DataFrame, count: int) -> DataFrame:
 
 
 def _hit_rates(baskets: DataFrame, suggestions: DataFrame, fallbacks: DataFrame) -> dict[str, float | None]:
-    def hit_rate(suggested: str) -> Column:
-        return F.sum(F.when(F.arrays_overlap("products", suggested), F.col("count")).otherwise(0)) / F.sum("count")
+    def hit_rate(offered: str) -> Column:
+        return F.sum(F.when(F.arrays_overlap("products", offered), F.col("count")).otherwise(0)) / F.sum("count")
 
-    offers = suggestions.groupBy("product").agg(F.collect_list("suggestion").alias("suggested")).join(fallbacks, "product")
+    suggested = suggestions.groupBy("product").agg(F.collect_list("suggestion").alias("suggested"))
+    offers = suggested.join(fallbacks, "product")
     cases = baskets.where(F.size("products") > 1).withColumn("product", F.explode("products")).join(offers, "product")
     scores = cases.agg(
-        F.sum("count").alias("cases"), hit_rate("suggested").alias("hit_rate"), hit_rate("best_sellers").alias("baseline_hit_rate")
+        F.sum("count").alias("cases"),
+        hit_rate("suggested").alias("hit_rate"),
+        hit_rate("best_sellers").alias("baseline_hit_rate"),
     )
     return scores.first().asDict()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import month_index, month_label
+from tillstar.functions.calendar import month_label
 from tillstar.model.star import Star
 from tillstar.model.summary import summarize
 from tillstar.sources.scratch import checkpointed
@@ -32,7 +32,7 @@ def demand_index(star: Star) -> DataFrame:
 
     Months that no chain of stores connects cannot be compared, so each such group is scaled alone.
     """
-    cells = checkpointed(summarize(star.with_attributes(month=month_index("order_date")), ["orders"], ["store_id", "month"]))
+    cells = checkpointed(summarize(star, ["orders"], ["store_id", "month_index"]).toDF("store_id", "month", "orders"))
     months = checkpointed(cells.groupBy("month").agg(F.count("*").alias("stores"), F.sum("orders").alias("orders")))
     # Stores that sell in the same months act as one.
     calendars = checkpointed(
@@ -43,8 +43,9 @@ def demand_index(star: Star) -> DataFrame:
     )
     totals = dict(sorted(months.select("month", "orders").collect()))
     indices = _fit(calendars, np.array(list(totals)), np.array(list(totals.values()), dtype=float)) if totals else []
-    index = F.map_from_arrays(F.lit(list(totals)), F.lit(list(map(float, indices)))).cast("map<int,double>")[F.col("month")]
-    return months.select(month_label(F.col("month")).alias("sales_month"), "stores", "orders", index.alias("demand_index"))
+    month = F.col("month")
+    index = F.map_from_arrays(F.lit(list(totals)), F.lit(list(map(float, indices)))).cast("map<int,double>")[month]
+    return months.select(month_label(month).alias("sales_month"), "stores", "orders", index.alias("demand_index"))
 
 
 def _fit(calendars: DataFrame, months: np.ndarray, orders: np.ndarray) -> np.ndarray:
@@ -82,7 +83,9 @@ def _overlap(calendars: DataFrame, months: np.ndarray, indices: np.ndarray) -> n
     return overlap
 
 
-def _partial_overlap(months: np.ndarray, indices: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_overlap(
+    months: np.ndarray, indices: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     overlap = np.zeros((len(months), len(months)))
     for batch in batches:
         selling = np.searchsorted(months, batch["months"].flatten().to_numpy())

@@ -28,22 +28,24 @@ def order_sketches(star: Star) -> DataFrame:
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated distinct orders per month and category, per month, per category and in total."""
     level = F.lit(["month_category", "month", "category", "total"])[F.grouping_id().cast("int")]
-    return sketches.cube("sales_month", "category").agg(
+    groups = sketches.cube("sales_month", "category").agg(
         level.alias("level"),
         F.sum("lines").alias("lines"),
         F.hll_sketch_estimate(F.hll_union_agg("orders_sketch")).alias("approx_orders"),
-    ).select("level", "sales_month", "category", "lines", "approx_orders")
+    )
+    return groups.select("level", "sales_month", "category", "lines", "approx_orders")
 
 
 def order_value_quantiles(star: Star, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
     """Approximate order value percentiles per month in which orders began, and overall (null month)."""
-    orders = star.lines().groupBy("order_id").agg(month_index(F.min("order_date")).alias("month"), sum_money("revenue").alias("value"))
+    first_month = month_index(F.min("order_date")).alias("month")
+    orders = star.lines().groupBy("order_id").agg(first_month, sum_money("revenue").alias("value"))
     values = F.percentile_approx("value", [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
     return (
         orders.rollup("month")
         .agg(F.count("*").alias("orders"), F.map_from_arrays(F.lit(list(percents)), values).alias("values"))
-        .select(month_label(F.col("month")).alias("sales_month"), "orders", F.explode("values").alias("pct", "order_value"))
-        .select("sales_month", F.col("pct").cast("bigint"), "orders", "order_value")
+        .select("month", "orders", F.explode("values").alias("pct", "order_value"))
+        .select(month_label(F.col("month")).alias("sales_month"), F.col("pct").cast("bigint"), "orders", "order_value")
     )
 
 

@@ -1,7 +1,8 @@
 """Forecasts of category demand and store revenue, each tested on the latest period.
 
 A single series is noisy, so both models take only the level from it and borrow the shape of the
-season from the whole chain. Time is counted from the start of the holdout: history is negative.
+season from the whole chain. Time is the column ``ahead``, counted from the start of the holdout,
+so history is negative.
 """
 
 from statistics import fmean
@@ -9,7 +10,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import month_index, month_label
+from tillstar.functions.calendar import DAYS_PER_WEEK, MONTHS_PER_YEAR, month_label
 from tillstar.functions.money import or_zero
 from tillstar.functions.ratios import ratio
 from tillstar.insights.holdout import Evaluated, evaluated
@@ -17,10 +18,12 @@ from tillstar.model.star import Star
 from tillstar.model.summary import summarize
 from tillstar.sources.scratch import checkpointed
 
-_WEEK, _YEAR_OF_WEEKS, _YEAR_OF_MONTHS = 7, 364, 12
-_LEVEL_DAYS = 56
+# Whole weeks, so that a day is compared with the same weekday.
+_YEAR_DAYS = 52 * DAYS_PER_WEEK
+_LEVEL_DAYS = 8 * DAYS_PER_WEEK
 # A category's own weekly pattern counts as much as the chain's once it has sold this many units in a year.
 _PATTERN_PRIOR_UNITS = 1_000
+_HISTORY_MONTHS = 2 * MONTHS_PER_YEAR
 # The weight of a store's month relative to the month after it.
 _MONTHLY_DECAY = 0.85
 _GROWTH_MONTHS = 6
@@ -35,82 +38,85 @@ def category_demand(star: Star, days: int = 28) -> Evaluated:
     """
     daily = checkpointed(summarize(star, ["units"], ["category", "order_date"]))
     start = F.date_sub(daily.agg(F.max("order_date")).scalar(), days - 1)
-    t = F.col("t")
-    series = daily.dropna(subset=["category"]).withColumn("t", F.date_diff("order_date", start))
-
-    def units(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("units")).otherwise(0))
-
-    def mean_units(first: int, length: int) -> Column:
-        return units(t.between(first, first + length - 1)) / length
-
-    last_year = t.between(-_YEAR_OF_WEEKS, -1)
-    by_weekday = [units(last_year & (F.pmod(t, _WEEK) == weekday)) for weekday in range(_WEEK)]
-    level_start = -_YEAR_OF_WEEKS - _LEVEL_DAYS
-    swing = F.when(F.min(t) <= level_start, ratio(mean_units(-_YEAR_OF_WEEKS, days), mean_units(level_start, _LEVEL_DAYS)))
-    chain = series.where(t < 0).agg(
-        F.struct(
-            F.array(*[F.coalesce(ratio(total, units(last_year)), F.lit(1 / _WEEK)) for total in by_weekday]).alias("pattern"),
-            F.least(F.greatest(F.coalesce(swing, F.lit(1.0)), F.lit(1 / _MAX_SWING)), F.lit(_MAX_SWING)).alias("swing"),
-        )
-    )
-    categories = (
-        series.groupBy("category")
-        .agg(
-            F.least(-F.min(t), F.lit(_LEVEL_DAYS)).alias("level_days"),
-            units(t.between(-_LEVEL_DAYS, -1)).alias("level_units"),
-            units(last_year).alias("year_units"),
-            F.array(*by_weekday).alias("weekday_units"),
-            F.map_from_entries(F.collect_list(F.when(t >= -_WEEK, F.struct(t, "units")))).alias("sold"),
-        )
-        .where(F.col("level_days") > 0)
-        .withColumn("chain", chain.scalar())
-    )
+    series = daily.dropna(subset=["category"]).withColumn("ahead", F.date_diff("order_date", start))
+    categories = _category_histories(series).withColumn("chain", _chain_season(series, days).scalar())
 
-    weekday = t % _WEEK
-    share = ratio(
+    ahead = F.col("ahead")
+    weekday = ahead % DAYS_PER_WEEK
+    weekly_level = F.col("level_units") / F.col("level_days") * DAYS_PER_WEEK
+    share_of_week = ratio(
         F.col("weekday_units")[weekday] + _PATTERN_PRIOR_UNITS * F.col("chain.pattern")[weekday],
         F.col("year_units") + _PATTERN_PRIOR_UNITS,
     )
-    forecast = F.col("level_units") / F.col("level_days") * _WEEK * share * F.col("chain.swing")
-    rows = categories.withColumn("t", F.explode(F.lit(list(range(days))))).select(
+    rows = categories.withColumn("ahead", F.explode(F.lit(list(range(days))))).select(
         "category",
-        F.date_add(start, t).alias("order_date"),
-        F.coalesce(F.col("sold")[t], F.lit(0)).alias("actual_units"),
-        F.coalesce(F.col("sold")[weekday - _WEEK], F.lit(0)).alias("baseline_units"),
-        F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
+        F.date_add(start, ahead).alias("order_date"),
+        F.coalesce(F.col("sold")[ahead], F.lit(0)).alias("actual_units"),
+        F.coalesce(F.col("sold")[weekday - DAYS_PER_WEEK], F.lit(0)).alias("baseline_units"),
+        F.greatest(weekly_level * share_of_week * F.col("chain.swing"), F.lit(0.0)).alias("forecast_units"),
     )
     return _scored("Category demand forecast", rows, "units")
 
 
+def _units(first: int, length: int, weekday: int | None = None) -> Column:
+    """Aggregate: the units of ``length`` days from ``first``, or only of one day in each of their weeks."""
+    counted = F.col("ahead").between(first, first + length - 1)
+    if weekday is not None:
+        counted &= F.pmod("ahead", DAYS_PER_WEEK) == weekday
+    return F.sum(F.when(counted, F.col("units")).otherwise(0))
+
+
+def _units_last_year(weekday: int | None = None) -> Column:
+    return _units(-_YEAR_DAYS, _YEAR_DAYS, weekday)
+
+
+def _category_histories(series: DataFrame) -> DataFrame:
+    ahead = F.col("ahead")
+    categories = series.groupBy("category").agg(
+        F.least(-F.min(ahead), F.lit(_LEVEL_DAYS)).alias("level_days"),
+        _units(-_LEVEL_DAYS, _LEVEL_DAYS).alias("level_units"),
+        _units_last_year().alias("year_units"),
+        F.array(*map(_units_last_year, range(DAYS_PER_WEEK))).alias("weekday_units"),
+        _by_period("units", since=-DAYS_PER_WEEK).alias("sold"),
+    )
+    return categories.where(F.col("level_days") > 0)
+
+
+def _chain_season(series: DataFrame, days: int) -> DataFrame:
+    """The chain's weekly ``pattern``, and the ``swing`` that its sales took into these days a year ago."""
+    pattern = [
+        F.coalesce(ratio(_units_last_year(weekday), _units_last_year()), F.lit(1 / DAYS_PER_WEEK))
+        for weekday in range(DAYS_PER_WEEK)
+    ]
+    level_start = -_YEAR_DAYS - _LEVEL_DAYS
+    observed = ratio(_units(-_YEAR_DAYS, days) / days, _units(level_start, _LEVEL_DAYS) / _LEVEL_DAYS)
+    swing = F.coalesce(F.when(F.min("ahead") <= level_start, observed), F.lit(1.0))
+    trusted = F.least(F.greatest(swing, F.lit(1 / _MAX_SWING)), F.lit(_MAX_SWING))
+    return series.where(F.col("ahead") < 0).agg(F.struct(F.array(*pattern).alias("pattern"), trusted.alias("swing")))
+
+
 def store_revenue(star: Star, months: int = 3) -> Evaluated:
     """Monthly revenue of each store still selling: its size against the average store, times that store's outlook.
 
     A young store needs only one month for this. The baseline repeats the last month before the holdout.
     """
-    monthly = checkpointed(summarize(star.with_attributes(month=month_index("order_date")), ["revenue"], ["store_id", "month"]))
-    start = monthly.agg(F.max("month")).scalar() - (months - 1)
-    t, revenue = F.col("t"), F.col("revenue")
-    series = monthly.withColumn("t", F.col("month") - start).where(t >= -2 * _YEAR_OF_MONTHS)
-    average = dict(series.where(t < 0).groupBy(t).agg(ratio(F.sum(revenue), F.count("*"))).collect())
-
-    average_then = F.get(F.lit([average.get(-ago, 0.0) for ago in range(2 * _YEAR_OF_MONTHS + 1)]), -t)
-    weight = F.when(t < 0, F.pow(_MONTHLY_DECAY, -t))
-    own, usual = weight * revenue, weight * average_then
-    # A store's first month is usually a part of one, so it counts only if there is no other.
-    size = F.coalesce(ratio(F.sum(own) - F.min_by(own, t), F.sum(usual) - F.min_by(usual, t)), ratio(F.sum(own), F.sum(usual)))
+    monthly = checkpointed(summarize(star, ["revenue"], ["store_id", "month_index"]))
+    start, ahead = monthly.agg(F.max("month_index")).scalar() - (months - 1), F.col("ahead")
+    series = monthly.withColumn("ahead", F.col("month_index") - start).where(ahead >= -_HISTORY_MONTHS)
+    average = dict(series.where(ahead < 0).groupBy(ahead).agg(ratio(F.sum("revenue"), F.count("*"))).collect())
     stores = series.groupBy("store_id").agg(
-        size.alias("size"), F.map_from_entries(F.collect_list(F.when(t >= -1, F.struct(t, revenue)))).alias("earned")
+        _size_against(average).alias("size"), _by_period("revenue", since=-1).alias("earned")
     )
 
-    baseline, outlook = F.col("earned")[-1], F.lit([_average_store_outlook(average, ahead) for ahead in range(months)])
+    baseline = F.col("earned")[-1]
+    outlook = F.lit([_average_store_outlook(average, month) for month in range(months)])
     rows = (
         stores.where(baseline.isNotNull())
-        .select("*", F.posexplode(outlook).alias("t", "outlook"))
+        .select("*", F.posexplode(outlook).alias("ahead", "outlook"))
         .select(
             "store_id",
-            month_label(start + t).alias("sales_month"),
-            or_zero(F.col("earned")[t]).alias("actual_revenue"),
+            month_label(start + ahead).alias("sales_month"),
+            or_zero(F.col("earned")[ahead]).alias("actual_revenue"),
             baseline.alias("baseline_revenue"),
             F.coalesce(F.col("size") * F.col("outlook"), baseline.cast("double")).alias("forecast_revenue"),
         )
@@ -118,16 +124,32 @@ def store_revenue(star: Star, months: int = 3) -> Evaluated:
     return _scored("Store revenue forecast", rows, "revenue")
 
 
+def _size_against(average: dict[int, float]) -> Column:
+    """Aggregate: a store's revenue over the average store's in the same months, recent ones counting more."""
+    ahead = F.col("ahead")
+    weight = F.when(ahead < 0, F.pow(_MONTHLY_DECAY, -ahead))
+    own = weight * F.col("revenue")
+    usual = weight * F.get(F.lit([average.get(-ago, 0.0) for ago in range(_HISTORY_MONTHS + 1)]), -ahead)
+    # A store's first month is usually a part of one, so it counts only if there is no other.
+    after_first_month = ratio(F.sum(own) - F.min_by(own, ahead), F.sum(usual) - F.min_by(usual, ahead))
+    return F.coalesce(after_first_month, ratio(F.sum(own), F.sum(usual)))
+
+
 def _average_store_outlook(average: dict[int, float], ahead: int) -> float:
     """The average store's revenue in a coming month: the recent months, moved as they moved a year ago."""
     recent = [month for month in range(-_GROWTH_MONTHS, 0) if month in average]
-    comparable = [month for month in recent if average.get(month - _YEAR_OF_MONTHS, 0) > 0]
-    if not comparable or ahead - _YEAR_OF_MONTHS not in average:
+    comparable = [month for month in recent if average.get(month - MONTHS_PER_YEAR, 0) > 0]
+    if not comparable or ahead - MONTHS_PER_YEAR not in average:
         return fmean(average[month] for month in recent[-3:]) if recent else 0.0
-    swing = average[ahead - _YEAR_OF_MONTHS] / fmean(average[month - _YEAR_OF_MONTHS] for month in comparable)
+    swing = average[ahead - MONTHS_PER_YEAR] / fmean(average[month - MONTHS_PER_YEAR] for month in comparable)
     return fmean(average[month] for month in comparable) * min(max(swing, 1 / _MAX_SWING), _MAX_SWING)
 
 
+def _by_period(measure: str, since: int) -> Column:
+    """Aggregate: the last few values of a series, as a map from ``ahead``."""
+    return F.map_from_entries(F.collect_list(F.when(F.col("ahead") >= since, F.struct("ahead", measure))))
+
+
 def _scored(model_name: str, rows: DataFrame, measure: str) -> Evaluated:
     rows, scores = checkpointed(rows), []
     for method in ("forecast", "baseline"):

@@ -34,7 +34,8 @@ def basket_addon_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store order sketches per month and category, and estimate coarser counts from them alone."""
     sketches = {"OrderSketches": estimates.order_sketches(read_star(spark, data_dir))}
-    return estimates.roll_up_sketches(Publication(spark, new_folder(spark, "sketches")).publish(sketches).read("OrderSketches"))
+    published = Publication(spark, new_folder(spark, "sketches")).publish(sketches)
+    return estimates.roll_up_sketches(published.read("OrderSketches"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,14 +55,15 @@ def predict_returning(star: Star, holdout_days: int = 90) -> RetentionModel:
 
 def _orders(star: Star, holdout_days: int) -> DataFrame:
     """One row per order with its inputs. Held-out orders have neither ``label`` nor ``fold``."""
-    revenue = F.col("revenue").cast("double")
+    lines = star.lines()
+    revenue, price_in_cents = F.col("revenue").cast("double"), (F.col("unit_price") * 100).cast("bigint")
     # The price in the high bits lets a plain maximum pick the dearest product, with ties settled by its hash.
-    priced_product = F.shiftleft((F.col("unit_price") * 100).cast("bigint"), 32) + F.pmod(F.xxhash64("product_id"), 2**32)
+    priced_product = F.shiftleft(price_in_cents, 32) + F.pmod(F.xxhash64("product_id"), 2**32)
 
     def magnitude(total: Column) -> Column:
         return F.log1p(F.greatest(total, F.lit(0)))
 
-    orders = star.lines().groupBy("order_id").agg(
+    orders = lines.groupBy("order_id").agg(
         F.bool_or(F.col("customer_type") == "Returning").alias("is_returning"),
         F.min("order_date").alias("order_date"),
         F.min(F.xxhash64("store_id")).alias("store"),
@@ -76,9 +77,8 @@ def _orders(star: Star, holdout_days: int) -> DataFrame:
         F.bool_or(F.col("discount") > 0).cast("double").alias("discounted"),
     )
     earlier = ~in_last_days(star, F.col("order_date"), holdout_days)
-    return orders.withColumns(
-        {"label": F.when(earlier, F.col("is_returning").cast("double")), "fold": F.when(earlier, F.pmod(F.xxhash64("order_id"), _FOLDS))}
-    )
+    label, fold = F.col("is_returning").cast("double"), F.pmod(F.xxhash64("order_id"), _FOLDS)
+    return orders.withColumns({"label": F.when(earlier, label), "fold": F.when(earlier, fold)})
 
 
 def _with_log_odds(orders: DataFrame, base_rate: float) -> DataFrame:

@@ -29,7 +29,8 @@ class TrafficTypes:
 
 def _profiles(lines: DataFrame, attribute: str, values: Sequence, min_lines: int) -> DataFrame:
     """For each store with enough ``lines``, the ``vector`` of its shares of lines with each value."""
-    shares = [F.round(F.sum(F.when(F.col(attribute) == value, F.col("count")).otherwise(0)) / F.sum("count"), _SHARE_DIGITS) for value in values]
+    counts = [F.sum(F.when(F.col(attribute) == value, F.col("count")).otherwise(0)) for value in values]
+    shares = [F.round(count / F.sum("count"), _SHARE_DIGITS) for count in counts]
     stores = lines.groupBy("store_id", attribute).count().groupBy("store_id")
     profiles = stores.agg(F.sum("count").alias("lines"), F.array(*shares).cast("array<double>").alias("vector"))
     return checkpointed(profiles.where(F.col("lines") >= min_lines))
@@ -47,11 +48,8 @@ def traffic_types(star: Star, clusters: int = 4, min_lines: int = 50, restarts:
     """Cluster stores by their shares of lines per hour, keeping the tightest of several k-means runs."""
     profiles = _profiles(star.lines(), "order_hour", range(HOURS_PER_DAY), min_lines)
     assigned = _assign_clusters(profiles, clusters, restarts)
-    means = checkpointed(
-        assigned.groupBy("cluster_id").agg(
-            F.count("*").alias("stores"), F.array(*[F.avg(F.col("vector")[hour]) for hour in range(HOURS_PER_DAY)]).alias("mean")
-        )
-    )
+    mean_profile = F.array(*[F.avg(F.col("vector")[hour]) for hour in range(HOURS_PER_DAY)])
+    means = checkpointed(assigned.groupBy("cluster_id").agg(F.count("*").alias("stores"), mean_profile.alias("mean")))
     squares = F.zip_with("vector", "mean", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return TrafficTypes(

@@ -1,15 +1,15 @@
 """Splitting cleaned order lines into a checked star."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
 from tillstar.errors import IntegrityError
 from tillstar.model.dimensions import PRODUCT, STORE, attach_keys, date_dimension, location_dimension
-from tillstar.model.star import Star
+from tillstar.model.star import DATE_TABLE, Star
 from tillstar.operators.joins import require_unique_keys
 from tillstar.schema import FACT_COLUMNS
-from tillstar.sources.scratch import stored
+from tillstar.sources.scratch import checkpointed, stored
 
 
 def build_star(lines: DataFrame, city_regions: DataFrame | None = None) -> Star:
@@ -18,9 +18,8 @@ def build_star(lines: DataFrame, city_regions: DataFrame | None = None) -> Star:
     Ids depend on the whole set of members: a new store can renumber the others. Publish the
     fact and the dimensions together, and grow a published star by upserting instead.
     """
-    spark = lines.sparkSession
     stores, products, dates, line_count = concurrently(
-        spark,
+        lines.sparkSession,
         lambda: stored(STORE.build(lines)),
         lambda: stored(PRODUCT.build(lines)),
         lambda: _checked_dates(lines),
@@ -33,20 +32,22 @@ def build_star(lines: DataFrame, city_regions: DataFrame | None = None) -> Star:
 
 
 def build_fact(lines: DataFrame, stores: DataFrame, products: DataFrame, line_count: int) -> DataFrame:
-    """The fact rows of cleaned lines. Raises unless there are ``line_count`` of them, all with both ids."""
-    seen = Observation()
+    """The fact rows of cleaned lines. Raises unless there are ``line_count`` of them, all with both ids.
+
+    The check reads only the key columns, so the whole fact is not produced until it is written.
+    """
     keys = (STORE.id_column, PRODUCT.id_column)
-    keyed = attach_keys(lines, stores, products).select(*FACT_COLUMNS)
-    fact = stored(keyed.observe(seen, F.count("*").alias("rows"), *[F.count(key).alias(key) for key in keys]))
-    if seen.get["rows"] != line_count:
-        raise IntegrityError(f"{line_count} lines became {seen.get['rows']} fact rows")
+    fact = attach_keys(lines, stores, products).select(*FACT_COLUMNS)
+    counts = fact.agg(F.count("*").alias("rows"), *[F.count(key).alias(key) for key in keys]).first()
+    if counts["rows"] != line_count:
+        raise IntegrityError(f"{line_count} lines became {counts['rows']} fact rows")
     for key in keys:
-        if unmapped := line_count - seen.get[key]:
+        if unmapped := line_count - counts[key]:
             raise IntegrityError(f"{unmapped} fact rows have no {key}")
     return fact
 
 
 def _checked_dates(lines: DataFrame) -> DataFrame:
-    dates = stored(date_dimension(lines).orderBy("order_date"))
-    require_unique_keys({"DimDate": dates.select("order_date")})
+    dates = checkpointed(date_dimension(lines).orderBy("order_date"))
+    require_unique_keys({DATE_TABLE: dates.select("order_date")})
     return dates

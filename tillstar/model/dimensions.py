@@ -54,7 +54,8 @@ class Dimension:
             .where("old_id != new_id")
             .join(rebuilt.select(old_id, label.alias("taken_by")), "old_id", "left")
             .join(fact.groupBy(old_id).count(), "old_id", "left")
-            .select("old_id", "new_id", label.alias("name"), "taken_by", F.coalesce("count", F.lit(0)).alias("fact_lines"))
+            .withColumns({"dimension": F.lit(self.name), "fact_lines": F.coalesce("count", F.lit(0))})
+            .select("dimension", "old_id", "new_id", label.alias("name"), "taken_by", "fact_lines")
         )
 
     def unique_keys(self, table: DataFrame) -> dict[str, DataFrame]:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import IntegrityError
-from tillstar.functions.money import sum_money, sum_totals
+from tillstar.functions.money import sum_totals
 from tillstar.model.star import Star
+from tillstar.model.tallying import LEVEL, tally
 from tillstar.operators.staging import union_all
 from tillstar.sources.scratch import checkpointed
 
@@ -44,19 +45,16 @@ def check_integrity(star: Star) -> IntegrityReport:
 
     The fact is scanned once and reduced to its keys; no line is joined.
     """
-    dimensions = {"store": ("store_id", star.stores), "product": ("product_id", star.products), "date": ("order_date", star.dates)}
-    keys = [key for key, _ in dimensions.values()]
-    used = star.fact.groupingSets([[key] for key in keys], *keys).agg(
-        F.coalesce(*[F.when(F.grouping(key) == 0, name) for name, (key, _) in dimensions.items()]).alias("dimension"),
-        sum_money("revenue").alias("revenue"),
-        F.count("*").alias("fact_lines"),
+    keys = {"store": "store_id", "product": "product_id", "date": "order_date"}
+    as_text = {name: F.col(key).cast("string") for name, key in keys.items()}
+    used = tally(star.fact, ["lines", "revenue"], {name: [key] for name, key in keys.items()}).select(
+        F.col(LEVEL).alias("dimension"), F.coalesce(*as_text.values()).alias("key_value"), "lines", "revenue"
     )
-    used = used.withColumn("key_value", F.coalesce(*[F.col(key).cast("string") for key in keys])).drop(*keys)
     held = [
-        table.select(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key_value"), F.lit(1).alias("held"))
-        for name, (key, table) in dimensions.items()
+        table.select(F.lit(name).alias("dimension"), as_text[name].alias("key_value"), F.lit(1).alias("held"))
+        for name, table in zip(keys, (star.stores, star.products, star.dates))
     ]
-    copies, lines = F.count("held"), F.coalesce(F.sum("fact_lines"), F.lit(0))
+    copies, lines = F.count("held"), F.coalesce(F.sum("lines"), F.lit(0))
     problem = F.when(copies == 0, "unmapped").when(copies > 1, "repeated").when(lines == 0, "unused")
     findings = checkpointed(
         union_all([used, *held])

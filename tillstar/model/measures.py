@@ -6,22 +6,27 @@ fractions. Over no lines, sums are null, counts are 0 and ratios take their fall
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.bit_sets import count_members
 from tillstar.functions.money import money_from_parts, money_parts
-from tillstar.functions.order_sets import count_orders
 from tillstar.functions.ratios import ratio, safe_divide
 
+# While orders are counted, this column holds the bit of each line's order within its block of ids.
+ORDER_BIT = "_order_bit"
+
 
 @dataclass(frozen=True)
 class LineCount:
     """The lines that meet a SQL condition."""
 
     where: str = "true"
+    parts: ClassVar = ("count",)
 
-    def per_block(self, order_bit: Column) -> Sequence[Column]:
+    def gather(self) -> Sequence[Column]:
         return [F.count_if(F.expr(self.where))]
 
     def total(self, count: str) -> Column:
@@ -33,12 +38,13 @@ class OrderCount:
     """The distinct orders with a line that meets a SQL condition."""
 
     where: str = "true"
+    parts: ClassVar = ("bits",)
 
-    def per_block(self, order_bit: Column) -> Sequence[Column]:
-        return [F.bit_or(F.when(F.expr(self.where), order_bit))]
+    def gather(self) -> Sequence[Column]:
+        return [F.bit_or(F.when(F.expr(self.where), F.col(ORDER_BIT)))]
 
     def total(self, bits: str) -> Column:
-        return count_orders(bits)
+        return count_members(bits)
 
 
 @dataclass(frozen=True)
@@ -46,8 +52,9 @@ class WholeSum:
     """The sum of a whole-number column."""
 
     column: str
+    parts: ClassVar = ("sum",)
 
-    def per_block(self, order_bit: Column) -> Sequence[Column]:
+    def gather(self) -> Sequence[Column]:
         return [F.sum(self.column)]
 
     def total(self, partial_sum: str) -> Column:
@@ -60,15 +67,16 @@ class MoneySum:
 
     column: str
     where: str = "true"
+    parts: ClassVar = ("high", "low")
 
-    def per_block(self, order_bit: Column) -> Sequence[Column]:
+    def gather(self) -> Sequence[Column]:
         return [F.sum(F.when(F.expr(self.where), part)) for part in money_parts(F.col(self.column))]
 
     def total(self, high: str, low: str) -> Column:
         return money_from_parts(F.sum(high), F.sum(low))
 
 
-# A tally is gathered in two steps: ``per_block`` over the lines of a block of orders, ``total`` over blocks.
+# A tally takes two steps: ``gather`` aggregates lines into its ``parts``, and ``total`` aggregates those.
 Tally = LineCount | OrderCount | WholeSum | MoneySum
 
 
@@ -108,8 +116,8 @@ TALLIES: Mapping[str, Tally] = {
 SEGMENT_ATTRIBUTE = "customer_type"
 SEGMENT_TALLIES = ("new_revenue", "returning_revenue")
 
-# Distinct store ids; the store name with most revenue, the first of a tie; the revenue of all tied names.
-STORE_MEASURES = ("stores", "top_store", "top_store_sales")
+# The store name with most revenue, the first of a tie, and the revenue of all tied names.
+TOP_STORE_MEASURES = ("top_store", "top_store_sales")
 
 RATIOS: Mapping[str, Ratio] = {
     "aov": Ratio("revenue", "orders"),
@@ -123,7 +131,13 @@ RATIOS: Mapping[str, Ratio] = {
     "discounted_share": Ratio("discounted_lines", "lines"),
 }
 
-MEASURES = (*TALLIES, *STORE_MEASURES, *RATIOS)
+# ``stores`` is the number of distinct store ids.
+MEASURES = (*TALLIES, "stores", *TOP_STORE_MEASURES, *RATIOS)
+
+
+def counts_orders(tally: str) -> bool:
+    """Whether a tally counts distinct orders, and so does not add up across groups."""
+    return isinstance(TALLIES[tally], OrderCount)
 
 
 def tallies_behind(measures: Sequence[str]) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
+from tillstar.findings import log_findings
 from tillstar.functions.calendar import is_weekend
 from tillstar.model import dimensions, selections
 from tillstar.model.dimensions import PRODUCT, STORE
@@ -41,7 +42,8 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province and region of each city with stores."""
-    return dimensions.location_dimension(read_table(spark, data_dir, "dim_store"), read_table(spark, data_dir, "city_regions"))
+    stores, city_regions = read_table(spark, data_dir, "dim_store"), read_table(spark, data_dir, "city_regions")
+    return dimensions.location_dimension(stores, city_regions)
 
 
 def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +51,9 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_star(spark, data_dir)
     keyed = dimensions.attach_keys(valid_lines(read_feed(spark, data_dir), ROW_LOCATOR), star.stores, star.products)
     keyed = stored(keyed.select(*ROW_LOCATOR, "order_id", "revenue", *star.stores.columns, *star.products.columns))
-    report = Publication(spark, new_folder(spark, "key-lookup")).publish({"MembersWithoutKey": dimensions.members_without_key(keyed)})
-    if unknown := report.rows_written["MembersWithoutKey"]:
-        log.warning("%d stores and products have no id; see MembersWithoutKey in %s", unknown, report.root)
+    unknown = {"MembersWithoutKey": dimensions.members_without_key(keyed)}
+    report = Publication(spark, new_folder(spark, "key-lookup")).publish(unknown)
+    log_findings(log, "Stores and products without an id", report.read("MembersWithoutKey"), report.root)
     mapped = F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
     return keyed.select(*ROW_LOCATOR, "order_id", "store_id", "product_id", mapped.alias("mapped"), "revenue")
 
@@ -60,8 +62,12 @@ def surrogate_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published ids that a rebuild with the feed would renumber, and the fact lines that carry them."""
     star = read_star(spark, data_dir)
     lines = stored(valid_lines(read_feed(spark, data_dir)).select(*STORE.natural_key, *PRODUCT.natural_key))
-    drifts = concurrently(spark, lambda: STORE.drift(star.stores, lines, star.fact), lambda: PRODUCT.drift(star.products, lines, star.fact))
-    return union_all(drift.select(F.lit(dimension.name).alias("dimension"), "*") for dimension, drift in zip((STORE, PRODUCT), drifts))
+    drifts = concurrently(
+        spark,
+        lambda: STORE.drift(star.stores, lines, star.fact),
+        lambda: PRODUCT.drift(star.products, lines, star.fact),
+    )
+    return union_all(drifts)
 
 
 def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +94,9 @@ def measures_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_share_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and returning revenue shares under every saved slicer selection."""
-    return selections.customer_shares(read_star(spark, data_dir), read_table(spark, data_dir, "slicer_selections"))
+    measures = ["revenue", "new_revenue", "returning_revenue", "new_share", "returning_share"]
+    saved = read_table(spark, data_dir, "slicer_selections")
+    return selections.summarize_selections(read_star(spark, data_dir), saved, measures)
 
 
 def top_store_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +108,8 @@ def measures_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly scorecard for every store."""
     totals = ["revenue", "profit", "units", "orders", "retained", "acquired"]
     ratios = ["aov", "average_price", "average_spend", "purchase_frequency", "margin", "retention"]
-    return summarize(read_star(spark, data_dir), [*totals, *ratios, "new_share", "returning_share"], ["store_id", "sales_month"])
+    shares = ["new_share", "returning_share"]
+    return summarize(read_star(spark, data_dir), [*totals, *ratios, *shares], ["store_id", "sales_month"])
 
 
 def ad_hoc_summary(
@@ -110,6 +119,9 @@ def ad_hoc_summary(
     by: Sequence[str] = ("region", "category", "cal_year", "cal_quarter"),
     filters: Filters | None = None,
 ) -> DataFrame:
-    """Any measures by any attributes under any filters. By default: quarterly category sales per region, without voids."""
+    """Any measures by any attributes under any filters.
+
+    By default: quarterly category sales per region, without voids.
+    """
     filters = {"quantity": Between(low=1)} if filters is None else filters
     return summarize(read_star(spark, data_dir, with_locations=True).sliced(**filters), measures, by)

@@ -1,93 +1,153 @@
-"""Evaluating a whole table of saved slicer selections together, instead of scanning once for each."""
+"""Evaluating a whole table of saved slicer selections together, instead of scanning once for each.
+
+No line is compared with any selection. Selections are numbered, and each date and each ticked value
+gets the set of selections that let it pass, as bits. The selections that take a line are then the
+intersection of six sets, found by as many lookups for up to 64 selections at a time.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.concurrency import concurrently
+from tillstar.functions.bit_sets import block_and_bit, explode_members
 from tillstar.functions.calendar import month_index
 from tillstar.functions.money import sum_money, sum_totals
-from tillstar.model.measures import SEGMENT_ATTRIBUTE, SEGMENT_TALLIES, TALLIES, tallies_behind, with_ratios
+from tillstar.model.measures import (
+    SEGMENT_ATTRIBUTE,
+    SEGMENT_TALLIES,
+    TOP_STORE_MEASURES,
+    counts_orders,
+    tallies_behind,
+    with_ratios,
+)
 from tillstar.model.star import Star
-from tillstar.model.summary import count_stores, tally
+from tillstar.model.tallying import add_up, partial_tallies, tally
 from tillstar.operators.joins import side_by_side
-from tillstar.operators.ranking import top_with_ties, with_group_values
-from tillstar.sources.scratch import checkpointed
+from tillstar.operators.ranking import number_rows, top_with_ties, with_group_values
+from tillstar.operators.staging import union_all
+from tillstar.sources.scratch import checkpointed, stored
 
 # The attribute that each slicer filters, and the selection's column that lists the ticked values.
 SLICERS = {
-    "customer_type": "customer_types",
-    "payment_method": "payment_methods",
-    "category": "categories",
-    "city": "cities",
     "store": "stores",
+    "city": "cities",
+    "category": "categories",
+    "payment_method": "payment_methods",
+    "customer_type": "customer_types",
 }
 
-_BY_SELECTION = {"selection": ["selection_id"]}
-
+# Per block of selections: those that take a line, and those that would whatever its customer type.
+_BLOCK, _TAKEN_BY, _TAKEN_IN_ANY_SEGMENT = "_block", "_taken_by", "_taken_in_any_segment"
+_NUMBER = "_selection"
+_BY_SELECTION = {"selection": [_NUMBER]}
 
-def _ticked(attribute: str) -> Column:
-    values = F.col(SLICERS[attribute])
-    return values.isNull() | F.array_contains(values, F.col(attribute))
 
+def summarize_selections(star: Star, selections: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The measures under every selection, also one that takes no line. A null list or date does not filter.
 
-def selected_lines(star: Star, selections: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
-    """Each line once for every selection that takes it. A null list or date does not filter.
-
-    Selections are listed under each month that they cover, which makes this an equi-join: a line
-    meets only the selections of its month, and neither side has to fit in memory.
+    New and returning revenue bring their own customer type, which replaces the slicer's. So under
+    "Returning" the new share is new over returning revenue rather than 0.
     """
-    first_sale, last_sale = (star.fact.agg(edge("order_date")).scalar() for edge in (F.min, F.max))
-    start, end = F.col("date_from"), F.col("date_to")
-    by_month = (
-        selections.withColumns({"date_from": F.greatest(start, first_sale), "date_to": F.least(end, last_sale)})
-        .withColumn("_month", F.explode(F.when(start <= end, F.sequence(month_index(start), month_index(end)))))
-    )
-    takes_line = [
-        F.col("_month") == month_index("order_date"),
-        F.col("order_date").between(start, end),
-        *(_ticked(attribute) for attribute in SLICERS if attribute not in ignoring),
-    ]
-    return star.lines(*SLICERS).join(by_month, takes_line)
+    if set(measures) & set(TOP_STORE_MEASURES):
+        raise ValueError("A selection can have several top stores; use top_stores")
+    tallies = tallies_behind(measures)
+    order_counts = [name for name in tallies if counts_orders(name)]
+    overriding = [name for name in tallies if name in SEGMENT_TALLIES]
+    sums = [name for name in tallies if name not in (*order_counts, *overriding)] or ["lines"]
 
+    numbered, lines = _mark_lines(star, selections)
+    every = numbered.select(_NUMBER)
+    grain = [_BLOCK, _TAKEN_BY, *([_TAKEN_IN_ANY_SEGMENT] if overriding else [])]
+    if "stores" in measures:
+        grain.append("store_id")
+    # Lines that the same selections take are summed once for all of them.
+    alike = checkpointed(lines.groupBy(*grain).agg(*partial_tallies([*sums, *overriding])))
 
-def summarize_selections(star: Star, selections: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The measures under every selection, also one that takes no line. See also :func:`top_stores`."""
-    tallies, every = tallies_behind(measures), selections.select("selection_id")
-    overriding = [name for name in tallies if name in SEGMENT_TALLIES]
-    ordinary = [name for name in tallies if name not in overriding]
-    lines = selected_lines(star, selections)
-    parts = [tally(lines, ordinary or ["lines"], _BY_SELECTION, also=every)]
+    parts = [numbered, add_up(_per_selection(alike), sums, _BY_SELECTION, also=every)]
     if overriding:
-        parts.append(tally(selected_lines(star, selections, ignoring=[SEGMENT_ATTRIBUTE]), overriding, _BY_SELECTION))
+        parts.append(add_up(_per_selection(alike, _TAKEN_IN_ANY_SEGMENT), overriding, _BY_SELECTION))
+    if order_counts:
+        parts.append(tally(_per_selection(lines), order_counts, _BY_SELECTION, also=every))
     if "stores" in measures:
-        parts += [count_stores(lines, _BY_SELECTION), every.withColumn("stores", F.lit(0))]
-    return with_ratios(side_by_side(parts, ["selection_id"]), measures).select("selection_id", *measures)
+        selling = union_all([_per_selection(alike), every]).groupBy(_NUMBER)
+        parts.append(selling.agg(F.count_distinct("store_id").alias("stores")))
+    return with_ratios(side_by_side(parts, [_NUMBER]), measures).select("selection_id", *measures)
 
 
-def customer_shares(star: Star, selections: DataFrame) -> DataFrame:
-    """New and returning revenue against the selected revenue, in one pass.
+def top_stores(star: Star, selections: DataFrame) -> DataFrame:
+    """The store names with most revenue under each selection: all tied ones, and their combined sales."""
+    numbered, lines = _mark_lines(star, selections)
+    named = lines.where(F.col("store").isNotNull())
+    alike = named.groupBy(_BLOCK, _TAKEN_BY, "store").agg(sum_money("revenue").alias("revenue"))
+    per_name = _per_selection(alike).groupBy(_NUMBER, "store").agg(sum_totals("revenue").alias("revenue"))
+    leaders = top_with_ties(per_name, "revenue", by=[_NUMBER]).join(numbered, _NUMBER)
+    return with_group_values(
+        checkpointed(leaders.select("selection_id", "store", "revenue")),
+        ["selection_id"],
+        {"tied_stores": F.count("*"), "top_store_sales": sum_totals("revenue")},
+    )
 
-    Their own customer type replaces the slicer's, so under "Returning" the new share is new over
-    returning revenue rather than 0.
-    """
-    counted = {"revenue": _ticked(SEGMENT_ATTRIBUTE)} | {name: F.expr(TALLIES[name].where) for name in SEGMENT_TALLIES}
-    sums = (
-        selected_lines(star, selections, ignoring=[SEGMENT_ATTRIBUTE])
-        .groupBy("selection_id")
-        .agg(*[sum_money(F.when(condition, F.col("revenue"))).alias(name) for name, condition in counted.items()])
+
+def _per_selection(marked: DataFrame, taken_by: str = _TAKEN_BY) -> DataFrame:
+    return explode_members(marked, _BLOCK, taken_by, _NUMBER)
+
+
+def _mark_lines(star: Star, selections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The number of each selection, and the lines with the sets of numbers that take them."""
+    spark = selections.sparkSession
+    numbered, order_dates = concurrently(
+        spark,
+        lambda: number_rows(selections, _NUMBER),
+        lambda: checkpointed(star.fact.select("order_date").distinct()),
+    )
+    block, bit = block_and_bit(F.col(_NUMBER) - 1)
+    numbered = numbered.withColumns({_NUMBER: F.col(_NUMBER) - 1, _BLOCK: block, "bit": bit})
+    by_date, by_value = concurrently(
+        spark, lambda: stored(_sets_by_date(numbered, order_dates)), lambda: stored(_sets_by_value(numbered))
     )
-    every = selections.select("selection_id").join(sums, "selection_id", "left")
-    return with_ratios(every, ["new_share", "returning_share"])
 
+    lines = star.lines(*SLICERS).join(by_date, "order_date")
+    passing = {}
+    for attribute in SLICERS:
+        ticked = by_value.where(F.col("attribute") == attribute).drop("attribute")
+        lines = lines.join(ticked.toDF(_BLOCK, attribute, f"_ticks_{attribute}"), [_BLOCK, attribute], "left")
+        passing[attribute] = F.coalesce(f"_ticks_{attribute}", F.lit(0)).bitwiseOR(F.col(f"_ignores_{attribute}"))
+    segment = passing.pop(SEGMENT_ATTRIBUTE)
+    others = reduce(lambda left, right: left.bitwiseAND(right), passing.values(), F.col("_covers_date"))
+    marks = {_TAKEN_BY: others.bitwiseAND(segment), _TAKEN_IN_ANY_SEGMENT: others}
+    return numbered.select(_NUMBER, "selection_id"), lines.withColumns(marks)
 
-def top_stores(star: Star, selections: DataFrame) -> DataFrame:
-    """The store names with most revenue under each selection: all tied ones, and their combined sales."""
-    per_name = (
-        selected_lines(star, selections)
-        .where(F.col("store").isNotNull())
-        .groupBy("selection_id", "store")
-        .agg(sum_money("revenue").alias("revenue"))
+
+def _set_of(condition: Column) -> Column:
+    return F.bit_or(F.when(condition, F.col("bit")).otherwise(0))
+
+
+def _sets_by_date(selections: DataFrame, order_dates: DataFrame) -> DataFrame:
+    """For each order date, the selections that cover it and those among them that ignore each slicer."""
+    first_sale, last_sale = (order_dates.agg(edge("order_date")).scalar() for edge in (F.min, F.max))
+    start, end = F.col("date_from"), F.col("date_to")
+    months = F.when(start <= end, F.sequence(month_index(start), month_index(end)))
+    return (
+        selections.withColumns({"date_from": F.greatest(start, first_sale), "date_to": F.least(end, last_sale)})
+        .withColumn("month", F.explode(months))
+        .join(order_dates, [F.col("month") == month_index("order_date"), F.col("order_date").between(start, end)])
+        .groupBy(_BLOCK, "order_date")
+        .agg(
+            F.bit_or("bit").alias("_covers_date"),
+            *[_set_of(F.col(ticks).isNull()).alias(f"_ignores_{attribute}") for attribute, ticks in SLICERS.items()],
+        )
+    )
+
+
+def _sets_by_value(selections: DataFrame) -> DataFrame:
+    """For each value of each slicer's attribute, the selections that tick it."""
+    lists = selections.select(_BLOCK, "bit", *[F.col(ticks).alias(attribute) for attribute, ticks in SLICERS.items()])
+    return (
+        lists.unpivot([_BLOCK, "bit"], list(SLICERS), "attribute", "values")
+        .withColumn("value", F.explode("values"))
+        .groupBy(_BLOCK, "attribute", "value")
+        .agg(F.bit_or("bit").alias("ticked_by"))
     )
-    leaders = checkpointed(top_with_ties(per_name, "revenue", by=["selection_id"]).drop("rank"))
-    return with_group_values(leaders, ["selection_id"], {"tied_stores": F.count("*"), "top_store_sales": sum_totals("revenue")})

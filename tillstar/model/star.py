@@ -1,26 +1,26 @@
 """A fact table with its dimensions and the filters that a report is viewed under."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import calendar
-from tillstar.model.dimensions import resolve_cities
+from tillstar.model.dimensions import PRODUCT, STORE, resolve_cities
 from tillstar.sources.publication import Version
 from tillstar.sources.tables import read_table
 
-FACT_TABLE = "FactSales"
+FACT_TABLE, DATE_TABLE, LOCATION_TABLE = "FactSales", "DimDate", "DimLocation"
 
 # The published name of each table of a star.
 TABLE_NAMES = {
     "fact": FACT_TABLE,
-    "stores": "DimStore",
-    "products": "DimProduct",
-    "dates": "DimDate",
-    "locations": "DimLocation",
+    "stores": STORE.table,
+    "products": PRODUCT.table,
+    "dates": DATE_TABLE,
+    "locations": LOCATION_TABLE,
 }
 
 # Attributes worked out from the order date itself, so that dates missing from DimDate have them too.
@@ -29,12 +29,25 @@ DATE_ATTRIBUTES: Mapping[str, Callable[[Column], Column]] = {
     "sales_quarter": lambda day: F.quarter(day).cast("bigint"),
     "month_number": lambda day: F.month(day).cast("bigint"),
     "day_number": lambda day: F.dayofmonth(day).cast("bigint"),
-    "sales_month": lambda day: calendar.month_label(calendar.month_index(day)),
-    "weekday": lambda day: calendar.weekday_name(F.weekday(day)),
+    "month_index": calendar.month_index,
+    "weekday_number": F.weekday,
     "is_weekend": calendar.is_weekend,
 }
 
 
+class Label(NamedTuple):
+    """An attribute that is the name of a numbered date attribute."""
+
+    number: str
+    name_of: Callable[[Column], Column]
+
+
+LABELS = {
+    "sales_month": Label("month_index", calendar.month_label),
+    "weekday": Label("weekday_number", calendar.weekday_name),
+}
+
+
 @dataclass(frozen=True)
 class Between:
     """A filter on a range. Both ends are inclusive, and ``None`` leaves one open."""
@@ -101,7 +114,7 @@ class Star:
         """
         lines, wanted = self.fact, list(dict.fromkeys([*attributes, *self.filters]))
         stores = self.stores
-        if self.locations is not None and {"province", "region"} & set(wanted):
+        if set(wanted) & set(self.store_attributes) - set(stores.columns):
             stores = stores.join(self.locations, "city", "left")
         for key, dimension in (("store_id", stores), ("product_id", self.products), ("order_date", self.dates)):
             if found := [name for name in wanted if name in dimension.columns and name not in lines.columns]:
@@ -113,10 +126,29 @@ class Star:
             lines = lines.where(_selects(F.col(name), chosen))
         return lines.select(*dict.fromkeys([*self.fact.columns, *attributes]))
 
+    @property
+    def store_attributes(self) -> list[str]:
+        """The attributes that are reached through a line's store."""
+        columns = [*self.stores.columns, *(() if self.locations is None else self.locations.columns)]
+        return [name for name in dict.fromkeys(columns) if name not in self.fact.columns]
+
+    def per_store(self, attributes: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+        """Aggregates of the selected lines by ``store_id`` and the attributes.
+
+        The store dimension grows with the chain, and one store can hold a large part of all lines.
+        So stores are looked up last, when no single lines are left to be shuffled for the join.
+        """
+        deferred = {"store_id", *self.store_attributes}
+        others = [name for name in dict.fromkeys(attributes) if name not in deferred]
+        totals = self.lines(*others).groupBy("store_id", *others).agg(*aggregates)
+        return replace(self, fact=totals, filters={}).lines(*attributes)
+
 
 def _derived(attribute: str) -> Column:
     if attribute == "time_band":
         return calendar.time_band(F.col("order_hour"))
+    if attribute in LABELS:
+        return LABELS[attribute].name_of(_derived(LABELS[attribute].number))
     if attribute in DATE_ATTRIBUTES:
         return DATE_ATTRIBUTES[attribute](F.col("order_date"))
     raise ValueError(f"The star has no attribute {attribute!r}")

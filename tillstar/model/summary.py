@@ -1,37 +1,34 @@
-"""Any measures by any attributes under any filters. Every report is built on this.
-
-Lines are first aggregated per group and block of orders, so a busy store or month is spread over
-all tasks, and only one row per group and task reaches the last step. Subtotals are evaluated from
-the lines, never added up from their parts, because an order can span several of them.
-"""
+"""Any measures by any attributes under any filters. Every report is built on this."""
 
 from collections.abc import Mapping, Sequence
 from itertools import compress, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_money, sum_totals
-from tillstar.functions.order_sets import order_block_and_bit
 from tillstar.model.measures import (
     SEGMENT_ATTRIBUTE,
     SEGMENT_TALLIES,
-    STORE_MEASURES,
-    TALLIES,
-    OrderCount,
+    TOP_STORE_MEASURES,
+    counts_orders,
     tallies_behind,
     with_ratios,
 )
-from tillstar.model.star import Star
+from tillstar.model.star import LABELS, Star
+from tillstar.model.tallying import (
+    LEVEL,
+    Levels,
+    add_up,
+    attributes_of,
+    group_by_level,
+    partial_tallies,
+    regroup,
+    tally,
+)
 from tillstar.operators.joins import join_groups, side_by_side
 from tillstar.operators.staging import union_all
 
-# The attributes to group by at each level of a summary, by the label that the level's rows get.
-Levels = Mapping[str | int, Sequence[str]]
-
-LEVEL = "level"
-_BLOCK = "_order_block"
-
 
 def summarize(star: Star, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The measures for each group that has selected lines. Without ``by`` there is always one row."""
@@ -41,7 +38,8 @@ def summarize(star: Star, measures: Sequence[str], by: Sequence[str] = ()) -> Da
 def rollup(star: Star, measures: Sequence[str], hierarchy: Mapping[str, str]) -> DataFrame:
     """The measures in ``total`` and at each level of a hierarchy, given as level name to attribute."""
     attributes = list(hierarchy.values())
-    return summarize_levels(star, measures, {name: attributes[:depth] for depth, name in enumerate(["total", *hierarchy])})
+    levels = {name: attributes[:depth] for depth, name in enumerate(["total", *hierarchy])}
+    return summarize_levels(star, measures, levels)
 
 
 def cube(star: Star, measures: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -52,97 +50,67 @@ def cube(star: Star, measures: Sequence[str], attributes: Sequence[str]) -> Data
 
 def summarize_levels(star: Star, measures: Sequence[str], levels: Levels) -> DataFrame:
     """The measures under several groupings at once, told apart by ``level``. Unused attributes are null."""
-    attributes, tallies = _attributes(levels), tallies_behind(measures)
-    keys = [LEVEL, *attributes]
+    attributes = attributes_of(levels)
+    # Months and weekdays are grouped by number, so that each is named once and not on every line.
+    labels = {name: LABELS[name] for name in attributes if name in LABELS and name not in star.fact.columns}
+    by_number = {
+        level: list(dict.fromkeys(labels[name].number if name in labels else name for name in grouping))
+        for level, grouping in levels.items()
+    }
+    names = {name: label.name_of(F.col(label.number)) for name, label in labels.items()}
+    return _evaluate(star, measures, by_number).withColumns(names).select(LEVEL, *attributes, *measures)
+
+
+def _evaluate(star: Star, measures: Sequence[str], levels: Levels) -> DataFrame:
+    attributes, tallies = attributes_of(levels), tallies_behind(measures)
     segment_is_set = SEGMENT_ATTRIBUTE in (*star.filters, *attributes)
     overriding = [name for name in tallies if segment_is_set and name in SEGMENT_TALLIES]
     ordinary = [name for name in tallies if name not in overriding]
 
-    parts = [tally(star.lines(*attributes), ordinary or ["lines"], levels)]
-    if set(measures) & {"top_store", "top_store_sales"}:
-        parts.append(_top_stores(star, levels))
-    elif set(measures) & set(STORE_MEASURES):
-        parts.append(count_stores(star.lines(*attributes), levels))
-    summary = side_by_side(parts, keys)
+    parts = [_tally_star(star, ordinary or ["lines"], levels)]
+    if set(measures) & set(TOP_STORE_MEASURES):
+        parts.append(_count_and_rank_stores(star, levels))
+    elif "stores" in measures:
+        selling = star.per_store(attributes, [F.count("*")])
+        parts.append(group_by_level(selling, levels, [F.count_distinct("store_id").alias("stores")]))
+    summary = side_by_side(parts, [LEVEL, *attributes])
     if overriding:
         summary = _with_overriding_tallies(summary, star, overriding, levels)
-    return with_ratios(summary, measures).select(*keys, *measures)
-
-
-def tally(lines: DataFrame, tallies: Sequence[str], levels: Levels, also: DataFrame | None = None) -> DataFrame:
-    """Gather tallies from lines that carry the attributes. ``also`` holds groups to return even without lines."""
-    attributes = _attributes(levels)
-    block, bit = order_block_and_bit(F.col("order_id"), lines.schema["order_id"].dataType)
-    gather, merge, totals = [], [], []
-    for name in tallies:
-        parts = {f"_{name}_{index}": part for index, part in enumerate(TALLIES[name].per_block(bit))}
-        combine = F.bit_or if isinstance(TALLIES[name], OrderCount) else F.sum
-        gather += [part.alias(alias) for alias, part in parts.items()]
-        merge += [combine(alias).alias(alias) for alias in parts]
-        totals.append(TALLIES[name].total(*parts).alias(name))
-
-    within = [_BLOCK] if any(isinstance(TALLIES[name], OrderCount) for name in tallies) else []
-    lines = lines.withColumn(_BLOCK, block)
-    # Where the finest grouping is wanted anyway, the coarser ones are cheaper to make from it.
-    if len(levels) > 2 and any(set(grouping) == set(attributes) for grouping in levels.values()):
-        lines, gather = lines.groupBy(*attributes, *within).agg(*gather), merge
-    partials = _by_level(lines, levels, within, gather)
-    return _totals(partials if also is None else union_all([partials, also]), levels, totals)
+    return with_ratios(summary, measures)
 
 
-def count_stores(lines: DataFrame, levels: Levels) -> DataFrame:
-    """The distinct ``stores`` on lines that carry the attributes."""
-    selling = lines.select(*_attributes(levels), F.col("store_id").alias("_store_id")).distinct()
-    per_store = _by_level(selling, levels, ["_store_id"], [F.lit(1).alias("_sells")])
-    return _totals(per_store, levels, [F.count("_sells").alias("stores")])
+def _tally_star(star: Star, tallies: Sequence[str], levels: Levels) -> DataFrame:
+    attributes = attributes_of(levels)
+    if set(attributes) & set(star.store_attributes) and not any(map(counts_orders, tallies)):
+        return add_up(star.per_store(attributes, partial_tallies(tallies)), tallies, levels)
+    return tally(star.lines(*attributes), tallies, levels)
 
 
-def _attributes(levels: Levels) -> list[str]:
-    return list(dict.fromkeys(attribute for grouping in levels.values() for attribute in grouping))
-
-
-def _by_level(rows: DataFrame, levels: Levels, within: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
-    """Aggregate by each level's attributes together with the columns ``within``."""
-    columns = [*within, *_attributes(levels)]
-    if len(levels) == 1:
-        return rows.groupBy(*columns).agg(*aggregates).withColumn(LEVEL, F.lit(next(iter(levels))))
-    labels = []
-    for label, grouping in levels.items():
-        left_out = "".join("0" if column in (*within, *grouping) else "1" for column in columns)
-        labels.append(F.when(F.grouping_id() == int(left_out, 2), label))
-    grouped = rows.groupingSets([[*within, *grouping] for grouping in levels.values()], *columns)
-    return grouped.agg(F.coalesce(*labels).alias(LEVEL), *aggregates)
-
-
-def _totals(partials: DataFrame, levels: Levels, aggregates: Sequence[Column]) -> DataFrame:
-    if len(levels) == 1:
-        return _by_level(partials, levels, [], aggregates)
-    return partials.groupBy(LEVEL, *_attributes(levels)).agg(*aggregates)
-
-
-def _top_stores(star: Star, levels: Levels) -> DataFrame:
+def _count_and_rank_stores(star: Star, levels: Levels) -> DataFrame:
     """All the store measures. Stores compete by name, and an id without a name only counts."""
-    attributes = _attributes(levels)
-    per_id = (
-        star.lines(*attributes, "store")
-        .groupBy(*attributes, F.col("store_id").alias("_store_id"), F.col("store").alias("_name"))
-        .agg(sum_money("revenue").alias("_revenue"))
-    )
-    per_name = _by_level(
-        per_id, levels, ["_name"], [F.count_distinct("_store_id").alias("stores"), sum_totals("_revenue").alias("_revenue")]
+    attributes = attributes_of(levels)
+    per_id = star.per_store([*attributes, "store"], [sum_money("revenue").alias("_revenue")])
+    per_name = group_by_level(
+        per_id.withColumn("_name", F.col("store")),
+        levels,
+        [F.count_distinct("store_id").alias("stores"), sum_totals("_revenue").alias("_revenue")],
+        within=["_name"],
     )
-    ties = per_name.groupBy(LEVEL, *attributes, F.when(F.col("_name").isNotNull(), F.col("_revenue")).alias("_score")).agg(
-        F.sum("stores").alias("stores"), F.min("_name").alias("top_store"), sum_totals("_revenue").alias("top_store_sales")
+    score = F.when(F.col("_name").isNotNull(), F.col("_revenue"))
+    ties = per_name.groupBy(LEVEL, *attributes, score.alias("_score")).agg(
+        F.sum("stores").alias("stores"),
+        F.min("_name").alias("top_store"),
+        sum_totals("_revenue").alias("top_store_sales"),
     )
-    best = [F.max_by(name, "_score").alias(name) for name in ("top_store", "top_store_sales")]
-    return _totals(ties, levels, [F.coalesce(F.sum("stores"), F.lit(0)).alias("stores"), *best])
+    best = [F.max_by(name, "_score").alias(name) for name in TOP_STORE_MEASURES]
+    return regroup(ties, levels, [F.coalesce(F.sum("stores"), F.lit(0)).alias("stores"), *best])
 
 
 def _with_overriding_tallies(summary: DataFrame, star: Star, tallies: Sequence[str], levels: Levels) -> DataFrame:
     """Gather the tallies with the customer type neither filtered nor grouped by, and add them to each group."""
     lifted = star.sliced(**{SEGMENT_ATTRIBUTE: None})
     wider = {label: [name for name in grouping if name != SEGMENT_ATTRIBUTE] for label, grouping in levels.items()}
-    values = union_all(tally(lifted.lines(*grouping), tallies, {label: grouping}) for label, grouping in wider.items())
-    if len(wider) == 1 and not _attributes(wider):
+    values = union_all(_tally_star(lifted, tallies, {label: grouping}) for label, grouping in wider.items())
+    if len(wider) == 1 and not attributes_of(wider):
         return summary.withColumns({name: values.select(name).scalar() for name in tallies})
-    return join_groups(summary, values, [LEVEL, *_attributes(wider)])
+    return join_groups(summary, values, [LEVEL, *attributes_of(wider)])

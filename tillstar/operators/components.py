@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         hash_a, hash_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
         lower_end = F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b"))
-        renaming = checkpointed(ends.groupBy("node").agg(F.min_by(lower_end, F.least(hash_a, hash_b)).alias("component")))
+        lowest = F.min_by(lower_end, F.least(hash_a, hash_b))
+        renaming = checkpointed(ends.groupBy("node").agg(lowest.alias("component")))
         renamings.append(renaming)
         edges = checkpointed(
             edges.join(renaming.toDF("a", "new_a"), "a")

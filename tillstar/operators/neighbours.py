@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.sources.scratch import checkpointed
@@ -29,14 +29,15 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
         raise ValueError("cell_size must be greater than k")
     # Of any number of identical points, k + 1 are enough to serve as neighbours and one to search.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    members, cuts = _cut_into_cells(points.withColumn("copy", copy).where(F.col("copy") <= k + 1), dimensions, cell_size)
+    needed = points.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    members, levels = _cut_into_cells(needed, dimensions, cell_size)
     probes = members.where("copy = 1").select("cell", F.col("id").alias("probe"), "vector", "reach")
 
     found = _search_cells(probes, members, k + 1)
-    if cuts:
+    if levels:
         bounds = found.groupBy("probe").agg(F.when(F.count("*") > k, F.max("distance")).alias("bound"))
         bounded = probes.join(bounds, "probe").withColumn("reach", F.least("reach", "bound"))
-        found = _search_cells(_visit_cells_in_reach(bounded, cuts), members, k + 1)
+        found = _search_cells(_visit_cells_in_reach(bounded, levels), members, k + 1)
 
     closest = (
         found.withColumn("nth", F.row_number().over(Window.partitionBy("probe").orderBy("distance", "peer")))
@@ -56,47 +57,56 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
 def _cut_into_cells(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """The points with their ``cell`` and a ``reach`` that holds enough neighbours, and the cuts of each level."""
     points = checkpointed(points.withColumns({"cell": F.lit(""), "reach": F.lit(float("inf"))}))
-    axes = [F.col("vector")[axis] for axis in range(dimensions)]
-    widest = F.array_max(
-        F.array(*[F.struct(F.stddev_pop(x).alias("spread"), F.lit(axis).alias("axis"), F.avg(x).alias("mean")) for axis, x in enumerate(axes)])
-    )
-    diagonal = F.sqrt(F.aggregate(F.array(*[F.max(x) - F.min(x) for x in axes]), F.lit(0.0), lambda total, side: total + side * side))
     levels = []
-    while True:
-        cuts = checkpointed(
-            points.groupBy("cell")
-            .agg(F.count("*").alias("size"), widest.alias("widest"), diagonal.alias("diagonal"))
-            .where(F.col("size") > cell_size)
-            .select("cell", "diagonal", "widest.axis", F.array(*[F.col("widest.mean") + F.col("widest.spread") * cut for cut in _CUTS]).alias("at"))
-        )
-        if cuts.isEmpty():
-            return points, levels
+    while not (cuts := checkpointed(_cuts_of_full_cells(points, dimensions, cell_size))).isEmpty():
         levels.append(cuts)
         moved = {"cell": _child(_side(F.lit(0.0))), "reach": F.least("reach", "diagonal")}
         points = checkpointed(points.join(cuts, "cell", "left").withColumns(moved).select(*points.columns))
+    return points, levels
+
+
+def _cuts_of_full_cells(points: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
+    """For each cell with too many points: its ``diagonal``, its widest ``axis`` and where to cut it ``at``."""
+    coordinates = [F.col("vector")[axis] for axis in range(dimensions)]
+    axes = [
+        F.struct(F.stddev_pop(value).alias("spread"), F.lit(axis).alias("axis"), F.avg(value).alias("mean"))
+        for axis, value in enumerate(coordinates)
+    ]
+    diagonal = F.sqrt(sum(F.pow(F.max(value) - F.min(value), 2) for value in coordinates))
+    cuts = [F.col("widest.mean") + F.col("widest.spread") * deviations for deviations in _CUTS]
+    return (
+        points.groupBy("cell")
+        .agg(F.count("*").alias("size"), F.array_max(F.array(*axes)).alias("widest"), diagonal.alias("diagonal"))
+        .where(F.col("size") > cell_size)
+        .select("cell", "diagonal", "widest.axis", F.array(*cuts).alias("at"))
+    )
 
 
-def _side(offset):
+def _side(offset: Column) -> Column:
     """How many of its cell's cuts lie below a point that is moved by ``offset``; null in a cell that is not cut."""
     return F.array_size(F.filter("at", lambda cut: cut < F.col("vector")[F.col("axis")] + offset))
 
 
-def _child(side):
+def _child(side: Column) -> Column:
     return F.concat_ws("", "cell", side.cast("string"))
 
 
 def _visit_cells_in_reach(probes: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    visits = probes.select(F.lit("").alias("cell"), "probe", "vector", "reach")
-    visits = checkpointed(visits)
+    visits = checkpointed(probes.select(F.lit("").alias("cell"), "probe", "vector", "reach"))
+    sides = F.sequence(_side(-F.col("reach")), _side(F.col("reach")))
     for cuts in levels:
-        sides = F.explode_outer(F.sequence(_side(-F.col("reach")), _side(F.col("reach"))))
-        visits = visits.join(cuts, "cell", "left").withColumn("side", sides).withColumn("cell", _child(F.col("side"))).select(*visits.columns)
+        visits = (
+            visits.join(cuts, "cell", "left")
+            .withColumn("side", F.explode_outer(sides))
+            .withColumn("cell", _child(F.col("side")))
+            .select(*visits.columns)
+        )
     return visits
 
 
 def _search_cells(probes: DataFrame, members: DataFrame, count: int) -> DataFrame:
     id_type = members.schema["id"].dataType.simpleString()
-    peers = members.select(F.col("cell").alias("peer_cell"), F.col("id").alias("peer"), F.col("vector").alias("peer_vector"))
+    peers = members.select("cell", "id", "vector").toDF("peer_cell", "peer", "peer_vector")
     cells = probes.select("cell", "probe", "vector").groupBy("cell").cogroup(peers.groupBy("peer_cell"))
     return cells.applyInPandas(partial(_closest_in_cell, count), f"probe {id_type}, peer {id_type}, distance double")
 

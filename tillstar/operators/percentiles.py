@@ -1,12 +1,16 @@
 """Exact percentiles of groups too large to sort in one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(counts: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], band_width: int) -> DataFrame:
+def exact_percentiles(
+    counts: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], band_width: int
+) -> DataFrame:
     """Per group and percent, as ``p50`` and so on: the first value reached by that share of the rows.
 
     ``counts`` has one row with a ``count`` per group and distinct value, and is read twice. Values
@@ -15,19 +19,22 @@ def exact_percentiles(counts: DataFrame, by: Sequence[str], value: str, percents
     """
     banded = counts.withColumn("_band", F.floor(F.col(value).cast("double") / band_width))
     keys, group = [*by, "_band"], Window.partitionBy(*by)
-
-    def holds(percent: int, rows: Column, through: Column) -> Column:
-        wanted = F.col("_total") * percent
-        return ((through - rows) * 100 < wanted) & (wanted <= through * 100)
-
     bands = (
         banded.groupBy(*keys)
         .agg(F.sum("count").alias("_rows"))
-        .withColumns({"_through": F.sum("_rows").over(group.orderBy("_band")), "_total": F.sum("_rows").over(group)})
-        .where(F.array_contains(F.array(*[holds(p, F.col("_rows"), F.col("_through")) for p in percents]), True))
+        .withColumn("_through", F.sum("_rows").over(group.orderBy("_band")))
+        .withColumn("_total", F.sum("_rows").over(group))
+        .where(reduce(or_, [_holds(percent, "_rows", "_through") for percent in percents]))
     )
     within_band = F.sum("count").over(Window.partitionBy(*keys).orderBy(value))
     placed = banded.join(bands, keys).withColumn("_position", F.col("_through") - F.col("_rows") + within_band)
-    return placed.groupBy(*by).agg(
-        *[F.max(F.when(holds(p, F.col("count"), F.col("_position")), F.col(value))).alias(f"p{p}") for p in percents]
-    )
+    percentiles = [
+        F.max(F.when(_holds(percent, "count", "_position"), F.col(value))).alias(f"p{percent}") for percent in percents
+    ]
+    return placed.groupBy(*by).agg(*percentiles)
+
+
+def _holds(percent: int, rows: str, through: str) -> Column:
+    """Whether the percentile lies in a run of ``rows`` that ends at position ``through``."""
+    wanted = F.col("_total") * percent
+    return ((F.col(through) - F.col(rows)) * 100 < wanted) & (wanted <= F.col(through) * 100)

@@ -40,7 +40,9 @@ def with_group_values(frame: DataFrame, by: Sequence[str], aggregates: Mapping[s
     return join_groups(frame, frame.groupBy(*by).agg(*[value.alias(name) for name, value in aggregates.items()]), by)
 
 
-def with_place(frame: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "place") -> DataFrame:
+def with_place(
+    frame: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "place"
+) -> DataFrame:
     """Number each group's rows from 1 in ``order``, which has to break all ties."""
     numbered = number_rows(frame.orderBy(*by, *order), name)
     if not by:

@@ -1,13 +1,12 @@
 """The reporting run: from the exported CSV tables to the tables behind the four pages."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import schema
-from tillstar.concurrency import concurrently
+from tillstar.concurrency import map_concurrently
+from tillstar.model.dimensions import PRODUCT, STORE
 from tillstar.model.integrity import check_integrity
-from tillstar.model.star import FACT_TABLE, Filters, Star
+from tillstar.model.star import DATE_TABLE, FACT_TABLE, LOCATION_TABLE, Filters, Star
 from tillstar.operators.joins import require_unique_keys
 from tillstar.reports import pages
 from tillstar.sources.csv_export import read_csv
@@ -24,12 +23,13 @@ PAGES = {
 }
 
 # Order ids from workbooks may be any text, so loose files are read with text ids.
+_LOOSE_FACT_TYPES = {field.name: field.dataType for field in schema.FACT_SALES} | {"order_id": schema.TEXT}
 _LOOSE_FILE_SCHEMAS = {
-    FACT_TABLE: schema.struct_of(**{field.name: field.dataType for field in schema.FACT_SALES} | {"order_id": schema.TEXT}),
-    "DimStore": schema.DIM_STORE,
-    "DimProduct": schema.DIM_PRODUCT,
-    "DimDate": schema.DIM_DATE,
-    "DimLocation": schema.CITY_REGIONS,
+    FACT_TABLE: schema.struct_of(**_LOOSE_FACT_TYPES),
+    STORE.table: schema.DIM_STORE,
+    PRODUCT.table: schema.DIM_PRODUCT,
+    DATE_TABLE: schema.DIM_DATE,
+    LOCATION_TABLE: schema.CITY_REGIONS,
 }
 
 
@@ -44,10 +44,10 @@ def load_star_csv(spark: SparkSession, csv_folder: str) -> Star:
     else:
         paths = {name: f"{csv_folder}/{name}.csv" for name in _LOOSE_FILE_SCHEMAS}
         present = [name for name, path in paths.items() if SharedPath(spark, path).exists()]
-        if missing := [path for name, path in paths.items() if name not in (*present, "DimLocation")]:
+        if missing := [path for name, path in paths.items() if name not in (*present, LOCATION_TABLE)]:
             raise FileNotFoundError(f"No published export and no {', '.join(missing)}")
         tables = {name: read_csv(spark, paths[name], _LOOSE_FILE_SCHEMAS[name]) for name in present}
-    return Star.from_tables(dict(zip(tables, concurrently(spark, *(partial(stored, table) for table in tables.values())))))
+    return Star.from_tables(map_concurrently(spark, stored, tables))
 
 
 def refresh_dashboard(
@@ -69,10 +69,11 @@ def refresh_dashboard(
     elif star.locations is None:
         star = star.located(spark.createDataFrame([], schema.CITY_REGIONS))
     else:
-        require_unique_keys({"DimLocation": star.locations.select("city")})
+        require_unique_keys({LOCATION_TABLE: star.locations.select("city")})
     integrity = check_integrity(star)
     integrity.require_none("repeated")
 
     selected = star.sliced(**(filters or {}))
-    tables = dict(zip(PAGES, concurrently(spark, *(partial(page, selected) for page in PAGES.values()))))
-    return Publication(spark, output_folder).publish(tables | {"UnknownKeys": integrity.findings.where("problem = 'unmapped'")})
+    tables = map_concurrently(spark, lambda page: page(selected), PAGES)
+    tables["UnknownKeys"] = integrity.findings.where("problem = 'unmapped'")
+    return Publication(spark, output_folder).publish(tables)

@@ -8,35 +8,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
-from tillstar.errors import PublicationError
+from tillstar.errors import PublicationError, ValidationError
 from tillstar.model.dimensions import PRODUCT, STORE, attach_keys, date_dimension
-from tillstar.model.star import FACT_TABLE, Star
-from tillstar.model.summary import LEVEL, tally
+from tillstar.model.star import DATE_TABLE, FACT_TABLE, Star
+from tillstar.model.tallying import LEVEL, tally
 from tillstar.operators.joins import require_unique_keys
 from tillstar.plans.publish import fact_partition
 from tillstar.quality.cleaning import valid_lines
-from tillstar.schema import FACT_COLUMNS
+from tillstar.quality.validation import clean_feed
+from tillstar.schema import DELIVERY, FACT_COLUMNS
 from tillstar.sources.publication import Publication, Version
-from tillstar.sources.scratch import stored
+from tillstar.sources.scratch import checkpointed, stored
 
-DELIVERY = ("received_at", "source_file")
 DAILY_MEASURES = ("lines", "orders", "units", "revenue", "profit")
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """Of each order, the lines received last; of files received together, those of the last by name."""
+    """One row per order that names the delivery received last; of files received together, the last by name."""
     deliveries = lines.select("order_id", *DELIVERY).distinct()
     newest_first = Window.partitionBy("order_id").orderBy(*[F.desc(column) for column in DELIVERY])
-    latest = deliveries.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-    return lines.join(latest, ["order_id", *DELIVERY], "left_semi")
+    return deliveries.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
-def merge_members(lines: DataFrame, stores: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_members(lines: DataFrame, stores: DataFrame, products: DataFrame) -> list[DataFrame]:
     """Both dimensions with the new members on the lines, flagged by ``is_new``. Existing ids stay."""
-    stores, products = concurrently(
+    return concurrently(
         lines.sparkSession, lambda: stored(STORE.merge(stores, lines)), lambda: stored(PRODUCT.merge(products, lines))
     )
-    return stores, products
 
 
 def publish_merged_dimensions(lines: DataFrame, stores: DataFrame, products: DataFrame, output_folder: str) -> Version:
@@ -50,39 +48,60 @@ def upsert_orders(raw: DataFrame, star_folder: str) -> Version:
     """Apply a feed's valid rows to a star published as Parquet, rewriting only the months that change.
 
     The fact and all dimensions change in one version. Its ``OrderChanges`` table says for each
-    incoming order whether it was ``inserted`` or ``replaced``.
+    incoming order whether it was ``inserted`` or ``replaced``, and its ``Quarantine`` holds the
+    feed's invalid rows.
     """
-    lines = stored(valid_lines(raw, keep=DELIVERY))
     with Publication(raw.sparkSession, star_folder).update() as draft:
         star = Star.from_version(draft)
         if not draft.tables[FACT_TABLE].partitioned:
             raise PublicationError(f"The fact in {star_folder} is not stored by month; publish the star as Parquet")
-        stores, products = (table.drop("is_new") for table in merge_members(lines, star.stores, star.products))
-        incoming = stored(attach_keys(latest_deliveries(lines), stores, products).select(*FACT_COLUMNS))
-        orders = stored(incoming.select("order_id").distinct())
+        feed = clean_feed(raw)
+        _require_compatible(feed.lines, star.fact)
+        merged, orders = concurrently(
+            draft.spark,
+            lambda: merge_members(feed.lines, star.stores, star.products),
+            lambda: stored(latest_deliveries(feed.lines)),
+        )
+        stores, products = (table.drop("is_new") for table in merged)
+        lines = feed.lines.join(orders, orders.columns, "left_semi")
 
         month = fact_partition().alias("month")
-        replaced = stored(star.fact.join(orders, "order_id", "left_semi").select("order_id", month).distinct())
-        months = [row.month for row in replaced.select("month").union(incoming.select(month)).distinct().collect()]
+        incoming, dates, replaced = concurrently(
+            draft.spark,
+            lambda: attach_keys(lines, stores, products).select(*FACT_COLUMNS),
+            lambda: checkpointed(date_dimension(lines)),
+            lambda: checkpointed(star.fact.join(orders, "order_id", "left_semi").select("order_id", month).distinct()),
+        )
+        months = [row.month for row in replaced.select("month").union(dates.select(month)).distinct().collect()]
         rewritten = draft.read(FACT_TABLE, months).join(orders, "order_id", "left_anti").unionByName(incoming)
 
-        was_stored = replaced.select("order_id", F.lit("replaced").alias("origin")).distinct()
-        small_tables = {
+        other_tables = {
             STORE.table: stores,
             PRODUCT.table: products,
-            "DimDate": star.dates.unionByName(date_dimension(incoming).join(star.dates, "order_date", "left_anti")),
-            "OrderChanges": orders.join(was_stored, "order_id", "left").fillna({"origin": "inserted"}),
+            DATE_TABLE: star.dates.unionByName(dates.join(star.dates, "order_date", "left_anti")),
+            "OrderChanges": _order_changes(orders, replaced),
+            "Quarantine": feed.quarantine,
         }
         concurrently(
             draft.spark,
             lambda: draft.replace_partitions(FACT_TABLE, rewritten, fact_partition(), months),
-            lambda: draft.replace_all(small_tables),
+            lambda: draft.replace_all(other_tables),
         )
+        draft.notes.update(feed.counts)
     return draft
 
 
-def _daily_totals(lines: DataFrame, also: DataFrame | None = None) -> DataFrame:
-    return tally(lines, DAILY_MEASURES, {"day": ["order_date"]}, also).drop(LEVEL)
+def _require_compatible(lines: DataFrame, fact: DataFrame) -> None:
+    if missing := [column for column in DELIVERY if column not in lines.columns]:
+        raise ValidationError(f"Deliveries cannot be put in order without {', '.join(missing)}")
+    incoming, held = (table.schema["order_id"].dataType.simpleString() for table in (lines, fact))
+    if incoming != held:
+        raise ValidationError(f"The feed's order ids are of type {incoming}, but the star's are {held}")
+
+
+def _order_changes(orders: DataFrame, replaced: DataFrame) -> DataFrame:
+    was_stored = replaced.select("order_id", F.lit("replaced").alias("origin")).distinct()
+    return orders.select("order_id").join(was_stored, "order_id", "left").fillna({"origin": "inserted"})
 
 
 def create_daily_summary(fact: DataFrame, summary_folder: str) -> Version:
@@ -99,12 +118,12 @@ def update_daily_summary(fact: DataFrame, raw: DataFrame, summary_folder: str) -
     the replaced lines be found. The dates written are listed in ``TouchedDates``.
     """
     columns = ["order_id", "order_date", "quantity", "revenue", "profit"]
-    lines = stored(valid_lines(raw, keep=DELIVERY).select(*DELIVERY, *columns))
-    incoming = stored(latest_deliveries(lines).select(*columns))
-    orders = stored(incoming.select("order_id").distinct())
-    removed = fact.join(orders, "order_id", "left_semi")
     with Publication(fact.sparkSession, summary_folder).update() as draft:
         draft.require("DailySales")
+        lines = stored(valid_lines(raw, keep=DELIVERY).select(*DELIVERY, *columns))
+        orders = stored(latest_deliveries(lines))
+        incoming = lines.join(orders, orders.columns, "left_semi").select(*columns)
+        removed = fact.join(orders, "order_id", "left_semi")
         draft.replace("TouchedDates", removed.select("order_date").union(incoming.select("order_date")).distinct())
         touched = draft.read("TouchedDates")
         # As plain bounds, the dates reach the scan and let it skip the rest of the fact.
@@ -117,3 +136,7 @@ def update_daily_summary(fact: DataFrame, raw: DataFrame, summary_folder: str) -
         totals = _daily_totals(kept.select(*columns).unionByName(incoming), also=touched)
         draft.upsert("DailySales", totals, ["order_date"], delete_if=F.col("lines") == 0)
     return draft
+
+
+def _daily_totals(lines: DataFrame, also: DataFrame | None = None) -> DataFrame:
+    return tally(lines, DAILY_MEASURES, {"day": ["order_date"]}, also).drop(LEVEL)

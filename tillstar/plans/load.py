@@ -89,6 +89,6 @@ def load_table(
         output_folder,
         file_format,
         attachments={"Quarantine": feed.quarantine},
-        notes={"rows_read": feed.rows_read, "rows_quarantined": feed.invalid_rows, "repaired_hours": feed.repaired_hours},
+        notes=feed.counts,
     )
     return LoadResult(version, version.read("Quarantine"), feed.rows_read - feed.invalid_rows, feed.repaired_hours)

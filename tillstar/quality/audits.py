@@ -1,6 +1,6 @@
 """Audits of what the load lets through unchecked. Nothing is corrected."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero
@@ -12,7 +12,7 @@ def audit_money(fact: DataFrame) -> DataFrame:
     """Per store: profit that is not revenue minus cost, refunds, voids and exact copies of a line."""
     copies, gap = F.col("count"), F.col("profit") - F.col("revenue") + F.col("cost")
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
     return (

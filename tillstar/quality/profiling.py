@@ -85,7 +85,9 @@ def profile_lookups(raw: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFra
     """
     columns = list(dict.fromkeys(column for table in lookups.values() for column in table.columns))
     combinations = raw.groupBy(*columns).count().withColumns({column: trim_text(F.col(column)) for column in columns})
-    keys = {name: [F.lit(name).alias("lookup"), F.array(*table.columns).alias("key")] for name, table in lookups.items()}
+    keys = {
+        name: [F.lit(name).alias("lookup"), F.array(*table.columns).alias("key")] for name, table in lookups.items()
+    }
     left = combinations.select(F.inline(F.array(*[F.struct(*key) for key in keys.values()])), "count")
     right = [table.dropna().select(*keys[name], F.lit(1).alias("match")) for name, table in lookups.items()]
 

@@ -55,7 +55,8 @@ def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the invalid rows, and list every rule that each of them breaks."""
-    return validation.list_faults(validation.quarantine_feed(read_feed(spark, data_dir), new_folder(spark, "quarantine")))
+    quarantine = validation.quarantine_feed(read_feed(spark, data_dir), new_folder(spark, "quarantine"))
+    return validation.list_faults(quarantine)
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:

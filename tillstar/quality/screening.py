@@ -35,7 +35,9 @@ def screen_workbooks(files: DataFrame, sheet_name: str = DEFAULT_SHEET, free_for
     """
     scan = scan_sheets(files, sheet_name)
     judged = stored(judge_rows(with_recovered_cells(scan.rows) if free_form else scan.rows))
-    totals = judged.groupBy("source_file").agg(sum_money("revenue").alias("revenue"), F.count_if("hour_repaired").alias("repaired"))
+    totals = judged.groupBy("source_file").agg(
+        sum_money("revenue").alias("revenue"), F.count_if("hour_repaired").alias("repaired")
+    )
     passed = F.col("passed")
     ledger = stored(
         scan.structure.join(gate_files(judged).join(totals, "source_file"), "source_file", "left").select(

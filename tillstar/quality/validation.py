@@ -48,6 +48,15 @@ class CleanedFeed:
         """The invalid rows, as they were sent."""
         return quarantined(self.judged)
 
+    @property
+    def counts(self) -> dict[str, int]:
+        """What was found, for the notes of a published version."""
+        return {
+            "rows_read": self.rows_read,
+            "rows_quarantined": self.invalid_rows,
+            "repaired_hours": self.repaired_hours,
+        }
+
     def require_rows(self) -> None:
         """Raise if the table is empty."""
         if not self.rows_read:
@@ -82,7 +91,7 @@ def clean_feed(table: DataFrame, free_form: bool = False) -> CleanedFeed:
     )
     feed = CleanedFeed(stored(judged), **counts.get)
     level = logging.WARNING if feed.invalid_rows or feed.repaired_hours else logging.INFO
-    log.log(level, "Read %d rows: %d invalid, %d hours repaired", feed.rows_read, feed.invalid_rows, feed.repaired_hours)
+    log.log(level, "Read %(rows_read)d rows: %(invalid_rows)d invalid, %(repaired_hours)d hours repaired", counts.get)
     return feed
 
 

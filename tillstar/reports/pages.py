@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.ratios import safe_divide
 from tillstar.model.star import Star
-from tillstar.model.summary import LEVEL, summarize, summarize_levels
+from tillstar.model.summary import summarize, summarize_levels
+from tillstar.model.tallying import LEVEL
 from tillstar.operators.ranking import with_place, with_rank, with_shares
 from tillstar.reports.visuals import category_matrix
 from tillstar.sources.scratch import checkpointed
@@ -44,9 +45,10 @@ def product_insights(star: Star) -> DataFrame:
 
 def customer_insights(star: Star) -> DataFrame:
     """Page 3: the customer cards, and customers by weekday, segment, month and payment method."""
+    totals = ["revenue", "profit", "customers", "retained", "acquired"]
     page = _visuals(
         star,
-        ["revenue", "profit", "customers", "retained", "acquired", "retention", "margin", "purchase_frequency", "average_spend"],
+        [*totals, "retention", "margin", "purchase_frequency", "average_spend"],
         {"weekday": "weekday", "segment": "customer_type", "month": "sales_month", "payment": "payment_method"},
     )
     return with_shares(page, {"revenue_share": "revenue", "customer_share": "customers"}, by=["visual"])
@@ -55,7 +57,8 @@ def customer_insights(star: Star) -> DataFrame:
 def store_geography(star: Star) -> DataFrame:
     """Page 4: the store cards, and regions, cities and stores with their shares and top store."""
     measures = ["stores", "revenue", "profit", "orders", "aov", "margin"]
-    page = checkpointed(_visuals(star, [*measures, "top_store"], {"region": "region", "city": "city", "store": "store"}))
+    places = {"region": "region", "city": "city", "store": "store"}
+    page = checkpointed(_visuals(star, [*measures, "top_store"], places))
     is_cards = F.col("visual") == "cards"
     return page.select(
         "visual",

@@ -9,10 +9,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import month_index, month_label
+from tillstar.functions.calendar import month_label
 from tillstar.functions.ratios import ratio, safe_divide
 from tillstar.model.star import Star
-from tillstar.model.summary import LEVEL, summarize, summarize_levels
+from tillstar.model.summary import summarize, summarize_levels
+from tillstar.model.tallying import LEVEL
 from tillstar.operators.ranking import top_with_ties, with_place, with_rank
 from tillstar.schema import MONEY_TOTAL
 
@@ -29,7 +30,10 @@ def lead_over_next(star: Star, attributes: Sequence[str] = ("store", "category")
     """Members of each attribute by revenue, and how far each is ahead of the next one down."""
     ranked = with_place(_revenue_by_member(star, attributes), [F.desc("revenue"), "member"], by=[LEVEL])
     behind = ranked.select(
-        LEVEL, (F.col("place") - 1).alias("place"), F.col("member").alias("next_member"), F.col("revenue").alias("next_revenue")
+        LEVEL,
+        (F.col("place") - 1).alias("place"),
+        F.col("member").alias("next_member"),
+        F.col("revenue").alias("next_revenue"),
     )
     return ranked.join(behind, [LEVEL, "place"], "left").select(
         LEVEL,
@@ -44,13 +48,14 @@ def lead_over_next(star: Star, attributes: Sequence[str] = ("store", "category")
 
 def monthly_best_sellers(star: Star, top: int = 10) -> DataFrame:
     """Each month's best products by units, with their place in the whole list of the month before."""
-    monthly = summarize(star.with_attributes(month=month_index("order_date")), ["units", "revenue"], ["month", "product"])
-    ranked = with_place(monthly.dropna(subset=["product"]), [F.desc("units"), F.desc("revenue"), "product"], by=["month"])
-    month_before = ranked.select((F.col("month") + 1).alias("month"), "product", F.col("place").alias("previous_place"))
+    monthly = summarize(star, ["units", "revenue"], ["month_index", "product"]).dropna(subset=["product"])
+    ranked = with_place(monthly, [F.desc("units"), F.desc("revenue"), "product"], by=["month_index"])
+    month = F.col("month_index")
+    month_before = ranked.select((month + 1).alias("month_index"), "product", F.col("place").alias("previous_place"))
     return (
         ranked.where(F.col("place") <= top)
-        .join(month_before, ["month", "product"], "left")
-        .select(month_label(F.col("month")).alias("sales_month"), "place", "product", "units", "revenue", "previous_place")
+        .join(month_before, ["month_index", "product"], "left")
+        .select(month_label(month).alias("sales_month"), "place", "product", "units", "revenue", "previous_place")
     )
 
 
@@ -58,7 +63,8 @@ def top_products_by_store(star: Star, top: int = 3) -> DataFrame:
     """Each store's best products by revenue, ties kept, with their share of the store's revenue."""
     sales = summarize(star, ["revenue"], ["store_id", "product"]).dropna(subset=["product"])
     # However busy a store is, it has one row per product name.
-    with_share = sales.withColumn("store_share", safe_divide("revenue", F.sum("revenue").over(Window.partitionBy("store_id"))))
+    store_revenue = F.sum("revenue").over(Window.partitionBy("store_id"))
+    with_share = sales.withColumn("store_share", safe_divide("revenue", store_revenue))
     best = top_with_ties(with_share, "revenue", top, by=["store_id"], name="revenue_rank")
     return best.select("store_id", "product", "revenue", "revenue_rank", "store_share")
 
@@ -96,5 +102,8 @@ def abc_classes(star: Star, limits: Mapping[str, Decimal] = ABC_LIMITS, rest: st
     before = F.col("so_far") - F.col("revenue")
     classes = [F.when(before < F.col("whole") * F.lit(limit), name) for name, limit in limits.items()]
     return running.select(
-        *sales.columns, "place", ratio("so_far", "whole").alias("cumulative_share"), F.coalesce(*classes, F.lit(rest)).alias("abc_class")
+        *sales.columns,
+        "place",
+        ratio("so_far", "whole").alias("cumulative_share"),
+        F.coalesce(*classes, F.lit(rest)).alias("abc_class"),
     )

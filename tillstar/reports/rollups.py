@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.ratios import safe_divide
 from tillstar.model.star import Star
-from tillstar.model.summary import LEVEL, cube, rollup
+from tillstar.model.summary import cube, rollup
+from tillstar.model.tallying import LEVEL
 from tillstar.sources.scratch import checkpointed
 
 
@@ -13,7 +14,8 @@ def by_date(star: Star) -> DataFrame:
     """Sales from the grand total down through year, quarter and month to day."""
     hierarchy = {"year": "sales_year", "quarter": "sales_quarter", "month": "month_number", "day": "day_number"}
     measures = ["revenue", "profit", "units", "orders", "aov", "margin"]
-    return rollup(star, measures, hierarchy).toDF(LEVEL, "cal_year", "cal_quarter", "cal_month", "day_of_month", *measures)
+    periods = rollup(star, measures, hierarchy)
+    return periods.toDF(LEVEL, "cal_year", "cal_quarter", "cal_month", "day_of_month", *measures)
 
 
 def by_product(star: Star) -> DataFrame:

@@ -34,7 +34,8 @@ def results_by_discount(star: Star) -> DataFrame:
     measures = ["lines", "units", "revenue", "profit", "loss_lines", "margin"]
     results = checkpointed(summarize(star, measures, ["category", "discount"]))
     units_per_line = ratio("units", "lines")
-    compared = with_group_values(results, ["category"], {"undiscounted": F.max(F.when(F.col("discount") == 0, units_per_line))})
+    undiscounted = F.max(F.when(F.col("discount") == 0, units_per_line))
+    compared = with_group_values(results, ["category"], {"undiscounted": undiscounted})
     return compared.select(*results.columns, ratio(units_per_line, "undiscounted").alias("unit_lift"))
 
 

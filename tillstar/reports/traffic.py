@@ -1,9 +1,9 @@
 """When customers order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import DAY_NAMES, HOURS_PER_DAY, TIME_BANDS, TimeBands, time_band
+from tillstar.functions.calendar import DAY_NAMES, DAYS_PER_WEEK, HOURS_PER_DAY, TIME_BANDS, TimeBands, time_band
 from tillstar.functions.money import or_zero
 from tillstar.functions.ratios import safe_divide
 from tillstar.model.star import Star
@@ -40,16 +40,16 @@ def peak_windows(star: Star, hours: int = 3) -> DataFrame:
     hourly = summarize_levels(star, ["orders"], {"store": ["store_id", "order_hour"], "chain": ["order_hour"]})
     hour, orders = F.col("order_hour"), F.col("orders")
 
-    def orders_between(first: int, last: int):
+    def orders_between(first: int, last: int) -> Column:
         return F.sum(F.when(hour.between(first, last), orders).otherwise(0))
 
+    windows = [orders_between(first, first + hours - 1) for first in range(HOURS_PER_DAY - hours + 1)]
     stores = hourly.groupBy("store_id").agg(
-        F.array(*[orders_between(start, start + hours - 1) for start in range(HOURS_PER_DAY - hours + 1)]).alias("windows"),
-        orders_between(0, HOURS_PER_DAY - 1).alias("all_day"),
+        F.array(*windows).alias("windows"), orders_between(0, HOURS_PER_DAY - 1).alias("all_day")
     )
     start = F.col("start").cast("bigint")
     return (
-        stores.select("store_id", "all_day", F.array_max("windows").alias("peak"), F.posexplode("windows").alias("start", "orders"))
+        stores.select("*", F.array_max("windows").alias("peak"), F.posexplode("windows").alias("start", "orders"))
         .where(orders == F.col("peak"))
         .select(
             "store_id",
@@ -75,20 +75,29 @@ def unusual_days(star: Star, weeks: int = 8, deviations: float = 4.0) -> DataFra
     the median plus one. Days without sales between a store's first and last count as 0.
     """
     day, orders, expected = F.col("order_date"), F.col("orders"), F.col("expected")
-    by_day = Window.partitionBy("store_id").orderBy(day)
-    every_day = (
-        summarize(star, ["orders"], ["store_id", "order_date"])
-        .withColumn("quiet_days", F.coalesce(F.date_diff(F.lead(day).over(by_day), day) - 1, F.lit(0)))
-        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_days")))
-        .select("store_id", F.date_add(day, "later").alias("order_date"), F.when(F.col("later") == 0, orders).otherwise(0).alias("orders"))
-    )
+    every_day = _with_quiet_days(summarize(star, ["orders"], ["store_id", "order_date"]))
+    same_weekday = [F.lag(orders, DAYS_PER_WEEK * ago).over(_store_days()) for ago in range(1, weeks + 1)]
     history = F.col("history")
-    judged = computed_once(
-        every_day.withColumn("history", F.sort_array(F.array(*[F.lag(orders, 7 * ago).over(by_day) for ago in range(1, weeks + 1)])))
-    )
     return (
-        judged.where(history[0].isNotNull())
+        computed_once(every_day.withColumn("history", F.sort_array(F.array(*same_weekday))))
+        .where(history[0].isNotNull())
         .select("store_id", day, orders, ((history[(weeks - 1) // 2] + history[weeks // 2]) / 2).alias("expected"))
         .where(F.pow(orders - expected, 2) > deviations**2 * (expected + 1))
         .withColumn("direction", F.when(orders > expected, "high").otherwise("low"))
     )
+
+
+def _store_days() -> WindowSpec:
+    """A store's days in order. However busy it is, the calendar bounds them."""
+    return Window.partitionBy("store_id").orderBy("order_date")
+
+
+def _with_quiet_days(selling_days: DataFrame) -> DataFrame:
+    day, later = F.col("order_date"), F.col("later")
+    quiet_days = F.coalesce(F.date_diff(F.lead(day).over(_store_days()), day) - 1, F.lit(0))
+    return (
+        selling_days.withColumn("quiet_days", quiet_days)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .withColumns({"order_date": F.date_add(day, later), "orders": F.when(later == 0, F.col("orders")).otherwise(0)})
+        .select(*selling_days.columns)
+    )

@@ -9,16 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import month_index, month_label
+from tillstar.functions.calendar import MONTHS_PER_YEAR, month_index, month_label
 from tillstar.functions.money import money_from_parts, money_parts, or_zero
 from tillstar.functions.ratios import ratio, safe_divide
 from tillstar.model.star import Star
-from tillstar.model.summary import LEVEL, summarize, summarize_levels
+from tillstar.model.summary import summarize, summarize_levels
+from tillstar.model.tallying import LEVEL
 from tillstar.operators.staging import union_all
 from tillstar.sources.scratch import checkpointed
 
-_MONTHS_PER_YEAR = 12
-
 
 def _by_month(star: Star) -> Star:
     return star.with_attributes(month=month_index("order_date"))
@@ -71,7 +70,7 @@ def time_intelligence(star: Star, attribute: str = "city") -> DataFrame:
         .withColumn("month", F.explode("month"))
     )
     history = Window.partitionBy(attribute).orderBy("month")
-    this_year = Window.partitionBy(attribute, F.floor(F.col("month") / _MONTHS_PER_YEAR)).orderBy("month")
+    this_year = Window.partitionBy(attribute, F.floor(F.col("month") / MONTHS_PER_YEAR)).orderBy("month")
     return (
         union_all([monthly, every_month])
         .groupBy(attribute, "month")
@@ -81,10 +80,11 @@ def time_intelligence(star: Star, attribute: str = "city") -> DataFrame:
             month_label(F.col("month")).alias("sales_month"),
             "revenue",
             F.lag("revenue").over(history).alias("previous_month"),
-            F.lag("revenue", _MONTHS_PER_YEAR).over(history).alias("previous_year"),
+            F.lag("revenue", MONTHS_PER_YEAR).over(history).alias("previous_year"),
             or_zero(F.sum("revenue").over(this_year)).alias("year_to_date"),
         )
-        .withColumns({"month_ratio": ratio("revenue", "previous_month"), "year_ratio": ratio("revenue", "previous_year")})
+        .withColumn("month_ratio", ratio("revenue", "previous_month"))
+        .withColumn("year_ratio", ratio("revenue", "previous_year"))
     )
 
 
@@ -94,8 +94,8 @@ def comparable_store_growth(star: Star) -> DataFrame:
     monthly = checkpointed(summarize(_by_month(star), ["revenue"], [*keys, "month"]))
     first_month, _ = _first_and_last_month(monthly)
     stores = (
-        _with_earlier_revenue(monthly, keys, _MONTHS_PER_YEAR)
-        .where(F.col("month") >= first_month + _MONTHS_PER_YEAR)
+        _with_earlier_revenue(monthly, keys, MONTHS_PER_YEAR)
+        .where(F.col("month") >= first_month + MONTHS_PER_YEAR)
         .groupBy(*keys, "month")
         .agg(F.max("revenue").alias("later"), F.max("earlier").alias("earlier"))
     )
@@ -145,9 +145,8 @@ def price_and_volume_effects(star: Star) -> DataFrame:
             or_zero(F.sum(F.when(~continuing, F.col("prior_revenue")))).alias("other_prior"),
             or_zero(F.sum(F.when(~continuing, F.col("current_revenue")))).alias("other_current"),
         )
-        .withColumns(
-            {"volume_index": ratio("at_prior_prices", "prior_revenue"), "price_index": ratio("current_revenue", "at_prior_prices")}
-        )
+        .withColumn("volume_index", ratio("at_prior_prices", "prior_revenue"))
+        .withColumn("price_index", ratio("current_revenue", "at_prior_prices"))
     )
 
 
@@ -191,5 +190,6 @@ def _order_count_changes(lines: DataFrame, length: int) -> DataFrame:
     day = F.col("day")
     seen_again = F.lead(day).over(Window.partitionBy("store_id", "order_id").orderBy(day))
     stays = lines.select("store_id", "order_id", day).distinct().withColumn("leaves", F.least(day + length, seen_again))
-    steps = F.array(F.struct(day, F.lit(1).alias("change")), F.struct(F.col("leaves").alias("day"), F.lit(-1).alias("change")))
-    return stays.select("store_id", F.inline(steps))
+    enters = F.struct(day, F.lit(1).alias("change"))
+    leaves = F.struct(F.col("leaves").alias("day"), F.lit(-1).alias("change"))
+    return stays.select("store_id", F.inline(F.array(enters, leaves)))

@@ -56,6 +56,8 @@ EXPORT_HEADINGS = {column: heading for heading, column in SHEET_HEADINGS.items()
 }
 
 ROW_LOCATOR = ("source_file", "source_row")
+# What tells the deliveries of an order apart, and puts them in order.
+DELIVERY = ("received_at", "source_file")
 CELL_COLUMNS = tuple(SHEET_HEADINGS.values())
 MONEY_COLUMNS = ("unit_price", "discount", "revenue", "cost", "profit")
 TEXT_COLUMNS = ("store", "city", "product", "category", "product_size", "payment_method", "customer_type")

@@ -63,7 +63,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     without_last_byte = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
     record = F.when(text.endswith("\r"), without_last_byte).otherwise(text)
-    return whole.unionByName(joined).where(~text.isin("", "\r")).select("source_file", "position", record.alias("record"))
+    filled = whole.unionByName(joined).where(~text.isin("", "\r"))
+    return filled.select("source_file", "position", record.alias("record"))
 
 
 def split_fields(record: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tillstar.findings import log_findings
 from tillstar.functions.dates import YEAR
 from tillstar.functions.text import fits
 from tillstar.operators.staging import computed_once
@@ -32,8 +33,7 @@ def load_fact_files(spark: SparkSession, csv_folder: str, output_folder: str) ->
     version = Publication(spark, output_folder).publish(
         {"FactSales": lines.select("source_file", *FACT_COLUMNS), "RejectedFiles": rejected}
     )
-    if version.rows_written["RejectedFiles"]:
-        log.warning("Rejected %d files; see RejectedFiles in %s", version.rows_written["RejectedFiles"], output_folder)
+    log_findings(log, "Rejected files", rejected, f"RejectedFiles in {output_folder}")
     return version
 
 
@@ -46,7 +46,10 @@ def _typed(field: StructField) -> Column:
 
 def _parse(records: DataFrame) -> DataFrame:
     split = records.select(
-        "source_file", "position", F.is_valid_utf8("record").alias("is_utf8"), split_fields(F.col("record")).alias("fields")
+        "source_file",
+        "position",
+        F.is_valid_utf8("record").alias("is_utf8"),
+        split_fields(F.col("record")).alias("fields"),
     )
     values = {column: unquote(F.get("fields", index)) for index, column in enumerate(FACT_COLUMNS)}
     texts = computed_once(split).withColumns({**values, "field_count": F.array_size("fields")}).drop("fields")
@@ -67,6 +70,7 @@ def _rejections(records: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.count_if(is_headings) > 1, "headings among the records")
     )
     for column in FACT_COLUMNS:
-        reason = reason.when(F.bool_or(~is_headings & F.col(column).isNull()), f"empty or invalid {EXPORT_HEADINGS[column]}")
+        is_invalid = ~is_headings & F.col(column).isNull()
+        reason = reason.when(F.bool_or(is_invalid), f"empty or invalid {EXPORT_HEADINGS[column]}")
     judged = records.unionByName(files, allowMissingColumns=True).groupBy("source_file").agg(reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())

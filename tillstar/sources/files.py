@@ -33,7 +33,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def _named_bytes(scan: DataFrame, folder: str) -> DataFrame:
     name = relative_name(scan.sparkSession, folder, F.col("_metadata.file_path"))
-    return scan.select(name.alias("source_file"), F.col("content").alias("file_bytes"))
+    return scan.select(name, "length", "content").toDF("source_file", "file_size", "file_bytes")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,11 +45,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of no bytes, which Spark's scans pass over but a sender still has to hear about."""
     scanned = _named_bytes(_scan(spark, folder), folder).select("source_file")
-    return list_files(spark, folder).join(scanned, "source_file", "left_anti").withColumn("file_bytes", F.lit(b""))
+    passed_over = list_files(spark, folder).join(scanned, "source_file", "left_anti")
+    return passed_over.withColumns({"file_size": F.lit(0), "file_bytes": F.lit(b"")})
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file`` and ``file_bytes`` of one file, or of every file under a folder."""
+    """``source_file``, ``file_size`` and ``file_bytes`` of one file, or of every file under a folder."""
     if not SharedPath(spark, folder).exists():
         raise FileNotFoundError(f"No such file or folder: {folder}")
     return _named_bytes(_scan(spark, folder), folder).unionByName(empty_files(spark, folder))

@@ -35,10 +35,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)
 
-    def delete_on_exit(self) -> None:
-        """Have the path removed when the application ends."""
-        self._filesystem.deleteOnExit(self._path)
-
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that does not exist yet."""
         if target.exists():

@@ -1,6 +1,12 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+This is the only module that removes anything, and only folders that it has just named itself.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.sources.filesystem import SharedPath
 
 
+class _ScratchFolder(SharedPath):
+    """A folder under a fresh random name, so nothing in it can belong to anyone else."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, new_folder(spark, purpose))
+        self.make_folder()
+        self._filesystem.deleteOnExit(self._path)
+
+    def release(self) -> None:
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
+
+
+_made_in_scope: ContextVar[list[_ScratchFolder]] = ContextVar("made_in_scope")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
@@ -22,10 +44,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """A path in the shared folder that nothing has used yet. What is written there stays."""
     return f"{shared_folder(spark).rstrip('/')}/tillstar/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder that lasts until the application or the enclosing :func:`scratch_scope` ends."""
+    folder = _ScratchFolder(spark, purpose)
+    _made_in_scope.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends. A stream would otherwise pile them up."""
+    made: list[_ScratchFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.release()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute the frame once and cut its lineage. The cheaper choice for aggregates and loops."""
     shared_folder(frame.sparkSession)
@@ -33,13 +75,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Compute the frame once into a Parquet table that is removed when the application ends.
+    """Compute the frame once into a Parquet table in a :func:`scratch_folder`.
 
     Unlike a checkpoint, the table is compressed, can be read by column and has a known size, from
     which Spark decides whether to broadcast it. The choice for order lines and lookup tables.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
-    frame.write.parquet(folder)
-    SharedPath(spark, folder).delete_on_exit()
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = f"{scratch_folder(spark, 'stage')}/rows"
+    frame.write.parquet(table)
+    return spark.read.schema(frame.schema).parquet(table)

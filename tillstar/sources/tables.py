@@ -1,10 +1,11 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstar import schema
 from tillstar.sources.files import restore_files
-from tillstar.sources.scratch import new_folder
+from tillstar.sources.scratch import scratch_folder
 
 TABLE_SCHEMAS = {
     "workbooks": schema.WORKBOOKS,
@@ -24,6 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def watch_rows(spark: SparkSession, folder: str, columns: StructType, bytes_per_batch: int = 2**38) -> DataFrame:
+    """A stream of the rows of the Parquet files that arrive under a folder."""
+    reader = spark.readStream.schema(columns).options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
+    return reader.parquet(folder)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share a scan out over all cores if it would leave most of them idle. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -36,7 +43,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_archive(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Put the files of an archive table into a new shared folder, and return that folder."""
-    folder = new_folder(spark, table)
+    """Put the files of an archive table into a scratch folder, and return that folder."""
+    folder = scratch_folder(spark, table)
     restore_files(read_table(spark, data_dir, table), folder)
     return folder

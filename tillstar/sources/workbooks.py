@@ -1,7 +1,7 @@
 """The sales sheet of many workbooks as one raw table.
 
-A workbook is a zip file and cannot be split, so one task reads it; the format itself bounds a
-sheet at about a million rows. Everything after decoding is spread over the cluster again.
+A workbook is a zip file, so a scan cannot split it. Small ones are decoded where they are read. A
+large one is sent to several tasks, each of which parses only its own piece of the sheet.
 """
 
 from collections.abc import Collection
@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstar.functions.dates import SERIAL_EPOCH, date_from_serial, format_date
+from tillstar.functions.numbers import finite
 from tillstar.functions.text import trim_text
 from tillstar.functions.times import SECONDS_PER_DAY, format_time
+from tillstar.operators.staging import computed_once
 from tillstar.schema import CELL_COLUMNS, DEFAULT_SHEET, ROW_LOCATOR, SHEET_HEADINGS
 from tillstar.sources.scratch import stored
 from tillstar.sources.xlsx import DECODED, decode_workbooks
 
+# About 3,000 rows. Every piece unzips the whole sheet, so more than a few dozen would gain nothing.
+FILE_BYTES_PER_PIECE = 2**18
+_MAX_PIECES = 32
+
+_FIRST_DATA_ROW = 2
+_TYPED_COLUMNS = ("order_date", "order_time")
 _MILLIS_PER_DAY = 1_000 * SECONDS_PER_DAY
 _DAYS_TO_1904 = (date(1904, 1, 1) - SERIAL_EPOCH).days
 
@@ -53,44 +61,55 @@ def scan_sheets(files: DataFrame, sheet_name: str = DEFAULT_SHEET, null_values:
     Only empty and error cells are null, since "N/A" can be a real size. ``null_values`` adds to them.
     """
     decoded = stored(_decode(files, sheet_name, with_rows=True))
-    sheets = _judge_sheets(decoded.where(F.col("source_row").isNull()))
-    layouts = sheets.where(F.col("status") == "ok").select("source_file", "places", "counts_from_1904")
-    rows = decoded.where(F.col("source_row").isNotNull()).select(*ROW_LOCATOR, "cells", "kinds")
-
-    columns = []
-    for index, column in enumerate(CELL_COLUMNS):
-        text, kind = (F.try_element_at(values, F.col("places")[index]) for values in ("cells", "kinds"))
-        if null_values:
-            text = F.when(~text.isin(*null_values), text)
-        columns.append((_typed_cell(kind, text) if column in ("order_date", "order_time") else text).alias(column))
-    return WorkbookScan(
-        structure=sheets.drop("places", "counts_from_1904"),
-        rows=rows.join(layouts, "source_file").select(*ROW_LOCATOR, *columns),
+    sheets = stored(_judge_sheets(decoded.where(F.col("source_row").isNull())))
+    rows = (
+        decoded.where(F.col("source_row").isNotNull())
+        .select("source_file", F.col("source_row").alias("stored_row"), "previous_row", "cells", "kinds")
+        .join(sheets.where(F.col("status") == "ok"), "source_file")
+        .transform(_with_blank_rows)
+        .transform(_required_cells, null_values)
     )
+    for column in _TYPED_COLUMNS:
+        rows = _with_typed_cell(computed_once(rows), column)
+    return WorkbookScan(sheets.drop("places", "counts_from_1904"), rows.select(*ROW_LOCATOR, *CELL_COLUMNS))
 
 
 def _decode(files: DataFrame, sheet_name: str, with_rows: bool) -> DataFrame:
-    decode = partial(decode_workbooks, sheet_name, with_rows)
-    return files.select("source_file", "file_bytes").mapInArrow(decode, from_arrow_schema(DECODED))
+    # A folder scan knows each ``file_size``, and then opens a file only for the branch that needs it.
+    size = F.col("file_size") if "file_size" in files.columns else F.length("file_bytes")
+    pieces = F.least(F.floor(size / FILE_BYTES_PER_PIECE) + 1, F.lit(_MAX_PIECES))
+    columns = ["source_file", "file_bytes", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")]
+    small, large = (
+        files.where(of_size).select(*columns, pieces.alias("pieces"))
+        for of_size in (size < FILE_BYTES_PER_PIECE, size >= FILE_BYTES_PER_PIECE)
+    )
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    work = large.repartition(cores, "source_file", "piece").unionByName(small)
+    return work.mapInArrow(partial(decode_workbooks, sheet_name, with_rows), from_arrow_schema(DECODED))
 
 
 def _judge_sheets(closing_rows: DataFrame) -> DataFrame:
+    sheets = closing_rows.groupBy("source_file").agg(
+        *[F.max(column).alias(column) for column in ("problem", "last_row", "counts_from_1904")],
+        F.transform(F.min_by("cells", "piece"), trim_text).alias("found"),
+    )
     required, found = F.lit(list(SHEET_HEADINGS)), F.col("found")
-    doubled = F.filter(found, lambda heading, index: F.array_position(found, heading) <= index)
-    status = F.coalesce(
-        "problem",
-        F.when(F.size("doubled") > 0, "duplicate_columns")
-        .when(F.size("missing") > 0, "missing_columns")
-        .when(F.col("last_row") == 1, "no_rows")
-        .otherwise("ok"),
+    repeats = F.filter(found, lambda heading, index: F.array_position(found, heading) <= index)
+    doubled, missing, status = F.col("doubled"), F.col("missing"), F.col("status")
+    verdict = (
+        F.when(F.size(doubled) > 0, "duplicate_columns")
+        .when(F.size(missing) > 0, "missing_columns")
+        .when(F.col("last_row") < _FIRST_DATA_ROW, "no_rows")
+        .otherwise("ok")
     )
-    offenders = F.when(status == "duplicate_columns", F.col("doubled")).when(status == "missing_columns", F.col("missing"))
+    offenders = F.when(status == "duplicate_columns", doubled).when(status == "missing_columns", missing)
     return (
-        closing_rows.withColumn("found", F.transform("cells", trim_text))
-        .withColumns({"doubled": F.array_sort(F.array_distinct(doubled)), "missing": F.array_except(required, found)})
+        sheets.withColumn("doubled", F.array_sort(F.array_distinct(repeats)))
+        .withColumn("missing", F.array_except(required, found))
+        .withColumn("status", F.coalesce("problem", verdict))
         .select(
             "source_file",
-            status.alias("status"),
+            status,
             F.array_join(offenders, ",").alias("headings"),
             F.when(status == "ok", F.col("last_row") - 1).alias("data_rows"),
             F.transform(required, lambda heading: F.array_position(found, heading).cast("int")).alias("places"),
@@ -99,18 +118,42 @@ def _judge_sheets(closing_rows: DataFrame) -> DataFrame:
     )
 
 
-def _typed_cell(kind: Column, text: Column) -> Column:
-    """A number formatted as a date, a clock time or elapsed hours, written out to the millisecond."""
-    millis = F.rint(text.try_cast("double") * _MILLIS_PER_DAY).try_cast("bigint")
+def _with_blank_rows(rows: DataFrame) -> DataFrame:
+    """One row per ``source_row`` down to the last that holds a value, whether the file stores it or not."""
+    first = F.greatest(F.col("previous_row") + 1, F.lit(_FIRST_DATA_ROW))
+    last = F.least(F.col("stored_row"), F.col("data_rows") + 1)
+    numbered = rows.withColumn("source_row", F.explode(F.when(first <= last, F.sequence(first, last))))
+    return numbered.withColumn("cells", F.when(F.col("source_row") == F.col("stored_row"), F.col("cells")))
+
+
+def _required_cells(rows: DataFrame, null_values: Collection[str]) -> DataFrame:
+    def under_heading(values: str, column: str) -> Column:
+        return F.get(values, F.get("places", CELL_COLUMNS.index(column)) - 1)
+
+    texts = {column: under_heading("cells", column) for column in CELL_COLUMNS}
+    if null_values:
+        texts = {column: F.when(~text.isin(*null_values), text) for column, text in texts.items()}
+    kinds = {f"{column}_kind": under_heading("kinds", column) for column in _TYPED_COLUMNS}
+    return rows.withColumns(texts | kinds).select(*ROW_LOCATOR, "counts_from_1904", *texts, *kinds)
+
+
+def _with_typed_cell(rows: DataFrame, column: str) -> DataFrame:
+    """Pair a cell with its kind, writing out a date, clock time or elapsed time to the millisecond."""
+    kind, text, millis = F.col(f"{column}_kind"), F.col(column), F.col("millis")
     of_day = F.pmod(millis, _MILLIS_PER_DAY)
     clock = F.concat(format_time(F.floor(of_day / 1_000)), F.lit("."), F.lpad((of_day % 1_000).cast("string"), 3, "0"))
     days = F.floor(millis / _MILLIS_PER_DAY) + F.when(F.col("counts_from_1904"), _DAYS_TO_1904).otherwise(0)
-    cell = (
-        F.when(kind == "datetime", F.concat(format_date(date_from_serial(days)), F.lit("T"), clock))
-        .when(kind == "time", clock)
+    written_out = (
+        F.when(kind == "datetime", F.concat(format_date(date_from_serial(days)), F.lit("T"), F.col("clock")))
+        .when(kind == "time", F.col("clock"))
         .when(kind == "duration", (millis * F.lit(Decimal("0.001"))).cast("string"))
         .otherwise(text)
     )
-    return F.transform(
-        F.array(cell), lambda value: F.struct(F.when(value.isNotNull(), kind).alias("kind"), value.alias("cell"))
-    )[0]
+    serial = F.when(kind.isin("datetime", "time", "duration"), finite(text.try_cast("double")))
+    return (
+        rows.withColumn("millis", F.rint(serial * _MILLIS_PER_DAY).try_cast("bigint"))
+        .withColumn("clock", clock)
+        .withColumn(column, written_out)
+        .withColumn(column, F.struct(F.when(text.isNotNull(), kind).alias("kind"), text.alias("cell")))
+        .drop(f"{column}_kind", "millis", "clock")
+    )

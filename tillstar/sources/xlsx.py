@@ -1,7 +1,7 @@
 """The part of reading a workbook that Spark has no function for: unzipping it and walking the XML.
 
-It runs on the executors and hands over cells as stored. Headings, columns and dates are worked
-out by Spark in :mod:`tillstar.sources.workbooks`.
+It runs on the executors and hands over cells as stored. Headings, columns, blank rows and dates
+are worked out by Spark in :mod:`tillstar.sources.workbooks`.
 """
 
 import io
@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import batched
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
@@ -19,13 +20,16 @@ from tillstar.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# One row per sheet row, then one closing row per file: no source_row, and the headings as cells.
+# One row per stored sheet row below the headings, which also stands for the absent rows after ``previous_row``.
+# Then one closing row per piece of a file: no source_row, the headings as cells, and the last four fields.
 DECODED = pa.schema(
     {
         "source_file": pa.string(),
         "source_row": pa.int64(),
+        "previous_row": pa.int64(),
         "cells": pa.list_(pa.string()),
         "kinds": pa.list_(pa.string()),
+        "piece": pa.int64(),
         "problem": pa.string(),
         "last_row": pa.int64(),
         "counts_from_1904": pa.bool_(),
@@ -33,8 +37,20 @@ DECODED = pa.schema(
 )
 
 _ROWS_PER_BATCH = 5_000
+_XML_BYTES_PER_CHUNK = 2**16
 _MAX_SHEET_ROWS, _MAX_SHEET_COLUMNS = 1_048_576, 16_384
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+_THROUGH_LAST_ROW = re.compile(rb".*</(?:[\w.-]+:)?row\s*>", re.DOTALL)
+_ROW_START = re.compile(rb"""<(?:[\w.-]+:)?row(?=[\s/>])(?:[^>]*?\sr\s*=\s*["'](\d+))?""")
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 # The built-in number formats of Office Open XML that show a date, a clock time or elapsed hours.
 _BUILT_IN_FORMATS = {
@@ -45,23 +61,23 @@ _BUILT_IN_FORMATS = {
 
 
 def decode_workbooks(sheet_name: str, with_rows: bool, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (name, bytes) into :data:`DECODED` rows, holding a few thousand at a time."""
+    """Turn batches of (name, bytes, piece, pieces) into :data:`DECODED` rows, a few thousand at a time."""
     rows = (
         row
         for batch in files
-        for name, content in zip(*batch.columns)
-        for row in _decode(name.as_py(), content.as_py(), sheet_name)
+        for file in zip(*batch.columns)
+        for row in _decode(sheet_name, *(value.as_py() for value in file))
         if with_rows or "source_row" not in row
     )
     for chunk in batched(rows, _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), DECODED)
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(DECODED)))
 
 
-def _decode(name: str, content: bytes, sheet_name: str) -> Iterator[dict]:
-    closing = {"source_file": name, "cells": [], "last_row": 1}
+def _decode(sheet_name: str, name: str, content: bytes, piece: int, pieces: int) -> Iterator[dict]:
+    closing = {"source_file": name, "cells": [], "piece": piece, "last_row": 1}
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            if package.testzip():
+            if piece == 0 and package.testzip():
                 raise zipfile.BadZipFile("checksum mismatch")
             book_part = _relations(package, "")["officeDocument"]
             book, parts = ElementTree.fromstring(package.read(book_part)), _relations(package, book_part)
@@ -69,21 +85,26 @@ def _decode(name: str, content: bytes, sheet_name: str) -> Iterator[dict]:
             if sheet_name not in sheets:
                 yield closing | {"problem": "missing_sheet"}
                 return
-            closing["counts_from_1904"] = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
-            for number, cells, kinds in _filled_rows(package, parts, parts[sheets[sheet_name]]):
+            settings = book.find("{*}workbookPr")
+            closing["counts_from_1904"] = settings is not None and settings.get("date1904") in ("1", "true")
+
+            reader = _CellReader(package, parts)
+            for previous, number, row in _sheet_rows(package, parts[sheets[sheet_name]], piece, pieces):
+                texts, kinds = reader.values(row)
+                if texts:
+                    closing["last_row"] = number
                 if number == 1:
-                    closing["cells"] = cells
+                    closing["cells"] = list(map(texts.get, range(max(texts, default=-1) + 1)))
                     continue
-                for blank in range(closing["last_row"] + 1, number):
-                    yield {"source_file": name, "source_row": blank}
-                closing["last_row"], width = number, len(closing["cells"])
-                yield {"source_file": name, "source_row": number, "cells": cells[:width], "kinds": kinds[:width]}
+                columns = range(len(closing["cells"]))
+                values = {"cells": list(map(texts.get, columns)), "kinds": list(map(kinds.get, columns))}
+                yield {"source_file": name, "source_row": number, "previous_row": previous, **values}
     except _DAMAGE:
         closing["problem"] = "unreadable"
     yield closing
 
 
-def _relation_id(sheet: ElementTree.Element) -> str | None:
+def _relation_id(sheet: Element) -> str | None:
     return next((value for key, value in sheet.items() if key.endswith("}id")), None)
 
 
@@ -97,72 +118,108 @@ def _relations(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """Each element of one tag with its namespace, freed again after use."""
-    suffix = "}" + tag
-    with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element, element.tag.removesuffix(tag)
-                element.clear()
+def _chunks_of_rows(package: zipfile.ZipFile, sheet: str) -> Iterator[tuple[bytes, bool]]:
+    """The sheet's XML in chunks that end with a row, and whether a chunk is the last, which holds the rest."""
+    pending, may_cut = bytearray(), True
+    with package.open(sheet) as stream:
+        while block := stream.read(_XML_BYTES_PER_CHUNK):
+            # Inside a comment or CDATA, a closing tag would end no row.
+            may_cut = may_cut and b"<!" not in pending[-1:] + block
+            if may_cut and (rows := _THROUGH_LAST_ROW.match(block)):
+                yield bytes(pending) + rows[0], False
+                pending = bytearray(block[rows.end() :])
+            else:
+                pending += block
+    yield bytes(pending), True
+
+
+def _sheet_rows(package: zipfile.ZipFile, sheet: str, piece: int, pieces: int) -> Iterator[tuple[int, int, Element]]:
+    """The previous row number, own number and element of the heading row and of one piece's rows.
+
+    The pieces take turns at the chunks. Every piece has to unzip them all, but parsing costs far
+    more. The first and the last chunk are parsed by all, since they open and close the document.
+    """
+    tree = ElementTree.TreeBuilder()
+    document, parser, number = tree.start("document", {}), ElementTree.XMLParser(target=tree), 0
+    for index, (chunk, is_last) in enumerate(_chunks_of_rows(package, sheet)):
+        is_own = index % pieces == piece
+        if not (is_own or index == 0 or is_last):
+            for stated in _ROW_START.findall(chunk):
+                number = int(stated or number + 1)
+            continue
+        parser.feed(chunk)
+        parser.flush()
+        for rows in document.iterfind("{*}worksheet/{*}sheetData"):
+            for row in rows:
+                previous, number = number, int(row.get("r", number + 1))
+                if not previous < number <= _MAX_SHEET_ROWS:
+                    raise ValueError(f"row {number} is out of place")
+                if is_own or number == 1:
+                    yield previous, number, row
+            rows.clear()
+    parser.close()
+
+
+class _CellReader:
+    """Resolves cells against the shared strings and styles of their workbook."""
+
+    def __init__(self, package: zipfile.ZipFile, parts: dict[str, str]):
+        strings, styles = (
+            ElementTree.fromstring(package.read(parts[role])) if role in parts else Element(role)
+            for role in ("sharedStrings", "styles")
+        )
+        self._strings = [_text(item) for item in strings.iterfind("{*}si")]
+        self._number_kinds = _number_kinds(styles)
+        self._columns: dict[str, int] = {}
+
+    def values(self, row: Element) -> tuple[dict[int, str], dict[int, str]]:
+        """The text and the kind of each cell that holds a value, by column from 0."""
+        namespace = row.tag.removesuffix("row")
+        texts, kinds, column, value_tag = {}, {}, -1, f"{namespace}v"
+        for cell in row.findall(f"{namespace}c"):
+            address, cell_type, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+            column = self._column(address.rstrip("0123456789")) if address else column + 1
+            if cell_type == "n" and text:
+                texts[column], kinds[column] = text, self._number_kinds.get(cell.get("s", "0"), "number")
+            elif cell_type == "s" and text:
+                texts[column], kinds[column] = self._strings[int(text)], "text"
+            elif cell_type == "inlineStr" and (item := cell.find(f"{namespace}is")) is not None:
+                texts[column], kinds[column] = _text(item), "text"
+            elif cell_type == "b" and text:
+                texts[column], kinds[column] = "TRUE" if text in ("1", "true") else "FALSE", "bool"
+            elif cell_type in ("str", "d") and text is not None:
+                texts[column], kinds[column] = text, "text"
+        return texts, kinds
+
+    def _column(self, letters: str) -> int:
+        if letters not in self._columns:
+            number = sum(26**place * (ord(letter) - ord("A") + 1) for place, letter in enumerate(reversed(letters)))
+            if not 1 <= number <= _MAX_SHEET_COLUMNS:
+                raise ValueError(f"no such column: {letters}")
+            self._columns[letters] = number - 1
+        return self._columns[letters]
 
 
-def _text(item: ElementTree.Element, namespace: str) -> str:
+def _text(item: Element) -> str:
     """Plain or rich text without phonetic hints. Control characters are stored as ``_x000D_``."""
-    text = "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    namespace = item.tag[: item.tag.find("}") + 1]
+    text = "".join([run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r"))])
     return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
+def _number_kinds(styles: Element) -> dict[str, str]:
+    """What a number stands for under each cell style."""
+    formats = _BUILT_IN_FORMATS | {
+        int(custom.attrib["numFmtId"]): _format_kind(custom.attrib["formatCode"])
+        for custom in styles.iterfind("{*}numFmts/{*}numFmt")
+    }
+    used = styles.iterfind("{*}cellXfs/{*}xf")
+    return {str(index): formats.get(int(style.get("numFmtId", 0)), "number") for index, style in enumerate(used)}
+
+
 def _format_kind(code: str) -> str:
     tokens = re.sub(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]|general', "", code.lower()).partition(";")[0]
     for kind, marks in (("duration", "["), ("datetime", "yd"), ("time", "hs"), ("datetime", "m")):
         if any(mark in tokens for mark in marks):
             return kind
     return "number"
-
-
-def _number_kinds(package: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """What a number stands for under each cell style."""
-    styles = ElementTree.fromstring(package.read(part))
-    custom = styles.iterfind("{*}numFmts/{*}numFmt")
-    formats = _BUILT_IN_FORMATS | {int(f.attrib["numFmtId"]): _format_kind(f.attrib["formatCode"]) for f in custom}
-    used = styles.iterfind("{*}cellXfs/{*}xf")
-    return {str(index): formats.get(int(style.get("numFmtId", 0)), "number") for index, style in enumerate(used)}
-
-
-def _column_index(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = 26 * number + ord(letter) - ord("A") + 1
-    if not 1 <= number <= _MAX_SHEET_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
-    return number - 1
-
-
-def _filled_rows(package: zipfile.ZipFile, parts: dict[str, str], sheet: str) -> Iterator[tuple[int, list, list]]:
-    """The number, cell texts and cell kinds of each row that holds a value."""
-    strings = _elements(package, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-    shared = [_text(item, namespace) for item, namespace in strings]
-    number_kinds = _number_kinds(package, parts["styles"]) if "styles" in parts else {}
-    number = 0
-    for row, namespace in _elements(package, sheet, "row"):
-        previous, number = number, int(row.get("r", number + 1))
-        if not previous < number <= _MAX_SHEET_ROWS:
-            raise ValueError(f"row {number} is out of place")
-        texts, kinds, index = {}, {}, -1
-        for cell in row.findall(f"{namespace}c"):
-            address, cell_type, text = cell.get("r"), cell.get("t", "n"), cell.findtext(f"{namespace}v")
-            index = _column_index(address) if address else index + 1
-            if cell_type == "n" and text:
-                texts[index], kinds[index] = text, number_kinds.get(cell.get("s", "0"), "number")
-            elif cell_type == "s" and text:
-                texts[index], kinds[index] = shared[int(text)], "text"
-            elif cell_type == "inlineStr" and (item := cell.find(f"{namespace}is")) is not None:
-                texts[index], kinds[index] = _text(item, namespace), "text"
-            elif cell_type == "b" and text:
-                texts[index], kinds[index] = "TRUE" if text in ("1", "true") else "FALSE", "bool"
-            elif cell_type in ("str", "d") and text is not None:
-                texts[index], kinds[index] = text, "text"
-        if texts:
-            columns = range(max(texts) + 1)
-            yield number, list(map(texts.get, columns)), list(map(kinds.get, columns))

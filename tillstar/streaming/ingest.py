@@ -1,9 +1,12 @@
 """Continuous loading of order lines and of workbooks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.concurrency import concurrently
 from tillstar.quality.cleaning import accepted, judge_rows, valid_lines
 from tillstar.quality.screening import screen_workbooks
 from tillstar.quality.validation import quarantined
@@ -19,14 +22,17 @@ def ingest_lines(raw: DataFrame, output_folder: str) -> DataStreamWriter:
 
     def write(batch: DataFrame, draft: Draft) -> None:
         judged = stored(batch)
-        draft.append("CleanLines", accepted(judged))
-        draft.append("Quarantine", quarantined(judged))
+        _append_all(draft, CleanLines=accepted(judged), Quarantine=quarantined(judged))
 
     return publish_batches(judge_rows(raw, [*ROW_LOCATOR, "received_at"], with_raw_cells=True), output_folder, write)
 
 
 def ingest_workbooks(
-    spark: SparkSession, upload_folder: str, output_folder: str, sheet_name: str = DEFAULT_SHEET, files_per_batch: int = 100_000
+    spark: SparkSession,
+    upload_folder: str,
+    output_folder: str,
+    sheet_name: str = DEFAULT_SHEET,
+    files_per_batch: int = 100_000,
 ) -> DataStreamWriter:
     """Load each workbook that appears in a folder once: a row in ``Ledger``, and its ``CleanLines`` if accepted.
 
@@ -38,8 +44,7 @@ def ingest_workbooks(
         if "Ledger" in draft.tables:
             unseen = unseen.join(draft.read("Ledger"), "source_file", "left_anti")
         screening = screen_workbooks(files.unionByName(unseen), sheet_name)
-        draft.append("CleanLines", screening.lines)
-        draft.append("Ledger", screening.ledger)
+        _append_all(draft, CleanLines=screening.lines, Ledger=screening.ledger)
 
     return publish_batches(watch_files(spark, upload_folder, files_per_batch), output_folder, write)
 
@@ -51,5 +56,10 @@ def drop_resent_lines(raw: DataFrame, output_folder: str) -> DataStreamWriter:
     rows. So a copy is the same values on the same row, and the state holds only their digest.
     """
     lines = valid_lines(raw, keep=["source_row"])
-    first_seen = lines.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256))).dropDuplicates(["digest"])
-    return publish_batches(first_seen.drop("digest"), output_folder, lambda new, draft: draft.append("DistinctLines", new))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    first_seen = lines.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    return publish_batches(first_seen, output_folder, lambda new, draft: draft.append("DistinctLines", new))
+
+
+def _append_all(draft: Draft, **tables: DataFrame) -> None:
+    concurrently(draft.spark, *(partial(draft.append, name, rows) for name, rows in tables.items()))

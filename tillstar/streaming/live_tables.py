@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.functions.bit_sets import block_and_bit, count_members
 from tillstar.functions.money import sum_money, sum_totals
-from tillstar.functions.order_sets import count_orders, order_block_and_bit
 from tillstar.model.measures import with_ratios
 from tillstar.model.star import Star
 from tillstar.quality.cleaning import RULES, judge_rows, rule_at, valid_lines
+from tillstar.schema import DELIVERY
 from tillstar.sources.publication import Draft
 from tillstar.streaming.sink import publish_batches, upsert_from_details
 
@@ -23,28 +24,35 @@ def hourly_store_sales(raw: DataFrame, output_folder: str, late_after_hours: int
     keys = ["store", "city", "order_date", "order_hour"]
     ordered_at = F.concat_ws(" ", "order_date", "order_time").cast("timestamp_ntz")
     is_late = F.col("received_at") - ordered_at > F.make_dt_interval(hours=F.lit(late_after_hours))
-    totals = valid_lines(raw, keep=["received_at"]).groupBy(*keys).agg(
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("units"),
-        sum_money("revenue").alias("revenue"),
-        sum_money("profit").alias("profit"),
-        F.count_if(is_late).alias("late_lines"),
+    totals = (
+        valid_lines(raw, keep=["received_at"])
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            sum_money("revenue").alias("revenue"),
+            sum_money("profit").alias("profit"),
+            F.count_if(is_late).alias("late_lines"),
+        )
     )
-    return publish_batches(totals, output_folder, lambda changed, draft: draft.upsert("HourlySales", changed, keys)).outputMode("update")
+
+    def write(changed: DataFrame, draft: Draft) -> None:
+        draft.upsert("HourlySales", changed, keys)
+
+    return publish_batches(totals, output_folder, write).outputMode("update")
 
 
 def latest_orders(raw: DataFrame, output_folder: str) -> DataStreamWriter:
     """Keep one row per order in ``Orders``: the totals of its latest delivery, whenever that was read."""
-    delivery = ["received_at", "source_file"]
 
     def summarize(details: DataFrame) -> DataFrame:
-        deliveries = details.groupBy("order_id", *delivery).agg(
+        deliveries = details.groupBy("order_id", *DELIVERY).agg(
             F.min("order_date").alias("order_date"),
             F.sum("lines").alias("lines"),
             F.sum("units").alias("units"),
             sum_totals("revenue").alias("revenue"),
         )
-        latest = F.struct(*delivery, "order_date", "lines", "units", "revenue")
+        latest = F.struct(*DELIVERY, "order_date", "lines", "units", "revenue")
         return (
             deliveries.groupBy("order_id")
             .agg(F.max(latest).alias("latest"), F.count_distinct("source_file").alias("deliveries"))
@@ -53,7 +61,7 @@ def latest_orders(raw: DataFrame, output_folder: str) -> DataStreamWriter:
         )
 
     def write(lines: DataFrame, draft: Draft) -> None:
-        details = lines.groupBy("order_id", *delivery).agg(
+        details = lines.groupBy("order_id", *DELIVERY).agg(
             F.min("order_date").alias("order_date"),
             F.count("*").alias("lines"),
             F.sum("quantity").alias("units"),
@@ -61,7 +69,7 @@ def latest_orders(raw: DataFrame, output_folder: str) -> DataStreamWriter:
         )
         upsert_from_details(draft, "Orders", ["order_id"], details, summarize)
 
-    return publish_batches(valid_lines(raw, keep=delivery), output_folder, write)
+    return publish_batches(valid_lines(raw, keep=DELIVERY), output_folder, write)
 
 
 def feed_health(raw: DataFrame, output_folder: str, alert_above_percent: int = 5) -> DataStreamWriter:
@@ -91,23 +99,25 @@ def feed_health(raw: DataFrame, output_folder: str, alert_above_percent: int = 5
             *[F.count_if(F.col(rule).isNull()).alias(rule) for rule in RULES],
         )
         if alerts := upsert_from_details(draft, "FeedHealth", keys, details, summarize).where("alert").count():
-            log.warning("Over %d%% of the rows are invalid in %d hours; see FeedHealth in %s", alert_above_percent, alerts, output_folder)
+            log.warning("Too many rows are invalid in %d hours; see FeedHealth in %s", alerts, output_folder)
 
-    return publish_batches(judge_rows(raw, keep=["source_file", "received_at"]), output_folder, write)
+    return publish_batches(judge_rows(raw, keep=DELIVERY), output_folder, write)
 
 
 def region_cards(fact: DataFrame, star: Star, output_folder: str) -> DataStreamWriter:
     """Keep monthly ``RegionCards`` from a stream of fact lines, placed by the dimensions of ``star``."""
     keys = ["sales_month", "region"]
-    totals = [sum_totals("revenue").alias("revenue"), sum_totals("profit").alias("profit"), F.sum("units").alias("units")]
 
     def summarize(details: DataFrame) -> DataFrame:
-        blocks = details.groupBy(*keys, "block").agg(*totals, F.bit_or("bits").alias("bits"))
-        return with_ratios(blocks.groupBy("region", "sales_month").agg(*totals, count_orders("bits").alias("orders")), ["aov", "margin"])
+        sums = [*[sum_totals(amount).alias(amount) for amount in ("revenue", "profit")], F.sum("units").alias("units")]
+        blocks = details.groupBy(*keys, "block").agg(*sums, F.bit_or("bits").alias("bits"))
+        cards = blocks.groupBy("region", "sales_month").agg(*sums, count_members("bits").alias("orders"))
+        return with_ratios(cards, ["aov", "margin"])
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        block, bit = order_block_and_bit(F.col("order_id"), batch.schema["order_id"].dataType)
-        details = replace(star, fact=batch).lines(*keys).groupBy(*keys, block.alias("block")).agg(
+        block, bit = block_and_bit(F.col("order_id"), batch.schema["order_id"].dataType)
+        lines = replace(star, fact=batch).lines(*keys)
+        details = lines.groupBy(*keys, block.alias("block")).agg(
             sum_money("revenue").alias("revenue"),
             sum_money("profit").alias("profit"),
             F.sum("quantity").alias("units"),

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.model.star import read_star
 from tillstar.operators.staging import union_all
+from tillstar.quality.screening import screen_workbooks
 from tillstar.schema import ROW_LOCATOR
 from tillstar.sources.files import archived_name
 from tillstar.sources.publication import Publication, Version
@@ -34,10 +35,13 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_workbook_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of accepted and rejected workbooks after all of them have arrived."""
-    output = new_folder(spark, "ingest_workbooks")
-    replay_files(read_table(spark, data_dir, "workbooks"), lambda uploads: ingest.ingest_workbooks(spark, uploads, output))
-    ledger = Publication(spark, output).latest().read("Ledger")
-    return ledger.select(archived_name(F.col("source_file")).alias("source_file"), "status", "failed_rule", "loaded_rows", "revenue")
+    archive, output = read_table(spark, data_dir, "workbooks"), new_folder(spark, "ingest_workbooks")
+    replay_files(archive, lambda uploads: ingest.ingest_workbooks(spark, uploads, output))
+    published = Publication(spark, output).latest()
+    # With no workbook at all, the stream has had no batch to publish.
+    ledger = screen_workbooks(archive).ledger if archive.isEmpty() else published.read("Ledger")
+    name = archived_name(F.col("source_file")).alias("source_file")
+    return ledger.select(name, "status", "failed_rule", "loaded_rows", "revenue")
 
 
 def stream_drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,31 +9,34 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tillstar.sources.files import restore_files
 from tillstar.sources.filesystem import SharedPath
-from tillstar.sources.scratch import new_folder
-from tillstar.sources.tables import spread
+from tillstar.sources.scratch import scratch_folder, scratch_scope
+from tillstar.sources.tables import spread, watch_rows
 
 
-def watch_rows(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = 2**38) -> DataFrame:
-    """A stream of the rows of the Parquet files that arrive under a folder."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).parquet(folder)
-
-
-def replay_rows(table: DataFrame, arrived_at: str, job: Callable[[DataFrame], DataStreamWriter], waves: int = 3) -> None:
+def replay_rows(
+    table: DataFrame, arrived_at: str, job: Callable[[DataFrame], DataStreamWriter], waves: int = 3
+) -> None:
     """Run a job, given a stream of the table's rows, over the whole table in order of a date or time column."""
-    spark, folder = table.sparkSession, new_folder(table.sparkSession, "replay")
-    spread(table, arrived_at).withColumn("wave", _wave(table, arrived_at, waves)).write.partitionBy("wave").parquet(f"{folder}/waiting")
-    _release(spark, folder, waves, lambda inbox: job(watch_rows(spark, inbox, table.schema)))
+    spark = table.sparkSession
+    with scratch_scope():
+        folder = scratch_folder(spark, "replay")
+        in_waves = spread(table, arrived_at).withColumn("wave", _wave(table, arrived_at, waves))
+        in_waves.write.partitionBy("wave").parquet(f"{folder}/waiting")
+        # Even without any history the job has to see one batch, or it would publish no tables.
+        if not (first_wave := SharedPath(spark, f"{folder}/waiting/wave=0")).exists():
+            table.limit(0).write.parquet(str(first_wave))
+        _release(spark, folder, waves, lambda inbox: job(watch_rows(spark, inbox, table.schema)))
 
 
 def replay_files(archive: DataFrame, job: Callable[[str], DataStreamWriter], waves: int = 3) -> None:
     """Run a job, given the folder to watch, over all archived files in order of ``received_at``."""
-    folder = new_folder(archive.sparkSession, "replay")
-    restore_files(archive, f"{folder}/waiting", F.format_string("wave=%d", _wave(archive, "received_at", waves)))
-    _release(archive.sparkSession, folder, waves, job)
+    with scratch_scope():
+        folder = scratch_folder(archive.sparkSession, "replay")
+        restore_files(archive, f"{folder}/waiting", F.format_string("wave=%d", _wave(archive, "received_at", waves)))
+        _release(archive.sparkSession, folder, waves, job)
 
 
 def _wave(table: DataFrame, arrived_at: str, waves: int) -> Column:
@@ -47,7 +50,6 @@ def _release(spark: SparkSession, folder: str, waves: int, job: Callable[[str],
     root = SharedPath(spark, folder)
     inbox = root / "inbox"
     inbox.make_folder()
-    root.delete_on_exit()
     writer = job(str(inbox)).trigger(availableNow=True)
     for wave in range(waves):
         if (waiting := root / f"waiting/wave={wave}").exists():

@@ -9,9 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstar.errors import PublicationError
 from tillstar.operators.joins import join_groups
 from tillstar.sources.publication import Draft, Publication
+from tillstar.sources.scratch import scratch_scope
 
+BatchWriter = Callable[[DataFrame, Draft], object]
 
-def publish_batches(stream: DataFrame, output_folder: str, write: Callable[[DataFrame, Draft], object]) -> DataStreamWriter:
+
+def publish_batches(stream: DataFrame, output_folder: str, write: BatchWriter) -> DataStreamWriter:
     """Publish what ``write`` makes of each batch as one version.
 
     The version records the batch's number, so a batch that Spark replays after a stop is skipped.
@@ -21,17 +24,17 @@ def publish_batches(stream: DataFrame, output_folder: str, write: Callable[[Data
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         publication = Publication(spark, output_folder)
-        progress = {"query_id": spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch_id": batch_id}
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         published = publication.latest().notes
-        if published.get("query_id", progress["query_id"]) != progress["query_id"]:
+        if published.get("query_id", query_id) != query_id:
             raise PublicationError(f"The checkpoint of {output_folder} was reset; going on would load its rows twice")
         if batch_id <= published.get("batch_id", -1):
             # Stateful steps upstream save their state only if the batch is run.
             batch.write.format("noop").mode("append").save()
             return
-        with publication.update() as draft:
+        with scratch_scope(), publication.update() as draft:
             write(batch, draft)
-            draft.notes.update(progress)
+            draft.notes.update(query_id=query_id, batch_id=batch_id)
 
     return stream.writeStream.option("checkpointLocation", f"{output_folder}/_checkpoint").foreachBatch(publish)
 
@@ -43,9 +46,12 @@ def upsert_from_details(
 
     The batch's pre-aggregated ``details`` are appended to ``<table>Details``. Only the keys that
     they touch are summarized again from there and upserted; those rows are returned. The range of
-    the first key reaches the scan, which skips older details.
+    the first key, which must not be null, reaches the scan and lets it skip older details.
     """
     added = draft.append(f"{table}Details", details)
-    in_range = F.col(keys[0]).between(*(added.agg(edge(keys[0])).scalar() for edge in (F.min, F.max)))
-    touched = join_groups(draft.read(f"{table}Details").where(in_range), added.select(*keys).distinct(), keys, "left_semi")
+    if table not in draft.tables:
+        return draft.upsert(table, summarize(added), keys)
+    lowest, highest = added.agg(F.min(keys[0]), F.max(keys[0])).first()
+    nearby = draft.read(f"{table}Details").where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest)))
+    touched = join_groups(nearby, added.select(*keys).distinct(), keys, "left_semi")
     return draft.upsert(table, summarize(touched), keys)
