@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,12 @@ PRODUCTS = [
     ("PRD_0003", "Latte", "Coffee", "Large"),
     ("PRD_0004", "Latte", "Coffee", "Small"),
 ]
+CITY_REGIONS = [
+    ("Westby", "Coast", "West"),
+    ("Midham", "Plain", "Central"),
+    ("Eastby", "Hills", "West"),
+    ("Northam", "Plain", "Central"),
+]
 
 
 def cell(kind: str | None, text: str | None) -> dict:
@@ -84,6 +91,20 @@ def fact_line(order_id: int = 1, order_date: str | date = "2024-01-06", **values
     return line | {name: Decimal(str(line[name])).quantize(Decimal("0.01")) for name in schema.MONEY_COLUMNS}
 
 
+def six_lines() -> list[dict]:
+    """A two-line order, a tie for top store between two names, a loss and a store without revenue."""
+    columns = ("order_hour", "store_id", "product_id", "quantity", "revenue", "profit", "customer_type")
+    lines = [
+        (1, "2024-01-06", 8, "STR_002", "PRD_0003", 2, 10, 4, "New"),
+        (1, "2024-01-06", 8, "STR_002", "PRD_0001", 1, 4, 1, "New"),
+        (2, "2024-01-08", 12, "STR_002", "PRD_0004", 4, 16, 6, "Returning"),
+        (3, "2024-02-29", 14, "STR_003", "PRD_0002", 5, 18, 7, "Returning"),
+        (4, "2024-02-29", 15, "STR_004", "PRD_0003", 3, 12, -1, "Returning"),
+        (5, "2025-01-04", 13, "STR_001", "PRD_0001", 0, 0, 0, "New"),
+    ]
+    return [fact_line(order_id, day, **dict(zip(columns, values))) for order_id, day, *values in lines]
+
+
 def arrow_table(rows: Iterable[dict | tuple], columns: StructType) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(columns.fieldNames(), row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(columns))
@@ -94,6 +115,14 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], columns: StructType
     return spark.createDataFrame(arrow_table(rows, columns), columns)
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, data_type: str = "string"
+) -> list:
+    """What a column function makes of each value."""
+    rows = frame(spark, enumerate(values), f"place int, value {data_type}").select("place", function(F.col("value")))
+    return [result for _, result in sorted(rows.collect())]
+
+
 def feed(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, rows, schema.SHEET_ROWS)
 

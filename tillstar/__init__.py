@@ -1,6 +1,6 @@
 """Retail sales analytics on Spark: from raw order lines to a checked star schema and its reports."""
 
-from tillstar.errors import IntegrityError, PublicationError, ValidationError
+from tillstar.errors import IntegrityError, PublicationError, UnknownNameError, ValidationError
 from tillstar.model.build import build_star
 from tillstar.model.star import Between, Star, read_star
 from tillstar.model.summary import cube, rollup, summarize
@@ -18,6 +18,7 @@ __all__ = [
     "Publication",
     "PublicationError",
     "Star",
+    "UnknownNameError",
     "ValidationError",
     "build_session",
     "build_star",

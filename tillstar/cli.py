@@ -1,23 +1,41 @@
 """Starting the jobs from a shell or a scheduler."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar import schema
 from tillstar.catalog import named_queries
-from tillstar.errors import PublicationError, ValidationError
-from tillstar.model.star import Between
+from tillstar.errors import PublicationError, UnknownNameError, ValidationError
+from tillstar.model.integrity import check_integrity
+from tillstar.model.measures import MEASURES
+from tillstar.model.star import Between, Filters, Star
+from tillstar.model.summary import summarize
 from tillstar.plans.dashboard import refresh_dashboard
 from tillstar.plans.incremental import upsert_orders
 from tillstar.plans.load import load_table, load_workbooks
+from tillstar.plans.publish import publish_star, read_published_star
 from tillstar.session import build_session
+from tillstar.sources.fact_csv import load_fact_files
+from tillstar.sources.files import require_path
+from tillstar.sources.publication import Publication
+from tillstar.sources.tables import watch_rows
+from tillstar.streaming import ingest, live_tables
 
 log = logging.getLogger("tillstar")
 
+_FEED_STREAMS = {
+    "lines": ingest.ingest_lines,
+    "distinct-lines": ingest.drop_resent_lines,
+    "hourly-sales": live_tables.hourly_store_sales,
+    "latest-orders": live_tables.latest_orders,
+    "feed-health": live_tables.feed_health,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the job refused its input."""
@@ -25,83 +43,153 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.run(build_session(), options)
-    except (ValidationError, PublicationError, FileNotFoundError) as error:
+        spark = build_session()
+        require_path(spark, options.input)
+        options.run(spark, options)
+    except (ValidationError, PublicationError, UnknownNameError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillstar", description="Retail sales analytics on Spark.")
-    commands = parser.add_subparsers(required=True)
-
-    workbooks = commands.add_parser("load-workbooks", help="load a folder of workbooks into a CSV star")
-    workbooks.add_argument("--sheet", default=schema.DEFAULT_SHEET, help="the sheet that holds the order lines")
-    workbooks.set_defaults(run=_load_workbooks)
-
-    table = commands.add_parser("load-table", help="load a raw Parquet table into a Parquet star")
-    table.set_defaults(run=_load_table)
-
-    upsert = commands.add_parser("upsert", help="apply a raw Parquet table of new and corrected orders to a star")
-    upsert.set_defaults(run=_upsert)
-
-    dashboard = commands.add_parser("dashboard", help="write the report pages of a CSV star")
-    dashboard.add_argument("--from", dest="first_day", type=date.fromisoformat, help="the first order date to report")
-    dashboard.add_argument("--to", dest="last_day", type=date.fromisoformat, help="the last order date to report")
-    dashboard.add_argument(
-        "--only", action="append", nargs="+", default=[], metavar=("ATTRIBUTE", "VALUE"), help="a slicer; repeatable"
-    )
-    dashboard.set_defaults(run=_dashboard)
-
-    for command in (workbooks, table, upsert, dashboard):
-        command.add_argument("input", help="the file or folder to read")
-        command.add_argument("output", help="the folder to publish to")
-    for command in (workbooks, table, dashboard):
-        command.add_argument("--regions", help="a Parquet table of city, province and region")
-    for command in (workbooks, table):
-        command.add_argument("--strict", action="store_true", help="publish nothing if anything is invalid")
-        command.add_argument("--free-form", action="store_true", help="infer unusual date and time layouts")
-
-    query = commands.add_parser("query", help="run a named query on a data folder")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir", help="the folder that holds the Parquet tables")
-    query.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
-    query.set_defaults(run=_query)
-    return parser
+def _load_workbooks(spark: SparkSession, options: Namespace) -> None:
+    """Load a workbook, or a folder of them, into a CSV star."""
+    result = load_workbooks(spark, options.input, options.output, options.sheet, **_load_options(spark, options))
+    if result.version is None:
+        raise ValidationError(f"No workbook in {options.input} could be loaded")
 
 
-def _regions(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    return spark.read.schema(schema.CITY_REGIONS).parquet(options.regions) if options.regions else None
+def _load_table(spark: SparkSession, options: Namespace) -> None:
+    """Load a raw Parquet table into a Parquet star."""
+    raw = spark.read.parquet(options.input)
+    load_table(raw, options.output, numeric_text=options.numeric_text, **_load_options(spark, options))
 
 
-def _load_options(spark: SparkSession, options: argparse.Namespace) -> dict:
-    return {"strict": options.strict, "free_form": options.free_form, "city_regions": _regions(spark, options)}
+def _load_fact_csv(spark: SparkSession, options: Namespace) -> None:
+    """Load a folder of exported fact files, rejecting the damaged ones."""
+    load_fact_files(spark, options.input, options.output)
 
 
-def _load_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
-    if load_workbooks(spark, options.input, options.output, options.sheet, **_load_options(spark, options)).version:
-        return
-    raise ValidationError(f"No workbook in {options.input} could be loaded")
+def _upsert(spark: SparkSession, options: Namespace) -> None:
+    """Apply a raw Parquet table of new and corrected orders to a Parquet star."""
+    upsert_orders(spark.read.parquet(options.input), options.output)
 
 
-def _load_table(spark: SparkSession, options: argparse.Namespace) -> None:
-    load_table(spark.read.parquet(options.input), options.output, **_load_options(spark, options))
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Export a published star as the CSV files that a dashboard loads."""
+    publish_star(_published_star(spark, options.input, options), options.output, "csv")
 
 
-def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
-    upsert_orders(spark.read.parquet(options.input), options.output)
+def _dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Write the report pages of a CSV star."""
+    refresh_dashboard(spark, options.input, options.output, _filters(options), _regions(spark, options))
+
+
+def _summary(spark: SparkSession, options: Namespace) -> None:
+    """Evaluate measures by attributes on a published star."""
+    star = _published_star(spark, options.input, options).sliced(**_filters(options))
+    _deliver(summarize(star, options.measures, options.by), options)
+
+
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Fail if a published star has unmapped or repeated keys."""
+    check_integrity(read_published_star(spark, options.input)).require_none("unmapped", "repeated")
+
+
+def _tables(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that hold the newest version of each published table."""
+    version = Publication(spark, options.input).latest()
+    if not version.number:
+        raise PublicationError(f"Nothing is published in {options.input}")
+    for name in sorted(version.tables):
+        for folder in version.folders(name):
+            print(f"{name}\t{folder}")
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep tables current from the files that arrive in a folder."""
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    _stream_writer(spark, options).trigger(**trigger).start().awaitTermination()
+
 
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query on a folder of Parquet tables."""
+    _deliver(named_queries()[options.name](spark, options.input), options)
 
-def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+
+def _stream_writer(spark: SparkSession, options: Namespace) -> DataStreamWriter:
+    if options.job in _FEED_STREAMS:
+        return _FEED_STREAMS[options.job](watch_rows(spark, options.input, schema.SHEET_ROWS), options.output)
+    if options.job == "workbooks":
+        return ingest.ingest_workbooks(spark, options.input, options.output, options.sheet)
+    if not options.star or (star := _published_star(spark, options.star, options)).locations is None:
+        raise ValidationError("Region cards need --star, and --regions unless the star has a location table")
+    return live_tables.region_cards(watch_rows(spark, options.input, star.fact.schema), star, options.output)
+
+
+def _regions(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    return spark.read.schema(schema.CITY_REGIONS).parquet(options.regions) if options.regions else None
+
+
+def _published_star(spark: SparkSession, folder: str, options: Namespace) -> Star:
+    star = read_published_star(spark, folder)
+    return star.located(_regions(spark, options)) if options.regions else star
+
+
+def _load_options(spark: SparkSession, options: Namespace) -> dict:
+    return {"strict": options.strict, "free_form": options.free_form, "city_regions": _regions(spark, options)}
+
+
+def _filters(options: Namespace) -> Filters:
     slicers = {attribute: values for attribute, *values in options.only}
-    filters = {"order_date": Between(options.first_day, options.last_day), **slicers}
-    refresh_dashboard(spark, options.input, options.output, filters, _regions(spark, options))
+    return {"order_date": Between(options.first_day, options.last_day), **slicers}
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
     else:
         result.show(truncate=40)
+
+
+def _parser() -> ArgumentParser:
+    arguments = {
+        "input": {"help": "the file or folder to read"},
+        "output": {"help": "the folder to publish to"},
+        "job": {"choices": ["workbooks", *_FEED_STREAMS, "region-cards"]},
+        "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+        "--sheet": {"default": schema.DEFAULT_SHEET, "help": "the sheet that holds the order lines"},
+        "--numeric-text": {"action": "store_true", "help": "read numbers in text dates and times as day serials"},
+        "--strict": {"action": "store_true", "help": "publish nothing if anything is invalid"},
+        "--free-form": {"action": "store_true", "help": "infer unusual date and time layouts"},
+        "--regions": {"help": "a Parquet table of city, province and region"},
+        "--from": {"dest": "first_day", "type": date.fromisoformat, "help": "the first order date to report"},
+        "--to": {"dest": "last_day", "type": date.fromisoformat, "help": "the last order date to report"},
+        "--only": {"action": "append", "nargs": "+", "default": [], "help": "an attribute and its chosen values"},
+        "--measures": {"nargs": "+", "required": True, "choices": MEASURES, "metavar": "NAME", "help": "%(choices)s"},
+        "--by": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE", "help": "what to group by"},
+        "--star": {"help": "the published star that places the stores, for region-cards"},
+        "--every": {"help": "keep running at this interval, such as '1 minute', instead of catching up once"},
+        "--save": {"help": "a new folder for the result as Parquet; without it, the first rows are shown"},
+    }
+    commands = {
+        "load-workbooks": (_load_workbooks, "input output --sheet --strict --free-form --regions"),
+        "load-table": (_load_table, "input output --numeric-text --strict --free-form --regions"),
+        "load-fact-csv": (_load_fact_csv, "input output"),
+        "upsert": (_upsert, "input output"),
+        "export": (_export, "input output --regions"),
+        "dashboard": (_dashboard, "input output --from --to --only --regions"),
+        "summary": (_summary, "input --measures --by --from --to --only --regions --save"),
+        "check": (_check, "input"),
+        "tables": (_tables, "input"),
+        "stream": (_stream, "job input output --every --sheet --star --regions"),
+        "query": (_query, "name input --save"),
+    }
+    parser = ArgumentParser(prog="tillstar", description="Retail sales analytics on Spark.")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, takes) in commands.items():
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in takes.split():
+            command.add_argument(argument, **arguments[argument])
+    return parser

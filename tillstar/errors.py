@@ -9,5 +9,9 @@ class IntegrityError(ValidationError):
     """A key is repeated or unmapped, so a join would add or lose sales."""
 
 
+class UnknownNameError(ValueError):
+    """A report asks for a measure or an attribute that there is not."""
+
+
 class PublicationError(RuntimeError):
     """A published table is missing, or another run published first."""

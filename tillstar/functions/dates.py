@@ -16,6 +16,8 @@ from tillstar.functions.text import fits
 
 # Day zero of spreadsheet day serials.
 SERIAL_EPOCH = date(1899, 12, 30)
+# The serials of years 1 to 9999 lie from the start to just before the end.
+SERIAL_START, SERIAL_END = (date.min - SERIAL_EPOCH).days, (date.max - SERIAL_EPOCH).days + 1
 
 YEAR = r"(?!0000)[0-9]{4}"
 ISO_DATE = rf"{YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}"
@@ -51,7 +53,7 @@ def date_from_timestamp(moment: Column) -> Column:
 
 def date_from_serial(days: Column) -> Column:
     """The date of a day serial, whose fraction is the time of day. Null outside years 1 to 9999."""
-    in_range = (days >= (date.min - SERIAL_EPOCH).days) & (days < (date.max - SERIAL_EPOCH).days + 1)
+    in_range = (days >= SERIAL_START) & (days < SERIAL_END)
     return F.when(in_range, F.date_add(F.lit(SERIAL_EPOCH.isoformat()).cast("date"), F.floor(days).cast("int")))
 
 

@@ -59,11 +59,15 @@ def traffic_types(star: Star, clusters: int = 4, min_lines: int = 50, restarts:
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0).cast("bigint"))
+    # K-means fails without enough distinct profiles to start from, and so few are their own clusters anyway.
+    few = sorted(row.vector for row in profiles.select("vector").distinct().take(clusters + 1))
+    if len(few) <= clusters:
+        known = F.lit(few).cast("array<array<double>>")
+        return profiles.withColumn("cluster_id", F.array_position(known, F.col("vector")) - 1)
     features = profiles.withColumn("features", array_to_vector("vector"))
-    runs = [partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9).fit, features) for seed in range(restarts)]
-    best = min(concurrently(profiles.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
+    runs = [KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=1e-9) for seed in range(restarts)]
+    models = concurrently(profiles.sparkSession, *(partial(run.fit, features) for run in runs))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     in_use = [cluster for cluster, size in enumerate(best.summary.clusterSizes) if size]
     cluster_id = F.array_position(F.lit(in_use), F.col("prediction")) - 1
     return best.transform(features).select(*profiles.columns, cluster_id.alias("cluster_id"))

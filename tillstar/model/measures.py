@@ -11,6 +11,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.errors import UnknownNameError
 from tillstar.functions.bit_sets import count_members
 from tillstar.functions.money import money_from_parts, money_parts
 from tillstar.functions.ratios import ratio, safe_divide
@@ -143,7 +144,7 @@ def counts_orders(tally: str) -> bool:
 def tallies_behind(measures: Sequence[str]) -> list[str]:
     """The tallies needed to evaluate the measures."""
     if unknown := [name for name in measures if name not in MEASURES]:
-        raise ValueError(f"Unknown measures {unknown}; choose from {', '.join(MEASURES)}")
+        raise UnknownNameError(f"Unknown measures {unknown}; choose from {', '.join(MEASURES)}")
     ratios = [RATIOS[name] for name in measures if name in RATIOS]
     needed = {*measures, *(r.numerator for r in ratios), *(r.denominator for r in ratios)}
     return [name for name in TALLIES if name in needed]

@@ -100,11 +100,11 @@ def _mark_lines(star: Star, selections: DataFrame) -> tuple[DataFrame, DataFrame
     spark = selections.sparkSession
     numbered, order_dates = concurrently(
         spark,
-        lambda: number_rows(selections, _NUMBER),
+        lambda: number_rows(selections, _NUMBER, start=0),
         lambda: checkpointed(star.fact.select("order_date").distinct()),
     )
-    block, bit = block_and_bit(F.col(_NUMBER) - 1)
-    numbered = numbered.withColumns({_NUMBER: F.col(_NUMBER) - 1, _BLOCK: block, "bit": bit})
+    block, bit = block_and_bit(F.col(_NUMBER))
+    numbered = numbered.withColumns({_BLOCK: block, "bit": bit})
     by_date, by_value = concurrently(
         spark, lambda: stored(_sets_by_date(numbered, order_dates)), lambda: stored(_sets_by_value(numbered))
     )

@@ -7,6 +7,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.errors import UnknownNameError
 from tillstar.functions import calendar
 from tillstar.model.dimensions import PRODUCT, STORE, resolve_cities
 from tillstar.sources.publication import Version
@@ -151,7 +152,7 @@ def _derived(attribute: str) -> Column:
         return LABELS[attribute].name_of(_derived(LABELS[attribute].number))
     if attribute in DATE_ATTRIBUTES:
         return DATE_ATTRIBUTES[attribute](F.col("order_date"))
-    raise ValueError(f"The star has no attribute {attribute!r}")
+    raise UnknownNameError(f"The star has no attribute {attribute!r}")
 
 
 def _selects(value: Column, chosen: Between | Collection | Any) -> Column:

@@ -19,8 +19,8 @@ from tillstar.sources.scratch import checkpointed
 _ROW_IN_PARTITION = 2**33 - 1
 
 
-def number_rows(frame: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 1 without gaps, in the order they have.
+def number_rows(frame: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the rows from ``start`` without gaps, in the order they have.
 
     Each partition numbers its own rows and adds the sizes of the partitions before it. Only those
     sizes are collected.
@@ -28,7 +28,7 @@ def number_rows(frame: DataFrame, name: str) -> DataFrame:
     slots = {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}
     rows = checkpointed(frame.withColumns(slots))
     sizes = dict(rows.groupBy("_partition").count().collect())
-    firsts = list(accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=1))
+    firsts = list(accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start))
     first = F.from_json(F.lit(json.dumps(firsts)), "array<bigint>")[F.col("_partition")]
     return rows.withColumn(name, F.col(name) + first).drop("_partition")
 

@@ -22,10 +22,8 @@ PAGES = {
     "Cards": pages.all_cards,
 }
 
-# Order ids from workbooks may be any text, so loose files are read with text ids.
-_LOOSE_FACT_TYPES = {field.name: field.dataType for field in schema.FACT_SALES} | {"order_id": schema.TEXT}
 _LOOSE_FILE_SCHEMAS = {
-    FACT_TABLE: schema.struct_of(**_LOOSE_FACT_TYPES),
+    FACT_TABLE: schema.with_text_order_ids(schema.FACT_SALES),
     STORE.table: schema.DIM_STORE,
     PRODUCT.table: schema.DIM_PRODUCT,
     DATE_TABLE: schema.DIM_DATE,

@@ -73,14 +73,15 @@ def load_table(
     *,
     strict: bool = False,
     free_form: bool = False,
+    numeric_text: bool = False,
     city_regions: DataFrame | None = None,
 ) -> LoadResult:
     """Clean a raw sales table, build its star and publish it with the invalid rows as ``Quarantine``.
 
     Raises, writing nothing, for doubled or missing columns, for a table without rows and, with
-    ``strict``, for any invalid row.
+    ``strict``, for any invalid row. See :func:`clean_feed` for ``free_form`` and ``numeric_text``.
     """
-    feed = clean_feed(raw, free_form)
+    feed = clean_feed(raw, free_form, numeric_text)
     feed.require_rows()
     if strict:
         feed.require_valid()

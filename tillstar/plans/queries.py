@@ -25,8 +25,8 @@ def workbooks_to_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     result = load_workbooks(spark, restore_archive(spark, data_dir, "workbooks"), new_folder(spark, "star-csv"))
     members = [*STORE.natural_key, *PRODUCT.natural_key]
     if result.version is None:
-        no_lines = spark.createDataFrame([], schema.FACT_SALES)
-        return no_lines.withColumns(dict.fromkeys(["order_id", *members], F.lit(None).cast(schema.TEXT)))
+        no_lines = spark.createDataFrame([], schema.with_text_order_ids(schema.FACT_SALES))
+        return no_lines.withColumns(dict.fromkeys(members, F.lit(None).cast(schema.TEXT)))
     return Star.from_version(result.version).lines(*members)
 
 

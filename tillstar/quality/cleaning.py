@@ -31,6 +31,18 @@ _CELL_TEXT = "_cell_text"
 _NUMBERS_PER_STEP = 3
 
 
+def with_numeric_cells(rows: DataFrame) -> DataFrame:
+    """For a source that is all text: take numbers in its dates and times for day serials and fractions of a day.
+
+    A number that reads as ``yyyyMMdd`` stays text, since as a serial it would lie beyond year 9999.
+    """
+    for column in ("order_date", "order_time"):
+        if rows.schema[column].dataType == TEXT:
+            kind = F.when(_parsed_number(column) < dates.SERIAL_END, "number").otherwise("text")
+            rows = computed_once(rows.withColumn(column, F.struct(kind.alias("kind"), F.col(column).alias("cell"))))
+    return rows
+
+
 def standardize_dates(rows: DataFrame) -> DataFrame:
     """Make ``order_date`` a date."""
     source_type = rows.schema["order_date"].dataType

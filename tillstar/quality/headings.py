@@ -7,23 +7,34 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import ValidationError
 from tillstar.operators.ranking import number_rows
-from tillstar.schema import SHEET_HEADINGS
+from tillstar.schema import CELL_COLUMNS, FACT_COLUMNS, SHEET_HEADINGS
+
+# The columns that cleaning and the key lookups add to a row.
+_RESERVED = (*CELL_COLUMNS, *FACT_COLUMNS, "raw", "failed_rule", "broken_rules", "hour_repaired", "stated_hour")
 
 
 def conform_columns(table: DataFrame) -> DataFrame:
     """Give a raw sales table the library's column names, or raise if any is doubled or missing.
 
-    Names are trimmed and compared case-sensitively. Both sheet headings (``OrderID``) and column
-    names (``order_id``) are accepted, and extra columns stay.
+    Names are trimmed and compared case-sensitively. A table has either sheet headings (``OrderID``)
+    or column names (``order_id``) throughout. Extra columns stay; one whose name Spark could not
+    tell from another gets a trailing underscore.
     """
-    trimmed = [name.strip() for name in table.columns]
-    names = [SHEET_HEADINGS.get(name, name) for name in trimmed]
-    copies = Counter(names)
-    if doubled := sorted({heading for heading, name in zip(trimmed, names) if copies[name] > 1}):
+    found = [name.strip() for name in table.columns]
+    if doubled := sorted(name for name, copies in Counter(found).items() if copies > 1):
         raise ValidationError(f"Columns occur more than once: {', '.join(doubled)}")
-    if missing := [heading for heading, name in SHEET_HEADINGS.items() if name not in copies]:
+    own_names = dict(zip(CELL_COLUMNS, CELL_COLUMNS))
+    required = max(SHEET_HEADINGS, own_names, key=lambda naming: len(naming.keys() & found))
+    if missing := [name for name in required if name not in found]:
         raise ValidationError(f"Columns are missing: {', '.join(missing)}")
-    return table.toDF(*names)
+
+    names, taken = dict(required), set(_RESERVED)
+    for extra in (name for name in found if name not in required):
+        names[extra] = extra
+        while names[extra].lower() in taken:
+            names[extra] += "_"
+        taken.add(names[extra].lower())
+    return table.toDF(*[names[name] for name in found])
 
 
 def with_row_locator(table: DataFrame, source_name: str = "input") -> DataFrame:
@@ -32,5 +43,5 @@ def with_row_locator(table: DataFrame, source_name: str = "input") -> DataFrame:
     Rows are numbered in their present order from 2, as under a row of headings.
     """
     if "source_row" not in table.columns:
-        table = number_rows(table, "source_row").withColumn("source_row", F.col("source_row") + 1)
+        table = number_rows(table, "source_row", start=2)
     return table if "source_file" in table.columns else table.withColumn("source_file", F.lit(source_name))

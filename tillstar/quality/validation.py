@@ -17,6 +17,7 @@ from tillstar.quality.cleaning import (
     judge_rows,
     rule_at,
     rule_order,
+    with_numeric_cells,
 )
 from tillstar.quality.free_form import with_recovered_cells
 from tillstar.quality.headings import conform_columns, with_row_locator
@@ -73,12 +74,15 @@ class CleanedFeed:
         raise ValidationError(f"Missing or invalid {rule} at {places}")
 
 
-def clean_feed(table: DataFrame, free_form: bool = False) -> CleanedFeed:
+def clean_feed(table: DataFrame, free_form: bool = False, numeric_text: bool = False) -> CleanedFeed:
     """Check the columns of any raw sales table and clean it, counting as it goes. Extra columns stay.
 
-    ``free_form`` also accepts dates and times whose layout has to be inferred.
+    ``free_form`` also accepts dates and times whose layout has to be inferred, and ``numeric_text``
+    day serials and fractions of a day that arrive as text.
     """
     raw = with_row_locator(conform_columns(table))
+    if numeric_text:
+        raw = with_numeric_cells(raw)
     if free_form:
         raw = with_recovered_cells(raw)
     others = [f"`{column.replace('`', '``')}`" for column in raw.columns if column not in CELL_COLUMNS]
@@ -95,9 +99,9 @@ def clean_feed(table: DataFrame, free_form: bool = False) -> CleanedFeed:
     return feed
 
 
-def clean_sales(table: DataFrame, free_form: bool = False) -> DataFrame:
+def clean_sales(table: DataFrame, free_form: bool = False, numeric_text: bool = False) -> DataFrame:
     """Every row of a raw sales table, cleaned. Raises if there is none or if any breaks a rule."""
-    feed = clean_feed(table, free_form)
+    feed = clean_feed(table, free_form, numeric_text)
     feed.require_rows()
     feed.require_valid()
     return feed.lines

@@ -68,6 +68,11 @@ def struct_of(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def with_text_order_ids(table: StructType) -> StructType:
+    """The schema for lines that came from workbooks, where an order id may be any text."""
+    return struct_of(**{field.name: field.dataType for field in table} | {"order_id": TEXT})
+
+
 # A date or time cell keeps its kind, because the number 44230 is a date and the text "44230" is not.
 TYPED_CELL = struct_of(kind=TEXT, cell=TEXT)
 

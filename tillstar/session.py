@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM compiles no longer method, and Spark's fallback is far faster than an interpreted one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Without this, a long-running stream keeps every checkpoint that it ever took.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was built takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

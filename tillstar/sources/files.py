@@ -18,6 +18,12 @@ ship_with_tasks(__name__)
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def require_path(spark: SparkSession, path: str) -> None:
+    """Raise unless the file or folder exists."""
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"No such file or folder: {path}")
+
+
 def relative_name(spark: SparkSession, folder: str, file_uri: Column) -> Column:
     """A file's path below ``folder``, or its bare name if ``folder`` is the file itself or a pattern."""
     prefix = unquote(urlsplit(SharedPath(spark, folder).uri).path).rstrip("/") + "/"
@@ -51,8 +57,7 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """``source_file``, ``file_size`` and ``file_bytes`` of one file, or of every file under a folder."""
-    if not SharedPath(spark, folder).exists():
-        raise FileNotFoundError(f"No such file or folder: {folder}")
+    require_path(spark, folder)
     return _named_bytes(_scan(spark, folder), folder).unionByName(empty_files(spark, folder))
 
 

@@ -116,22 +116,30 @@ class Draft(Version):
 
         ``label`` gives a row's partition as text that is safe in a folder name, such as its month.
         """
+        earlier = self._entry_to_change(name, rows, partitioned=True)
         folder, written = f"{self._run}/{name}", Observation()
         labelled = rows.withColumn(_PARTITION, label).hint("rebalance", _PARTITION)
         counted = labelled.observe(written, F.count("*").alias("rows"), F.collect_set(_PARTITION).alias("labels"))
         counted.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
-        kept = {held: path for held, path in self._held(name).items() if held not in labels}
+        kept = {held: path for held, path in earlier.folders.items() if held not in labels}
         added = {new: f"{folder}/{_PARTITION}={new}" for new in sorted(written.get["labels"])}
-        self.tables[name] = TableEntry(rows.schema.jsonValue(), kept | added, partitioned=True)
+        self.tables[name] = replace(earlier, folders=kept | added)
         self.rows_written[name] = written.get["rows"]
 
-    def _held(self, name: str) -> dict[str, str]:
-        return self.tables[name].folders if name in self.tables else {}
+    def _entry_to_change(
+        self, name: str, rows: DataFrame, keys: Sequence[str] = (), partitioned: bool = False
+    ) -> TableEntry:
+        """The entry of a table that ``rows`` are to go into, or a new one. Raises if they do not fit it."""
+        entry = self.tables.get(name) or TableEntry(rows.schema.jsonValue(), {}, keys=keys, partitioned=partitioned)
+        if (entry.file_format, list(entry.keys), entry.partitioned) != ("parquet", list(keys), partitioned):
+            raise PublicationError(f"{name} was not written for being changed this way")
+        held, given = StructType.fromJson(entry.schema).simpleString(), rows.schema.simpleString()
+        if held != given:
+            raise PublicationError(f"{name} has the columns {held}, not {given}")
+        return entry
 
     def _add(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        earlier = self.tables.get(name) or TableEntry(rows.schema.jsonValue(), {}, keys=keys)
-        if earlier.file_format != "parquet" or list(earlier.keys) != list(keys):
-            raise PublicationError(f"{name} was not written for being changed this way")
+        earlier = self._entry_to_change(name, rows, keys)
         added = self._write(name, rows)
         self.tables[name] = replace(earlier, folders=earlier.folders | added, additions=earlier.additions + 1)
         as_stored = self.read(name, added)
