@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import evaluate, frame, rows_of
 from tillstar.functions import calendar, dates, times
 from tillstar.functions.bit_sets import block_and_bit, count_members, explode_members
-from tillstar.functions.money import round_money, sum_money
+from tillstar.functions.money import amount_of, round_to_cents, sum_money
 from tillstar.functions.numbers import to_number, whole_number
 from tillstar.functions.ratios import ratio, safe_divide
 from tillstar.functions.text import format_key, trim_text
@@ -126,7 +126,8 @@ def test_whole_numbers_keep_to_inclusive_bounds(spark):
 def test_money_rounds_binary_cents_half_to_even(spark):
     rounded = {0.125: "0.12", 0.375: "0.38", 1.015: "1.01", 0.575: "0.57", -3.456: "-3.46", 1e15: "1000000000000000"}
     expected = {number: Decimal(amount) for number, amount in rounded.items()}
-    assert_maps(spark, round_money, expected, [1e16, 1e308, math.inf, math.nan], "double")
+    invalid = [1e16, 1e308, math.inf, math.nan]
+    assert_maps(spark, lambda number: amount_of(round_to_cents(number)), expected, invalid, "double")
 
 
 def test_money_sums_are_exact_beyond_a_bigint_of_cents(spark):

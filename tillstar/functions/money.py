@@ -11,15 +11,24 @@ _CENT = Decimal("0.01")
 _CENTS_PER_HIGH_PART = 10**9
 
 
-def round_money(number: Column) -> Column:
-    """A double as a two-place amount, or null if it is too large.
+def round_to_cents(number: Column) -> Column:
+    """A double as whole cents, or null if it is too large for a line amount.
 
     The cents are rounded half to even in binary floating point, so 1.015, which is stored just
-    below the half, gives 1.01. ``round`` and ``bround`` work on the decimal digits and give 1.02.
+    below the half, gives 101. ``round`` and ``bround`` work on the decimal digits and give 102.
     """
     cents = F.rint(number * 100)
-    amount = cents.cast("bigint").cast("decimal(18,0)") * F.lit(_CENT)
-    return F.when(F.abs(cents) < 10.0**MONEY.precision, amount.cast(MONEY))
+    return F.when(F.abs(cents) < 10.0**MONEY.precision, cents.cast("bigint"))
+
+
+def amount_of(cents: Column) -> Column:
+    """Whole cents as a two-place line amount."""
+    return (cents.cast("decimal(18,0)") * F.lit(_CENT)).cast(MONEY)
+
+
+def cents_of(amount: Column) -> Column:
+    """A two-place line amount as whole cents."""
+    return (amount * 100).cast("bigint")
 
 
 def money_parts(amount: Column) -> tuple[Column, Column]:
@@ -28,7 +37,7 @@ def money_parts(amount: Column) -> tuple[Column, Column]:
     Spark adds bigints about twice as fast as wide decimals. One bigint of cents could overflow
     after ten of the largest amounts; the two parts hold over nine billion of them.
     """
-    cents = (amount * 100).cast("bigint")
+    cents = cents_of(amount)
     return F.call_function("div", cents, F.lit(_CENTS_PER_HIGH_PART)), cents % _CENTS_PER_HIGH_PART
 
 

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import cents_of
 from tillstar.insights.holdout import Evaluated, in_last_days
 from tillstar.model.star import Star
 from tillstar.sources.scratch import stored
@@ -56,7 +57,7 @@ def predict_returning(star: Star, holdout_days: int = 90) -> RetentionModel:
 def _orders(star: Star, holdout_days: int) -> DataFrame:
     """One row per order with its inputs. Held-out orders have neither ``label`` nor ``fold``."""
     lines = star.lines()
-    revenue, price_in_cents = F.col("revenue").cast("double"), (F.col("unit_price") * 100).cast("bigint")
+    revenue, price_in_cents = F.col("revenue").cast("double"), cents_of(F.col("unit_price"))
     # The price in the high bits lets a plain maximum pick the dearest product, with ties settled by its hash.
     priced_product = F.shiftleft(price_in_cents, 32) + F.pmod(F.xxhash64("product_id"), 2**32)
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,13 +11,21 @@ def computed_once(frame: DataFrame) -> DataFrame:
     """The same rows, with every column evaluated here and not again by later steps.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse each cell many times. It does not push through a generator. The generator also
-    starts a new method in the generated code, which keeps each one small enough for the JIT.
-    Unused columns are not pruned through it, so select what is needed first.
+    would parse each cell many times. It does not push through a generator. Unused columns are not
+    pruned through one either, so select what is needed first.
     """
     return frame.select(F.inline(F.array(F.struct("*"))))
 
 
+def in_own_method(value: Column) -> Column:
+    """The same value, computed in a method of its own in the code that Spark generates.
+
+    Spark puts a whole stage into one method, and the JVM does not compile one that has grown past
+    8,000 bytes, as a few parsers make it. An expression that occurs twice is moved out of it.
+    """
+    return F.greatest(value, value)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames by column name, with null where a frame lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,82 +1,28 @@
-"""From raw cells to typed order lines.
+"""From raw rows to typed order lines, and the rules that a row has to keep.
 
-Cleaning turns every invalid cell into null, and a row rule is broken exactly when its column is
-null afterwards. Nothing is filled in or recomputed except the hour, which always follows the time.
-Columns may hold text, typed values or worksheet cells; the parser is chosen from the schema.
-
-The parsers are large expressions that take about a second to build, so each is built only once.
+A rule is broken exactly when its column is null after parsing. Nothing is filled in or recomputed
+except the hour, which always follows the time.
 """
 
 from collections.abc import Sequence
 from functools import cache
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillstar.functions import dates, times
-from tillstar.functions.money import round_money
-from tillstar.functions.numbers import finite, to_number, whole_number
-from tillstar.functions.text import trim_text
-from tillstar.operators.staging import computed_once
-from tillstar.schema import CELL_COLUMNS, MONEY, MONEY_COLUMNS, ROW_LOCATOR, TEXT, TEXT_COLUMNS
+from tillstar.functions.times import hour_of_time
+from tillstar.operators.staging import computed_once, in_own_method
+from tillstar.quality.cells import parse_cells, present_cells
+from tillstar.schema import CELL_COLUMNS, MONEY_COLUMNS, ROW_LOCATOR, TEXT_COLUMNS
 
 # The row rules, each named after its column, in the order in which they are reported.
 RULES = ("order_date", "order_time", "quantity", "order_id", *MONEY_COLUMNS, *TEXT_COLUMNS)
 
-_MOMENT_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
-_CELL_TEXT = "_cell_text"
-# Any more would make a generated method too long for the JVM to compile.
-_NUMBERS_PER_STEP = 3
-
-
-def with_numeric_cells(rows: DataFrame) -> DataFrame:
-    """For a source that is all text: take numbers in its dates and times for day serials and fractions of a day.
-
-    A number that reads as ``yyyyMMdd`` stays text, since as a serial it would lie beyond year 9999.
-    """
-    for column in ("order_date", "order_time"):
-        if rows.schema[column].dataType == TEXT:
-            kind = F.when(_parsed_number(column) < dates.SERIAL_END, "number").otherwise("text")
-            rows = computed_once(rows.withColumn(column, F.struct(kind.alias("kind"), F.col(column).alias("cell"))))
-    return rows
-
-
-def standardize_dates(rows: DataFrame) -> DataFrame:
-    """Make ``order_date`` a date."""
-    source_type = rows.schema["order_date"].dataType
-    return (
-        rows.withColumn(_CELL_TEXT, _trimmed("order_date", source_type))
-        .withColumn("order_date", _parsed_date(source_type))
-        .drop(_CELL_TEXT)
-    )
-
-
-def standardize_times(rows: DataFrame) -> DataFrame:
-    """Make ``order_time`` ``HH:mm:ss`` and ``order_hour`` its hour. The source's hour moves to ``stated_hour``."""
-    source_type, seconds = rows.schema["order_time"].dataType, F.col("order_time")
-    return (
-        rows.withColumns({_CELL_TEXT: _trimmed("order_time", source_type), "stated_hour": F.col("order_hour")})
-        .withColumn("order_time", _parsed_seconds(source_type))
-        .withColumns({"order_time": times.format_time(seconds), "order_hour": times.hour_of_time(seconds)})
-        .drop(_CELL_TEXT)
-    )
-
 
-def coerce_amounts(rows: DataFrame) -> DataFrame:
-    """Make ``quantity`` a whole number of 0 or more, and the money columns two-place amounts."""
-    types = {column: rows.schema[column].dataType for column in ("quantity", *MONEY_COLUMNS)}
-    texts = [column for column, source_type in types.items() if not isinstance(source_type, T.NumericType)]
-    for columns in batched(texts, _NUMBERS_PER_STEP):
-        rows = computed_once(rows.withColumns({column: _parsed_number(column) for column in columns}))
-    amounts = {column: _rounded_amount(column, types[column]) for column in MONEY_COLUMNS}
-    return rows.withColumns({"quantity": whole_number(F.col("quantity"), minimum=0), **amounts})
-
-
-def trim_texts(rows: DataFrame) -> DataFrame:
-    """Trim the business text columns; a blank one becomes null."""
-    return rows.withColumns({column: _trimmed(column) for column in TEXT_COLUMNS})
+def valid_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that break no rule, cleaned, with the other columns named in ``keep``. Works on streams too."""
+    parsed = computed_once(parse_cells(raw.select(*keep, *CELL_COLUMNS), RULES))
+    return present_cells(parsed.dropna(subset=list(RULES)), RULES)
 
 
 def judge_rows(raw: DataFrame, keep: Sequence[str] = ROW_LOCATOR, with_raw_cells: bool = False) -> DataFrame:
@@ -88,19 +34,15 @@ def judge_rows(raw: DataFrame, keep: Sequence[str] = ROW_LOCATOR, with_raw_cells
     rows = raw.select(*keep, *CELL_COLUMNS)
     if with_raw_cells:
         rows = rows.withColumn("raw", F.struct(*CELL_COLUMNS))
+    hour = hour_of_time(F.col("order_time"))
     verdicts = {
-        "failed_rule": F.coalesce(*_rules_if_broken()),
-        "hour_repaired": F.col("order_hour").isNotNull() & ~stated_hour().eqNullSafe(F.col("order_hour")),
+        "failed_rule": in_own_method(F.coalesce(*_rules_if_broken())),
+        "hour_repaired": hour.isNotNull() & ~hour.eqNullSafe(F.col("order_hour")),
     }
-    judged = _clean(rows).withColumns(verdicts).drop("stated_hour")
+    judged = present_cells(computed_once(parse_cells(rows, CELL_COLUMNS).withColumns(verdicts)), RULES)
     return judged.withColumn("raw", F.when(~is_valid(), F.col("raw"))) if with_raw_cells else judged
 
 
-def valid_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The rows that break no rule, cleaned. Works on streams too."""
-    return _clean(raw.select(*keep, *CELL_COLUMNS)).drop("stated_hour").dropna(subset=list(RULES))
-
-
 def accepted(judged: DataFrame) -> DataFrame:
     """The valid rows among judged rows, without the verdict columns."""
     return judged.where(is_valid()).drop("failed_rule", "hour_repaired", "raw")
@@ -126,66 +68,6 @@ def rule_at(order: Column) -> Column:
     return F.get(F.lit(list(RULES)), (order - 1).cast("int"))
 
 
-def cell_text(value: Column, source_type: T.DataType) -> Column:
-    """A raw value as text; for a worksheet cell, its text whatever its kind."""
-    return value["cell"] if isinstance(source_type, T.StructType) else value.cast("string")
-
-
-def stated_hour() -> Column:
-    """After :func:`standardize_times`: the hour that the source gave as a number, null if it is none."""
-    return _parsed_number("stated_hour")
-
-
-def _clean(rows: DataFrame) -> DataFrame:
-    if isinstance(rows.schema["order_id"].dataType, (T.FloatType, T.DoubleType)):
-        rows = rows.withColumn("order_id", finite(F.col("order_id")))
-    for step in (trim_texts, standardize_dates, standardize_times, coerce_amounts):
-        rows = computed_once(step(rows))
-    return rows
-
-
 @cache
 def _rules_if_broken() -> tuple[Column, ...]:
     return tuple(F.when(F.col(rule).isNull(), rule) for rule in RULES)
-
-
-@cache
-def _trimmed(column: str, source_type: T.DataType = TEXT) -> Column:
-    return trim_text(cell_text(F.col(column), source_type))
-
-
-@cache
-def _parsed_date(source_type: T.DataType) -> Column:
-    value, text = F.col("order_date"), F.col(_CELL_TEXT)
-    if isinstance(source_type, _MOMENT_TYPES):
-        return dates.date_from_timestamp(value)
-    if isinstance(source_type, T.NumericType):
-        return dates.date_from_serial(value.cast("double"))
-    if isinstance(source_type, T.StructType):
-        return dates.date_from_cell(value["kind"], text)
-    return dates.date_from_text(text)
-
-
-@cache
-def _parsed_seconds(source_type: T.DataType) -> Column:
-    value, text = F.col("order_time"), F.col(_CELL_TEXT)
-    if isinstance(source_type, _MOMENT_TYPES):
-        return times.time_from_timestamp(value)
-    if isinstance(source_type, T.NumericType):
-        return times.time_from_fraction(value.cast("double"))
-    if isinstance(source_type, T.DayTimeIntervalType):
-        return times.time_from_duration(value.cast("interval second").cast("decimal(20,6)"))
-    if isinstance(source_type, T.StructType):
-        return times.time_from_cell(value["kind"], text)
-    return times.time_from_text(text)
-
-
-@cache
-def _parsed_number(column: str) -> Column:
-    return to_number(_trimmed(column))
-
-
-@cache
-def _rounded_amount(column: str, source_type: T.DataType) -> Column:
-    has_exact_cents = isinstance(source_type, T.DecimalType) and source_type.scale <= MONEY.scale
-    return F.col(column).try_cast(MONEY) if has_exact_cents else round_money(F.col(column).cast("double"))

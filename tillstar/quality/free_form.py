@@ -13,8 +13,8 @@ from tillstar.functions.calendar import DAY_NAMES
 from tillstar.functions.dates import ISO_DATE, month_number
 from tillstar.functions.text import fits, trim_text
 from tillstar.functions.times import SECONDS_PER_HOUR, format_time
-from tillstar.operators.staging import computed_once
-from tillstar.quality.cleaning import standardize_dates, standardize_times
+from tillstar.operators.staging import computed_once, in_own_method
+from tillstar.quality.cells import clean_cells
 from tillstar.schema import ROW_LOCATOR, TEXT
 
 # Two-digit years from this one on lie in the 1900s, as in POSIX.
@@ -50,7 +50,7 @@ def recover_dates_and_times(raw: DataFrame) -> DataFrame:
         listed, inferred = F.col(f"order_{part}"), F.col(f"inferred_{part}")
         layout = F.when(listed.isNotNull(), "listed").when(inferred.isNotNull(), "inferred").otherwise("unreadable")
         columns += [F.coalesce(listed, inferred).alias(f"order_{part}"), layout.alias(f"{part}_layout")]
-    readings = _read_both_ways(raw.select(*ROW_LOCATOR, "order_date", "order_time", "order_hour"))
+    readings = _read_both_ways(raw.select(*ROW_LOCATOR, "order_date", "order_time"))
     return readings.select(*[f"sent.{column}" for column in ROW_LOCATOR], *columns)
 
 
@@ -68,11 +68,10 @@ def with_recovered_cells(raw: DataFrame) -> DataFrame:
 
 def _read_both_ways(raw: DataFrame) -> DataFrame:
     """Each row as ``sent``, with its date and time read by the accepted layouts and, failing that, inferred."""
-    texts = [_typed_text(raw, column).alias(f"{column}_text") for column in ("order_date", "order_time")]
-    rows = raw.select(F.struct("*").alias("sent"), "order_date", "order_time", "order_hour", *texts)
-    for step in (standardize_dates, standardize_times, _infer_dates, _infer_times):
-        rows = computed_once(step(rows))
-    return rows
+    columns = ["order_date", "order_time"]
+    texts = [_typed_text(raw, column).alias(f"{column}_text") for column in columns]
+    listed = clean_cells(raw.select(F.struct("*").alias("sent"), *columns, *texts), columns)
+    return computed_once(_infer_times(_infer_dates(listed)))
 
 
 def _typed_text(raw: DataFrame, column: str) -> Column:
@@ -85,7 +84,7 @@ def _unread_text(column: str) -> Column:
     text = F.lower(trim_text(F.col(f"{column}_text")))
     for pattern, replacement in _REWRITES:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.when(F.col(column).isNull(), text)
+    return in_own_method(F.when(F.col(column).isNull(), text))
 
 
 def _real_date(year: Column, month: Column, day: Column) -> Column:
@@ -100,7 +99,7 @@ def _numbers(text: Column) -> Column:
 
 def _infer_dates(rows: DataFrame) -> DataFrame:
     text, without_time = F.col("order_date_text"), F.regexp_replace(_unread_text("order_date"), _ZONED_CLOCK, " ")
-    parts = computed_once(
+    parts = (
         rows.withColumn("order_date_text", without_time)
         .withColumns({"numbers": _numbers(text), "word": F.regexp_replace(text, "[^a-z]", "")})
         .withColumn("month", month_number(F.col("word")).cast("string"))
@@ -115,18 +114,21 @@ def _infer_dates(rows: DataFrame) -> DataFrame:
         .when(fits(first, "0?[1-9]|1[0-2]"), F.array(third, first, second))
         .otherwise(F.array(third, second, first))
     )
-    ordered = computed_once(parts.withColumn("numbers", year_month_day))
-    return ordered.withColumn("inferred_date", _real_date(first, second, third)).drop("numbers", "word", "month")
+    return (
+        parts.withColumn("numbers", in_own_method(year_month_day))
+        .withColumn("inferred_date", in_own_method(_real_date(first, second, third)))
+        .drop("numbers", "word", "month")
+    )
 
 
 def _infer_times(rows: DataFrame) -> DataFrame:
     clock = F.col("order_time_text")
     clocks = rows.withColumn("order_time_text", F.regexp_extract(_unread_text("order_time"), _CLOCK, 0))
-    parts = computed_once(clocks.withColumn("numbers", F.slice(_numbers(clock), 1, 3).cast("array<int>")))
+    parts = clocks.withColumn("numbers", in_own_method(F.slice(_numbers(clock), 1, 3).cast("array<int>")))
     stated = F.get("numbers", 0)
     minute, second = (F.coalesce(F.get("numbers", index), F.lit(0)) for index in (1, 2))
     half_day = F.when(clock.contains("p"), 12).otherwise(0)
     hour = F.when(~clock.rlike(_HALF_DAY), stated).when(stated.between(1, 12), stated % 12 + half_day)
     seconds = F.when((hour < 24) & (minute < 60) & (second < 60), hour * SECONDS_PER_HOUR + minute * 60 + second)
-    timed = parts.withColumn("inferred_time", seconds).drop("numbers")
+    timed = parts.withColumn("inferred_time", in_own_method(seconds)).drop("numbers")
     return timed.withColumn("inferred_time", format_time(F.col("inferred_time")))

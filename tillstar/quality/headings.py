@@ -10,7 +10,7 @@ from tillstar.operators.ranking import number_rows
 from tillstar.schema import CELL_COLUMNS, FACT_COLUMNS, SHEET_HEADINGS
 
 # The columns that cleaning and the key lookups add to a row.
-_RESERVED = (*CELL_COLUMNS, *FACT_COLUMNS, "raw", "failed_rule", "broken_rules", "hour_repaired", "stated_hour")
+_RESERVED = (*CELL_COLUMNS, *FACT_COLUMNS, "raw", "failed_rule", "broken_rules", "hour_repaired")
 
 
 def conform_columns(table: DataFrame) -> DataFrame:

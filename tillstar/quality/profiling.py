@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import to_number
 from tillstar.functions.text import trim_text
-from tillstar.operators.staging import computed_once, spine, union_all
-from tillstar.quality.cleaning import cell_text, standardize_times, stated_hour
+from tillstar.functions.times import hour_of_time
+from tillstar.operators.staging import spine, union_all
+from tillstar.quality.cells import cell_text, parse_cells
 from tillstar.schema import CELL_COLUMNS
 
 
@@ -63,10 +64,9 @@ def profile_grain(raw: DataFrame) -> DataFrame:
 
 def hour_mismatches(raw: DataFrame) -> DataFrame:
     """Per file, the rows with a valid time whose stated hour is unusable or differs from it."""
-    timed = computed_once(standardize_times(raw.select("source_file", "order_time", "order_hour")).drop("order_time"))
-    hour, stated = F.col("order_hour"), F.col("stated_hour")
+    hour, stated = hour_of_time(F.col("order_time")), F.col("order_hour")
     return (
-        computed_once(timed.withColumn("stated_hour", stated_hour()))
+        parse_cells(raw, ["order_time", "order_hour"])
         .groupBy("source_file")
         .agg(
             F.count(hour).alias("checked_rows"),

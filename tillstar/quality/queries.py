@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import format_date
 from tillstar.quality import audits, cleaning, free_form, profiling, spelling, validation
+from tillstar.quality.cells import clean_cells
 from tillstar.schema import MONEY_COLUMNS, ROW_LOCATOR, TEXT_COLUMNS
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.tables import read_feed, read_table
@@ -12,13 +13,13 @@ from tillstar.sources.tables import read_feed, read_table
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's order date, null if it is invalid."""
-    dated = cleaning.standardize_dates(read_table(spark, data_dir, "sheet_rows"))
+    dated = clean_cells(read_table(spark, data_dir, "sheet_rows"), ["order_date"])
     return dated.select(*ROW_LOCATOR, "order_date", format_date(F.col("order_date")).alias("iso_date"))
 
 
 def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's order time and its hour, null if it is invalid."""
-    timed = cleaning.standardize_times(read_table(spark, data_dir, "sheet_rows"))
+    timed = clean_cells(read_table(spark, data_dir, "sheet_rows"), ["order_time"])
     return timed.select(*ROW_LOCATOR, "order_time", "order_hour")
 
 
@@ -29,12 +30,13 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's quantity and money amounts, null where invalid."""
-    return cleaning.coerce_amounts(read_feed(spark, data_dir).select(*ROW_LOCATOR, "quantity", *MONEY_COLUMNS))
+    numbers = ["quantity", *MONEY_COLUMNS]
+    return clean_cells(read_table(spark, data_dir, "sheet_rows"), numbers).select(*ROW_LOCATOR, *numbers)
 
 
 def trim_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's trimmed text fields, and how many of them are blank."""
-    trimmed = cleaning.trim_texts(read_table(spark, data_dir, "sheet_rows").select(*ROW_LOCATOR, *TEXT_COLUMNS))
+    trimmed = clean_cells(read_table(spark, data_dir, "sheet_rows"), TEXT_COLUMNS).select(*ROW_LOCATOR, *TEXT_COLUMNS)
     return trimmed.withColumn("blank_fields", sum(F.col(column).isNull().cast("bigint") for column in TEXT_COLUMNS))
 
 

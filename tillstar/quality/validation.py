@@ -8,17 +8,8 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import ValidationError
 from tillstar.operators.staging import spine, union_all
-from tillstar.quality.cleaning import (
-    RULES,
-    accepted,
-    broken_rules,
-    cell_text,
-    is_valid,
-    judge_rows,
-    rule_at,
-    rule_order,
-    with_numeric_cells,
-)
+from tillstar.quality.cells import cell_text, with_numeric_cells
+from tillstar.quality.cleaning import RULES, accepted, broken_rules, is_valid, judge_rows, rule_at, rule_order
 from tillstar.quality.free_form import with_recovered_cells
 from tillstar.quality.headings import conform_columns, with_row_locator
 from tillstar.schema import CELL_COLUMNS, ROW_LOCATOR

@@ -34,7 +34,7 @@ def watch_rows(spark: SparkSession, folder: str, columns: StructType, bytes_per_
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share a scan out over all cores if it would leave most of them idle. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if 3 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
