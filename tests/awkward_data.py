@@ -149,4 +149,5 @@ def _feed(chance: random.Random) -> list[dict]:
     ]
     resent = [row | {"source_file": "resent.xlsx"} for row in rows[:30]]
     rung_up_twice = [raw_row(number, source_file="sound.xlsx", order_id=900) for number in (2, 3)]
-    return [*rows, *resent, *rung_up_twice]
+    copies = [row | {"source_file": name} for name in ("copy.xlsx", "third.xlsx") for row in rung_up_twice]
+    return [*rows, *resent, *rung_up_twice, *copies]

@@ -44,6 +44,8 @@ def test_from_a_table_through_a_correction_to_an_export(spark, run, tmp_path):
     frame(spark, CITY_REGIONS, schema.CITY_REGIONS).write.parquet(f"{tmp_path}/regions")
     assert run("load-table @first @star") == 0
     assert run("upsert @correction @star") == 0
+    assert run("changes @star --save @changes") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/changes")) == [("2024-01", 2, 2, 20, 17)]
     assert run("export @star @csv --regions @regions") == 0
     assert run("summary @csv --measures revenue orders --by region --save @summary") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/summary")) == [("Central", 17, 2)]
@@ -66,6 +68,7 @@ def test_a_named_query_is_shown(run, data_dir, capsys):
         ("load-workbooks @nowhere @out", "No such file"),
         ("load-workbooks @faulty.xlsx @out", "could be loaded"),
         ("check @star", "unmapped"),
+        ("changes @star --since 7", "no version 7"),
         ("tables @", "Nothing is published"),
         ("stream region-cards @ @out", "need --star"),
         ("summary @star --measures revenue --by planet", "no attribute 'planet'"),

@@ -16,7 +16,7 @@ from tillstar.model.measures import MEASURES
 from tillstar.model.star import Between, Filters, Star
 from tillstar.model.summary import summarize
 from tillstar.plans.dashboard import refresh_dashboard
-from tillstar.plans.incremental import upsert_orders
+from tillstar.plans.incremental import compare_versions, upsert_orders
 from tillstar.plans.load import load_table, load_workbooks
 from tillstar.plans.publish import publish_star, read_published_star
 from tillstar.session import build_session
@@ -96,6 +96,13 @@ def _check(spark: SparkSession, options: Namespace) -> None:
     check_integrity(read_published_star(spark, options.input)).require_none("unmapped", "repeated")
 
 
+def _changes(spark: SparkSession, options: Namespace) -> None:
+    """Show the months of a published star whose totals changed since an earlier version."""
+    publication = Publication(spark, options.input)
+    latest = publication.latest()
+    _deliver(compare_versions(publication.version(options.since or latest.number - 1), latest), options)
+
+
 def _tables(spark: SparkSession, options: Namespace) -> None:
     """Print the folders that hold the newest version of each published table."""
     version = Publication(spark, options.input).latest()
@@ -168,6 +175,7 @@ def _parser() -> ArgumentParser:
         "--only": {"action": "append", "nargs": "+", "default": [], "help": "an attribute and its chosen values"},
         "--measures": {"nargs": "+", "required": True, "choices": MEASURES, "metavar": "NAME", "help": "%(choices)s"},
         "--by": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE", "help": "what to group by"},
+        "--since": {"type": int, "help": "the version to compare with; by default the one before the latest"},
         "--star": {"help": "the published star that places the stores, for region-cards"},
         "--every": {"help": "keep running at this interval, such as '1 minute', instead of catching up once"},
         "--save": {"help": "a new folder for the result as Parquet; without it, the first rows are shown"},
@@ -181,6 +189,7 @@ def _parser() -> ArgumentParser:
         "dashboard": (_dashboard, "input output --from --to --only --regions"),
         "summary": (_summary, "input --measures --by --from --to --only --regions --save"),
         "check": (_check, "input"),
+        "changes": (_changes, "input --since --save"),
         "tables": (_tables, "input"),
         "stream": (_stream, "job input output --every --sheet --star --regions"),
         "query": (_query, "name input --save"),

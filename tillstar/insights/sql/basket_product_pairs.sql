@@ -1,7 +1,8 @@
 -- Brute force: every two names of every basket.
 WITH items AS ${basket_items},
 counted AS (
-    SELECT *, count(*) OVER (PARTITION BY product) AS holding, (SELECT count(DISTINCT order_id) FROM items) AS total FROM items
+    SELECT *, count(*) OVER (PARTITION BY product) AS holding, (SELECT count(DISTINCT order_id) FROM items) AS total
+    FROM items
 )
 SELECT
     a.product AS product_a, b.product AS product_b, count(*) AS baskets, a.holding AS baskets_a, b.holding AS baskets_b,

@@ -11,7 +11,9 @@ WITH RECURSIVE items AS (
     )
     QUALIFY count(*) OVER (PARTITION BY longer) >= greatest(5, total / 1000)
 )
-SELECT array_to_string(names, ' | ') AS products, len(names) AS set_size, count(*) AS baskets, baskets / total AS support
+SELECT
+    array_to_string(names, ' | ') AS products, len(names) AS set_size,
+    count(*) AS baskets, baskets / total AS support
 FROM holders
 WHERE len(names) > 1
 GROUP BY names, total

@@ -11,6 +11,9 @@ from tillstar.operators.joins import require_unique_keys
 from tillstar.operators.ranking import with_place
 from tillstar.operators.staging import union_all
 
+# A natural key in any dimension: the store or product, its city or category, and a product's size.
+COMMON_KEY = ("name", "parent", "product_size")
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -62,6 +65,11 @@ class Dimension:
         """What must not repeat in the dimension's table: its ids and its natural keys."""
         return {f"{self.table} id": table.select(self.id_column), self.table: table.select(*self.natural_key)}
 
+    def in_common_form(self, members: DataFrame) -> DataFrame:
+        """Rows about members under column names that suit both dimensions, so that they can be listed together."""
+        names = dict(zip((self.id_column, *self.natural_key), ("member_id", *COMMON_KEY)))
+        return members.withColumnsRenamed(names).withColumn("dimension", F.lit(self.name))
+
     def _number(self, members: DataFrame, after: Column) -> DataFrame:
         member_id = format_key(self.id_prefix, after + F.col("place"), self.id_width)
         return with_place(members, self.natural_key).select(member_id.alias(self.id_column), *self.natural_key)

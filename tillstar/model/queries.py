@@ -10,12 +10,13 @@ from tillstar.concurrency import concurrently
 from tillstar.findings import log_findings
 from tillstar.functions.calendar import is_weekend
 from tillstar.model import dimensions, selections
-from tillstar.model.dimensions import PRODUCT, STORE
+from tillstar.model.dimensions import COMMON_KEY, PRODUCT, STORE
 from tillstar.model.integrity import check_integrity
 from tillstar.model.star import Between, Filters, read_star
 from tillstar.model.summary import summarize
 from tillstar.operators.staging import union_all
 from tillstar.quality.cleaning import valid_lines
+from tillstar.quality.spelling import suggest_matches
 from tillstar.schema import ROW_LOCATOR
 from tillstar.sources.publication import Publication
 from tillstar.sources.scratch import new_folder, stored
@@ -58,6 +59,17 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select(*ROW_LOCATOR, "order_id", "store_id", "product_id", mapped.alias("mapped"), "revenue")
 
 
+def suggest_member_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's unknown stores and products, each with the published one that it is probably a misspelling of."""
+    star = read_star(spark, data_dir)
+    lines = stored(valid_lines(read_feed(spark, data_dir)).select(*STORE.natural_key, *PRODUCT.natural_key))
+    suggestions = union_all(
+        dimension.in_common_form(suggest_matches(lines, known, dimension.id_column, dimension.natural_key))
+        for dimension, known in ((STORE, star.stores), (PRODUCT, star.products))
+    )
+    return suggestions.select("dimension", *COMMON_KEY, "lines", "suggested_id", "edits")
+
+
 def surrogate_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published ids that a rebuild with the feed would renumber, and the fact lines that carry them."""
     star = read_star(spark, data_dir)

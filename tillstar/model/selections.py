@@ -1,8 +1,8 @@
 """Evaluating a whole table of saved slicer selections together, instead of scanning once for each.
 
-No line is compared with any selection. Selections are numbered, and each date and each ticked value
-gets the set of selections that let it pass, as bits. The selections that take a line are then the
-intersection of six sets, found by as many lookups for up to 64 selections at a time.
+No line is compared with any selection. Selections are numbered, and each date and each ticked key
+gets the set of selections that let it pass, as bits. The selections that take a line are the
+intersection of its sets, so five lookups settle up to 64 selections at a time.
 """
 
 from collections.abc import Sequence
@@ -38,6 +38,13 @@ SLICERS = {
     "payment_method": "payment_methods",
     "customer_type": "customer_types",
 }
+# The fact columns that decide whether a line passes those slicers.
+_SLICED_BY = {
+    "store_id": ("store", "city"),
+    "product_id": ("category",),
+    "payment_method": ("payment_method",),
+    "customer_type": ("customer_type",),
+}
 
 # Per block of selections: those that take a line, and those that would whatever its customer type.
 _BLOCK, _TAKEN_BY, _TAKEN_IN_ANY_SEGMENT = "_block", "_taken_by", "_taken_in_any_segment"
@@ -80,9 +87,9 @@ def summarize_selections(star: Star, selections: DataFrame, measures: Sequence[s
 def top_stores(star: Star, selections: DataFrame) -> DataFrame:
     """The store names with most revenue under each selection: all tied ones, and their combined sales."""
     numbered, lines = _mark_lines(star, selections)
-    named = lines.where(F.col("store").isNotNull())
-    alike = named.groupBy(_BLOCK, _TAKEN_BY, "store").agg(sum_money("revenue").alias("revenue"))
-    per_name = _per_selection(alike).groupBy(_NUMBER, "store").agg(sum_totals("revenue").alias("revenue"))
+    alike = lines.groupBy(_BLOCK, _TAKEN_BY, "store_id").agg(sum_money("revenue").alias("revenue"))
+    named = alike.join(star.stores, "store_id")
+    per_name = _per_selection(named).groupBy(_NUMBER, "store").agg(sum_totals("revenue").alias("revenue"))
     leaders = top_with_ties(per_name, "revenue", by=[_NUMBER]).join(numbered, _NUMBER)
     return with_group_values(
         checkpointed(leaders.select("selection_id", "store", "revenue")),
@@ -105,16 +112,16 @@ def _mark_lines(star: Star, selections: DataFrame) -> tuple[DataFrame, DataFrame
     )
     block, bit = block_and_bit(F.col(_NUMBER))
     numbered = numbered.withColumns({_BLOCK: block, "bit": bit})
-    by_date, by_value = concurrently(
-        spark, lambda: stored(_sets_by_date(numbered, order_dates)), lambda: stored(_sets_by_value(numbered))
+    by_date, by_key = concurrently(
+        spark, lambda: stored(_sets_by_date(numbered, order_dates)), lambda: stored(_sets_by_key(numbered, star))
     )
 
-    lines = star.lines(*SLICERS).join(by_date, "order_date")
-    passing = {}
-    for attribute in SLICERS:
-        ticked = by_value.where(F.col("attribute") == attribute).drop("attribute")
-        lines = lines.join(ticked.toDF(_BLOCK, attribute, f"_ticks_{attribute}"), [_BLOCK, attribute], "left")
-        passing[attribute] = F.coalesce(f"_ticks_{attribute}", F.lit(0)).bitwiseOR(F.col(f"_ignores_{attribute}"))
+    lines = star.lines().join(by_date, "order_date")
+    for column, attributes in _SLICED_BY.items():
+        ticked = by_key.where(F.col("fact_column") == column)
+        sets = ticked.select(_BLOCK, F.col("key").alias(column), *[f"_ticks_{name}" for name in attributes])
+        lines = lines.join(sets, [_BLOCK, column], "left")
+    passing = {name: F.coalesce(f"_ticks_{name}", F.lit(0)).bitwiseOR(F.col(f"_ignores_{name}")) for name in SLICERS}
     segment = passing.pop(SEGMENT_ATTRIBUTE)
     others = reduce(lambda left, right: left.bitwiseAND(right), passing.values(), F.col("_covers_date"))
     marks = {_TAKEN_BY: others.bitwiseAND(segment), _TAKEN_IN_ANY_SEGMENT: others}
@@ -142,12 +149,21 @@ def _sets_by_date(selections: DataFrame, order_dates: DataFrame) -> DataFrame:
     )
 
 
-def _sets_by_value(selections: DataFrame) -> DataFrame:
-    """For each value of each slicer's attribute, the selections that tick it."""
+def _sets_by_key(selections: DataFrame, star: Star) -> DataFrame:
+    """For each ``key`` in each ``fact_column``, the selections that tick it under each slicer."""
     lists = selections.select(_BLOCK, "bit", *[F.col(ticks).alias(attribute) for attribute, ticks in SLICERS.items()])
+    ticks = lists.unpivot([_BLOCK, "bit"], list(SLICERS), "attribute", "list").withColumn("value", F.explode("list"))
+    members = union_all(
+        table.unpivot(F.col(key).alias("key"), list(_SLICED_BY[key]), "attribute", "value")
+        for key, table in (("store_id", star.stores), ("product_id", star.products))
+    )
+    attribute = F.col("attribute")
+    fact_column = F.coalesce(*[F.when(attribute.isin(*sliced), column) for column, sliced in _SLICED_BY.items()])
+    key = F.when(attribute == fact_column, F.col("value")).otherwise(F.col("key"))
     return (
-        lists.unpivot([_BLOCK, "bit"], list(SLICERS), "attribute", "values")
-        .withColumn("value", F.explode("values"))
-        .groupBy(_BLOCK, "attribute", "value")
-        .agg(F.bit_or("bit").alias("ticked_by"))
+        ticks.groupBy(_BLOCK, "attribute", "value")
+        .agg(F.bit_or("bit").alias("bit"))
+        .join(members, ["attribute", "value"], "left")
+        .groupBy(_BLOCK, fact_column.alias("fact_column"), key.alias("key"))
+        .agg(*[_set_of(attribute == name).alias(f"_ticks_{name}") for name in SLICERS])
     )

@@ -9,7 +9,9 @@ rebuilt AS (
     UNION ALL
     SELECT
         'product', product_id, printf('PRD_%04d', dense_rank() OVER (ORDER BY product, category, product_size)), product
-    FROM (SELECT product, category, product_size FROM dim_product UNION SELECT product, category, product_size FROM feed)
+    FROM (
+        SELECT product, category, product_size FROM dim_product UNION SELECT product, category, product_size FROM feed
+    )
     LEFT JOIN dim_product USING (product, category, product_size)
 ), carried AS (
     SELECT 'store' AS dimension, store_id AS id FROM fact_sales UNION ALL SELECT 'product', product_id FROM fact_sales

@@ -80,10 +80,16 @@ def _evaluate(star: Star, measures: Sequence[str], levels: Levels) -> DataFrame:
 
 
 def _tally_star(star: Star, tallies: Sequence[str], levels: Levels) -> DataFrame:
-    attributes = attributes_of(levels)
-    if set(attributes) & set(star.store_attributes) and not any(map(counts_orders, tallies)):
-        return add_up(star.per_store(attributes, partial_tallies(tallies)), tallies, levels)
-    return tally(star.lines(*attributes), tallies, levels)
+    """Tally the selected lines, from sums per store at the levels where that saves joining lines to stores."""
+    of_stores = set(star.store_attributes)
+    grain = attributes_of({label: grouping for label, grouping in levels.items() if of_stores & set(grouping)})
+    if not grain or any(map(counts_orders, tallies)):
+        return tally(star.lines(*attributes_of(levels)), tallies, levels)
+    covered = {label: grouping for label, grouping in levels.items() if set(grouping) <= set(grain)}
+    parts = [add_up(star.per_store(grain, partial_tallies(tallies)), tallies, covered)]
+    if others := {label: grouping for label, grouping in levels.items() if label not in covered}:
+        parts.append(_tally_star(star, tallies, others))
+    return union_all(parts)
 
 
 def _count_and_rank_stores(star: Star, levels: Levels) -> DataFrame:

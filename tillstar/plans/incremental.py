@@ -4,17 +4,19 @@ A correction is the whole order sent again, so an order's latest delivery replac
 earlier lines. Applying the same input twice therefore changes nothing.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
 from tillstar.errors import PublicationError, ValidationError
+from tillstar.functions.money import or_zero, sum_money
 from tillstar.model.dimensions import PRODUCT, STORE, attach_keys, date_dimension
 from tillstar.model.star import DATE_TABLE, FACT_TABLE, Star
 from tillstar.model.tallying import LEVEL, tally
-from tillstar.operators.joins import require_unique_keys
+from tillstar.operators.joins import require_unique_keys, side_by_side
 from tillstar.plans.publish import fact_partition
 from tillstar.quality.cleaning import valid_lines
+from tillstar.quality.deliveries import latest_deliveries
 from tillstar.quality.validation import clean_feed
 from tillstar.schema import DELIVERY, FACT_COLUMNS
 from tillstar.sources.publication import Publication, Version
@@ -23,13 +25,6 @@ from tillstar.sources.scratch import checkpointed, stored
 DAILY_MEASURES = ("lines", "orders", "units", "revenue", "profit")
 
 
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per order that names the delivery received last; of files received together, the last by name."""
-    deliveries = lines.select("order_id", *DELIVERY).distinct()
-    newest_first = Window.partitionBy("order_id").orderBy(*[F.desc(column) for column in DELIVERY])
-    return deliveries.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-
-
 def merge_members(lines: DataFrame, stores: DataFrame, products: DataFrame) -> list[DataFrame]:
     """Both dimensions with the new members on the lines, flagged by ``is_new``. Existing ids stay."""
     return concurrently(
@@ -104,6 +99,29 @@ def _order_changes(orders: DataFrame, replaced: DataFrame) -> DataFrame:
     return orders.select("order_id").join(was_stored, "order_id", "left").fillna({"origin": "inserted"})
 
 
+def compare_versions(before: Version, after: Version) -> DataFrame:
+    """The months whose lines or revenue differ between two versions of a star.
+
+    Only the folders that the versions do not share are read.
+    """
+
+    def monthly(version: Version, other: Version, suffix: str) -> DataFrame:
+        held, shared = version.require(FACT_TABLE).folders, set(other.folders(FACT_TABLE))
+        changed = [label for label in held if not shared.issuperset(version.folders(FACT_TABLE, [label]))]
+        by_month = version.read(FACT_TABLE, changed).groupBy(fact_partition().alias("sales_month"))
+        return by_month.agg(F.count("*").alias(f"lines_{suffix}"), sum_money("revenue").alias(f"revenue_{suffix}"))
+
+    return (
+        side_by_side([monthly(before, after, "before"), monthly(after, before, "after")], ["sales_month"])
+        .select(
+            "sales_month",
+            *[F.coalesce(lines, F.lit(0)).alias(lines) for lines in ("lines_before", "lines_after")],
+            *[or_zero(revenue).alias(revenue) for revenue in ("revenue_before", "revenue_after")],
+        )
+        .where("lines_before != lines_after OR revenue_before != revenue_after")
+    )
+
+
 def create_daily_summary(fact: DataFrame, summary_folder: str) -> Version:
     """Publish the fact's totals per date as ``DailySales``."""
     with Publication(fact.sparkSession, summary_folder).update(from_scratch=True) as draft:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import schema
-from tillstar.model.dimensions import PRODUCT, STORE
+from tillstar.model.dimensions import COMMON_KEY, PRODUCT, STORE
 from tillstar.model.star import FACT_TABLE, Star, read_star
 from tillstar.operators.staging import union_all
 from tillstar.plans import incremental
@@ -64,14 +64,8 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_star(spark, data_dir)
     lines = stored(valid_lines(read_feed(spark, data_dir)).select(*STORE.natural_key, *PRODUCT.natural_key))
     merged = incremental.publish_merged_dimensions(lines, star.stores, star.products, new_folder(spark, "dimensions"))
-    common_names = ("member_id", "name", "parent", "product_size")
-    members = union_all(
-        merged.read(dimension.table)
-        .withColumnsRenamed(dict(zip((dimension.id_column, *dimension.natural_key), common_names)))
-        .withColumn("dimension", F.lit(dimension.name))
-        for dimension in (STORE, PRODUCT)
-    )
-    return members.select("dimension", *common_names, "is_new")
+    members = union_all(dimension.in_common_form(merged.read(dimension.table)) for dimension in (STORE, PRODUCT))
+    return members.select("dimension", "member_id", *COMMON_KEY, "is_new")
 
 
 def upsert_orders_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +75,13 @@ def upsert_orders_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return updated.read(FACT_TABLE).join(updated.read("OrderChanges"), "order_id", "left").fillna({"origin": "kept"})
 
 
+def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, apply the feed, and return the months whose published totals have changed."""
+    published = publish_star(read_star(spark, data_dir), new_folder(spark, "star"))
+    updated = incremental.upsert_orders(read_feed(spark, data_dir), published.root)
+    return incremental.compare_versions(published, updated)
+
+
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily summary, apply the feed to it, and return it with the touched dates marked."""
     fact = read_table(spark, data_dir, "fact_sales")

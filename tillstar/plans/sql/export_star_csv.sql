@@ -8,7 +8,9 @@ WITH fields AS (
 SELECT
     table_name,
     array_to_string(
-        list_transform(texts, lambda text: if(regexp_matches(text, '[,"\r\n]'), '"' || replace(text, '"', '""') || '"', text)),
+        list_transform(
+            texts, lambda text: if(regexp_matches(text, '[,"\r\n]'), '"' || replace(text, '"', '""') || '"', text)
+        ),
         ','
     ) AS record
 FROM fields

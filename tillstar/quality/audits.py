@@ -3,9 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import or_zero
+from tillstar.functions.money import or_zero, sum_money, sum_totals
 from tillstar.schema import FACT_COLUMNS
-from tillstar.sources.scratch import checkpointed
+from tillstar.sources.scratch import checkpointed, stored
+
+# What an order has only one of, and the column in which :func:`conflicting_orders` counts it.
+ORDER_ATTRIBUTES = {
+    "order_date": "dates",
+    "store_id": "stores",
+    "payment_method": "payment_methods",
+    "customer_type": "customer_types",
+}
 
 
 def audit_money(fact: DataFrame) -> DataFrame:
@@ -31,6 +39,26 @@ def audit_money(fact: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_orders(fact: DataFrame) -> DataFrame:
+    """The orders with several dates, stores, payment methods or customer types.
+
+    Each of them counts in more than one group of a report, which is why order counts do not add up.
+    """
+    totals = [F.count("*").alias("lines"), sum_money("revenue").alias("revenue")]
+    variants = stored(fact.groupBy("order_id", *ORDER_ATTRIBUTES).agg(*totals))
+    # Several distinct counts multiply their input, so the many sound orders are left out first.
+    conflicting = variants.groupBy("order_id").count().where("count > 1")
+    return (
+        variants.join(conflicting, "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(
+            *[F.count_distinct(attribute).alias(name) for attribute, name in ORDER_ATTRIBUTES.items()],
+            F.sum("lines").alias("lines"),
+            sum_totals("revenue").alias("revenue"),
+        )
+    )
+
+
 def reporting_gaps(fact: DataFrame, min_days: int = 7) -> DataFrame:
     """Runs of at least ``min_days`` trading days on which a store sent nothing while the chain traded.
 

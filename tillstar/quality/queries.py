@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import format_date
-from tillstar.quality import audits, cleaning, free_form, profiling, spelling, validation
+from tillstar.quality import audits, cleaning, deliveries, free_form, profiling, spelling, validation
 from tillstar.quality.cells import clean_cells
 from tillstar.schema import MONEY_COLUMNS, ROW_LOCATOR, TEXT_COLUMNS
 from tillstar.sources.scratch import new_folder
@@ -99,6 +99,21 @@ def product_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_groups(read_table(spark, data_dir, "sheet_rows"), "product")
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, the rows and revenue that are quarantined, superseded or current."""
+    return deliveries.reconcile_files(read_feed(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier file cell for cell under another name."""
+    return deliveries.find_resent_files(read_table(spark, data_dir, "sheet_rows"))
+
+
+def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines disagree on the date, store, payment method or customer type."""
+    return audits.conflicting_orders(read_table(spark, data_dir, "fact_sales"))
+
+
 def money_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: profit that does not add up, refunds, voids and repeated lines."""
     return audits.audit_money(read_table(spark, data_dir, "fact_sales"))

@@ -2,29 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import trim_text
 from tillstar.operators.components import connected_components
+from tillstar.operators.joins import join_groups
 from tillstar.operators.ranking import with_group_values
+from tillstar.operators.staging import union_all
+from tillstar.operators.typos import edit_patterns, one_edit_links
 from tillstar.schema import TEXT_COLUMNS
 from tillstar.sources.scratch import checkpointed
 
 
-def _count_spellings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    as_sent = raw.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
-    return checkpointed(
-        as_sent.withColumn("spelling", trim_text(F.col("value")))
-        .groupBy("column_name", "spelling")
-        .agg(F.lower("spelling").alias("folded"), F.sum("count").alias("row_count"))
-    ).where(F.col("spelling").isNotNull())
-
-
-def _most_used() -> Column:
-    return F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"]
-
-
 def case_collisions(raw: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Spellings that differ only in case from another in their column, with the most used of them."""
     spellings = with_group_values(
@@ -36,39 +26,53 @@ def case_collisions(raw: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Da
 def spelling_groups(raw: DataFrame, column: str = "product") -> DataFrame:
     """Group spellings connected by chains of case slips and one-character typos under the most used."""
     spellings = _count_spellings(raw, [column])
-    forms = checkpointed(spellings.select("folded").distinct().withColumn("node", F.monotonically_increasing_id()))
+    forms = _with_node_ids(spellings.select("folded").distinct())
     grouped = checkpointed(
         spellings.join(forms, "folded")
-        .join(connected_components(_one_edit_links(forms)), "node", "left")
+        .join(connected_components(one_edit_links(forms, "node", "folded")), "node", "left")
         .select("spelling", "row_count", F.coalesce("component", "node").alias("group"))
     )
     return with_group_values(grouped, ["group"], {"canonical": _most_used(), "group_size": F.count("*")}).drop("group")
 
 
-def _one_edit_links(forms: DataFrame) -> DataFrame:
-    """Enough links between forms one edit apart to connect them all, without comparing pairs.
+def suggest_matches(lines: DataFrame, known: DataFrame, id_column: str, natural_key: Sequence[str]) -> DataFrame:
+    """Each member on the lines that ``known`` lacks, with its ``lines`` and the ``suggested_id`` it may stand for.
 
-    A pattern is a form with a wildcard in place of a character or in front of it. Two forms are
-    one edit apart exactly if they share a pattern, so each is linked to the first form that has it.
-    The text on either side of the wildcard is stood in for by a running XOR of (place, character)
-    hashes, so that the work stays linear in the length of a name.
+    Case is ignored, and the first column of the key may also differ by one typo. ``edits`` is 0 or 1,
+    and null without a suggestion. Of equally close members, the first by id is suggested.
     """
-    # The added last character makes room for a wildcard at the end of the name.
-    characters = forms.select("node", F.array_append(F.split("folded", ""), "").alias("characters")).select(
-        "node", F.size("characters").alias("length"), F.posexplode("characters").alias("place", "character")
-    )
-    from_start, from_end = F.xxhash64("place", "character"), F.xxhash64(F.col("length") - F.col("place"), "character")
-    in_form = Window.partitionBy("node").orderBy("place")
-    so_far = in_form.rowsBetween(Window.unboundedPreceding, 0)
-    whole = in_form.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sides = characters.select(
-        "node",
-        F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start).alias("before"),
-        F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far)).alias("after"),
-        from_end.alias("here"),
+    name, *others = natural_key
+    unknown = lines.groupBy(*natural_key).agg(F.count("*").alias("lines")).join(known, list(natural_key), "left_anti")
+    folded = {"folded": F.lower(name), "context": F.array(*map(F.lower, others))}
+    members = _with_node_ids(union_all([unknown, known]).withColumns(folded))
+
+    same_name = members.select("node", "folded", F.lit(0).cast("bigint").alias("edits"))
+    one_typo = edit_patterns(members, "node", "folded").withColumn("edits", F.lit(1))
+    clues = union_all([same_name, one_typo]).join(members.select("node", "context", id_column), "node")
+    clue, is_unknown = ["context", "edits", "folded", "before", "after"], F.col(id_column).isNull()
+    first_known = clues.where(~is_unknown).groupBy(*clue).agg(F.min(id_column).alias("suggested_id"))
+    best = (
+        join_groups(clues.where(is_unknown), first_known, clue, "inner")
+        .groupBy("node")
+        .agg(F.min(F.struct("edits", "suggested_id")).alias("best"))
     )
-    replaced, inserted = F.col("after"), F.col("after").bitwiseXOR(F.col("here"))
-    patterns = sides.select("node", "before", F.explode(F.array(replaced, inserted)).alias("after"))
-    # A pattern has at most one form per character of Unicode.
-    first = F.min("node").over(Window.partitionBy("before", "after"))
-    return patterns.select(first.alias("a"), F.col("node").alias("b")).where("a != b").distinct()
+    suggested = members.where(is_unknown).join(best, "node", "left")
+    return suggested.select(*natural_key, "lines", "best.suggested_id", "best.edits")
+
+
+def _count_spellings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    as_sent = raw.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    return checkpointed(
+        as_sent.withColumn("spelling", trim_text(F.col("value")))
+        .groupBy("column_name", "spelling")
+        .agg(F.lower("spelling").alias("folded"), F.sum("count").alias("row_count"))
+    ).where(F.col("spelling").isNotNull())
+
+
+def _most_used() -> Column:
+    return F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"]
+
+
+def _with_node_ids(rows: DataFrame) -> DataFrame:
+    """Give each row a short ``node`` id. The checkpoint keeps the ids from changing when a task is repeated."""
+    return checkpointed(rows.withColumn("node", F.monotonically_increasing_id()))

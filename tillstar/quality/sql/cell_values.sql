@@ -4,7 +4,8 @@ WITH sent AS (
         sent FOR column_name IN (COLUMNS(* EXCLUDE (source_file, source_row, received_at, date_kind, time_kind)))
     )
 ), trimmed AS (
-    SELECT *, nullif(regexp_replace(sent, '^[\t-\r\x1c-\x1f\x{85}\pZ]+|[\t-\r\x1c-\x1f\x{85}\pZ]+$', '', 'g'), '') AS text
+    SELECT
+        *, nullif(regexp_replace(sent, '^[\t-\r\x1c-\x1f\x{85}\pZ]+|[\t-\r\x1c-\x1f\x{85}\pZ]+$', '', 'g'), '') AS text
     FROM sent
 )
 SELECT

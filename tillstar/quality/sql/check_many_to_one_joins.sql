@@ -11,7 +11,8 @@ joined AS (
     SELECT 'store' AS lookup FROM dim_store GROUP BY store HAVING count(*) > 1
     UNION ALL SELECT 'store_city' FROM dim_store GROUP BY store, city HAVING count(*) > 1
     UNION ALL SELECT 'product' FROM dim_product GROUP BY product HAVING count(*) > 1
-    UNION ALL SELECT 'product_category_size' FROM dim_product GROUP BY product, category, product_size HAVING count(*) > 1
+    UNION ALL
+    SELECT 'product_category_size' FROM dim_product GROUP BY product, category, product_size HAVING count(*) > 1
     UNION ALL SELECT 'city' FROM city_regions GROUP BY city HAVING count(city) > 1
 )
 SELECT

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.calendar import TIME_BANDS, TimeBands
 from tillstar.model.star import read_star
-from tillstar.reports import pages, rankings, rollups, spending, traffic, trends, visuals
+from tillstar.reports import pages, prices, rankings, rollups, spending, traffic, trends, visuals
 from tillstar.sources.publication import Publication
 from tillstar.sources.scratch import new_folder
 
@@ -150,6 +150,11 @@ def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return Publication(spark, new_folder(spark, "cube")).publish({"SlicerCube": cells}).read("SlicerCube")
 
 
+def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading category, store, region, customer type, weekday and time of day, with their shares and leads."""
+    return rankings.leaders(read_star(spark, data_dir, with_locations=True))
+
+
 def revenue_lead_over_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and categories by revenue, with the lead of each over the next."""
     return rankings.lead_over_next(read_star(spark, data_dir))
@@ -205,6 +210,11 @@ def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.price_and_volume_effects(read_star(spark, data_dir))
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each store charged each list price for a product."""
+    return prices.price_periods(read_star(spark, data_dir))
+
+
 def orders_by_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders in each hour of the week."""
     return traffic.day_hour_grid(read_star(spark, data_dir))

@@ -16,9 +16,11 @@ from tillstar.model.summary import summarize, summarize_levels
 from tillstar.model.tallying import LEVEL
 from tillstar.operators.ranking import top_with_ties, with_place, with_rank
 from tillstar.schema import MONEY_TOTAL
+from tillstar.sources.scratch import checkpointed
 
 # A product belongs to the first class whose share of the store's revenue is not yet reached before it.
 ABC_LIMITS = {"A": Decimal("0.80"), "B": Decimal("0.95")}
+HEADLINE_TOPICS = ("category", "store", "region", "customer_type", "weekday", "time_band")
 
 
 def _revenue_by_member(star: Star, attributes: Sequence[str]) -> DataFrame:
@@ -46,6 +48,28 @@ def lead_over_next(star: Star, attributes: Sequence[str] = ("store", "category")
     )
 
 
+def leaders(star: Star, topics: Sequence[str] = HEADLINE_TOPICS) -> DataFrame:
+    """The headlines of a report: for each attribute, who brings most revenue, what share, and how far ahead."""
+    levels = {"total": []} | {topic: [topic] for topic in topics}
+    members = checkpointed(summarize_levels(star, ["revenue"], levels).withColumn("leader", F.coalesce(*topics)))
+    total = members.where(F.col(LEVEL) == "total").select("revenue").scalar()
+    best_first = Window.partitionBy(LEVEL).orderBy(F.desc("revenue"), "leader")
+    best_two = members.dropna(subset=["leader"]).withColumn("nth", F.row_number().over(best_first)).where("nth <= 2")
+    behind = {"runner_up": F.lead("leader").over(best_first), "next_revenue": F.lead("revenue").over(best_first)}
+    return (
+        best_two.withColumns(behind)
+        .where("nth = 1")
+        .select(
+            F.col(LEVEL).alias("topic"),
+            "leader",
+            "revenue",
+            safe_divide("revenue", total).alias("revenue_share"),
+            "runner_up",
+            ratio("revenue", "next_revenue").alias("lead_ratio"),
+        )
+    )
+
+
 def monthly_best_sellers(star: Star, top: int = 10) -> DataFrame:
     """Each month's best products by units, with their place in the whole list of the month before."""
     monthly = summarize(star, ["units", "revenue"], ["month_index", "product"]).dropna(subset=["product"])

@@ -4,5 +4,8 @@ WITH segments AS (
     FROM fact_sales
     GROUP BY customer_type
 )
-SELECT *, coalesce(revenue / nullif(sum(revenue) OVER (), 0), 0) AS revenue_share, orders / sum(orders) OVER () AS order_share
+SELECT
+    *,
+    coalesce(revenue / nullif(sum(revenue) OVER (), 0), 0) AS revenue_share,
+    orders / sum(orders) OVER () AS order_share
 FROM segments

@@ -6,7 +6,9 @@ WITH dated AS (
     FROM fact_sales
 )
 SELECT
-    ['day', 'month', 'quarter', 'year', 'total'][bit_count(grouping(cal_year, cal_quarter, cal_month, day_of_month)) + 1] AS level,
+    ['day', 'month', 'quarter', 'year', 'total'][
+        bit_count(grouping(cal_year, cal_quarter, cal_month, day_of_month)) + 1
+    ] AS level,
     cal_year, cal_quarter, cal_month, day_of_month,
     sum(dated.revenue)::DECIMAL(28, 2) AS revenue, sum(dated.profit)::DECIMAL(28, 2) AS profit,
     sum(quantity)::BIGINT AS units, count(DISTINCT order_id) AS orders, sum(dated.revenue) / orders AS aov,

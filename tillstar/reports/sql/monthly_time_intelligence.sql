@@ -5,7 +5,11 @@ WITH grid AS (
         coalesce(sum(revenue) FILTER (sold_in = first_day), 0)::DECIMAL(28, 2) AS revenue
     FROM (
         SELECT *, unnest((SELECT list(first_day) FROM ${calendar_months})) AS first_day
-        FROM (SELECT city, date_trunc('month', order_date) AS sold_in, sum(revenue) AS revenue FROM ${report_lines} GROUP BY ALL)
+        FROM (
+            SELECT city, date_trunc('month', order_date) AS sold_in, sum(revenue) AS revenue
+            FROM ${report_lines}
+            GROUP BY ALL
+        )
     )
     GROUP BY city, first_day
 )

@@ -9,5 +9,8 @@ WITH week AS (
     FROM week LEFT JOIN ${report_lines} USING (weekday, order_hour)
     GROUP BY weekday, order_hour
 )
-SELECT *, coalesce(orders / nullif(sum(orders) OVER (), 0), 0) AS order_share, rank() OVER (ORDER BY orders DESC) AS busy_rank
+SELECT
+    *,
+    coalesce(orders / nullif(sum(orders) OVER (), 0), 0) AS order_share,
+    rank() OVER (ORDER BY orders DESC) AS busy_rank
 FROM cells

@@ -6,7 +6,9 @@ WITH hourly AS (
 ), spans AS (
     SELECT
         store_id, start_hour, start_hour + 3 AS end_hour,
-        (sum(in_hour) OVER (PARTITION BY store_id ORDER BY start_hour ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING))::BIGINT AS orders,
+        (
+            sum(in_hour) OVER (PARTITION BY store_id ORDER BY start_hour ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+        )::BIGINT AS orders,
         coalesce(orders / nullif(sum(in_hour) OVER (PARTITION BY store_id), 0), 0) AS order_share
     FROM hourly
 )

@@ -1,2 +1,4 @@
 -- Revenue and units per product name.
-SELECT product, sum(revenue)::DECIMAL(28, 2) AS revenue, sum(quantity)::BIGINT AS units FROM ${report_lines} GROUP BY product
+SELECT product, sum(revenue)::DECIMAL(28, 2) AS revenue, sum(quantity)::BIGINT AS units
+FROM ${report_lines}
+GROUP BY product

@@ -12,4 +12,5 @@ WITH sales AS (
     FROM ${report_lines}
     GROUP BY is_weekend, time_band, category
 )
-SELECT *, coalesce(revenue / nullif(sum(revenue) OVER (PARTITION BY is_weekend, time_band), 0), 0) AS band_share FROM sales
+SELECT *, coalesce(revenue / nullif(sum(revenue) OVER (PARTITION BY is_weekend, time_band), 0), 0) AS band_share
+FROM sales

@@ -20,6 +20,8 @@ WITH sales AS (
 SELECT
     driver, member, strftime(first_day, '%Y-%m') AS sales_month, revenue, profit,
     coalesce(revenue / nullif(sum(revenue) OVER (PARTITION BY driver, first_day), 0), 0) AS month_share,
-    CASE WHEN first_day > (SELECT min(first_day) FROM sales) THEN revenue - earlier_revenue END::DECIMAL(28, 2) AS revenue_change
+    CASE
+        WHEN first_day > (SELECT min(first_day) FROM sales) THEN revenue - earlier_revenue
+    END::DECIMAL(28, 2) AS revenue_change
 FROM paired
 WHERE first_day <= (SELECT max(first_day) FROM sales)

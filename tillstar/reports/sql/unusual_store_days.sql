@@ -10,5 +10,7 @@ WITH store_days AS (
 )
 SELECT *, median(orders) OVER like_days AS expected, if(orders > expected, 'high', 'low') AS direction
 FROM counted
-WINDOW like_days AS (PARTITION BY store_id, isodow(order_date) ORDER BY order_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+WINDOW like_days AS (
+    PARTITION BY store_id, isodow(order_date) ORDER BY order_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+)
 QUALIFY count(*) OVER like_days = 8 AND (orders - expected) ** 2 > 16 * (expected + 1)

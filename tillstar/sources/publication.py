@@ -178,8 +178,12 @@ class Publication:
     def latest(self) -> Version:
         """The newest complete version. It stays readable whatever is published afterwards."""
         number = self._latest_number()
-        if not number:
-            return Version(self.spark, self.folder)
+        return self.version(number) if number else Version(self.spark, self.folder)
+
+    def version(self, number: int) -> Version:
+        """The tables as they were published by an earlier run, counted from 1."""
+        if not self._manifest(number).exists():
+            raise PublicationError(f"There is no version {number} of {self.folder}")
         manifest = json.loads(self._manifest(number).read_text())
         tables = {name: TableEntry(**entry) for name, entry in manifest["tables"].items()}
         return Version(self.spark, self.folder, number, tables, manifest["rows_written"], manifest["notes"])
