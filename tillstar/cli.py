@@ -39,7 +39,7 @@ _FEED_STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the job refused its input."""
-    options = _parser().parse_args(argv)
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -159,7 +159,8 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> ArgumentParser:
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. It leaves the chosen one in ``run``."""
     arguments = {
         "input": {"help": "the file or folder to read"},
         "output": {"help": "the folder to publish to"},

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
-from tillstar.findings import log_findings
+from tillstar.findings import report_findings
 from tillstar.functions.calendar import is_weekend
 from tillstar.model import dimensions, selections
 from tillstar.model.dimensions import COMMON_KEY, PRODUCT, STORE
@@ -18,8 +18,7 @@ from tillstar.operators.staging import union_all
 from tillstar.quality.cleaning import valid_lines
 from tillstar.quality.spelling import suggest_matches
 from tillstar.schema import ROW_LOCATOR
-from tillstar.sources.publication import Publication
-from tillstar.sources.scratch import new_folder, stored
+from tillstar.sources.scratch import stored
 from tillstar.sources.tables import read_feed, read_table
 
 log = logging.getLogger(__name__)
@@ -52,9 +51,7 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_star(spark, data_dir)
     keyed = dimensions.attach_keys(valid_lines(read_feed(spark, data_dir), ROW_LOCATOR), star.stores, star.products)
     keyed = stored(keyed.select(*ROW_LOCATOR, "order_id", "revenue", *star.stores.columns, *star.products.columns))
-    unknown = {"MembersWithoutKey": dimensions.members_without_key(keyed)}
-    report = Publication(spark, new_folder(spark, "key-lookup")).publish(unknown)
-    log_findings(log, "Stores and products without an id", report.read("MembersWithoutKey"), report.root)
+    report_findings(log, "MembersWithoutKey", dimensions.members_without_key(keyed))
     mapped = F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
     return keyed.select(*ROW_LOCATOR, "order_id", "store_id", "product_id", mapped.alias("mapped"), "revenue")
 

@@ -16,19 +16,25 @@ from tillstar.operators.staging import union_all
 _KEYS_NAMED = 5
 
 
-def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys on more than one row, with their ``copies``. A key holding a null matches nothing."""
-    return table.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
+def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``key``, as JSON, that its ``table`` holds in several ``copies``.
+
+    Tables are given as their key columns alone. A key holding a null matches nothing, so it may repeat.
+    """
+    return union_all(
+        keys.dropna()
+        .groupBy(*keys.columns)
+        .agg(F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select(F.lit(name).alias("table"), F.to_json(F.struct(*keys.columns)).alias("key"), "copies")
+        for name, keys in tables.items()
+    )
 
 
-def require_unique_keys(checks: Mapping[str, DataFrame]) -> None:
-    """Raise if any frame repeats a row. Each is given as its key columns alone, under a name for the message."""
-    offenders = union_all(
-        repeated_keys(keys, keys.columns).select(F.concat(F.lit(f"{name} "), F.to_json(F.struct("*"))).alias("key"))
-        for name, keys in checks.items()
-    )
-    if named := offenders.orderBy("key").take(_KEYS_NAMED):
-        raise IntegrityError("Keys are repeated: " + "; ".join(row.key for row in named))
+def require_unique_keys(tables: Mapping[str, DataFrame]) -> None:
+    """Raise, naming the first few, if there are any :func:`repeated_keys`."""
+    if named := repeated_keys(tables).orderBy("table", "key").take(_KEYS_NAMED):
+        raise IntegrityError("Keys are repeated: " + "; ".join(f"{row.table} {row.key}" for row in named))
 
 
 def join_many_to_one(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

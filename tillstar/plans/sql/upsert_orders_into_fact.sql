@@ -11,5 +11,7 @@ FROM incoming
 JOIN (SELECT member_id AS store_id, name AS store, parent AS city FROM members WHERE dimension = 'store')
     USING (store, city)
 JOIN (
-    SELECT member_id AS product_id, name AS product, parent AS category, product_size FROM members WHERE dimension = 'product'
+    SELECT member_id AS product_id, name AS product, parent AS category, product_size
+    FROM members
+    WHERE dimension = 'product'
 ) USING (product, category, product_size)

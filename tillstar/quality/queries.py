@@ -1,15 +1,21 @@
 """Named queries that clean, validate and audit the tables of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.findings import report_findings
 from tillstar.functions.dates import format_date
+from tillstar.operators.joins import repeated_keys
 from tillstar.quality import audits, cleaning, deliveries, free_form, profiling, spelling, validation
 from tillstar.quality.cells import clean_cells
 from tillstar.schema import MONEY_COLUMNS, ROW_LOCATOR, TEXT_COLUMNS
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.tables import read_feed, read_table
 
+log = logging.getLogger(__name__)
+
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's order date, null if it is invalid."""
@@ -77,7 +83,7 @@ def hour_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_many_to_one_joins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the usual lookups from the feed repeat a key, and how many rows they would give."""
+    """Which of the usual lookups from the feed are refused for repeated keys, and how many rows each would give."""
     stores, products = read_table(spark, data_dir, "dim_store"), read_table(spark, data_dir, "dim_product")
     lookups = {
         "store": stores.select("store"),
@@ -86,6 +92,7 @@ def check_many_to_one_joins(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_category_size": products.select("product", "category", "product_size"),
         "city": read_table(spark, data_dir, "city_regions").select("city"),
     }
+    report_findings(log, "KeysOfRefusedLookups", repeated_keys(lookups))
     return profiling.profile_lookups(read_table(spark, data_dir, "sheet_rows"), lookups)
 
 

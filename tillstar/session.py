@@ -1,10 +1,15 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A file stream looks up each file of a batch, and by default starts a task for every single one.
+FILE_STREAM_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 RECOMMENDED_SETTINGS = {
+    **FILE_STREAM_SETTINGS,
     # Split the join partition of a very busy store even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No late line is ever dropped, so streaming state only grows and belongs on disk.
@@ -27,3 +32,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which names the cluster."""
     builder = SparkSession.builder.appName("tillstar").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session leaves open."""
+    left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in left_open.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)

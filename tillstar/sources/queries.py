@@ -5,11 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.findings import log_findings
+from tillstar.findings import report_findings
 from tillstar.schema import CELL_COLUMNS, DEFAULT_SHEET
 from tillstar.sources.fact_csv import load_fact_files
 from tillstar.sources.files import archived_name, read_files
-from tillstar.sources.publication import Publication
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.tables import read_table, restore_archive, spread
 from tillstar.sources.workbooks import check_structure, scan_sheets
@@ -25,8 +24,7 @@ def check_workbook_structure(spark: SparkSession, data_dir: str, sheet_name: str
 def scan_workbooks(spark: SparkSession, data_dir: str, sheet_name: str = DEFAULT_SHEET) -> DataFrame:
     """The raw rows of all sound workbooks, with their file, sheet row and date and time cell kinds."""
     scan = scan_sheets(read_files(spark, restore_archive(spark, data_dir, "workbooks")), sheet_name)
-    report = Publication(spark, new_folder(spark, "workbook-scan")).publish({"SkippedWorkbooks": scan.skipped})
-    log_findings(log, "Skipped workbooks", report.read("SkippedWorkbooks"), report.root)
+    report_findings(log, "SkippedWorkbooks", scan.skipped)
     return scan.rows.select(
         archived_name(F.col("source_file")).alias("source_file"),
         "source_row",

@@ -84,7 +84,7 @@ def _decode(files: DataFrame, sheet_name: str, with_rows: bool) -> DataFrame:
         for of_size in (size < FILE_BYTES_PER_PIECE, size >= FILE_BYTES_PER_PIECE)
     )
     cores = files.sparkSession.sparkContext.defaultParallelism
-    work = large.repartition(cores, "source_file", "piece").unionByName(small)
+    work = large.repartition(cores).unionByName(small)
     return work.mapInArrow(partial(decode_workbooks, sheet_name, with_rows), from_arrow_schema(DECODED))
 
 

@@ -41,6 +41,7 @@ _XML_BYTES_PER_CHUNK = 2**16
 _MAX_SHEET_ROWS, _MAX_SHEET_COLUMNS = 1_048_576, 16_384
 _THROUGH_LAST_ROW = re.compile(rb".*</(?:[\w.-]+:)?row\s*>", re.DOTALL)
 _ROW_START = re.compile(rb"""<(?:[\w.-]+:)?row(?=[\s/>])(?:[^>]*?\sr\s*=\s*["'](\d+))?""")
+_LAST_ROW_START = re.compile(rb".*" + _ROW_START.pattern, re.DOTALL)
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -144,8 +145,7 @@ def _sheet_rows(package: zipfile.ZipFile, sheet: str, piece: int, pieces: int) -
     for index, (chunk, is_last) in enumerate(_chunks_of_rows(package, sheet)):
         is_own = index % pieces == piece
         if not (is_own or index == 0 or is_last):
-            for stated in _ROW_START.findall(chunk):
-                number = int(stated or number + 1)
+            number = _last_row_number(chunk, number)
             continue
         parser.feed(chunk)
         parser.flush()
@@ -160,6 +160,15 @@ def _sheet_rows(package: zipfile.ZipFile, sheet: str, piece: int, pieces: int) -
     parser.close()
 
 
+def _last_row_number(chunk: bytes, number: int) -> int:
+    """The number of the last row in a chunk that follows row ``number``. Rows need not state theirs."""
+    if (last := _LAST_ROW_START.match(chunk)) and last[1]:
+        return int(last[1])
+    for stated in _ROW_START.findall(chunk):
+        number = int(stated or number + 1)
+    return number
+
+
 class _CellReader:
     """Resolves cells against the shared strings and styles of their workbook."""
 

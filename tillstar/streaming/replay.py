@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.session import FILE_STREAM_SETTINGS, default_settings
 from tillstar.sources.files import restore_files
 from tillstar.sources.filesystem import SharedPath
 from tillstar.sources.scratch import scratch_folder, scratch_scope
@@ -33,10 +34,11 @@ def replay_rows(
 
 def replay_files(archive: DataFrame, job: Callable[[str], DataStreamWriter], waves: int = 3) -> None:
     """Run a job, given the folder to watch, over all archived files in order of ``received_at``."""
-    with scratch_scope():
-        folder = scratch_folder(archive.sparkSession, "replay")
+    spark = archive.sparkSession
+    with scratch_scope(), default_settings(spark, FILE_STREAM_SETTINGS):
+        folder = scratch_folder(spark, "replay")
         restore_files(archive, f"{folder}/waiting", F.format_string("wave=%d", _wave(archive, "received_at", waves)))
-        _release(archive.sparkSession, folder, waves, job)
+        _release(spark, folder, waves, job)
 
 
 def _wave(table: DataFrame, arrived_at: str, waves: int) -> Column:
