@@ -85,7 +85,7 @@ def test_a_future_date_closes_no_hour(deliver):
 
 
 def test_resent_lines_are_still_recognized_after_a_restart(deliver):
-    deliver(ingest.drop_resent_lines, [raw_row(2), raw_row(3)])
+    deliver(ingest.drop_resent_lines, [raw_row(2), raw_row(3), raw_row(3, source_file="sent at once")])
     resent = [raw_row(2, source_file="b", store=" Harbour", revenue="1e1"), raw_row(3, source_file="b", revenue="11")]
     lines = deliver(ingest.drop_resent_lines, resent).read("DistinctLines")
     assert rows_of(lines, "source_row", "revenue") == [(2, 10), (3, 10), (3, 11)]

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import cents_of
 from tillstar.insights.holdout import Evaluated, in_last_days
 from tillstar.model.star import Star
-from tillstar.sources.scratch import stored
+from tillstar.sources.scratch import stored, stored_apart
 
 log = logging.getLogger(__name__)
 
@@ -89,16 +89,15 @@ def _with_log_odds(orders: DataFrame, base_rate: float) -> DataFrame:
 
     label = F.col("label")
     by_fold = [log_odds(F.when(F.col("fold") != fold, label)) for fold in range(_FOLDS)]
-    odds = stored(
+    odds = (
         orders.where(label.isNotNull())
         .unpivot(["label", "fold"], list(_CATEGORICAL), "input", "value")
         .groupBy("input", "value")
         .agg(F.array(*by_fold, log_odds(label)).alias("odds"))
     )
-    for name in _CATEGORICAL:
-        known = odds.where(F.col("input") == name).select(F.col("value").alias(name), "odds")
-        own = F.col("odds")[F.coalesce("fold", F.lit(_FOLDS)).cast("int")]
-        orders = orders.join(known, name, "left").withColumn(name, F.coalesce(own, F.lit(0.0))).drop("odds")
+    own_odds = F.coalesce(F.col("odds")[F.coalesce("fold", F.lit(_FOLDS)).cast("int")], F.lit(0.0))
+    for name, known in stored_apart(odds, "input", _CATEGORICAL).items():
+        orders = orders.join(known.toDF(name, "odds"), name, "left").withColumn(name, own_odds).drop("odds")
     return orders
 
 
@@ -113,16 +112,18 @@ def _fit(training: DataFrame) -> tuple[Column, dict[str, float]]:
 
 
 def _scores(rows: DataFrame) -> dict[str, float | None]:
+    """The scores of held-out orders, from their counts in each step of probability."""
     steps = rows.groupBy(F.floor(F.col("probability") * _SCORE_STEPS).alias("step")).agg(
-        F.count_if("is_returning").cast("double").alias("returning"),
-        F.count_if(~F.col("is_returning")).cast("double").alias("others"),
+        F.count_if("is_returning").alias("returning"),
+        F.count_if(~F.col("is_returning")).alias("others"),
         F.sum("probability").alias("expected"),
     )
-    returning, others = F.sum("returning"), F.sum("others")
-    outranked = F.sum("others").over(Window.orderBy("step")) - F.col("others") / 2
-    scores = steps.withColumn("outranked", outranked).agg(
-        F.try_divide(F.sum(F.col("returning") * F.col("outranked")), returning * others).alias("roc_area"),
-        (F.sum("expected") / (returning + others)).alias("mean_probability"),
-        (returning / (returning + others)).alias("returning_share"),
-    )
-    return scores.first().asDict()
+    histogram = steps.toPandas().astype(float).sort_values("step")
+    returning, others, expected = map(float, histogram[["returning", "others", "expected"]].sum())
+    rightly_ranked = float(histogram.returning @ (histogram.others.cumsum() - histogram.others / 2))
+    fractions = {
+        "roc_area": (rightly_ranked, returning * others),
+        "mean_probability": (expected, returning + others),
+        "returning_share": (returning, returning + others),
+    }
+    return {name: part / whole if whole else None for name, (part, whole) in fractions.items()}

@@ -27,8 +27,8 @@ class LineCount:
     where: str = "true"
     parts: ClassVar = ("count",)
 
-    def gather(self) -> Sequence[Column]:
-        return [F.count_if(F.expr(self.where))]
+    def per_line(self) -> Sequence[Column]:
+        return [F.when(F.expr(self.where), 1).otherwise(0)]
 
     def total(self, count: str) -> Column:
         return F.coalesce(F.sum(count), F.lit(0))
@@ -41,8 +41,8 @@ class OrderCount:
     where: str = "true"
     parts: ClassVar = ("bits",)
 
-    def gather(self) -> Sequence[Column]:
-        return [F.bit_or(F.when(F.expr(self.where), F.col(ORDER_BIT)))]
+    def per_line(self) -> Sequence[Column]:
+        return [F.when(F.expr(self.where), F.col(ORDER_BIT))]
 
     def total(self, bits: str) -> Column:
         return count_members(bits)
@@ -55,8 +55,8 @@ class WholeSum:
     column: str
     parts: ClassVar = ("sum",)
 
-    def gather(self) -> Sequence[Column]:
-        return [F.sum(self.column)]
+    def per_line(self) -> Sequence[Column]:
+        return [F.col(self.column)]
 
     def total(self, partial_sum: str) -> Column:
         return F.sum(partial_sum)
@@ -70,14 +70,14 @@ class MoneySum:
     where: str = "true"
     parts: ClassVar = ("high", "low")
 
-    def gather(self) -> Sequence[Column]:
-        return [F.sum(F.when(F.expr(self.where), part)) for part in money_parts(F.col(self.column))]
+    def per_line(self) -> Sequence[Column]:
+        return [F.when(F.expr(self.where), part) for part in money_parts(F.col(self.column))]
 
     def total(self, high: str, low: str) -> Column:
         return money_from_parts(F.sum(high), F.sum(low))
 
 
-# A tally takes two steps: ``gather`` aggregates lines into its ``parts``, and ``total`` aggregates those.
+# ``per_line`` gives what a line adds to each of the tally's ``parts``, and ``total`` aggregates merged parts.
 Tally = LineCount | OrderCount | WholeSum | MoneySum
 
 

@@ -28,7 +28,7 @@ from tillstar.model.tallying import add_up, partial_tallies, tally
 from tillstar.operators.joins import side_by_side
 from tillstar.operators.ranking import number_rows, top_with_ties, with_group_values
 from tillstar.operators.staging import union_all
-from tillstar.sources.scratch import checkpointed, stored
+from tillstar.sources.scratch import checkpointed, stored, stored_apart
 
 # The attribute that each slicer filters, and the selection's column that lists the ticked values.
 SLICERS = {
@@ -113,13 +113,14 @@ def _mark_lines(star: Star, selections: DataFrame) -> tuple[DataFrame, DataFrame
     block, bit = block_and_bit(F.col(_NUMBER))
     numbered = numbered.withColumns({_BLOCK: block, "bit": bit})
     by_date, by_key = concurrently(
-        spark, lambda: stored(_sets_by_date(numbered, order_dates)), lambda: stored(_sets_by_key(numbered, star))
+        spark,
+        lambda: stored(_sets_by_date(numbered, order_dates)),
+        lambda: stored_apart(_sets_by_key(numbered, star), "fact_column", _SLICED_BY),
     )
 
     lines = star.lines().join(by_date, "order_date")
     for column, attributes in _SLICED_BY.items():
-        ticked = by_key.where(F.col("fact_column") == column)
-        sets = ticked.select(_BLOCK, F.col("key").alias(column), *[f"_ticks_{name}" for name in attributes])
+        sets = by_key[column].select(_BLOCK, F.col("key").alias(column), *[f"_ticks_{name}" for name in attributes])
         lines = lines.join(sets, [_BLOCK, column], "left")
     passing = {name: F.coalesce(f"_ticks_{name}", F.lit(0)).bitwiseOR(F.col(f"_ignores_{name}")) for name in SLICERS}
     segment = passing.pop(SEGMENT_ATTRIBUTE)

@@ -44,8 +44,13 @@ def rollup(star: Star, measures: Sequence[str], hierarchy: Mapping[str, str]) ->
 
 def cube(star: Star, measures: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """The measures by every subset of the attributes. ``level`` has a 1 bit for each one left out."""
+    return summarize_levels(star, measures, cube_levels(attributes))
+
+
+def cube_levels(attributes: Sequence[str]) -> Levels:
+    """Every subset of the attributes, labelled as in :func:`cube`."""
     subsets = (list(compress(attributes, kept)) for kept in product((True, False), repeat=len(attributes)))
-    return summarize_levels(star, measures, dict(enumerate(subsets)))
+    return dict(enumerate(subsets))
 
 
 def summarize_levels(star: Star, measures: Sequence[str], levels: Levels) -> DataFrame:

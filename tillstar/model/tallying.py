@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.bit_sets import block_and_bit
 from tillstar.model.measures import ORDER_BIT, TALLIES, counts_orders
 from tillstar.operators.staging import union_all
+from tillstar.sources.scratch import checkpointed
 
 # The attributes to group by at each level of a summary, by the label that the level's rows get.
 Levels = Mapping[str | int, Sequence[str]]
@@ -26,21 +27,19 @@ def tally(lines: DataFrame, tallies: Sequence[str], levels: Levels, also: DataFr
     attributes = attributes_of(levels)
     block, bit = block_and_bit(F.col("order_id"), lines.schema["order_id"].dataType)
     rows = lines.withColumns({_ORDER_BLOCK: block, ORDER_BIT: bit})
+    rows = rows.withColumns({column: value for name in tallies for column, value in _per_line(name).items()})
     within = [_ORDER_BLOCK] if any(map(counts_orders, tallies)) else []
-    aggregates = partial_tallies(tallies)
-    # Where the finest grouping is wanted anyway, the coarser ones are cheaper to make from it.
-    if len(levels) > 2 and any(set(grouping) == set(attributes) for grouping in levels.values()):
-        rows, aggregates = rows.groupBy(*attributes, *within).agg(*aggregates), _merged_tallies(tallies)
-    return _finish(group_by_level(rows, levels, aggregates, within), tallies, levels, also)
+    merged = _merged_tallies(tallies)
+    # Where the finest sums are wanted anyway, coarser ones are cheaper to make from them. Order counts are
+    # not, because a shuffle would scatter the blocks that the scan finds side by side.
+    if not within and len(levels) > 2 and set(attributes) in map(set, levels.values()):
+        rows = rows.groupBy(*attributes).agg(*merged)
+    return _finish(group_by_level(rows, levels, merged, within), tallies, levels, also)
 
 
 def partial_tallies(tallies: Sequence[str]) -> list[Column]:
     """Aggregates over lines that hold the tallies in a form that can be merged further."""
-    return [
-        part.alias(column)
-        for name in tallies
-        for column, part in zip(_part_columns(name), TALLIES[name].gather(), strict=True)
-    ]
+    return [_merge(name, value).alias(column) for name in tallies for column, value in _per_line(name).items()]
 
 
 def add_up(partials: DataFrame, tallies: Sequence[str], levels: Levels, also: DataFrame | None = None) -> DataFrame:
@@ -52,6 +51,20 @@ def add_up(partials: DataFrame, tallies: Sequence[str], levels: Levels, also: Da
     return _finish(partials, tallies, levels, also)
 
 
+def count_orders_by_footprint(lines: DataFrame, levels: Levels) -> DataFrame:
+    """Distinct ``orders`` at many levels, for attributes that have few combinations of values between them.
+
+    An order's footprint is the set of combinations on its lines. Orders with the same footprint
+    count alike everywhere, so only the distinct footprints are copied for each level, not the lines.
+    """
+    footprint = F.sort_array(F.collect_set(F.struct(*attributes_of(levels))))
+    footprints = lines.groupBy("order_id").agg(footprint.alias("footprint")).groupBy("footprint").count()
+    numbered = checkpointed(footprints.withColumn("_footprint", F.monotonically_increasing_id()))
+    combinations = numbered.select("_footprint", "count", F.inline("footprint"))
+    reached = group_by_level(combinations, levels, [F.max("count").alias("orders")], within=["_footprint"])
+    return regroup(reached, levels, [F.sum("orders").alias("orders")])
+
+
 def attributes_of(levels: Levels) -> list[str]:
     """The attributes that any level groups by, in order of first use."""
     return list(dict.fromkeys(attribute for grouping in levels.values() for attribute in grouping))
@@ -85,12 +98,16 @@ def _part_columns(name: str) -> list[str]:
     return [f"_{name}_{part}" for part in TALLIES[name].parts]
 
 
+def _per_line(name: str) -> dict[str, Column]:
+    return dict(zip(_part_columns(name), TALLIES[name].per_line(), strict=True))
+
+
+def _merge(name: str, part: Column | str) -> Column:
+    return F.bit_or(part) if counts_orders(name) else F.sum(part)
+
+
 def _merged_tallies(tallies: Sequence[str]) -> list[Column]:
-    return [
-        (F.bit_or(column) if counts_orders(name) else F.sum(column)).alias(column)
-        for name in tallies
-        for column in _part_columns(name)
-    ]
+    return [_merge(name, column).alias(column) for name in tallies for column in _part_columns(name)]
 
 
 def _finish(partials: DataFrame, tallies: Sequence[str], levels: Levels, also: DataFrame | None) -> DataFrame:

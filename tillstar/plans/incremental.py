@@ -65,7 +65,7 @@ def upsert_orders(raw: DataFrame, star_folder: str) -> Version:
             draft.spark,
             lambda: attach_keys(lines, stores, products).select(*FACT_COLUMNS),
             lambda: checkpointed(date_dimension(lines)),
-            lambda: checkpointed(star.fact.join(orders, "order_id", "left_semi").select("order_id", month).distinct()),
+            lambda: checkpointed(star.fact.select("order_id", month).distinct().join(orders, "order_id", "left_semi")),
         )
         months = [row.month for row in replaced.select("month").union(dates.select(month)).distinct().collect()]
         rewritten = draft.read(FACT_TABLE, months).join(orders, "order_id", "left_anti").unionByName(incoming)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero, sum_money, sum_totals
+from tillstar.operators.ranking import with_place
 from tillstar.schema import FACT_COLUMNS
 from tillstar.sources.scratch import checkpointed, stored
 
@@ -66,28 +67,18 @@ def reporting_gaps(fact: DataFrame, min_days: int = 7) -> DataFrame:
     days in between never have to be generated.
     """
     selling_days = checkpointed(fact.select("store_id", "order_date").distinct())
+    trading_days = with_place(selling_days.select("order_date").distinct(), ["order_date"], name="day")
     # One row per date, so the calendar bounds this window.
-    by_date = Window.orderBy("order_date")
-    ever = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    trading_days = (
-        selling_days.select("order_date")
-        .distinct()
-        .select(
-            "order_date",
-            F.row_number().over(by_date).alias("day"),
-            F.lag("order_date").over(by_date).alias("date_before"),
-            F.lead("order_date").over(by_date).alias("date_after"),
-            F.count("*").over(ever).alias("last_day"),
-            F.max("order_date").over(ever).alias("last_date"),
-        )
+    resumed = F.lead("day").over(Window.partitionBy("store_id").orderBy("day"))
+    gaps = (
+        selling_days.join(trading_days, "order_date")
+        .select("store_id", (F.col("day") + 1).alias("first_missed"), resumed.alias("resumed"))
+        .withColumn("last_missed", F.coalesce(F.col("resumed") - 1, trading_days.agg(F.max("day")).scalar()))
+        .withColumn("missed_days", F.col("last_missed") - F.col("first_missed") + 1)
+        .where(F.col("missed_days") >= min_days)
     )
-    in_store = Window.partitionBy("store_id").orderBy("day")
-    resumed = F.lead("day").over(in_store)
-    gaps = selling_days.join(trading_days, "order_date").select(
-        "store_id",
-        F.col("date_after").alias("gap_start"),
-        F.coalesce(F.lead("date_before").over(in_store), "last_date").alias("gap_end"),
-        (F.coalesce(resumed - 1, "last_day") - F.col("day")).alias("missed_days"),
-        resumed.isNull().alias("ongoing"),
+    return (
+        gaps.join(trading_days.toDF("gap_start", "first_missed"), "first_missed")
+        .join(trading_days.toDF("gap_end", "last_missed"), "last_missed")
+        .select("store_id", "gap_start", "gap_end", "missed_days", F.col("resumed").isNull().alias("ongoing"))
     )
-    return gaps.where(F.col("missed_days") >= min_days)

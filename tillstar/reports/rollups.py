@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.ratios import safe_divide
 from tillstar.model.star import Star
-from tillstar.model.summary import cube, rollup
-from tillstar.model.tallying import LEVEL
+from tillstar.model.summary import cube, cube_levels, rollup
+from tillstar.model.tallying import LEVEL, count_orders_by_footprint
+from tillstar.operators.joins import side_by_side
 from tillstar.sources.scratch import checkpointed
 
 
@@ -41,5 +42,8 @@ def by_location(star: Star) -> DataFrame:
 def slicer_cells(star: Star) -> DataFrame:
     """The measures for every combination of four slicers, so that a dashboard need not read the fact."""
     slicers = ["city", "category", "payment_method", "customer_type"]
-    cells = cube(star, ["lines", "orders", "units", "revenue", "profit"], slicers)
-    return cells.select(F.col(LEVEL).cast("bigint").alias("rolled_up"), *cells.drop(LEVEL).columns)
+    sums = cube(star, ["lines", "units", "revenue", "profit"], slicers)
+    orders = count_orders_by_footprint(star.lines(*slicers), cube_levels(slicers))
+    return side_by_side([sums, orders], [LEVEL, *slicers]).select(
+        F.col(LEVEL).cast("bigint").alias("rolled_up"), *slicers, "lines", "orders", "units", "revenue", "profit"
+    )

@@ -8,7 +8,7 @@ from tillstar.functions.money import or_zero
 from tillstar.functions.ratios import safe_divide
 from tillstar.model.star import Star
 from tillstar.model.summary import summarize, summarize_levels
-from tillstar.operators.ranking import with_shares
+from tillstar.operators.ranking import with_rank, with_shares
 from tillstar.operators.staging import computed_once, spine
 
 
@@ -22,14 +22,7 @@ def day_hour_grid(star: Star) -> DataFrame:
         F.coalesce("orders", F.lit(0)).alias("orders"),
         or_zero("revenue").alias("revenue"),
     )
-    busiest_first = Window.orderBy(F.desc("orders"))
-    week = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return cells.withColumns(
-        {
-            "order_share": safe_divide("orders", F.sum("orders").over(week)),
-            "busy_rank": F.rank().over(busiest_first).cast("bigint"),
-        }
-    )
+    return with_rank(with_shares(cells, {"order_share": "orders"}), "orders", "busy_rank")
 
 
 def peak_windows(star: Star, hours: int = 3) -> DataFrame:

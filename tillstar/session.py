@@ -1,47 +1,57 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# A file stream looks up each file of a batch, and by default starts a task for every single one.
-FILE_STREAM_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
-
-RECOMMENDED_SETTINGS = {
-    **FILE_STREAM_SETTINGS,
+# These can only be given before the session starts.
+_STARTUP_SETTINGS = {
+    # Without this, a long-running stream keeps every checkpoint that it ever took.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was built takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+_QUERY_SETTINGS = {
     # Split the join partition of a very busy store even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile a longer method, and Spark's fallback is far faster than an interpreted one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+STREAM_SETTINGS = {
+    # A file stream looks up each file of a batch, and by default starts a task for every single one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # No late line is ever dropped, so streaming state only grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The JVM compiles no longer method, and Spark's fallback is far faster than an interpreted one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Without this, a long-running stream keeps every checkpoint that it ever took.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording where each column was built takes longer than building it.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
+RECOMMENDED_SETTINGS = _STARTUP_SETTINGS | _QUERY_SETTINGS | STREAM_SETTINGS
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which names the cluster."""
-    builder = SparkSession.builder.appName("tillstar").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Under ``spark-submit``, leave ``master`` out; its SQL settings win over ours."""
+    builder = SparkSession.builder.appName("tillstar").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_open(spark, _QUERY_SETTINGS | STREAM_SETTINGS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session leaves open."""
-    left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in left_open.items():
-        spark.conf.set(key, value)
+    applied = _set_where_open(spark, settings)
     try:
         yield
     finally:
-        for key in left_open:
+        for key in applied:
             spark.conf.unset(key)
+
+
+def _set_where_open(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, settings[key])
+    return left_open

@@ -8,11 +8,12 @@ has written no manifest, so it is invisible and needs no cleanup. Nothing is ove
     <folder>/run-00000002-<random>/FactSales/part-...
 """
 
+import dataclasses
 import json
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from uuid import uuid4
 
@@ -123,7 +124,7 @@ class Draft(Version):
         counted.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         kept = {held: path for held, path in earlier.folders.items() if held not in labels}
         added = {new: f"{folder}/{_PARTITION}={new}" for new in sorted(written.get["labels"])}
-        self.tables[name] = replace(earlier, folders=kept | added)
+        self.tables[name] = dataclasses.replace(earlier, folders=kept | added)
         self.rows_written[name] = written.get["rows"]
 
     def _entry_to_change(
@@ -141,19 +142,23 @@ class Draft(Version):
     def _add(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         earlier = self._entry_to_change(name, rows, keys)
         added = self._write(name, rows)
-        self.tables[name] = replace(earlier, folders=earlier.folders | added, additions=earlier.additions + 1)
+        self.tables[name] = dataclasses.replace(
+            earlier, folders=earlier.folders | added, additions=earlier.additions + 1
+        )
         as_stored = self.read(name, added)
         self._merge_newest_folders(name)
         return as_stored
 
     def _merge_newest_folders(self, name: str) -> None:
+        """Merge as a counter carries: each digit of ``additions`` that rolls over takes its folders along."""
         table, folder = self.tables[name], f"{self._run}/{name}-merged"
         due, additions = 1, table.additions
         while additions % FOLDERS_PER_MERGE == 0:
             due, additions = due + FOLDERS_PER_MERGE - 1, additions // FOLDERS_PER_MERGE
         if due > 1:
             self._current_rows(name, list(table.folders)[-due:]).write.parquet(f"{self.root}/{folder}")
-            self.tables[name] = replace(table, folders=dict(list(table.folders.items())[:-due]) | {self._run: folder})
+            older = dict(list(table.folders.items())[:-due])
+            self.tables[name] = dataclasses.replace(table, folders=older | {self._run: folder})
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> dict[str, str]:
         folder, written = f"{self._run}/{name}", Observation()
@@ -195,7 +200,7 @@ class Publication:
         It starts out with the tables and notes of the latest version, unless ``from_scratch``.
         """
         base = self.latest()
-        draft = Draft(replace(base, tables={}, notes={}) if from_scratch else base)
+        draft = Draft(dataclasses.replace(base, tables={}, notes={}) if from_scratch else base)
         yield draft
         tables = {name: asdict(entry) for name, entry in draft.tables.items()}
         manifest = {"rows_written": draft.rows_written, "notes": draft.notes, "tables": tables}

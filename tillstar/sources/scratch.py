@@ -4,7 +4,7 @@ This is the only module that removes anything, and only folders that it has just
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -84,3 +84,17 @@ def stored(frame: DataFrame) -> DataFrame:
     table = f"{scratch_folder(spark, 'stage')}/rows"
     frame.write.parquet(table)
     return spark.read.schema(frame.schema).parquet(table)
+
+
+def stored_apart(frame: DataFrame, column: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Like :func:`stored`, but into one table for each plain name in ``column``.
+
+    Each then has a size of its own, and a small one is broadcast however large the others are.
+    """
+    spark = frame.sparkSession
+    table, columns = f"{scratch_folder(spark, 'stage')}/rows", frame.drop(column).schema
+    frame.write.partitionBy(column).parquet(table)
+    folders = {name: SharedPath(spark, f"{table}/{column}={name}") for name in names}
+    for folder in folders.values():
+        folder.make_folder()
+    return {name: spark.read.schema(columns).parquet(str(folder)) for name, folder in folders.items()}

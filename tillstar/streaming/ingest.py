@@ -53,12 +53,23 @@ def drop_resent_lines(raw: DataFrame, output_folder: str) -> DataStreamWriter:
     """Append each valid line to ``DistinctLines`` when it is first seen.
 
     A resent file repeats its lines on the same sheet rows, whereas a line rung up twice takes two
-    rows. So a copy is the same values on the same row, and the state holds only their digest.
+    rows. So a copy is the same values on the same row.
     """
     lines = valid_lines(raw, keep=["source_row"])
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    first_seen = lines.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    return publish_batches(first_seen, output_folder, lambda new, draft: draft.append("DistinctLines", new))
+    # On a stream, dropDuplicates would shuffle every copy. An aggregation merges them where they are read.
+    seen_in_one_batch = F.min("batch_time") == F.max("batch_time")
+    first_seen = (
+        lines.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*lines.columns)
+        .agg(seen_in_one_batch.alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+    def write(new_lines: DataFrame, draft: Draft) -> None:
+        draft.append("DistinctLines", new_lines)
+
+    return publish_batches(first_seen, output_folder, write).outputMode("update")
 
 
 def _append_all(draft: Draft, **tables: DataFrame) -> None:

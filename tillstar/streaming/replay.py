@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.session import FILE_STREAM_SETTINGS, default_settings
+from tillstar.session import STREAM_SETTINGS, default_settings
 from tillstar.sources.files import restore_files
 from tillstar.sources.filesystem import SharedPath
 from tillstar.sources.scratch import scratch_folder, scratch_scope
@@ -35,7 +35,7 @@ def replay_rows(
 def replay_files(archive: DataFrame, job: Callable[[str], DataStreamWriter], waves: int = 3) -> None:
     """Run a job, given the folder to watch, over all archived files in order of ``received_at``."""
     spark = archive.sparkSession
-    with scratch_scope(), default_settings(spark, FILE_STREAM_SETTINGS):
+    with scratch_scope():
         folder = scratch_folder(spark, "replay")
         restore_files(archive, f"{folder}/waiting", F.format_string("wave=%d", _wave(archive, "received_at", waves)))
         _release(spark, folder, waves, job)
@@ -53,7 +53,8 @@ def _release(spark: SparkSession, folder: str, waves: int, job: Callable[[str],
     inbox = root / "inbox"
     inbox.make_folder()
     writer = job(str(inbox)).trigger(availableNow=True)
-    for wave in range(waves):
-        if (waiting := root / f"waiting/wave={wave}").exists():
-            waiting.move_to(inbox / f"wave-{wave}")
-            writer.start().awaitTermination()
+    with default_settings(spark, STREAM_SETTINGS):
+        for wave in range(waves):
+            if (waiting := root / f"waiting/wave={wave}").exists():
+                waiting.move_to(inbox / f"wave-{wave}")
+                writer.start().awaitTermination()
