@@ -32,7 +32,8 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def output(tmp_path) -> str:
-    return str(tmp_path / "output")
+    """A folder to publish to, with a name that must not be taken for a pattern."""
+    return str(tmp_path / "output [1]")
 
 
 @pytest.fixture

@@ -25,8 +25,8 @@ def published(spark, tmp_path):
 
 def test_from_one_workbook_to_the_dashboard(run, published, tmp_path, capsys):
     lines = [sheet_line(), sheet_line(order_date="2024-02-01"), sheet_line(order_date="2024-02-01", city="Eastby")]
-    write_files(tmp_path, {"sales.xlsx": workbook([HEADINGS, *lines], "Lines")})
-    assert run("load-workbooks @sales.xlsx @star --sheet Lines --strict") == 0
+    write_files(tmp_path, {"sales[final].xlsx": workbook([HEADINGS, *lines], "Lines")})
+    assert run("load-workbooks @sales[final].xlsx @star --sheet Lines --strict") == 0
     assert run("check @star") == 0
     assert run("dashboard @star @pages --from 2024-02-01 --only city Midham Westby") == 0
     assert rows_of(published("pages", "Cards"), "revenue") == [(10,)]
@@ -47,7 +47,7 @@ def test_from_a_table_through_a_correction_to_an_export(spark, run, tmp_path):
     assert run("changes @star --save @changes") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/changes")) == [("2024-01", 2, 2, 20, 17)]
     assert run("export @star @csv --regions @regions") == 0
-    assert run("summary @csv --measures revenue orders --by region --save @summary") == 0
+    assert run("summary @csv --measures revenue orders --by region --only is_weekend true --save @summary") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/summary")) == [("Central", 17, 2)]
 
 

@@ -35,7 +35,7 @@ def few_state_stores(configure):
 @pytest.fixture
 def deliver(spark, tmp_path, output):
     """Drop rows into the watched folder, start the job afresh and let it catch up."""
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / "inbox {a,b}"
     inbox.mkdir()
 
     def catch_up(job, rows: list[dict], columns=schema.SHEET_ROWS) -> Version:
@@ -127,7 +127,7 @@ def test_each_uploaded_workbook_is_loaded_once(spark, tmp_path, output):
     sound = workbook([HEADINGS, sheet_line()])
     waves = [{"a.xlsx": sound, "empty.xlsx": b""}, {"copy.xlsx": sound, "cut.xlsx": sound[:99]}]
     for wave in waves:
-        uploads = write_files(tmp_path / "uploads", wave)
+        uploads = write_files(tmp_path / "uploads [new]", wave)
         ingest.ingest_workbooks(spark, uploads, output).trigger(availableNow=True).start().awaitTermination()
     tables = Publication(spark, output).latest()
     assert rows_of(tables.read("CleanLines"), "source_file") == [("a.xlsx",), ("copy.xlsx",)]

@@ -147,7 +147,7 @@ def test_any_archived_name_survives_being_restored(spark, output):
 
 
 def test_a_missing_folder_is_named(spark, output):
-    with pytest.raises(FileNotFoundError, match=output):
+    with pytest.raises(FileNotFoundError, match=re.escape(output)):
         read_files(spark, output)
 
 

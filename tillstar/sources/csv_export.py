@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillstar.schema import EXPORT_HEADINGS, TEXT
+from tillstar.sources.filesystem import literally
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -35,7 +36,8 @@ def write_csv(table: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
     """Read an exported table. Wrong headings, a malformed record or an empty number or date fail the job."""
     declared = StructType([StructField(EXPORT_HEADINGS[field.name], field.dataType) for field in schema])
-    records = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False).csv(paths, declared)
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    records = reader.csv([literally(path) for path in ([paths] if isinstance(paths, str) else paths)], declared)
     return records.select([_never_null(field) for field in schema])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import fits
 from tillstar.sources.files import relative_name
+from tillstar.sources.filesystem import literally
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
@@ -22,7 +23,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = F.col("value")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(literally(folder), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         (quotes % 2).alias("toggles"),

@@ -10,7 +10,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.sources.filesystem import SharedPath
+from tillstar.sources.filesystem import SharedPath, literally
 from tillstar.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,7 +25,7 @@ def require_path(spark: SparkSession, path: str) -> None:
 
 
 def relative_name(spark: SparkSession, folder: str, file_uri: Column) -> Column:
-    """A file's path below ``folder``, or its bare name if ``folder`` is the file itself or a pattern."""
+    """A file's path below ``folder``, or its bare name if ``folder`` is the file itself."""
     prefix = unquote(urlsplit(SharedPath(spark, folder).uri).path).rstrip("/") + "/"
     encoded = F.regexp_replace(file_uri, r"^[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -34,7 +34,7 @@ def relative_name(spark: SparkSession, folder: str, file_uri: Column) -> Column:
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return spark.read.format("binaryFile").load(literally(folder), recursiveFileLookup=True)
 
 
 def _named_bytes(scan: DataFrame, folder: str) -> DataFrame:
@@ -64,7 +64,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the files that arrive under a folder, without the :func:`empty_files`."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _named_bytes(reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch), folder)
+    arrivals = reader.load(literally(folder), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _named_bytes(arrivals, folder)
 
 
 def restore_files(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:

@@ -1,14 +1,20 @@
 """The few file operations that Spark's readers and writers do not offer.
 
-They go through Hadoop's file system, so a path means here what it means to ``spark.read``.
+They go through Hadoop's file system, so a path means here what it means to Spark.
 """
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A path for Spark's readers, which would take a name like ``sales [final]`` for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
 class SharedPath:
     """A file or folder on any storage that the cluster can reach."""
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tillstar.concurrency import concurrently
 from tillstar.errors import PublicationError
 from tillstar.sources.csv_export import read_csv, write_csv
-from tillstar.sources.filesystem import SharedPath
+from tillstar.sources.filesystem import SharedPath, literally
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ class Version:
             return self.spark.createDataFrame([], schema)
         if table.file_format == "csv":
             return read_csv(self.spark, folders, schema)
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*map(literally, folders))
         if not table.keys or len(folders) == 1:
             return rows
         newest_first = Window.partitionBy(*table.keys).orderBy(F.desc(_VERSION))

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.sources.filesystem import SharedPath
+from tillstar.sources.filesystem import SharedPath, literally
 
 
 class _ScratchFolder(SharedPath):
@@ -83,7 +83,7 @@ def stored(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     table = f"{scratch_folder(spark, 'stage')}/rows"
     frame.write.parquet(table)
-    return spark.read.schema(frame.schema).parquet(table)
+    return spark.read.schema(frame.schema).parquet(literally(table))
 
 
 def stored_apart(frame: DataFrame, column: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -97,4 +97,4 @@ def stored_apart(frame: DataFrame, column: str, names: Iterable[str]) -> dict[st
     folders = {name: SharedPath(spark, f"{table}/{column}={name}") for name in names}
     for folder in folders.values():
         folder.make_folder()
-    return {name: spark.read.schema(columns).parquet(str(folder)) for name, folder in folders.items()}
+    return {name: spark.read.schema(columns).parquet(literally(str(folder))) for name, folder in folders.items()}

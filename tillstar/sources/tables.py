@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from tillstar import schema
 from tillstar.sources.files import restore_files
+from tillstar.sources.filesystem import literally
 from tillstar.sources.scratch import scratch_folder
 
 TABLE_SCHEMAS = {
@@ -22,13 +23,13 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literally(f"{data_dir}/{name}.parquet"))
 
 
 def watch_rows(spark: SparkSession, folder: str, columns: StructType, bytes_per_batch: int = 2**38) -> DataFrame:
     """A stream of the rows of the Parquet files that arrive under a folder."""
     reader = spark.readStream.schema(columns).options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(literally(folder))
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -59,11 +59,11 @@ def drop_resent_lines(raw: DataFrame, output_folder: str) -> DataStreamWriter:
     # On a stream, dropDuplicates would shuffle every copy. An aggregation merges them where they are read.
     seen_in_one_batch = F.min("batch_time") == F.max("batch_time")
     first_seen = (
-        lines.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*lines.columns)
+        lines.select(F.struct("*").alias("line"), F.current_timestamp().alias("batch_time"))
+        .groupBy("line")
         .agg(seen_in_one_batch.alias("is_new"))
         .where("is_new")
-        .drop("is_new")
+        .select("line.*")
     )
 
     def write(new_lines: DataFrame, draft: Draft) -> None:

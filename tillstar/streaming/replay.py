@@ -16,6 +16,8 @@ from tillstar.sources.filesystem import SharedPath
 from tillstar.sources.scratch import scratch_folder, scratch_scope
 from tillstar.sources.tables import spread, watch_rows
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 def replay_rows(
     table: DataFrame, arrived_at: str, job: Callable[[DataFrame], DataStreamWriter], waves: int = 3
@@ -24,8 +26,10 @@ def replay_rows(
     spark = table.sparkSession
     with scratch_scope():
         folder = scratch_folder(spark, "replay")
+        # At least one file per core in each wave, or a batch would leave cores idle.
+        rows_per_file = max(table.count() // (waves * spark.sparkContext.defaultParallelism) + 1, _MIN_ROWS_PER_FILE)
         in_waves = spread(table, arrived_at).withColumn("wave", _wave(table, arrived_at, waves))
-        in_waves.write.partitionBy("wave").parquet(f"{folder}/waiting")
+        in_waves.write.option("maxRecordsPerFile", rows_per_file).partitionBy("wave").parquet(f"{folder}/waiting")
         # Even without any history the job has to see one batch, or it would publish no tables.
         if not (first_wave := SharedPath(spark, f"{folder}/waiting/wave=0")).exists():
             table.limit(0).write.parquet(str(first_wave))
