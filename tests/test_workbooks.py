@@ -1,5 +1,6 @@
 """Reading workbooks. The damaged files are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -57,6 +58,18 @@ def test_each_file_gets_the_first_verdict_that_applies(spark, tmp_path):
     )
 
 
+def test_no_corruption_stops_the_check(spark):
+    chance, sound = random.Random(8), workbook([HEADINGS, sheet_line()])
+    zip_directory = sound.index(b"PK\x01\x02")
+
+    def corrupted() -> bytes:
+        place = chance.randrange(chance.choice([0, zip_directory]), len(sound))
+        return sound[:place] + chance.randbytes(1) + sound[place + 1 :]
+
+    verdicts = rows_of(check_structure(files_of(spark, {str(number): corrupted() for number in range(500)})), "status")
+    assert len(verdicts) == 500 and set(verdicts) == {("ok",), ("unreadable",)}
+
+
 def test_cells_are_read_as_stored(spark):
     shared = ["<t>N/A</t>", "<r><t>Ri</t></r><r><t>ch </t></r><rPh><t>hint</t></rPh>", "<t>a_x000D_b_x005F_x000D_</t>"]
     products = {

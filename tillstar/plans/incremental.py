@@ -1,7 +1,8 @@
 """Growing a published star with new, late and corrected orders instead of rebuilding it.
 
 A correction is the whole order sent again, so an order's latest delivery replaces all of its
-earlier lines. Applying the same input twice therefore changes nothing.
+earlier lines. Applying the same input twice therefore changes nothing. The fact does not record when
+a line was delivered, so separate feeds have to be applied in the order in which they arrived.
 """
 
 from pyspark.sql import DataFrame

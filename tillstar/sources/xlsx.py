@@ -78,6 +78,8 @@ def _decode(sheet_name: str, name: str, content: bytes, piece: int, pieces: int)
     closing = {"source_file": name, "cells": [], "piece": piece, "last_row": 1}
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
+            if any(part.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) for part in package.infolist()):
+                raise zipfile.BadZipFile("no workbook is compressed this way")
             if piece == 0 and package.testzip():
                 raise zipfile.BadZipFile("checksum mismatch")
             book_part = _relations(package, "")["officeDocument"]
