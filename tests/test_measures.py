@@ -6,13 +6,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CITY_REGIONS, assert_same_rows, frame, rows_of, six_lines, star_of
+from tests.support import CITY_REGIONS, assert_same_rows, fact_line, frame, rows_of, six_lines, star_of
 from tillstar import schema
 from tillstar.model.measures import MEASURES
 from tillstar.model.selections import SLICERS, summarize_selections, top_stores
 from tillstar.model.star import Between
 from tillstar.model.summary import cube, rollup, summarize
-from tillstar.reports import traffic, visuals
+from tillstar.reports import traffic, trends, visuals
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +77,18 @@ def test_the_same_month_of_two_years_stays_apart(star):
     assert trend.collect() == [("2024-01", 30, 11), ("2025-01", 0, 0)]
 
 
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_a_reused_order_id_counts_once_in_a_trailing_period(spark, id_type):
+    days_by_order = {1: [1, 2, 3], 2: [1, 4], 3: [1, 5], 4: [1, 6, 9], 70: [2, 2, 7, 8]}
+    lines = [fact_line(order, date(2024, 1, day)) for order, days in days_by_order.items() for day in days]
+    star = star_of(spark, [*lines, fact_line(2, "2024-01-03", store_id="elsewhere")])
+    sales = trends.trailing_store_sales(star.with_attributes(order_id=F.col("order_id").cast(id_type)), 2, 4)
+    assert rows_of(sales.where("store_id != 'elsewhere'"), "order_date", "orders_4d") == [
+        (date(2024, 1, last), sum(any(last - 4 < day <= last for day in days) for days in days_by_order.values()))
+        for last in range(1, 10)
+    ]
+
+
 def test_tied_peak_windows_are_all_kept(star):
     chain = traffic.peak_windows(star).where("store_id IS NULL")
     assert rows_of(chain, "start_hour", "end_hour", "orders") == [(12, 15, 3), (13, 16, 3)]

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.bit_sets import block_and_bit
 from tillstar.functions.calendar import MONTHS_PER_YEAR, month_index, month_label
 from tillstar.functions.money import money_from_parts, money_parts, or_zero
 from tillstar.functions.ratios import ratio, safe_divide
@@ -16,7 +17,7 @@ from tillstar.model.star import Star
 from tillstar.model.summary import summarize, summarize_levels
 from tillstar.model.tallying import LEVEL
 from tillstar.operators.staging import union_all
-from tillstar.sources.scratch import checkpointed
+from tillstar.sources.scratch import checkpointed, stored
 
 
 def _by_month(star: Star) -> Star:
@@ -151,45 +152,70 @@ def price_and_volume_effects(star: Star) -> DataFrame:
 
 
 def trailing_store_sales(star: Star, short_days: int = 7, long_days: int = 28) -> DataFrame:
-    """For each store and selling day: revenue over two trailing periods, orders and margin over the longer."""
-    lines = star.lines().withColumn("day", F.unix_date("order_date"))
+    """For each store and selling day: revenue over two trailing periods, orders and margin over the longer.
+
+    A period's orders are the sum of its daily counts, less the repeats of the few ids used on several days.
+    """
+    block, bit = block_and_bit(F.col("order_id"), star.fact.schema["order_id"].dataType)
+    lines = star.lines().withColumns({"day": F.unix_date("order_date"), "block": block, "bit": bit})
     parts = {
         f"{amount}_{half}": F.sum(part)
         for amount in ("revenue", "profit")
         for half, part in zip(("high", "low"), money_parts(F.col(amount)))
-    }
-    daily = lines.groupBy("store_id", "day").agg(*[total.alias(name) for name, total in parts.items()])
+    } | {"orders": F.bit_count(F.bit_or("bit"))}
+    blocks = lines.groupBy("store_id", "day", "block").agg(*[total.alias(name) for name, total in parts.items()])
     days = (
-        union_all([daily, _order_count_changes(lines, long_days)])
+        union_all([blocks, _repeat_changes(lines, long_days)])
         .groupBy("store_id", "day")
         .agg(*[F.sum(name).alias(name) for name in (*parts, "change")])
     )
     by_day = Window.partitionBy("store_id").orderBy("day")
 
-    def trailing(amount: str, length: int) -> Column:
-        period = by_day.rangeBetween(1 - length, 0)
-        return money_from_parts(F.sum(f"{amount}_high").over(period), F.sum(f"{amount}_low").over(period))
+    def trailing(column: str, length: int) -> Column:
+        return F.sum(column).over(by_day.rangeBetween(1 - length, 0))
+
+    def trailing_money(amount: str, length: int) -> Column:
+        return money_from_parts(trailing(f"{amount}_high", length), trailing(f"{amount}_low", length))
 
+    long_revenue = trailing_money("revenue", long_days)
     return days.select(
         "store_id",
         F.date_from_unix_date("day").alias("order_date"),
         money_from_parts(F.col("revenue_high"), F.col("revenue_low")).alias("revenue"),
-        trailing("revenue", short_days).alias(f"revenue_{short_days}d"),
-        trailing("revenue", long_days).alias(f"revenue_{long_days}d"),
-        F.sum("change").over(by_day).alias(f"orders_{long_days}d"),
-        safe_divide(trailing("profit", long_days), trailing("revenue", long_days)).alias(f"margin_{long_days}d"),
+        trailing_money("revenue", short_days).alias(f"revenue_{short_days}d"),
+        long_revenue.alias(f"revenue_{long_days}d"),
+        (trailing("orders", long_days) - F.sum(F.zeroifnull("change")).over(by_day)).alias(f"orders_{long_days}d"),
+        safe_divide(trailing_money("profit", long_days), long_revenue).alias(f"margin_{long_days}d"),
     ).where(F.col("revenue").isNotNull())
 
 
-def _order_count_changes(lines: DataFrame, length: int) -> DataFrame:
-    """Steps whose running sum is the number of distinct orders in the trailing ``length`` days.
+def _repeat_changes(lines: DataFrame, length: int) -> DataFrame:
+    """Steps whose running sum is how many orders the daily counts of the trailing ``length`` days count again.
 
-    An order enters on a day with a line, and leaves ``length`` days later or when it enters again.
-    That takes two rows per order and day, instead of one for every day of the period.
+    An id that a store uses again is counted twice from that day until its earlier day leaves the period.
     """
     day = F.col("day")
-    seen_again = F.lead(day).over(Window.partitionBy("store_id", "order_id").orderBy(day))
-    stays = lines.select("store_id", "order_id", day).distinct().withColumn("leaves", F.least(day + length, seen_again))
-    enters = F.struct(day, F.lit(1).alias("change"))
-    leaves = F.struct(F.col("leaves").alias("day"), F.lit(-1).alias("change"))
-    return stays.select("store_id", F.inline(F.array(enters, leaves)))
+    repeats = (
+        _lines_of_reused_ids(lines)
+        .select("store_id", "order_id", day)
+        .distinct()
+        .withColumn("again", F.lead(day).over(Window.partitionBy("store_id", "order_id").orderBy(day)))
+        .where(F.col("again") < day + length)
+    )
+    starts = F.struct(F.col("again").alias("day"), F.lit(1).alias("change"))
+    ends = F.struct((day + length).alias("day"), F.lit(-1).alias("change"))
+    return repeats.select("store_id", F.inline(F.array(starts, ends)))
+
+
+def _lines_of_reused_ids(lines: DataFrame) -> DataFrame:
+    """The lines whose order id occurs on more than one day."""
+    earlier_days = Window.partitionBy("block").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    reused = stored(
+        lines.groupBy("block", "day")
+        .agg(F.bit_or("bit").alias("bits"))
+        .withColumn("bits", F.col("bits").bitwiseAND(F.bit_or("bits").over(earlier_days)))
+        .where(F.col("bits") != 0)
+        .groupBy("block")
+        .agg(F.bit_or("bits").alias("reused"))
+    )
+    return lines.join(reused, "block").where(F.col("bit").bitwiseAND(F.col("reused")) != 0)
