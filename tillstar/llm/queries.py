@@ -3,12 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.decontamination import find_contamination
 from tillstar.llm.frames import whole_text
+from tillstar.llm.jaccard_join import group_near_duplicates
+from tillstar.llm.language_id import fit_language_identifier, identify_languages
+from tillstar.llm.language_model import score_with_language_model, train_language_model
 from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.line_chunks import remove_repeated_chunks
 from tillstar.llm.line_frequency import remove_frequent_lines
-from tillstar.llm.tables import read_corpus_table
+from tillstar.llm.pieces import encode_pieces
+from tillstar.llm.quality_classifier import fit_quality_model, score_quality
+from tillstar.llm.substring_dedup import remove_repeated_substrings
+from tillstar.llm.tables import held_out_of_classifiers, in_fold, quality_examples, read_corpus_table
 from tillstar.llm.text_statistics import with_text_statistics
+from tillstar.llm.word_counts import count_words, score_by_word_counts
 
 _MIN_WORDS = 50
 _MAX_REPEAT_PERCENT = 50
@@ -24,12 +32,64 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, *verdicts, "n_removed_lines", "kept_share")
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by self-attention, both learnt from nine tenths."""
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 10)
+    counts = count_words(docs.where(~held_out))
+    model = train_language_model(docs.where(~held_out), counts)
+    scored = score_by_word_counts(score_with_language_model(docs, model), counts)
+    tokens = ("n_tokens", "n_known", F.lit(counts.n_tokens).cast("long").alias("train_tokens"))
+    scores = ("base_score", "score", "n_subwords", "perplexity")
+    return scored.select("doc_id", held_out.alias("held_out"), *tokens, *scores)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark, and from which items."""
+    marked = find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    items = (F.size("item_ids").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256"))
+    return marked.select("doc_id", "n_words", "n_hit", *items, "contaminated")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    grouped = group_near_duplicates(_documents(spark, data_dir))
+    return grouped.select("doc_id", "n_shingles", "component_id", "group_size")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from the two thirds that are not held out."""
+    docs, held_out = _documents(spark, data_dir), held_out_of_classifiers()
+    identified = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents have."""
+    cleaned = remove_repeated_substrings(_documents(spark, data_dir))
+    digests = (F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from the labels that are not held out."""
+    docs = _documents(spark, data_dir)
+    model = fit_quality_model(quality_examples(docs, read_corpus_table(spark, data_dir, "labels")))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out_of_classifiers().alias("held_out"), "score", "predicted")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and the sentences that show it."""
     scanned = scan_licenses(_documents(spark, data_dir))
     return scanned.select("doc_id", _listed("licenses"), "license_category", _listed("sentence_ids"))
 
 
+def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, checked against the original library and by decoding them again."""
+    return encode_pieces(_documents(spark, data_dir)).select("doc_id", "n_tokens", "token_ids", "parity", "round_trips")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the blocks of lines that occur earlier in the corpus."""
     cleaned = remove_repeated_chunks(_documents(spark, data_dir))
