@@ -60,7 +60,12 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """A tokenizer for text that is normalised and has its dummy prefix."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._byte_pairs())
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+        steps = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
+        unknown = "".join(sorted(set("<>x0123456789ABCDEF") - {piece.text for piece in self.pieces}))
+        if self.is_unigram and self.byte_fallback and unknown:
+            # Any piece beats an unknown character, so text that spells a byte piece has to be broken up there.
+            steps.append(pre_tokenizers.Split(Regex(f"[{unknown}]"), "isolated"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         return tokenizer
 
     def stays_within_words(self) -> bool:

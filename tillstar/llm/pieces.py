@@ -73,7 +73,8 @@ class PieceCodec:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         model = parse_piece_model(content)
         self._normaliser, self._tokenizer = model.normaliser(), model.tokenizer()
-        self._dummy_prefix, self._by_word = model.dummy_prefix, model.stays_within_words()
+        self._dummy_prefix, self._squeeze_spaces = model.dummy_prefix, model.squeeze_spaces
+        self._by_word = model.stays_within_words()
         self._surfaces = pa.array([*model.surfaces(), model.unknown_surface], pa.binary())
         self._original = SentencePieceProcessor(model_proto=content + WITHOUT_NORMALISER) if verify else None
         self._encoded = WordCache(self._encode_words)
@@ -92,6 +93,8 @@ class PieceCodec:
         data, offsets = flat_bytes(self._surfaces.take(numbers))
         bounds = ids.offsets.to_numpy()
         texts = as_binary(data, offsets[bounds - bounds[0]])
+        if self._squeeze_spaces:
+            return pc.replace_substring_regex(texts, "^ +", "", max_replacements=1)
         if not self._dummy_prefix:
             return texts
         return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
