@@ -63,6 +63,11 @@ def staged(frame: DataFrame) -> DataFrame:
         return stored(frame)
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus. Spark would judge it by its compressed size, which proves little."""
+    return table.hint("merge")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -87,7 +92,7 @@ def salted_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, salt], how).drop(salt)
+    return dealt.join(never_broadcast(copied), [*keys, salt], how).drop(salt)
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
@@ -113,7 +118,7 @@ def with_findings(
         table = findings.select(names["digest"], found)
         joined = salted_join(keyed, table, [names["digest"]], findings, [names["id"]], "left")
     else:
-        joined = keyed.join(findings.select(*names.values(), found), list(names.values()), "left")
+        joined = keyed.join(never_broadcast(findings.select(*names.values(), found)), list(names.values()), "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(found, *names.values())
 
 
