@@ -92,11 +92,12 @@ def test_percentiles_do_not_depend_on_the_bands(spark, band_width):
     )
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("last_edges", [20, 1000])
+def test_components_follow_long_chains_and_hubs(spark, last_edges):
     chain, hub = random.Random(3).sample(range(120), 120), range(200, 260)
     edges = [*pairwise(chain), *[(200, spoke) for spoke in hub], (300, 301), (301, 300)]
     groups = defaultdict(set)
-    for node, component in connected_components(frame(spark, edges, "a bigint, b bigint")).collect():
+    for node, component in connected_components(frame(spark, edges, "a bigint, b bigint"), last_edges).collect():
         groups[component].add(node)
     assert sorted(groups.values(), key=min) == [set(chain), set(hub), {300, 301}]
 

@@ -1,42 +1,62 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.sources.scratch import checkpointed
+from tillstar.sources.scratch import stored
+from tillstar.workers import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, last_edges: int = 100_000) -> DataFrame:
     """The ``component`` of each ``node`` of undirected edges between the bigints ``a`` and ``b``.
 
     In each pass every node takes the name of whichever of its neighbours, itself included, has
     the lowest fresh hash. That removes a constant share of the nodes on average, so even a long
-    chain needs only logarithmically many passes, each smaller than the one before.
+    chain needs only logarithmically many passes, each smaller than the one before. Once at most
+    ``last_edges`` remain, one task joins those, which saves the passes that would be nearly empty.
     """
     renamings = []
-    edges = checkpointed(edges.select("a", "b"))
-    for seed in count():
+    edges = stored(edges.select("a", "b"))
+    while edges.count() > last_edges:
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        hash_a, hash_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
+        hash_a, hash_b = (F.xxhash64(end, F.lit(len(renamings))) for end in ("a", "b"))
         lower_end = F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b"))
         lowest = F.min_by(lower_end, F.least(hash_a, hash_b))
-        renaming = checkpointed(ends.groupBy("node").agg(lowest.alias("component")))
+        renaming = stored(ends.groupBy("node").agg(lowest.alias("component")))
         renamings.append(renaming)
-        edges = checkpointed(
+        edges = stored(
             edges.join(renaming.toDF("a", "new_a"), "a")
             .join(renaming.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
         )
-        if edges.isEmpty():
-            break
 
-    components = renamings.pop()
+    components = stored(edges.coalesce(1).mapInArrow(_union_find, "node long, component long"))
     for renaming in reversed(renamings):
         components = renaming.join(components.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            lower, higher = sorted((root(a), root(b)))
+            parents[higher] = lower
+    nodes = list(parents)
+    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
