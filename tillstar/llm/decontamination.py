@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import Words, as_lists, offsets_of, per_worker, ranges, split_words, use_small_batches
 from tillstar.llm.expressions import ascii_lower, let, merged, span, spans_or_none, total_length, words_of
-from tillstar.llm.frames import KEY, key_columns, row_count, salted_join, staged, whole_text, with_findings
+from tillstar.llm.frames import KEY, compacted, key_columns, row_count, salted_join, whole_text, with_findings
 
 # After lower-casing, a word is a run of ASCII digits, ASCII letters and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -52,14 +52,14 @@ def find_contamination(
     if not 0 < containment <= 1:
         raise ValueError("The containment must be above 0 and at most 1.")
     share = Fraction(containment).limit_denominator(10**6)
-    items = staged(_item_windows(benchmark, window_words))
+    items = compacted(_item_windows(benchmark, window_words))
     windows = items.select("window", "size").distinct()
-    scanned = staged(_scan(docs, items, shingle_words, share, filter_bits).dropDuplicates(KEY))
+    scanned = compacted(_scan(docs, items, shingle_words, share, filter_bits).dropDuplicates(KEY))
 
     spans = scanned.select(*KEY, F.inline("spans"))
-    phrases = staged(spans.groupBy("phrase", "size").agg(row_count()))
+    phrases = compacted(spans.groupBy("phrase", "size").agg(row_count()))
     leaks = _containing(phrases, windows, shingle_words, share).join(items, "window").select("phrase", "item_id")
-    hits = salted_join(spans, staged(leaks.distinct()), ["phrase"], phrases, [*KEY, "start"])
+    hits = salted_join(spans, compacted(leaks.distinct()), ["phrase"], phrases, [*KEY, "start"])
     hits = hits.groupBy(*KEY).agg(
         F.collect_set(span(F.col("start"), F.col("start") + F.col("size"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

@@ -63,6 +63,11 @@ def staged(frame: DataFrame) -> DataFrame:
         return stored(frame)
 
 
+def compacted(frame: DataFrame) -> DataFrame:
+    """:func:`staged` for a table far smaller than the corpus: one file per core, not one per shuffle partition."""
+    return staged(frame.repartition(frame.sparkSession.sparkContext.defaultParallelism))
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """A join side that grows with the corpus. Spark would judge it by its compressed size, which proves little."""
     return table.hint("merge")

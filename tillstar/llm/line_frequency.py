@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.expressions import lines_of, span, spans_or_none, without_lines
-from tillstar.llm.frames import KEY, key_columns, row_count, salted_join, staged, with_findings
+from tillstar.llm.frames import KEY, compacted, key_columns, row_count, salted_join, staged, with_findings
 
 
 def remove_frequent_lines(
@@ -27,7 +27,7 @@ def remove_frequent_lines(
     odd rows see :mod:`tillstar.llm`.
     """
     documents = staged(_hashed_lines(docs, host).dropDuplicates(KEY))
-    frequent = staged(_frequent_lines(documents, max_documents, max_share))
+    frequent = compacted(_frequent_lines(documents, max_documents, max_share))
     lines = documents.select(*KEY, "host", F.inline("lines"))
     judged = salted_join(lines, frequent, ["host", "hash"], frequent, KEY, "left")
 

@@ -34,9 +34,9 @@ from tillstar.llm.batches import (
 )
 from tillstar.llm.expressions import between_spans, let, merged, span, spans_or_none, total_length
 from tillstar.llm.frames import (
+    compacted,
     distinct_texts,
     document_id,
-    salted_join,
     shuffle_partitions,
     staged,
     text_bytes,
@@ -92,7 +92,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, crowd: int
             "kept_text": F.make_valid_utf8(kept),
         }
 
-    return with_findings(docs, staged(findings), results)
+    return with_findings(docs, compacted(findings), results)
 
 
 def _bytes_in(data: Column, spans: Column) -> Column:
@@ -168,9 +168,10 @@ def _matches(passages: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
     while True:
         n_shards = max(shuffle_partitions(passages.sparkSession), passages.count() // _PASSAGES_PER_SHARD)
         holders = passages.groupBy("anchor").agg(F.countDistinct("id").alias("n_rows"))
-        crowded = staged(holders.where(F.col("n_rows") > crowd))
+        crowded = compacted(holders.where(F.col("n_rows") > crowd))
         salt = F.pmod(F.xxhash64("id", F.lit(len(found))), F.ceil(F.col("n_rows") / crowd))
-        dealt = salted_join(passages, crowded, ["anchor"], crowded, ["id"], "left").select(
+        # Spark broadcasts this list while its size allows, and beyond that splits the partitions of its keys.
+        dealt = passages.join(crowded, "anchor", "left").select(
             *passages.columns,
             salt.isNotNull().alias("split"),
             F.pmod(F.xxhash64("anchor", salt), F.lit(n_shards)).alias("shard"),

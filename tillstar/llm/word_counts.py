@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import as_lists, offsets_of, per_worker, run_sums, split_words, use_small_batches
-from tillstar.llm.frames import KEY, key_columns, staged, whole_text, with_findings
+from tillstar.llm.frames import KEY, key_columns, never_broadcast, staged, whole_text, with_findings
 
 END = b""
 
@@ -74,7 +74,7 @@ def score_by_word_counts(
     texts = docs.select(*key_columns(), whole_text().cast("binary").alias("text"))
     partial = texts.mapInArrow(look_up, "id long, digest long, n_words long, gain double, rare array<binary>")
     partial = staged(partial.dropDuplicates(KEY))
-    rare = partial.select(*KEY, F.explode("rare").alias("word")).join(counts.table, "word")
+    rare = partial.select(*KEY, F.explode("rare").alias("word")).join(never_broadcast(counts.table), "word")
     rare = rare.groupBy(*KEY).agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain")
     )
@@ -91,7 +91,7 @@ def score_by_word_counts(
             "base_score": (found["n_words"] + 1) * unknown + found["gain"] + found["rare_gain"] + end_gain,
         }
 
-    return with_findings(docs, staged(findings), results)
+    return with_findings(docs, findings, results)
 
 
 def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
