@@ -170,7 +170,7 @@ def _containing(phrases: DataFrame, windows: DataFrame, shingle_words: int, shar
         return F.size(F.filter(wanted, is_missing))
 
     probes = phrases.select("phrase", "size", F.posexplode(shingles_of("phrase")).alias("found_at", "shingle"))
-    frequencies = staged(probes.groupBy("size", "shingle").agg(row_count()))
+    frequencies = compacted(probes.groupBy("size", "shingle").agg(row_count()))
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("n_rows"), "shingle", "at")
     prefixes = (
         windows.select("window", "size", F.posexplode(shingles_of("window")).alias("at", "shingle"))
