@@ -116,11 +116,13 @@ def _shingle_bits(items: DataFrame, shingle_words: int, filter_bits: int) -> np.
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, _ = split_words(batch["window"], in_word=_IN_WORD).shingles(shingle_words)
-            cell, bit = _bit_of(hashes, n_cells)
-            yield pa.record_batch({"cell": cell, "bit": bit.view(np.int64)})
+            lengths = np.minimum(batch["size"].to_numpy(), shingle_words)
+            for length in np.unique(lengths):
+                words = split_words(batch["window"].filter(lengths == length), in_word=_IN_WORD)
+                cell, bit = _bit_of(words.shingles(length)[0], n_cells)
+                yield pa.record_batch({"cell": cell, "bit": bit.view(np.int64)})
 
-    bits = items.select("window").mapInArrow(set_bits, "cell long, bit long")
+    bits = items.select("window", "size").mapInArrow(set_bits, "cell long, bit long")
     filled = bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
     cells = np.zeros(n_cells, np.uint64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
