@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.expressions import let, lines_in, lines_of, merged, span, spans_or_none, total_length, without_lines
-from tillstar.llm.frames import KEY, key_columns, row_count, salted_join, staged, with_findings
+from tillstar.llm.frames import KEY, compacted, key_columns, row_count, salted_join, staged, with_findings
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2, min_bytes: int = 50) -> DataFrame:
@@ -24,14 +24,14 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2,
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("A chunk has two lines or more, and the rolling hash covers 1 to 64.")
     chunks = _chunks(docs, min_lines, window, min_bytes)
-    repeated = staged(chunks.groupBy("hash").agg(row_count()).where("n_rows > 1"))
+    repeated = compacted(chunks.groupBy("hash").agg(row_count()).where("n_rows > 1"))
     spread_by = [*KEY, "lines"]
     suspects = staged(salted_join(chunks, repeated.select("hash"), ["hash"], repeated, spread_by))
 
     place = F.struct(*spread_by)
     firsts = staged(suspects.groupBy("hash", "body").agg(F.min(place).alias("first"), row_count()))
     later = salted_join(suspects, firsts, ["hash", "body"], firsts, spread_by).where(place != F.col("first"))
-    findings = staged(later.groupBy(*KEY).agg(F.collect_set("lines").alias("chunks")))
+    findings = compacted(later.groupBy(*KEY).agg(F.collect_set("lines").alias("chunks")))
 
     def results(found: Column) -> dict[str, Column]:
         chunks = spans_or_none(found["chunks"])
