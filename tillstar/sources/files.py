@@ -1,5 +1,7 @@
 """Folders of delivered files, and archives that keep such files as table rows."""
 
+import json
+import re
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote, unquote, urlsplit
@@ -10,12 +12,15 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.sources.filesystem import SharedPath, literally
+from tillstar.sources.filesystem import SharedPath, literally, scanned_uris
 from tillstar.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# File systems allow a name 255 bytes.
+_MAX_NAME_PART = 200
+_CONTINUED = "+/"
 
 
 def require_path(spark: SparkSession, path: str) -> None:
@@ -33,46 +38,55 @@ def relative_name(spark: SparkSession, folder: str, file_uri: Column) -> Column:
     return F.when(path.startswith(prefix), below).otherwise(F.substring_index(path, "/", -1))
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(literally(folder), recursiveFileLookup=True)
-
-
 def _named_bytes(scan: DataFrame, folder: str) -> DataFrame:
     name = relative_name(scan.sparkSession, folder, F.col("_metadata.file_path"))
-    return scan.select(name, "length", "content").toDF("source_file", "file_size", "file_bytes")
-
+    return scan.select(name, "content").toDF("source_file", "file_bytes")
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``source_file`` of every file under a folder."""
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(_scan(spark, folder).inputFiles(), pa.string())}))
-    return uris.select(relative_name(spark, folder, F.col("uri")).alias("source_file"))
 
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no bytes, which Spark's scans pass over but a sender still has to hear about."""
-    scanned = _named_bytes(_scan(spark, folder), folder).select("source_file")
-    passed_over = list_files(spark, folder).join(scanned, "source_file", "left_anti")
-    return passed_over.withColumns({"file_size": F.lit(0), "file_bytes": F.lit(b"")})
+def listed_files(scan: DataFrame, folder: str) -> DataFrame:
+    """The ``source_file`` of every file in a scan's own listing. That includes empty files, which give no rows."""
+    return scanned_uris(scan).select(relative_name(scan.sparkSession, folder, F.col("uri")).alias("source_file"))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file``, ``file_size`` and ``file_bytes`` of one file, or of every file under a folder."""
+    """``source_file`` and ``file_bytes`` of one file, or of every file under a folder, which is listed once."""
     require_path(spark, folder)
-    return _named_bytes(_scan(spark, folder), folder).unionByName(empty_files(spark, folder))
+    scan = spark.read.format("binaryFile").load(literally(folder), recursiveFileLookup=True)
+    filled = _named_bytes(scan, folder)
+    empty = listed_files(scan, folder).join(filled.select("source_file"), "source_file", "left_anti")
+    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that arrive under a folder, without the :func:`empty_files`."""
+    """A stream of the files that arrive under a folder, without the empty ones; see :func:`files_of_batch`."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     arrivals = reader.load(literally(folder), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return _named_bytes(arrivals, folder)
 
 
+def files_of_batch(spark: SparkSession, folder: str, checkpoint: str, batch_id: int) -> DataFrame:
+    """The ``source_file`` of every file in one batch of :func:`watch_files`, empty ones included.
+
+    The stream's checkpoint records them, so the folder is not listed again.
+    """
+
+    def last_entry(batch: int) -> int:
+        offsets = SharedPath(spark, f"{checkpoint}/offsets/{batch}")
+        return json.loads(offsets.read_text().splitlines()[-1])["logOffset"] if batch >= 0 else -1
+
+    entries = range(last_entry(batch_id - 1) + 1, last_entry(batch_id) + 1)
+    logs = [f"{checkpoint}/sources/0/{entry}{ending}" for entry in entries for ending in ("", ".compact")]
+    logs = [literally(log) for log in logs if SharedPath(spark, log).exists()]
+    files = spark.read.json(logs, "path string, batchId bigint").where(F.col("batchId") >= entries.start)
+    return files.select(relative_name(spark, folder, F.col("path")).alias("source_file")).distinct()
+
+
 def restore_files(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:
     """Write each archived ``file_bytes`` back as a file, from the executors.
 
     Characters that a file name cannot hold, or that would hide the file from Spark, are
-    percent-encoded. :func:`archived_name` undoes that.
+    percent-encoded, and a name that gets too long runs on through folders. :func:`archived_name`
+    undoes both.
     """
     target = SharedPath(archive.sparkSession, folder)
     target.make_folder()
@@ -83,17 +97,21 @@ def restore_files(archive: DataFrame, folder: str, subfolder: Column | None = No
 
 def archived_name(source_file: Column) -> Column:
     """The name under which a restored file is archived."""
-    return F.url_decode(F.substring_index(source_file, "/", -1))
+    return F.url_decode(F.substring_index(F.replace(source_file, F.lit(_CONTINUED)), "/", -1))
+
+
+def _restored_path(source_file: str) -> str:
+    name = quote(source_file, safe="")
+    parts = (name[at : at + _MAX_NAME_PART] for at in range(0, len(name), _MAX_NAME_PART))
+    return _CONTINUED.join(re.sub(r"\A[_.]|_\Z", lambda hiding: f"%{ord(hiding[0]):02X}", part) for part in parts)
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = pyarrow.fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
     for batch in batches:
         for subfolder, source_file, content in zip(*batch.columns):
-            folder = f"{root}/{subfolder.as_py()}".rstrip("/")
-            name = quote(source_file.as_py(), safe="")
-            if name.startswith(("_", ".")):
-                name = f"%{ord(name[0]):02X}{name[1:]}"
+            base = f"{root}/{subfolder.as_py()}".rstrip("/")
+            folder, _, name = f"{base}/{_restored_path(source_file.as_py())}".rpartition("/")
             # A lost task must not leave half a file under the real name.
             pending = f"{folder}/.{uuid4().hex}"
             filesystem.create_dir(folder)

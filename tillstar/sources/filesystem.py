@@ -7,7 +7,7 @@ import re
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literally(path: str) -> str:
@@ -15,6 +15,14 @@ def literally(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
 
 
+def scanned_uris(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan. The list stays in the JVM, which holds it anyway."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    texts = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(texts.toDF(), spark).toDF("uri")
+
+
 class SharedPath:
     """A file or folder on any storage that the cluster can reach."""
 
@@ -54,7 +62,19 @@ class SharedPath:
 
     def create_with_text(self, text: str) -> None:
         """Make a new file that appears whole or not at all."""
+        self._pending(text).move_to(self)
+
+    def update_text(self, text: str) -> None:
+        """Give a file new content, in one step wherever the storage can rename in one."""
+        pending, hadoop = self._pending(text), self._spark._jvm.org.apache.hadoop.fs
+        if not self._filesystem.rename(pending._path, self._path):
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._path.toUri(), self._filesystem.getConf())
+            context.rename(pending._path, self._path, options)
+
+    def _pending(self, text: str) -> "SharedPath":
         pending = SharedPath(self._spark, f"{self}.{uuid4().hex}.pending")
         with closing(self._filesystem.create(pending._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        pending.move_to(self)
+        return pending

@@ -1,7 +1,7 @@
 """The sales sheet of many workbooks as one raw table.
 
-A workbook is a zip file, so a scan cannot split it. Small ones are decoded where they are read. A
-large one is sent to several tasks, each of which parses only its own piece of the sheet.
+A workbook is a zip file, so a scan cannot split it. Each is decoded by the task that reads it, a few
+rows at a time. The format allows a sheet 1,048,576 rows, which bounds that task.
 """
 
 from collections.abc import Collection
@@ -23,10 +23,6 @@ from tillstar.schema import CELL_COLUMNS, DEFAULT_SHEET, ROW_LOCATOR, SHEET_HEAD
 from tillstar.sources.scratch import stored
 from tillstar.sources.xlsx import DECODED, decode_workbooks
 
-# About 3,000 rows. Every piece unzips the whole sheet, so more than a few dozen would gain nothing.
-FILE_BYTES_PER_PIECE = 2**18
-_MAX_PIECES = 32
-
 _FIRST_DATA_ROW = 2
 _TYPED_COLUMNS = ("order_date", "order_time")
 _MILLIS_PER_DAY = 1_000 * SECONDS_PER_DAY
@@ -75,24 +71,13 @@ def scan_sheets(files: DataFrame, sheet_name: str = DEFAULT_SHEET, null_values:
 
 
 def _decode(files: DataFrame, sheet_name: str, with_rows: bool) -> DataFrame:
-    # A folder scan knows each ``file_size``, and then opens a file only for the branch that needs it.
-    size = F.col("file_size") if "file_size" in files.columns else F.length("file_bytes")
-    pieces = F.least(F.floor(size / FILE_BYTES_PER_PIECE) + 1, F.lit(_MAX_PIECES))
-    columns = ["source_file", "file_bytes", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")]
-    small, large = (
-        files.where(of_size).select(*columns, pieces.alias("pieces"))
-        for of_size in (size < FILE_BYTES_PER_PIECE, size >= FILE_BYTES_PER_PIECE)
-    )
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    work = large.repartition(cores).unionByName(small)
-    return work.mapInArrow(partial(decode_workbooks, sheet_name, with_rows), from_arrow_schema(DECODED))
+    decode = partial(decode_workbooks, sheet_name, with_rows)
+    return files.select("source_file", "file_bytes").mapInArrow(decode, from_arrow_schema(DECODED))
 
 
 def _judge_sheets(closing_rows: DataFrame) -> DataFrame:
-    sheets = closing_rows.groupBy("source_file").agg(
-        *[F.max(column).alias(column) for column in ("problem", "last_row", "counts_from_1904")],
-        F.transform(F.min_by("cells", "piece"), trim_text).alias("found"),
-    )
+    headings = F.transform("cells", trim_text).alias("found")
+    sheets = closing_rows.select("source_file", "problem", "last_row", "counts_from_1904", headings)
     required, found = F.lit(list(SHEET_HEADINGS)), F.col("found")
     repeats = F.filter(found, lambda heading, index: F.array_position(found, heading) <= index)
     doubled, missing, status = F.col("doubled"), F.col("missing"), F.col("status")

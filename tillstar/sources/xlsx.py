@@ -21,7 +21,7 @@ from tillstar.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 # One row per stored sheet row below the headings, which also stands for the absent rows after ``previous_row``.
-# Then one closing row per piece of a file: no source_row, the headings as cells, and the last four fields.
+# Then one closing row per file: no source_row, the headings as cells, and the last three fields.
 DECODED = pa.schema(
     {
         "source_file": pa.string(),
@@ -29,7 +29,6 @@ DECODED = pa.schema(
         "previous_row": pa.int64(),
         "cells": pa.list_(pa.string()),
         "kinds": pa.list_(pa.string()),
-        "piece": pa.int64(),
         "problem": pa.string(),
         "last_row": pa.int64(),
         "counts_from_1904": pa.bool_(),
@@ -37,11 +36,8 @@ DECODED = pa.schema(
 )
 
 _ROWS_PER_BATCH = 5_000
-_XML_BYTES_PER_CHUNK = 2**16
+_XML_BYTES_AT_ONCE = 2**16
 _MAX_SHEET_ROWS, _MAX_SHEET_COLUMNS = 1_048_576, 16_384
-_THROUGH_LAST_ROW = re.compile(rb".*</(?:[\w.-]+:)?row\s*>", re.DOTALL)
-_ROW_START = re.compile(rb"""<(?:[\w.-]+:)?row(?=[\s/>])(?:[^>]*?\sr\s*=\s*["'](\d+))?""")
-_LAST_ROW_START = re.compile(rb".*" + _ROW_START.pattern, re.DOTALL)
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -62,7 +58,7 @@ _BUILT_IN_FORMATS = {
 
 
 def decode_workbooks(sheet_name: str, with_rows: bool, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (name, bytes, piece, pieces) into :data:`DECODED` rows, a few thousand at a time."""
+    """Turn batches of (name, bytes) into :data:`DECODED` rows, a few thousand at a time."""
     rows = (
         row
         for batch in files
@@ -74,13 +70,13 @@ def decode_workbooks(sheet_name: str, with_rows: bool, files: Iterator[pa.Record
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(DECODED)))
 
 
-def _decode(sheet_name: str, name: str, content: bytes, piece: int, pieces: int) -> Iterator[dict]:
-    closing = {"source_file": name, "cells": [], "piece": piece, "last_row": 1}
+def _decode(sheet_name: str, name: str, content: bytes) -> Iterator[dict]:
+    closing = {"source_file": name, "cells": [], "last_row": 1}
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
             if any(part.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) for part in package.infolist()):
                 raise zipfile.BadZipFile("no workbook is compressed this way")
-            if piece == 0 and package.testzip():
+            if package.testzip():
                 raise zipfile.BadZipFile("checksum mismatch")
             book_part = _relations(package, "")["officeDocument"]
             book, parts = ElementTree.fromstring(package.read(book_part)), _relations(package, book_part)
@@ -92,7 +88,7 @@ def _decode(sheet_name: str, name: str, content: bytes, piece: int, pieces: int)
             closing["counts_from_1904"] = settings is not None and settings.get("date1904") in ("1", "true")
 
             reader = _CellReader(package, parts)
-            for previous, number, row in _sheet_rows(package, parts[sheets[sheet_name]], piece, pieces):
+            for previous, number, row in _sheet_rows(package, parts[sheets[sheet_name]]):
                 texts, kinds = reader.values(row)
                 if texts:
                     closing["last_row"] = number
@@ -121,54 +117,29 @@ def _relations(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _chunks_of_rows(package: zipfile.ZipFile, sheet: str) -> Iterator[tuple[bytes, bool]]:
-    """The sheet's XML in chunks that end with a row, and whether a chunk is the last, which holds the rest."""
-    pending, may_cut = bytearray(), True
-    with package.open(sheet) as stream:
-        while block := stream.read(_XML_BYTES_PER_CHUNK):
-            # Inside a comment or CDATA, a closing tag would end no row.
-            may_cut = may_cut and b"<!" not in pending[-1:] + block
-            if may_cut and (rows := _THROUGH_LAST_ROW.match(block)):
-                yield bytes(pending) + rows[0], False
-                pending = bytearray(block[rows.end() :])
-            else:
-                pending += block
-    yield bytes(pending), True
-
-
-def _sheet_rows(package: zipfile.ZipFile, sheet: str, piece: int, pieces: int) -> Iterator[tuple[int, int, Element]]:
-    """The previous row number, own number and element of the heading row and of one piece's rows.
-
-    The pieces take turns at the chunks. Every piece has to unzip them all, but parsing costs far
-    more. The first and the last chunk are parsed by all, since they open and close the document.
-    """
-    tree = ElementTree.TreeBuilder()
-    document, parser, number = tree.start("document", {}), ElementTree.XMLParser(target=tree), 0
-    for index, (chunk, is_last) in enumerate(_chunks_of_rows(package, sheet)):
-        is_own = index % pieces == piece
-        if not (is_own or index == 0 or is_last):
-            number = _last_row_number(chunk, number)
-            continue
-        parser.feed(chunk)
-        parser.flush()
-        for rows in document.iterfind("{*}worksheet/{*}sheetData"):
-            for row in rows:
-                previous, number = number, int(row.get("r", number + 1))
-                if not previous < number <= _MAX_SHEET_ROWS:
-                    raise ValueError(f"row {number} is out of place")
-                if is_own or number == 1:
-                    yield previous, number, row
-            rows.clear()
-    parser.close()
+def _sheet_rows(package: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, int, Element]]:
+    """The previous row number, own number and element of each stored row. Rows need not state their number."""
+    number = 0
+    for row in _row_elements(package, sheet):
+        previous, number = number, int(row.get("r", number + 1))
+        if not previous < number <= _MAX_SHEET_ROWS:
+            raise ValueError(f"row {number} is out of place")
+        yield previous, number, row
 
 
-def _last_row_number(chunk: bytes, number: int) -> int:
-    """The number of the last row in a chunk that follows row ``number``. Rows need not state theirs."""
-    if (last := _LAST_ROW_START.match(chunk)) and last[1]:
-        return int(last[1])
-    for stated in _ROW_START.findall(chunk):
-        number = int(stated or number + 1)
-    return number
+def _row_elements(package: zipfile.ZipFile, sheet: str) -> Iterator[Element]:
+    """The rows of a sheet as it is unzipped, each forgotten once it is handed over."""
+    tree = ElementTree.TreeBuilder()
+    document, parser = tree.start("document", {}), ElementTree.XMLParser(target=tree)
+    with package.open(sheet) as stream:
+        while block := stream.read(_XML_BYTES_AT_ONCE):
+            parser.feed(block)
+            for rows in document.iterfind("{*}worksheet/{*}sheetData"):
+                # The last row may still be open.
+                yield from rows[:-1]
+                del rows[:-1]
+    parser.close()
+    yield from document.iterfind("{*}worksheet/{*}sheetData/*")
 
 
 class _CellReader:
