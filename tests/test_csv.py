@@ -14,9 +14,11 @@ import pytest
 from tests.support import assert_same_rows, fact_line, frame, rows_of
 from tests.workbook_files import write_files
 from tillstar import schema
+from tillstar.errors import ValidationError
 from tillstar.sources import queries
 from tillstar.sources.csv_export import read_csv, write_csv
 from tillstar.sources.csv_records import read_records
+from tillstar.sources.csv_tables import read_checked_csv
 from tillstar.sources.fact_csv import load_fact_files
 
 FACT_HEADINGS = (
@@ -46,7 +48,13 @@ def test_only_commas_quotes_and_line_breaks_are_quoted(spark, output):
 
 @pytest.mark.parametrize(
     ("old", "new"),
-    [("Cost,Profit", "Profit,Cost"), ("2024-01-06", "2024-02-30"), (",10.00,", ",,"), (",New", ",New,surplus")],
+    [
+        ("Cost,Profit", "Profit,Cost"),
+        ("2024-01-06", "2024-02-30"),
+        (",10.00,", ",,"),
+        ("10.00", '"10,50"'),
+        (",New", ",New,surplus"),
+    ],
 )
 def test_reading_an_export_fails_on_any_damage(spark, tmp_path, old, new):
     folder = write_files(tmp_path, {"a.csv": f"{FACT_HEADINGS}\n{RECORD}\n".replace(old, new).encode()})
@@ -60,7 +68,30 @@ def test_records_with_line_breaks_are_found_across_file_splits(spark, tmp_path,
     fields = ["plain", '"a,b"', '"x\ny"', '""""', '"\n\n""\r\n"', '"' + "long\n" * 100 + '"']
     records = [",".join([str(number), *chance.choices(fields, [9, 3, 3, 3, 3, 1], k=2)]) for number in range(60)]
     folder = write_files(tmp_path, {"a.csv": "\r\n\n".join(records).encode("utf-8-sig")})
-    assert [row.record for row in read_records(spark, folder).orderBy("position").collect()] == records
+    assert sorted(row.record for row in read_records(spark, folder).records.collect()) == sorted(records)
+
+
+def test_one_large_file_without_line_breaks_is_read_by_many_tasks_and_not_shuffled(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 4000})
+    path = write_files(tmp_path, {"FactSales.csv": "\n".join([FACT_HEADINGS, *[RECORD] * 400]).encode()})
+    records = read_records(spark, path).records
+    assert records.rdd.getNumPartitions() > 4
+    assert "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
+    assert read_checked_csv(spark, path, schema.FACT_SALES).count() == 400
+
+
+def test_the_checked_reader_names_each_malformed_file(spark, tmp_path):
+    damage = {
+        "comma": ("10.00", '"10,50"', "empty or invalid Revenue"),
+        "decimals": ("10.00", "10.009", "empty or invalid Revenue"),
+        "no order": ("1,2024", ",2024", "empty or invalid OrderID"),
+        "no store": ("STR_002", "", "empty or invalid StoreID"),
+        "quote": ("New", '"New', "unclosed or misplaced quote"),
+    }
+    files = {name: [FACT_HEADINGS, RECORD.replace(old, new), RECORD] for name, (old, new, _) in damage.items()}
+    folder = write_files(tmp_path, {name: "\n".join(lines).encode() for name, lines in files.items()})
+    with pytest.raises(ValidationError, match="; ".join(f"{name}: {reason}" for name, (*_, reason) in damage.items())):
+        read_checked_csv(spark, folder, schema.with_text_order_ids(schema.FACT_SALES))
 
 
 def test_one_bad_record_rejects_its_file_with_a_reason(spark, tmp_path, output):

@@ -1,6 +1,7 @@
 """The reporting run: from the exported CSV tables to the tables behind the four pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstar import schema
 from tillstar.concurrency import map_concurrently
@@ -9,10 +10,9 @@ from tillstar.model.integrity import check_integrity
 from tillstar.model.star import DATE_TABLE, FACT_TABLE, LOCATION_TABLE, Filters, Star
 from tillstar.operators.joins import require_unique_keys
 from tillstar.reports import pages
-from tillstar.sources.csv_export import read_csv
+from tillstar.sources.csv_tables import read_checked_csv
 from tillstar.sources.filesystem import SharedPath
 from tillstar.sources.publication import Publication, Version
-from tillstar.sources.scratch import stored
 
 PAGES = {
     "PerformanceSummary": pages.performance_summary,
@@ -22,7 +22,7 @@ PAGES = {
     "Cards": pages.all_cards,
 }
 
-_LOOSE_FILE_SCHEMAS = {
+EXPORT_SCHEMAS = {
     FACT_TABLE: schema.with_text_order_ids(schema.FACT_SALES),
     STORE.table: schema.DIM_STORE,
     PRODUCT.table: schema.DIM_PRODUCT,
@@ -32,20 +32,21 @@ _LOOSE_FILE_SCHEMAS = {
 
 
 def load_star_csv(spark: SparkSession, csv_folder: str) -> Star:
-    """Parse a CSV star once and in full, failing on any malformed record.
+    """Parse a CSV star once and in full. Any malformed record raises, naming its file.
 
     The folder is either a published export or holds loose files named ``FactSales.csv`` and so on.
     """
     version = Publication(spark, csv_folder).latest()
     if version.number:
-        tables = Star.from_version(version).tables()
+        names = [name for name in EXPORT_SCHEMAS if name != LOCATION_TABLE or name in version.tables]
+        sources = {name: (*version.folders(name), StructType.fromJson(version.tables[name].schema)) for name in names}
     else:
-        paths = {name: f"{csv_folder}/{name}.csv" for name in _LOOSE_FILE_SCHEMAS}
+        paths = {name: f"{csv_folder}/{name}.csv" for name in EXPORT_SCHEMAS}
         present = [name for name, path in paths.items() if SharedPath(spark, path).exists()]
         if missing := [path for name, path in paths.items() if name not in (*present, LOCATION_TABLE)]:
             raise FileNotFoundError(f"No published export and no {', '.join(missing)}")
-        tables = {name: read_csv(spark, paths[name], _LOOSE_FILE_SCHEMAS[name]) for name in present}
-    return Star.from_tables(map_concurrently(spark, stored, tables))
+        sources = {name: (paths[name], EXPORT_SCHEMAS[name]) for name in present}
+    return Star.from_tables(map_concurrently(spark, lambda source: read_checked_csv(spark, *source), sources))
 
 
 def refresh_dashboard(

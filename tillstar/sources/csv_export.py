@@ -4,18 +4,31 @@ UTF-8 with a byte order mark and headings in every file, LF record ends, two-pla
 quotes only around a field that holds a comma, a quote or a line break.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstar.schema import EXPORT_HEADINGS, TEXT
+from tillstar.functions.dates import YEAR
+from tillstar.functions.text import fits
+from tillstar.schema import DATE, EXPORT_HEADINGS, MONEY, TEXT, WHOLE
 from tillstar.sources.filesystem import literally
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# In these an empty field stands for null. In any other text column it is the empty text.
+NULLABLE_COLUMNS = ("province", "region")
 
 # A file with quoted line breaks is read by one task, so no file may grow without bound.
 _RECORDS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
+# How the export writes each type. Spark's casts alone would also take padding, signs and exponents.
+_WRITTEN_AS = {WHOLE: r"-?[0-9]+", MONEY: r"-?[0-9]+(?:\.[0-9]{1,2})?", DATE: rf"{YEAR}-[0-9]{{2}}-[0-9]{{2}}"}
+
+
+def heading_record(columns: Iterable[str]) -> str:
+    """The first record of every file of a table with these columns."""
+    return ",".join(EXPORT_HEADINGS[column] for column in columns)
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
@@ -34,14 +47,27 @@ def write_csv(table: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
-    """Read an exported table. Wrong headings, a malformed record or an empty number or date fail the job."""
-    declared = StructType([StructField(EXPORT_HEADINGS[field.name], field.dataType) for field in schema])
+    """Read back what :func:`write_csv` wrote, in one pass. Wrong headings or a malformed value fail the job.
+
+    Files that have been in other hands belong to :mod:`tillstar.sources.csv_tables`, which also checks
+    their quoting and splits large ones.
+    """
+    as_text = StructType([StructField(EXPORT_HEADINGS[name], TEXT) for name in schema.fieldNames()])
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    records = reader.csv([literally(path) for path in ([paths] if isinstance(paths, str) else paths)], declared)
-    return records.select([_never_null(field) for field in schema])
+    records = reader.csv([literally(path) for path in ([paths] if isinstance(paths, str) else paths)], as_text)
+    return records.toDF(*schema.fieldNames()).select([_as_written(field).alias(field.name) for field in schema])
+
+
+def typed_field(field: StructField) -> Column:
+    """The value of the text column of that name, or null if the export would not have written it so."""
+    text = F.col(field.name)
+    if field.dataType != TEXT:
+        return F.when(fits(text, _WRITTEN_AS[field.dataType]), text.try_cast(field.dataType))
+    return F.nullif(text, F.lit("")) if field.name in NULLABLE_COLUMNS else text
 
 
-def _never_null(field: StructField) -> Column:
-    heading = EXPORT_HEADINGS[field.name]
-    if_empty = F.lit("") if field.dataType == TEXT else F.raise_error(f"Malformed record: {heading} is empty")
-    return F.coalesce(heading, if_empty).alias(field.name)
+def _as_written(field: StructField) -> Column:
+    if field.name in NULLABLE_COLUMNS:
+        return typed_field(field)
+    malformed = F.raise_error(f"Malformed record: {EXPORT_HEADINGS[field.name]} is empty or invalid")
+    return F.coalesce(typed_field(field), F.lit("") if field.dataType == TEXT else malformed)

@@ -5,67 +5,98 @@ damage silently. Here files are read as plain lines, which split freely. A line
 of quotes opens or closes a multi-line record, so counting such lines tells where records end.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import fits
-from tillstar.sources.files import relative_name
+from tillstar.sources.files import listed_files, relative_name
 from tillstar.sources.filesystem import literally
+from tillstar.sources.scratch import stored
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_SPLIT = ["source_file", "split"]
+
+
+@dataclass(frozen=True)
+class CsvText:
+    """Each ``record`` with its ``source_file``, and each file with its ``opening``.
+
+    That is the :func:`opening_of` its first line that is not blank, or null if it has none.
+    """
 
+    records: DataFrame
+    files: DataFrame
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_records(spark: SparkSession, folder: str) -> CsvText:
     """The text of every record under a folder, without byte order marks, line ends or blank lines.
 
-    ``position`` orders the records of a ``source_file``, and is 1 on its first line. A quote that
-    is never closed ends the file: its line is returned as a malformed last record.
+    A first pass counts the quotes in each split of each file. Only the splits that hold part of a
+    multi-line record are then shuffled; the lines of all others are records as they stand. A quote
+    that is never closed ends the file: its line is returned as a malformed last record.
     """
-    text = F.col("value")
+    scan, text = spark.read.text(literally(folder), lineSep="\n", recursiveFileLookup=True), F.col("value")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    lines = spark.read.text(literally(folder), lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        (quotes % 2).alias("toggles"),
-        text,
-    )
+    split, toggles = F.col("_metadata.file_block_start").alias("split"), (quotes % 2).alias("toggles")
+    lines = scan.select(F.col("_metadata.file_path").alias("source_file"), split, toggles, text)
+    is_filled, name = ~text.isin("", "\r"), relative_name(spark, folder, F.col("source_file")).alias("source_file")
+
+    found = Observation()
+    splits = stored(_survey_splits(lines, is_filled).observe(found, F.count_if("tangled").alias("tangled")))
+    if found.get["tangled"]:
+        tangled = stored(splits.where("tangled").select(*_SPLIT, "earlier_toggles", "file_toggles"))
+        plain = lines.join(tangled, _SPLIT, "left_anti").select("source_file", text)
+        lines = plain.unionByName(_joined_lines(_numbered(lines).join(tangled, _SPLIT)))
+    records = lines.where(is_filled).select(name, _without_return(text).alias("record"))
+
+    openings = splits.where(F.col("opening").isNotNull()).select(name, "split", "opening")
+    files = openings.unionByName(listed_files(scan, folder), allowMissingColumns=True).groupBy("source_file")
+    return CsvText(records, files.agg(F.min_by("opening", "split").alias("opening")))
+
 
-    in_file = Window.partitionBy("uri")
-    splits = (
-        lines.groupBy("uri", "split")
-        .agg(F.sum("toggles").alias("toggles"))
-        .select(
-            "uri",
-            "split",
-            relative_name(spark, folder, F.col("uri")).alias("source_file"),
-            (F.sum("toggles").over(in_file.orderBy("split")) - F.col("toggles")).alias("earlier_toggles"),
-            F.sum("toggles").over(in_file).alias("file_toggles"),
-        )
+def opening_of(line: Column) -> Column:
+    """A hash of a line without its quotes. Spark aggregates a number as it reads, but would sort for a text."""
+    return F.xxhash64(F.replace(_without_return(line), F.lit('"')))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", F.monotonically_increasing_id())
+
+
+def _survey_splits(lines: DataFrame, is_filled: Column) -> DataFrame:
+    """For each split: its ``opening``, the toggles before it and in its file, and whether it is ``tangled``."""
+    in_file, toggles = Window.partitionBy("source_file"), F.col("toggles")
+    opening = F.min_by(opening_of(F.col("value")), F.when(is_filled, F.col("line")))
+    return (
+        _numbered(lines)
+        .groupBy(*_SPLIT)
+        .agg(F.sum(toggles).alias("toggles"), opening.alias("opening"))
+        .withColumn("earlier_toggles", F.sum(toggles).over(in_file.orderBy("split")) - toggles)
+        .withColumn("file_toggles", F.sum(toggles).over(in_file))
+        .withColumn("tangled", (toggles > 0) | (F.col("earlier_toggles") % 2 == 1))
     )
 
-    so_far = Window.partitionBy("uri", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The lines of the tangled splits, with those of each multi-line record put together."""
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     seen, toggles = F.col("seen"), F.col("toggles") == 1
     still_open = seen % 2 == 1
-    placed = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .withColumns({"seen": F.sum("toggles").over(so_far), "position": F.col("split") + F.count("*").over(so_far)})
-        .join(splits, ["uri", "split"])
-        .withColumn("seen", seen + F.col("earlier_toggles"))
-        .where(toggles | ~(still_open & (seen == F.col("file_toggles"))))
-    )
-
-    whole = placed.where(~(toggles | still_open)).select("source_file", "position", text)
-    pieces = F.array_sort(F.collect_list(F.struct("position", text)))
+    placed = lines.withColumn("seen", F.sum("toggles").over(so_far) + F.col("earlier_toggles"))
+    pieces = F.array_sort(F.collect_list(F.struct("split", "line", "value")))
     joined = (
-        placed.where(toggles | still_open)
+        placed.where(toggles | still_open & (seen < F.col("file_toggles")))
         .groupBy("source_file", F.ceil(seen / 2).alias("span"))
-        .agg(F.min("position").alias("position"), F.array_join(pieces["value"], "\n").alias("value"))
-        .drop("span")
+        .agg(F.array_join(pieces["value"], "\n").alias("value"))
     )
+    return placed.where(~(toggles | still_open)).select("source_file", "value").unionByName(joined.drop("span"))
+
+
+def _without_return(text: Column) -> Column:
     without_last_byte = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
-    record = F.when(text.endswith("\r"), without_last_byte).otherwise(text)
-    filled = whole.unionByName(joined).where(~text.isin("", "\r"))
-    return filled.select("source_file", "position", record.alias("record"))
+    return F.when(text.endswith("\r"), without_last_byte).otherwise(text)
 
 
 def split_fields(record: Column) -> Column:

@@ -1,76 +1,31 @@
-"""Loading exported fact files that may have been damaged or saved again on their way."""
+"""Loading archived fact files, leaving out the damaged ones."""
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.findings import log_findings
-from tillstar.functions.dates import YEAR
-from tillstar.functions.text import fits
-from tillstar.operators.staging import computed_once
-from tillstar.schema import DATE, EXPORT_HEADINGS, FACT_COLUMNS, FACT_SALES, MONEY, TEXT, WHOLE
-from tillstar.sources.csv_records import read_records, split_fields, unquote
-from tillstar.sources.files import list_files
+from tillstar.schema import FACT_SALES
+from tillstar.sources.csv_tables import judge_csv_files
 from tillstar.sources.publication import Publication, Version
 from tillstar.sources.scratch import stored
 
 log = logging.getLogger(__name__)
 
-# How the export writes each type. Spark's casts alone would also take padding, signs and exponents.
-_WRITTEN_AS = {WHOLE: r"-?[0-9]+", MONEY: r"-?[0-9]+(?:\.[0-9]{1,2})?", DATE: rf"{YEAR}-[0-9]{{2}}-[0-9]{{2}}"}
 
-
-def load_fact_files(spark: SparkSession, csv_folder: str, output_folder: str) -> Version:
-    """Publish the lines of all sound files as ``FactSales``, and the others as ``RejectedFiles``.
+def read_fact_files(spark: SparkSession, csv_folder: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of all sound files with their ``source_file``, and the other files with a ``reason``.
 
     One bad record rejects its whole file, since a file that is cut off or shifted cannot be trusted.
     """
-    records = stored(_parse(read_records(spark, csv_folder)))
-    rejected = stored(_rejections(records, list_files(spark, csv_folder)))
-    lines = records.where(~F.col("is_headings")).join(rejected, "source_file", "left_anti")
-    version = Publication(spark, output_folder).publish(
-        {"FactSales": lines.select("source_file", *FACT_COLUMNS), "RejectedFiles": rejected}
-    )
-    log_findings(log, "Rejected files", rejected, f"RejectedFiles in {output_folder}")
-    return version
-
-
-def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
-    if field.dataType == TEXT:
-        return F.when(text != "", text)
-    return F.when(fits(text, _WRITTEN_AS[field.dataType]), text.try_cast(field.dataType))
+    judged = judge_csv_files(spark, csv_folder, FACT_SALES)
+    rejected = stored(judged.rejected)
+    return judged.rows.join(rejected, "source_file", "left_anti"), rejected
 
 
-def _parse(records: DataFrame) -> DataFrame:
-    split = records.select(
-        "source_file",
-        "position",
-        F.is_valid_utf8("record").alias("is_utf8"),
-        split_fields(F.col("record")).alias("fields"),
-    )
-    values = {column: unquote(F.get("fields", index)) for index, column in enumerate(FACT_COLUMNS)}
-    texts = computed_once(split).withColumns({**values, "field_count": F.array_size("fields")}).drop("fields")
-    headings = F.lit([EXPORT_HEADINGS[column] for column in FACT_COLUMNS])
-    is_headings = F.col("field_count").eqNullSafe(len(FACT_COLUMNS)) & (F.array(*FACT_COLUMNS) == headings)
-    return computed_once(texts).withColumns({"is_headings": is_headings} | {f.name: _typed(f) for f in FACT_SALES})
-
-
-def _rejections(records: DataFrame, files: DataFrame) -> DataFrame:
-    is_headings, field_count = F.col("is_headings"), F.col("field_count")
-    starts_with_headings = F.min(F.when(is_headings, F.col("position"))).eqNullSafe(F.min("position"))
-    reason = (
-        F.when(F.count("position") == 0, "empty file")
-        .when(F.bool_or(~F.col("is_utf8")), "invalid encoding")
-        .when(~starts_with_headings, "wrong headings")
-        .when(F.count(field_count) < F.count("position"), "unclosed or misplaced quote")
-        .when(F.bool_or(field_count != len(FACT_COLUMNS)), "wrong number of fields")
-        .when(F.count_if(is_headings) > 1, "headings among the records")
-    )
-    for column in FACT_COLUMNS:
-        is_invalid = ~is_headings & F.col(column).isNull()
-        reason = reason.when(F.bool_or(is_invalid), f"empty or invalid {EXPORT_HEADINGS[column]}")
-    judged = records.unionByName(files, allowMissingColumns=True).groupBy("source_file").agg(reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+def load_fact_files(spark: SparkSession, csv_folder: str, output_folder: str) -> Version:
+    """Publish the lines of all sound files as ``FactSales``, and the others as ``RejectedFiles``."""
+    lines, rejected = read_fact_files(spark, csv_folder)
+    version = Publication(spark, output_folder).publish({"FactSales": lines, "RejectedFiles": rejected})
+    log_findings(log, "Rejected files", rejected, f"RejectedFiles in {output_folder}")
+    return version
