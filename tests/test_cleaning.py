@@ -150,7 +150,22 @@ def test_unlisted_time_layouts_are_inferred(spark):
         "0730 hrs": "07:30:00",
         "7 o'clock": "07:00:00",
         "03/05/2024 9:08:07,5 UTC": "09:08:07",
-    } | dict.fromkeys(["25:00", "13 pm", "7:61", "lunch"])
+        "3:15 in the afternoon": "15:15:00",
+        "3:15p": "15:15:00",
+        "PM 3:15": "15:15:00",
+        "7 o'clock in the evening": "19:00:00",
+        "9 this morning": "09:00:00",
+        "11:05 at night": "23:05:00",
+        "2 at night": "02:00:00",
+        "half past 3 pm": "15:30:00",
+        "quarter to 3pm": "14:45:00",
+        "10 minutes to midnight": "23:50:00",
+        "20 past 8": "08:20:00",
+        "UTC+02:00 14:05": "14:05:00",
+        "Tue 5th of March 2024 at 2.05 pm": "14:05:00",
+    }
+    impossible = ["25:00", "24:00:00", "13 pm", "7:61", "-1:30", "30.2.2024 14:05", "half past 3:10"]
+    expected |= dict.fromkeys([*impossible, "lunch", "0.5", "9 to 10 am", "3pm or 4pm", "not before 14:05 tomorrow"])
     texts = list(expected)
     rows = recover_dates_and_times(feed(spark, [raw_row(number, order_time=text) for number, text in enumerate(texts)]))
     assert {texts[row.source_row]: row.order_time for row in rows.collect()} == expected

@@ -2,9 +2,12 @@
 
 The format is inferred for each value from its parts instead of from a list: which word is the
 month, which number is the year. Nothing is guessed that the text does not say, so "March 2021"
-stays without a date, and a zone is ignored because a till's clock is local.
+stays without a date, and a text with anything left over that is not understood is unreadable. A zone
+is ignored because a till's clock is local.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillstar.functions.calendar import DAY_NAMES
 from tillstar.functions.dates import ISO_DATE, month_number
 from tillstar.functions.text import fits, trim_text
-from tillstar.functions.times import SECONDS_PER_HOUR, format_time
+from tillstar.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, format_time
 from tillstar.operators.staging import computed_once, in_own_method
 from tillstar.quality.cells import clean_cells
 from tillstar.schema import ROW_LOCATOR, TEXT
@@ -32,6 +35,7 @@ _WEEKDAY = "|".join([*DAY_NAMES, *(name[:3] for name in DAY_NAMES), "tues", "thu
 # Rewritten first, in this order, so that the patterns above meet fewer forms.
 _REWRITES = (
     (r"(?U)\s+", " "),
+    (r"\b(?:utc|gmt) ?[+-]\d\d?(?::?\d\d)?\b", " "),
     (r"\b(?:12 )?(?:noon|midday)\b", "12:00"),
     (r"\b(?:12 )?midnight\b", "0:00"),
     (r"(?<![a-z])sept(?![a-z])", "sep"),
@@ -41,6 +45,22 @@ _REWRITES = (
     (r"(?<=\d)t(?=\d)", " "),
     (rf"(?<=\d)(?:st|nd|rd|th)\b|\b(?:{_WEEKDAY}|the|of|on|at)\b", " "),
 )
+_REST_OF_CLOCK = r"((?:[:.]\d\d){0,2}(?: ?o'?clock)?)"
+# Then, for a time, the ways to name the half of the day and to count minutes from a full hour.
+_TIME_REWRITES = (
+    (r"\b(?:in +|this )?morning\b", "am"),
+    (r"\b(?:in +|this )?(?:afternoon|evening)\b", "pm"),
+    (rf"(?<![\d:.])(0?[6-9]|1[01]){_REST_OF_CLOCK} +(?:in +|to)?night\b", "$1$2 pm"),
+    (rf"(?<![\d:.])(0?[1-5]|12){_REST_OF_CLOCK} +(?:in +|to)?night\b", "$1$2 am"),
+    (r"(?<=\d) ?([ap])(?![a-z]|\.m)", "$1m"),
+    (r"\A *([ap])\.?m\b\.?(.+)", "$2 $1m"),
+    (r"\bhalf past\b", "30 past"),
+    (r"\b(?:a )?quarter\b", "15"),
+    (r"\b((?:past|after|to|before) \d\d?) *\z", "$1 o'clock"),
+)
+# "9 to 10" could be a range, so before the hour only these numbers count without the word "minutes".
+_COUNTS_MINUTES = r"(?=\d\d? (?:min|past|after)|(?:15|20|25) )"
+_FROM_FULL_HOUR = rf"\A *{_COUNTS_MINUTES}([0-5]?\d)(?: min(?:ute)?s?)? (past|after|to|before) "
 
 
 def recover_dates_and_times(raw: DataFrame) -> DataFrame:
@@ -71,7 +91,8 @@ def _read_both_ways(raw: DataFrame) -> DataFrame:
     columns = ["order_date", "order_time"]
     texts = [_typed_text(raw, column).alias(f"{column}_text") for column in columns]
     listed = clean_cells(raw.select(F.struct("*").alias("sent"), *columns, *texts), columns)
-    return computed_once(_infer_times(_infer_dates(listed)))
+    dated = _infer_dates(listed.withColumn("order_date_text", _unread_text("order_date")), "order_date_text")
+    return computed_once(_infer_times(dated.withColumnRenamed("date", "inferred_date")))
 
 
 def _typed_text(raw: DataFrame, column: str) -> Column:
@@ -81,10 +102,13 @@ def _typed_text(raw: DataFrame, column: str) -> Column:
 
 
 def _unread_text(column: str) -> Column:
-    text = F.lower(trim_text(F.col(f"{column}_text")))
-    for pattern, replacement in _REWRITES:
+    return _rewritten(F.when(F.col(column).isNull(), F.lower(trim_text(F.col(f"{column}_text")))), _REWRITES)
+
+
+def _rewritten(text: Column, rewrites: Sequence[tuple[str, str]]) -> Column:
+    for pattern, replacement in rewrites:
         text = F.regexp_replace(text, pattern, replacement)
-    return in_own_method(F.when(F.col(column).isNull(), text))
+    return in_own_method(text)
 
 
 def _real_date(year: Column, month: Column, day: Column) -> Column:
@@ -97,17 +121,20 @@ def _numbers(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\d+"), 0)
 
 
-def _infer_dates(rows: DataFrame) -> DataFrame:
-    text, without_time = F.col("order_date_text"), F.regexp_replace(_unread_text("order_date"), _ZONED_CLOCK, " ")
+def _infer_dates(rows: DataFrame, column: str) -> DataFrame:
+    """Add what is ``left`` of a text without its clock times, and the ``date`` that all of that spells."""
+    text = F.col("left")
     parts = (
-        rows.withColumn("order_date_text", without_time)
-        .withColumns({"numbers": _numbers(text), "word": F.regexp_replace(text, "[^a-z]", "")})
-        .withColumn("month", month_number(F.col("word")).cast("string"))
+        rows.withColumn("left", in_own_method(F.regexp_replace(column, _ZONED_CLOCK, " ")))
+        .withColumn("numbers", in_own_method(_numbers(text)))
+        .withColumn("word", in_own_method(F.regexp_replace(text, "[^a-z]", "")))
+        .withColumn("month", in_own_method(month_number(F.col("word")).cast("string")))
     )
     first, second, third = (F.get("numbers", index) for index in range(3))
     month, count, year_first = F.col("month"), F.array_size("numbers"), F.length(first) == 4
     year_month_day = (
-        F.when(month.isNotNull() & (count == 2) & year_first, F.array(first, month, second))
+        F.when(F.col(column).startswith("-"), None)
+        .when(month.isNotNull() & (count == 2) & year_first, F.array(first, month, second))
         .when(month.isNotNull() & (count == 2), F.array(second, month, first))
         .when((F.col("word") != "") | (count != 3), None)
         .when(year_first, F.col("numbers"))
@@ -116,19 +143,33 @@ def _infer_dates(rows: DataFrame) -> DataFrame:
     )
     return (
         parts.withColumn("numbers", in_own_method(year_month_day))
-        .withColumn("inferred_date", in_own_method(_real_date(first, second, third)))
+        .withColumn("date", in_own_method(_real_date(first, second, third)))
         .drop("numbers", "word", "month")
     )
 
 
 def _infer_times(rows: DataFrame) -> DataFrame:
-    clock = F.col("order_time_text")
-    clocks = rows.withColumn("order_time_text", F.regexp_extract(_unread_text("order_time"), _CLOCK, 0))
+    """Add ``inferred_time`` where the text is one clock time, with nothing else but perhaps a zone and a date."""
+    text, clock, shift = F.col("order_time_text"), F.col("clock"), F.col("shift")
+    texts = computed_once(rows.withColumn("order_time_text", _unread_text("order_time")))
+    texts = computed_once(texts.withColumn("order_time_text", _rewritten(text, _TIME_REWRITES)))
+    minutes, direction = (F.regexp_extract(text, _FROM_FULL_HOUR, group) for group in (1, 2))
+    from_full_hour = minutes.try_cast("int") * F.when(direction.isin("to", "before"), -60).otherwise(60)
+    rest = F.regexp_replace(text, _FROM_FULL_HOUR, "")
+    texts = texts.withColumns({"shift": in_own_method(from_full_hour), "order_time_text": in_own_method(rest)})
+
+    understood = (F.regexp_count(text, F.lit(_ZONED_CLOCK)) == 1) & (
+        fits(F.col("left"), "[ .,]*") | F.col("date").isNotNull()
+    )
+    clocks = _infer_dates(texts, "order_time_text").withColumn(
+        "clock", in_own_method(F.when(understood, F.regexp_extract(text, _CLOCK, 0)))
+    )
     parts = clocks.withColumn("numbers", in_own_method(F.slice(_numbers(clock), 1, 3).cast("array<int>")))
     stated = F.get("numbers", 0)
     minute, second = (F.coalesce(F.get("numbers", index), F.lit(0)) for index in (1, 2))
     half_day = F.when(clock.contains("p"), 12).otherwise(0)
     hour = F.when(~clock.rlike(_HALF_DAY), stated).when(stated.between(1, 12), stated % 12 + half_day)
-    seconds = F.when((hour < 24) & (minute < 60) & (second < 60), hour * SECONDS_PER_HOUR + minute * 60 + second)
-    timed = parts.withColumn("inferred_time", in_own_method(seconds)).drop("numbers")
-    return timed.withColumn("inferred_time", format_time(F.col("inferred_time")))
+    possible = (hour < 24) & (minute < 60) & (second < 60) & (shift.isNull() | (minute + second == 0))
+    seconds = hour * SECONDS_PER_HOUR + minute * 60 + second + F.coalesce(shift, F.lit(0))
+    timed = parts.withColumn("inferred_time", in_own_method(F.when(possible, F.pmod(seconds, SECONDS_PER_DAY))))
+    return timed.select(*rows.columns, in_own_method(format_time(F.col("inferred_time"))).alias("inferred_time"))
