@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql
 from tests.workbook_files import HEADINGS, sheet_line, workbook, write_files
 from tillstar.catalog import named_queries, sql_definitions
+from tillstar.model import selections
 from tillstar.model.star import Between, read_star
 from tillstar.model.summary import summarize
 from tillstar.operators.ranking import top_with_ties
@@ -16,6 +17,7 @@ from tillstar.quality.cleaning import judge_rows, valid_lines
 from tillstar.quality.free_form import recover_dates_and_times
 from tillstar.reports import visuals
 from tillstar.sources.files import read_files
+from tillstar.sources.scratch import stored
 from tillstar.sources.tables import read_table
 from tillstar.sources.workbooks import check_structure, scan_sheets
 
@@ -56,10 +58,19 @@ def test_several_order_counts_share_one_pass(star, explain):
     assert plan.count("ReadSchema") == 1 and "Expand" not in plan
 
 
-def test_stores_are_looked_up_after_their_lines_are_summed(star, explain):
-    plan = explain(summarize(star, ["revenue"], ["region"]), "simple")
-    between_lookup_and_fact = plan[plan.index("Join") : plan.index("revenue:decimal")]
-    assert "partial_sum" in between_lookup_and_fact
+@pytest.mark.parametrize("measures", [["revenue"], ["revenue", "orders"]])
+def test_stores_are_looked_up_after_their_lines_are_summed(star, explain, measures):
+    plan = explain(summarize(star, measures, ["region"]), "simple")
+    above_the_fact = plan[: plan.index("FileScan")]
+    assert "partial_sum" in above_the_fact[above_the_fact.rindex("Join") :]
+
+
+def test_saved_selections_are_matched_once_and_only_merged_rows_are_copied(spark, data_dir, explain, monkeypatch):
+    plans = []
+    monkeypatch.setattr(selections, "stored", lambda rows: plans.append(explain(rows)) or stored(rows))
+    result = explain(named_queries()["measures_by_selection"](spark, data_dir))
+    (reading_the_fact,) = [plan for plan in plans if "fact_sales" in plan]
+    assert "Generate" not in reading_the_fact and "fact_sales" not in result
 
 
 def test_the_best_are_found_without_sorting_everything(star, explain):
@@ -86,9 +97,9 @@ def test_the_join_of_a_very_busy_store_is_split(star, configure, explain):
     )
     store_id = F.when(F.col("order_id") % 3 == 0, "STR_001").otherwise(F.col("order_id").cast("string"))
     busy = replace(star, fact=star.fact.withColumn("store_id", store_id).repartition(8))
-    orders = summarize(busy, ["orders"], ["city"])
-    orders.collect()
-    assert "skew=true" in explain(orders, "simple")
+    cities = busy.lines("city").groupBy("city").agg(F.max("order_id"))
+    cities.collect()
+    assert "skew=true" in explain(cities, "simple")
 
 
 def test_cleaning_needs_no_shuffle_and_no_python(spark, data_dir, explain):
@@ -96,9 +107,9 @@ def test_cleaning_needs_no_shuffle_and_no_python(spark, data_dir, explain):
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_a_workbook_is_opened_by_only_one_of_the_two_scans(spark, tmp_path, explain):
+def test_finding_the_empty_files_opens_none(spark, tmp_path, explain):
     plan = explain(check_structure(read_files(spark, write_files(tmp_path, {"a.xlsx": b"x"}))))
-    assert "LessThan(length" in plan and "GreaterThanOrEqual(length" in plan
+    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == ["", "content:binary"]
 
 
 def test_generated_parsers_stay_short_enough_to_be_compiled(spark, data_dir, tmp_path, configure, explain):

@@ -32,5 +32,5 @@ def count_members(bits: Column | str) -> Column:
 
 def explode_members(rows: DataFrame, block: str, bits: str, name: str) -> DataFrame:
     """Each row once for every integer id in its set, with that id as ``name``."""
-    places = rows.where(F.col(bits) != 0).withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_SIZE - 1))))
-    return places.where(F.getbit(bits, name) == 1).withColumn(name, F.shiftleft(block, _BLOCK_BITS) + F.col(name))
+    places = F.filter(F.sequence(F.lit(0), F.lit(_BLOCK_SIZE - 1)), lambda place: F.getbit(bits, place) == 1)
+    return rows.withColumn(name, F.explode(places)).withColumn(name, F.shiftleft(block, _BLOCK_BITS) + F.col(name))

@@ -24,7 +24,7 @@ from tillstar.model.measures import (
     with_ratios,
 )
 from tillstar.model.star import Star
-from tillstar.model.tallying import add_up, partial_tallies, tally
+from tillstar.model.tallying import LEVEL, ORDER_BLOCK, add_up, group_by_level, order_bits, partial_tallies
 from tillstar.operators.joins import side_by_side
 from tillstar.operators.ranking import number_rows, top_with_ties, with_group_values
 from tillstar.operators.staging import union_all
@@ -70,14 +70,17 @@ def summarize_selections(star: Star, selections: DataFrame, measures: Sequence[s
     grain = [_BLOCK, _TAKEN_BY, *([_TAKEN_IN_ANY_SEGMENT] if overriding else [])]
     if "stores" in measures:
         grain.append("store_id")
-    # Lines that the same selections take are summed once for all of them.
-    alike = checkpointed(lines.groupBy(*grain).agg(*partial_tallies([*sums, *overriding])))
+    # Lines that the same selections take are merged in one pass, before any is copied for a selection.
+    grains = {"sums": grain} | ({"orders": [_BLOCK, _TAKEN_BY, ORDER_BLOCK]} if order_counts else {})
+    partials = partial_tallies([*sums, *overriding, *order_counts])
+    merged = stored(group_by_level(lines.withColumns(order_bits(lines)), grains, partials))
+    alike, blocks = (merged.where(F.col(LEVEL) == name).drop(LEVEL) for name in ("sums", "orders"))
 
     parts = [numbered, add_up(_per_selection(alike), sums, _BY_SELECTION, also=every)]
     if overriding:
         parts.append(add_up(_per_selection(alike, _TAKEN_IN_ANY_SEGMENT), overriding, _BY_SELECTION))
     if order_counts:
-        parts.append(tally(_per_selection(lines), order_counts, _BY_SELECTION, also=every))
+        parts.append(add_up(_per_selection(blocks), order_counts, _BY_SELECTION, also=every))
     if "stores" in measures:
         selling = union_all([_per_selection(alike), every]).groupBy(_NUMBER)
         parts.append(selling.agg(F.count_distinct("store_id").alias("stores")))

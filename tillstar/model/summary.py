@@ -11,7 +11,6 @@ from tillstar.model.measures import (
     SEGMENT_ATTRIBUTE,
     SEGMENT_TALLIES,
     TOP_STORE_MEASURES,
-    counts_orders,
     tallies_behind,
     with_ratios,
 )
@@ -21,7 +20,9 @@ from tillstar.model.tallying import (
     Levels,
     add_up,
     attributes_of,
+    blocks_for,
     group_by_level,
+    order_bits,
     partial_tallies,
     regroup,
     tally,
@@ -85,13 +86,14 @@ def _evaluate(star: Star, measures: Sequence[str], levels: Levels) -> DataFrame:
 
 
 def _tally_star(star: Star, tallies: Sequence[str], levels: Levels) -> DataFrame:
-    """Tally the selected lines, from sums per store at the levels where that saves joining lines to stores."""
+    """Tally the selected lines, aggregating them per store before any store is looked up."""
     of_stores = set(star.store_attributes)
     grain = attributes_of({label: grouping for label, grouping in levels.items() if of_stores & set(grouping)})
-    if not grain or any(map(counts_orders, tallies)):
+    if not grain:
         return tally(star.lines(*attributes_of(levels)), tallies, levels)
     covered = {label: grouping for label, grouping in levels.items() if set(grouping) <= set(grain)}
-    parts = [add_up(star.per_store(grain, partial_tallies(tallies)), tallies, covered)]
+    with_bits = star.with_attributes(**order_bits(star.fact))
+    parts = [add_up(with_bits.per_store([*grain, *blocks_for(tallies)], partial_tallies(tallies)), tallies, covered)]
     if others := {label: grouping for label, grouping in levels.items() if label not in covered}:
         parts.append(_tally_star(star, tallies, others))
     return union_all(parts)

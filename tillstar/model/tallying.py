@@ -13,22 +13,32 @@ from pyspark.sql import functions as F
 from tillstar.functions.bit_sets import block_and_bit
 from tillstar.model.measures import ORDER_BIT, TALLIES, counts_orders
 from tillstar.operators.staging import union_all
-from tillstar.sources.scratch import checkpointed
+from tillstar.sources.scratch import stored
 
 # The attributes to group by at each level of a summary, by the label that the level's rows get.
 Levels = Mapping[str | int, Sequence[str]]
 
 LEVEL = "level"
-_ORDER_BLOCK = "_order_block"
+ORDER_BLOCK = "_order_block"
+
+
+def order_bits(lines: DataFrame) -> dict[str, Column]:
+    """The columns that lines need before their orders can be counted: the block of ids, and the bit in it."""
+    block, bit = block_and_bit(F.col("order_id"), lines.schema["order_id"].dataType)
+    return {ORDER_BLOCK: block, ORDER_BIT: bit}
+
+
+def blocks_for(tallies: Sequence[str]) -> list[str]:
+    """What :func:`partial_tallies` have to be grouped by beside the attributes: the block, if they count orders."""
+    return [ORDER_BLOCK] if any(map(counts_orders, tallies)) else []
 
 
 def tally(lines: DataFrame, tallies: Sequence[str], levels: Levels, also: DataFrame | None = None) -> DataFrame:
     """Gather tallies from lines that carry the attributes. ``also`` holds groups to return even without lines."""
     attributes = attributes_of(levels)
-    block, bit = block_and_bit(F.col("order_id"), lines.schema["order_id"].dataType)
-    rows = lines.withColumns({_ORDER_BLOCK: block, ORDER_BIT: bit})
+    rows = lines.withColumns(order_bits(lines))
     rows = rows.withColumns({column: value for name in tallies for column, value in _per_line(name).items()})
-    within = [_ORDER_BLOCK] if any(map(counts_orders, tallies)) else []
+    within = blocks_for(tallies)
     merged = _merged_tallies(tallies)
     # Where the finest sums are wanted anyway, coarser ones are cheaper to make from them. Order counts are
     # not, because a shuffle would scatter the blocks that the scan finds side by side.
@@ -43,25 +53,29 @@ def partial_tallies(tallies: Sequence[str]) -> list[Column]:
 
 
 def add_up(partials: DataFrame, tallies: Sequence[str], levels: Levels, also: DataFrame | None = None) -> DataFrame:
-    """Like :func:`tally`, from rows that hold :func:`partial_tallies`. None of them may count orders."""
-    if any(map(counts_orders, tallies)):
-        raise ValueError("Order counts cannot be added up; tally them from the lines")
-    if len(levels) > 1:
-        partials = group_by_level(partials, levels, _merged_tallies(tallies))
+    """Like :func:`tally`, from rows that hold :func:`partial_tallies` by at least the :func:`blocks_for` them."""
+    if len(levels) > 1 or blocks_for(tallies):
+        partials = group_by_level(partials, levels, _merged_tallies(tallies), blocks_for(tallies))
     return _finish(partials, tallies, levels, also)
 
 
-def count_orders_by_footprint(lines: DataFrame, levels: Levels) -> DataFrame:
-    """Distinct ``orders`` at many levels, for attributes that have few combinations of values between them.
+def typical_orders(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One ``order_id`` for each footprint, and in ``alike`` how many orders have that footprint.
 
-    An order's footprint is the set of combinations on its lines. Orders with the same footprint
-    count alike everywhere, so only the distinct footprints are copied for each level, not the lines.
+    An order's footprint is the set of combinations of the columns on its lines. Orders with the same
+    footprint count alike under any grouping by them. Footprints are told apart by two 64-bit hashes
+    that need no order, so even a huge order is never gathered in one row.
     """
-    footprint = F.sort_array(F.collect_set(F.struct(*attributes_of(levels))))
-    footprints = lines.groupBy("order_id").agg(footprint.alias("footprint")).groupBy("footprint").count()
-    numbered = checkpointed(footprints.withColumn("_footprint", F.monotonically_increasing_id()))
-    combinations = numbered.select("_footprint", "count", F.inline("footprint"))
-    reached = group_by_level(combinations, levels, [F.max("count").alias("orders")], within=["_footprint"])
+    combination = [part for column in columns for part in (F.isnull(column), column)]
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *combination)).alias(f"_{seed}") for seed in (0, 1)]
+    footprints = lines.select("order_id", *columns).distinct().groupBy("order_id").agg(*hashes)
+    typical = footprints.groupBy("_0", "_1").agg(F.min("order_id").alias("order_id"), F.count("*").alias("alike"))
+    return stored(typical.select("order_id", "alike"))
+
+
+def count_typical_orders(rows: DataFrame, levels: Levels) -> DataFrame:
+    """Distinct ``orders`` at many levels, from rows of the :func:`typical_orders` with their attributes."""
+    reached = group_by_level(rows, levels, [F.max("alike").alias("orders")], within=["order_id"])
     return regroup(reached, levels, [F.sum("orders").alias("orders")])
 
 

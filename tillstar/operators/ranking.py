@@ -73,3 +73,13 @@ def ranked_list(frame: DataFrame, measure: str, members: Sequence[str], top: int
     """The rows by ``measure`` descending and then by member, cut to the first ``top`` if given."""
     ordered = frame.orderBy(F.desc(measure), *[F.asc_nulls_last(member) for member in members])
     return ordered if top is None else ordered.limit(top)
+
+
+def league_table(frame: DataFrame, measure: str, member: str, top: int | None = None) -> DataFrame:
+    """A :func:`ranked_list` that keeps each row's ``place``. The null member takes none and comes last."""
+    order = [F.col(member).isNull(), F.desc(measure), F.col(member)]
+    if top is None:
+        placed = with_place(frame, order)
+    else:
+        placed = frame.orderBy(*order).limit(top).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return placed.withColumn("place", F.when(F.col(member).isNotNull(), F.col("place").cast("bigint")))

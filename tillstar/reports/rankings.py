@@ -14,7 +14,7 @@ from tillstar.functions.ratios import ratio, safe_divide
 from tillstar.model.star import Star
 from tillstar.model.summary import summarize, summarize_levels
 from tillstar.model.tallying import LEVEL
-from tillstar.operators.ranking import top_with_ties, with_place, with_rank
+from tillstar.operators.ranking import top_with_ties, with_place
 from tillstar.schema import MONEY_TOTAL
 from tillstar.sources.scratch import checkpointed
 
@@ -96,7 +96,9 @@ def top_products_by_store(star: Star, top: int = 3) -> DataFrame:
 def revenue_and_profit_ranks(star: Star) -> DataFrame:
     """Products ranked on both counts. A large ``rank_gap`` marks a big seller that earns little."""
     products = summarize(star, ["revenue", "profit", "margin"], ["product"]).dropna(subset=["product"])
-    ranked = with_rank(with_rank(products, "revenue", "revenue_rank"), "profit", "profit_rank")
+    # The menu bounds the list, so one task can rank it.
+    ranks = {f"{name}_rank": F.rank().over(Window.orderBy(F.desc(name))) for name in ("revenue", "profit")}
+    ranked = products.withColumns({name: rank.cast("bigint") for name, rank in ranks.items()})
     return ranked.withColumn("rank_gap", F.col("profit_rank") - F.col("revenue_rank"))
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import DAY_NAMES, DAYS_PER_WEEK, HOURS_PER_DAY, TIME_BANDS, TimeBands, time_band
-from tillstar.functions.money import or_zero
+from tillstar.functions.money import or_zero, sum_totals
 from tillstar.functions.ratios import safe_divide
 from tillstar.model.star import Star
 from tillstar.model.summary import summarize, summarize_levels
-from tillstar.operators.ranking import with_rank, with_shares
-from tillstar.operators.staging import computed_once, spine
+from tillstar.operators.ranking import with_shares
+from tillstar.operators.staging import computed_once, spine, union_all
 
 
 def day_hour_grid(star: Star) -> DataFrame:
@@ -22,7 +22,9 @@ def day_hour_grid(star: Star) -> DataFrame:
         F.coalesce("orders", F.lit(0)).alias("orders"),
         or_zero("revenue").alias("revenue"),
     )
-    return with_rank(with_shares(cells, {"order_share": "orders"}), "orders", "busy_rank")
+    share = safe_divide("orders", F.sum("orders").over(Window.partitionBy()))
+    rank = F.rank().over(Window.orderBy(F.desc("orders"))).cast("bigint")
+    return cells.withColumns({"order_share": share, "busy_rank": rank})
 
 
 def peak_windows(star: Star, hours: int = 3) -> DataFrame:
@@ -37,6 +39,8 @@ def peak_windows(star: Star, hours: int = 3) -> DataFrame:
         return F.sum(F.when(hour.between(first, last), orders).otherwise(0))
 
     windows = [orders_between(first, first + hours - 1) for first in range(HOURS_PER_DAY - hours + 1)]
+    # A row without a store gives the chain its windows even if no line is selected.
+    hourly = union_all([hourly, spine(hourly.sparkSession, orders=[0])])
     stores = hourly.groupBy("store_id").agg(
         F.array(*windows).alias("windows"), orders_between(0, HOURS_PER_DAY - 1).alias("all_day")
     )
@@ -61,6 +65,18 @@ def time_band_sales(star: Star, bands: TimeBands = TIME_BANDS, otherwise: str =
     return with_shares(sales, {"band_share": "revenue"}, by=["is_weekend", "time_band"])
 
 
+def city_weekend_sales(star: Star) -> DataFrame:
+    """For each city of the location dimension, its lines, revenue and selling days on weekdays and at weekends."""
+    keys = ["city", "is_weekend"]
+    days = summarize(star, ["lines", "revenue"], [*keys, "order_date"])
+    sales = days.groupBy(*keys).agg(
+        F.sum("lines").alias("lines"), sum_totals("revenue").alias("revenue"), F.count("*").alias("selling_days")
+    )
+    cells = star.locations.withColumn("is_weekend", F.explode(F.lit([False, True])))
+    filled = cells.join(sales, keys, "left").fillna(0, ["lines", "selling_days"])
+    return filled.withColumn("revenue", or_zero("revenue"))
+
+
 def unusual_days(star: Star, weeks: int = 8, deviations: float = 4.0) -> DataFrame:
     """Days on which a store's orders were far from the median of that weekday in the weeks before.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillstar.model.star import Star
 from tillstar.model.summary import rollup, summarize
-from tillstar.operators.ranking import ranked_list, with_shares
+from tillstar.operators.ranking import league_table, ranked_list, with_shares
 
 
 def performance_cards(star: Star) -> DataFrame:
@@ -18,8 +18,8 @@ def monthly_trend(star: Star) -> DataFrame:
 
 
 def top_outlets(star: Star, top: int | None = None) -> DataFrame:
-    """Store names by revenue."""
-    return ranked_list(summarize(star, ["revenue"], ["store"]), "revenue", ["store"], top)
+    """Store names by revenue, with their ``place``. The sales of unknown stores follow without one."""
+    return league_table(summarize(star, ["revenue"], ["store"]), "revenue", "store", top)
 
 
 def category_revenue(star: Star) -> DataFrame:
@@ -28,8 +28,8 @@ def category_revenue(star: Star) -> DataFrame:
 
 
 def product_sales(star: Star, ranked_by: str = "revenue", top: int | None = None) -> DataFrame:
-    """Product names, across sizes, by ``revenue`` or by ``units``."""
-    return ranked_list(summarize(star, ["revenue", "units"], ["product"]), ranked_by, ["product"], top)
+    """Product names, across sizes, by ``revenue`` or by ``units``, placed as in :func:`top_outlets`."""
+    return league_table(summarize(star, ["revenue", "units"], ["product"]), ranked_by, "product", top)
 
 
 def product_cards(star: Star) -> DataFrame:
