@@ -23,7 +23,6 @@ _YEAR_DAYS = 52 * DAYS_PER_WEEK
 _LEVEL_DAYS = 8 * DAYS_PER_WEEK
 # A category's own weekly pattern counts as much as the chain's once it has sold this many units in a year.
 _PATTERN_PRIOR_UNITS = 1_000
-_HISTORY_MONTHS = 2 * MONTHS_PER_YEAR
 # The weight of a store's month relative to the month after it.
 _MONTHLY_DECAY = 0.85
 _GROWTH_MONTHS = 6
@@ -102,7 +101,7 @@ def store_revenue(star: Star, months: int = 3) -> Evaluated:
     """
     monthly = checkpointed(summarize(star, ["revenue"], ["store_id", "month_index"]))
     start, ahead = monthly.agg(F.max("month_index")).scalar() - (months - 1), F.col("ahead")
-    series = monthly.withColumn("ahead", F.col("month_index") - start).where(ahead >= -_HISTORY_MONTHS)
+    series = monthly.withColumn("ahead", F.col("month_index") - start)
     average = dict(series.where(ahead < 0).groupBy(ahead).agg(ratio(F.sum("revenue"), F.count("*"))).collect())
     stores = series.groupBy("store_id").agg(
         _size_against(average).alias("size"), _by_period("revenue", since=-1).alias("earned")
@@ -129,7 +128,7 @@ def _size_against(average: dict[int, float]) -> Column:
     ahead = F.col("ahead")
     weight = F.when(ahead < 0, F.pow(_MONTHLY_DECAY, -ahead))
     own = weight * F.col("revenue")
-    usual = weight * F.get(F.lit([average.get(-ago, 0.0) for ago in range(_HISTORY_MONTHS + 1)]), -ahead)
+    usual = weight * F.get(F.lit([average.get(-ago, 0.0) for ago in range(1 - min(average, default=0))]), -ahead)
     # A store's first month is usually a part of one, so it counts only if there is no other.
     after_first_month = ratio(F.sum(own) - F.min_by(own, ahead), F.sum(usual) - F.min_by(usual, ahead))
     return F.coalesce(after_first_month, ratio(F.sum(own), F.sum(usual)))

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.model.star import Star
+from tillstar.operators.staging import spine
+from tillstar.sources.publication import Publication, Version
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +20,12 @@ class Evaluated:
     rows: DataFrame
     scores: dict[str, float | None]
 
+    def publish(self, folder: str) -> Version:
+        """Store the output as ``Predictions`` and, in the same version, the scores as ``Scores``."""
+        scores = [F.lit(value).cast("double").alias(name) for name, value in self.scores.items()]
+        spark = self.rows.sparkSession
+        return Publication(spark, folder).publish({"Predictions": self.rows, "Scores": spine(spark).select(*scores)})
+
 
 def evaluated(model_name: str, rows: DataFrame, scores: dict[str, float | None]) -> Evaluated:
     """Log a model's scores and pair them with its output."""

@@ -1,15 +1,20 @@
 """Named queries that mine and model the star of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.insights import baskets, estimates, forecasts, stores
 from tillstar.insights.demand_index import demand_index
 from tillstar.insights.discount_response import discount_effects
+from tillstar.insights.holdout import Evaluated
 from tillstar.insights.retention import predict_returning
 from tillstar.model.star import read_star
 from tillstar.sources.publication import Publication
 from tillstar.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought together, with support, confidence and lift."""
@@ -28,7 +33,7 @@ def approx_popular_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_addon_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three add-ons to suggest at the till for each product."""
-    return baskets.suggest_add_ons(read_star(spark, data_dir)).rows
+    return _published("add-ons", baskets.suggest_add_ons(read_star(spark, data_dir)))
 
 
 def approx_orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +72,26 @@ def like_for_like_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units per category, forecast for the latest four weeks from the time before."""
-    return forecasts.category_demand(read_star(spark, data_dir)).rows
+    return _published("category-forecast", forecasts.category_demand(read_star(spark, data_dir)))
 
 
 def forecast_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per store, forecast for the latest three months from the time before."""
-    return forecasts.store_revenue(read_star(spark, data_dir)).rows
+    return _published("store-forecast", forecasts.store_revenue(read_star(spark, data_dir)))
 
 
 def returning_customer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each order of the latest 90 days, the learned probability of a returning customer."""
-    return predict_returning(read_star(spark, data_dir)).rows
+    return _published("retention", predict_returning(read_star(spark, data_dir)))
 
 
 def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's units per line respond to a discount and to the weekend."""
     return discount_effects(read_star(spark, data_dir))
+
+
+def _published(purpose: str, model: Evaluated) -> DataFrame:
+    """Store a model's output and scores in a new shared folder, say where, and return the output."""
+    version = model.publish(new_folder(model.rows.sparkSession, purpose))
+    log.warning("Held-out scores %s are stored as Scores in %s", model.scores, version.root)
+    return version.read("Predictions")
