@@ -1,6 +1,8 @@
 """The batch jobs from end to end. The faulty deliveries are made up for the tests."""
 
+import csv
 import logging
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     CITY_REGIONS,
+    PRODUCTS,
     STORES,
     assert_same_rows,
+    fact_line,
     feed,
     frame,
     raw_row,
@@ -29,6 +33,7 @@ from tillstar.plans.dashboard import refresh_dashboard
 from tillstar.plans.load import load_table, load_workbooks
 from tillstar.plans.publish import publish_star, read_published_star
 from tillstar.sources.csv_export import write_csv
+from tillstar.sources.publication import Publication
 
 SOUND = workbook(
     [
@@ -82,6 +87,19 @@ def test_a_strict_workbook_load_writes_nothing(spark, tmp_path, output):
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_every_rejection_is_kept_when_no_star_is_written(spark, tmp_path, output, caplog, strict):
+    uploads = write_files(tmp_path / "uploads", {f"{number}.xlsx": b"no workbook" for number in range(230)})
+    try:
+        load_workbooks(spark, uploads, output, strict=strict)
+        message = caplog.text
+    except ValidationError as error:
+        message = str(error)
+    folder = re.search(r"all 230 rejections are published in (\S+)", message)[1]
+    assert Publication(spark, folder).latest().read("RejectedWorkbooks").count() == 230
+    assert not Path(output).exists()
+
+
 def test_without_an_accepted_workbook_there_are_no_rows(spark, tmp_path):
     folder = write_data_folder(tmp_path, workbooks=[("faulty.xlsx", datetime(2024, 1, 7), FAULTY)])
     lines = queries.workbooks_to_star_csv(spark, folder)
@@ -188,3 +206,48 @@ def test_the_dashboard_refuses_a_missing_export_and_a_repeated_key(spark, tmp_pa
     with pytest.raises(IntegrityError, match="STR_001 is repeated"):
         refresh_dashboard(spark, export.root, output)
     assert not Path(output).exists()
+
+
+def test_the_dashboard_refuses_an_export_that_was_damaged_afterwards(spark, tmp_path, output):
+    export = publish_star(star_of(spark, [fact_line()]), str(tmp_path / "export"), "csv")
+    (folder,) = export.folders("DimStore")
+    Path(folder, "added.csv").write_text('StoreID,Store,City\nSTR_009,Kiosk,"Westby\nSTR_010,Pier,Westby\n')
+    with pytest.raises(ValidationError, match="added.csv: unclosed"):
+        refresh_dashboard(spark, export.root, output)
+
+
+def test_one_fixed_path_names_the_newest_complete_export(spark, output):
+    star = star_of(spark, six_lines())
+    publish_star(star_of(spark, six_lines()[:2]), output, "csv")
+    second = publish_star(star, output, "csv")
+    failing = replace(star, dates=star.fact.select(F.raise_error("disk full").cast("date").alias("order_date")))
+    with pytest.raises(Exception, match="disk full"):
+        publish_star(failing, output, "csv")
+    with Path(output, "current.csv").open() as pointer:
+        named = {row["Table"]: [f"{output}/{row['Folder']}"] for row in csv.DictReader(pointer)}
+    assert named == {name: second.folders(name) for name in star.tables()}
+
+
+def test_a_stopped_refresh_shows_what_the_one_before_showed(spark, tmp_path):
+    folder = write_data_folder(
+        tmp_path,
+        fact_sales=[fact_line()] * 2,
+        dim_store=[("STR_001", "A\nB", "Nowhere")],
+        dim_product=PRODUCTS[:1],
+        city_regions=CITY_REGIONS,
+        sheet_rows=[raw_row()],
+    )
+    line = "1,2024-01-06,08:15:00,8,STR_001,PRD_0001,2,5.00,0.00,10.00,6.00,4.00,Cash,New"
+    tables = {
+        "FactSales": ([line] * 2, [line]),
+        "DimStore": (['STR_001,"A\nB",Nowhere'], ["STR_001,Harbour,Midham"]),
+        "DimProduct": (["PRD_0001,Bagel,Bakery,Small"], ["PRD_0001,Latte,Coffee,Large"]),
+        "DimDate": ([], ["2024-01-06,2024,1,Jan,6,Saturday"]),
+        "DimLocation": (["Nowhere,,"], ["Midham,Plain,Central"]),
+    }
+    expected = [
+        (stage, name, len(records), sum(map(len, records)))
+        for name, (first, second) in tables.items()
+        for stage, records in (("first", first), ("second", second), ("failed", second))
+    ]
+    assert_same_rows(queries.refresh_dashboard_source(spark, folder), expected)

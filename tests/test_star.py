@@ -55,8 +55,12 @@ def test_the_star_joins_back_to_its_lines(spark, lines):
         ("STR_002", "Station", "Eastby"),
         ("STR_003", "Station", "Northam"),
     ]
-    assert rows_of(star.dates) == [SATURDAY, (date(2024, 2, 29), 2024, 1, "Feb", 29, "Thursday")]
-    assert rows_of(star.locations) == [("Eastby", None, None), ("Midham", "Plain", "Central"), ("Northam", None, None)]
+    assert rows_of(star.dates) == [(*SATURDAY, True), (date(2024, 2, 29), 2024, 1, "Feb", 29, "Thursday", False)]
+    assert rows_of(star.locations) == [
+        ("Eastby", None, None, "unmapped", 1),
+        ("Midham", "Plain", "Central", "mapped", 1),
+        ("Northam", None, None, "unmapped", 1),
+    ]
     assert rows_of(star.lines(*schema.CELL_COLUMNS), *schema.CELL_COLUMNS) == rows_of(lines, *schema.CELL_COLUMNS)
 
 

@@ -17,10 +17,12 @@ from tests.workbook_files import (
     workbook,
     write_files,
 )
+from tillstar.quality.null_markers import audit_null_markers
+from tillstar.quality.screening import screen_workbooks
 from tillstar.schema import CELL_COLUMNS, FACT_EXPORTS
 from tillstar.sources import queries
 from tillstar.sources.files import archived_name, read_files, restore_files
-from tillstar.sources.workbooks import FILE_BYTES_PER_PIECE, check_structure, scan_sheets
+from tillstar.sources.workbooks import check_structure, scan_sheets
 
 
 def files_of(spark, files: dict[str, bytes]):
@@ -124,8 +126,10 @@ def test_columns_are_found_by_heading_and_inner_blank_rows_stay(spark):
     assert_same_rows(rows.select("source_row", "order_id", "customer_type"), [(3, "1", "New"), *blank])
 
 
-def test_a_large_workbook_is_read_in_pieces_without_losing_a_row(spark):
-    ids = range(2, 1200)
+@pytest.mark.parametrize("last_row", [20, 1199])
+def test_a_sheet_reads_the_same_at_any_size_whatever_stands_in_and_after_its_rows(spark, last_row):
+    ids = range(2, last_row + 1)
+    anchor = '<controls xmlns:xdr="urn:drawing"><from><xdr:row>1</xdr:row></from></controls>'
     whole = [HEADINGS, *[sheet_line(order_id=number) for number in ids]]
     gappy = sheet_xml([row if number % 7 else None for number, row in enumerate(whole, 1)])
     prefixed = re.sub("<(/?)", r"<\1x:", gappy).replace(f'xmlns="{SPREADSHEET}"', f'xmlns:x="{SPREADSHEET}"')
@@ -133,14 +137,13 @@ def test_a_large_workbook_is_read_in_pieces_without_losing_a_row(spark):
         "plain": gappy,
         "prefixed": prefixed,
         "commented": gappy.replace('<row r="5', '<!-- </row> --><row r="5'),
+        "with a button": gappy.replace("</sheetData>", f"</sheetData>{anchor}<!-- </row> --><x><![CDATA[</row>]]></x>"),
+        "with character data": gappy.replace("Latte", "<![CDATA[</row>]]>"),
         "wide characters": gappy.encode("utf-16"),
         "unnumbered": sheet_xml(whole, numbered=False),
-        "damaged": gappy.replace('<row r="900">', '<row r="900"><c>'),
+        "damaged": gappy.replace(f'<row r="{last_row}">', f'<row r="{last_row}"><c>'),
     }
-    files = {name: workbook(sheet) for name, sheet in sheets.items()}
-    assert min(map(len, files.values())) > 3 * FILE_BYTES_PER_PIECE
-
-    scan = scan_sheets(files_of(spark, files))
+    scan = scan_sheets(files_of(spark, {name: workbook(sheet) for name, sheet in sheets.items()}))
     assert rows_of(scan.skipped) == [("damaged", "unreadable", None)]
     assert_same_rows(
         scan.rows.select("source_file", "source_row", "order_id"),
@@ -153,12 +156,19 @@ def test_a_large_workbook_is_read_in_pieces_without_losing_a_row(spark):
 
 
 def test_any_archived_name_survives_being_restored(spark, output):
-    files = {name: name.encode() for name in ("_hidden", ".dot", "../up", "a/b", "50% +:?.gz", "\N{CROISSANT}")}
+    short = ("_hidden", ".dot", "../up", "a/b", "a+/b", "50% +:?.gz", "\N{CROISSANT}", "x._COPYING_")
+    files = {name: name.encode() for name in (*short, "売上" * 100, "_" * 200, "_" * 401)}
     restore_files(files_of(spark, files | {"empty": b""}), output)
     restored = read_files(spark, output)
     assert dict(restored.select(archived_name(restored.source_file), "file_bytes").collect()) == files | {"empty": b""}
 
 
+def test_a_file_that_arrives_after_the_listing_is_not_taken_for_an_empty_one(spark, tmp_path):
+    files = read_files(spark, write_files(tmp_path, {"a": b"x", "empty": b""}))
+    write_files(tmp_path, {"late": b"x"})
+    assert rows_of(files) == [("a", b"x"), ("empty", b"")]
+
+
 def test_a_missing_folder_is_named(spark, output):
     with pytest.raises(FileNotFoundError, match=re.escape(output)):
         read_files(spark, output)
@@ -173,3 +183,20 @@ def test_the_sample_workbooks_read_as_they_do_one_by_one(spark, data_dir):
         return [part for value in values for part in (value.values() if isinstance(value, dict) else [value])]
 
     assert_same_rows(queries.scan_workbooks(spark, data_dir), map(flattened, rows))
+
+
+def test_the_marker_audit_foretells_which_workbooks_the_load_would_reject(spark):
+    sheets = {
+        "sizes": [*[sheet_line(product_size="N/A")] * 6, sheet_line(order_hour="nan", city=" N/A", store="none")],
+        "hours": [sheet_line(order_hour="NULL")],
+        "faulty": [sheet_line(order_date="None")],
+    }
+    files = files_of(spark, {name: workbook([HEADINGS, *rows]) for name, rows in sheets.items()})
+    assert rows_of(audit_null_markers(files)) == [
+        ("faulty", "order_date", "None", 1, "2", False, 0, 0),
+        ("hours", "order_hour", "NULL", 1, "2", False, 0, 0),
+        ("sizes", "order_hour", "nan", 1, "8", False, 0, 0),
+        ("sizes", "product_size", "N/A", 6, "2, 3, 4, 5, 6", True, 7, 70),
+    ]
+    ledger = screen_workbooks(files, null_values=["N/A", "NULL"]).ledger
+    assert rows_of(ledger, "failed_rule") == [("order_date",), ("product_size",), (None,)]

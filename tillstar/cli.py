@@ -19,6 +19,7 @@ from tillstar.plans.dashboard import refresh_dashboard
 from tillstar.plans.incremental import compare_versions, upsert_orders
 from tillstar.plans.load import load_table, load_workbooks
 from tillstar.plans.publish import publish_star, read_published_star
+from tillstar.plans.repairs import recover_quarantine, withdraw_files
 from tillstar.session import build_session
 from tillstar.sources.fact_csv import load_fact_files
 from tillstar.sources.files import require_path
@@ -54,7 +55,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load_workbooks(spark: SparkSession, options: Namespace) -> None:
     """Load a workbook, or a folder of them, into a CSV star."""
-    result = load_workbooks(spark, options.input, options.output, options.sheet, **_load_options(spark, options))
+    settings = _load_options(spark, options) | {"null_values": options.null_values}
+    result = load_workbooks(spark, options.input, options.output, options.sheet, **settings)
     if result.version is None:
         raise ValidationError(f"No workbook in {options.input} could be loaded")
 
@@ -72,7 +74,18 @@ def _load_fact_csv(spark: SparkSession, options: Namespace) -> None:
 
 def _upsert(spark: SparkSession, options: Namespace) -> None:
     """Apply a raw Parquet table of new and corrected orders to a Parquet star."""
-    upsert_orders(spark.read.parquet(options.input), options.output)
+    raw = spark.read.parquet(options.input)
+    upsert_orders(raw, options.output, free_form=options.free_form, city_regions=_regions(spark, options))
+
+
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Retry a Parquet star's quarantine with inferred date and time layouts."""
+    _deliver(recover_quarantine(spark, options.input).read("RetriedRows"), options)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take upserted files out of a Parquet star again."""
+    _deliver(withdraw_files(spark, options.input, options.files).read("WithdrawnOrders"), options)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -126,9 +139,11 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_writer(spark: SparkSession, options: Namespace) -> DataStreamWriter:
     if options.job in _FEED_STREAMS:
-        return _FEED_STREAMS[options.job](watch_rows(spark, options.input, schema.SHEET_ROWS), options.output)
+        raw = watch_rows(spark, options.input, schema.SHEET_ROWS)
+        return _FEED_STREAMS[options.job](raw, options.output, free_form=options.free_form)
     if options.job == "workbooks":
-        return ingest.ingest_workbooks(spark, options.input, options.output, options.sheet)
+        settings = {"free_form": options.free_form, "null_values": options.null_values}
+        return ingest.ingest_workbooks(spark, options.input, options.output, options.sheet, **settings)
     if not options.star or (star := _published_star(spark, options.star, options)).locations is None:
         raise ValidationError("Region cards need --star, and --regions unless the star has a location table")
     return live_tables.region_cards(watch_rows(spark, options.input, star.fact.schema), star, options.output)
@@ -166,6 +181,8 @@ def build_parser() -> ArgumentParser:
         "output": {"help": "the folder to publish to"},
         "job": {"choices": ["workbooks", *_FEED_STREAMS, "region-cards"]},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+        "files": {"nargs": "+", "help": "the source_file names to withdraw"},
+        "--null-values": {"nargs": "+", "default": [], "metavar": "TEXT", "help": "texts to read as empty cells"},
         "--sheet": {"default": schema.DEFAULT_SHEET, "help": "the sheet that holds the order lines"},
         "--numeric-text": {"action": "store_true", "help": "read numbers in text dates and times as day serials"},
         "--strict": {"action": "store_true", "help": "publish nothing if anything is invalid"},
@@ -182,17 +199,19 @@ def build_parser() -> ArgumentParser:
         "--save": {"help": "a new folder for the result as Parquet; without it, the first rows are shown"},
     }
     commands = {
-        "load-workbooks": (_load_workbooks, "input output --sheet --strict --free-form --regions"),
+        "load-workbooks": (_load_workbooks, "input output --sheet --strict --free-form --null-values --regions"),
         "load-table": (_load_table, "input output --numeric-text --strict --free-form --regions"),
         "load-fact-csv": (_load_fact_csv, "input output"),
-        "upsert": (_upsert, "input output"),
+        "upsert": (_upsert, "input output --free-form --regions"),
+        "recover": (_recover, "input --save"),
+        "withdraw": (_withdraw, "input files --save"),
         "export": (_export, "input output --regions"),
         "dashboard": (_dashboard, "input output --from --to --only --regions"),
         "summary": (_summary, "input --measures --by --from --to --only --regions --save"),
         "check": (_check, "input"),
         "changes": (_changes, "input --since --save"),
         "tables": (_tables, "input"),
-        "stream": (_stream, "job input output --every --sheet --star --regions"),
+        "stream": (_stream, "job input output --every --sheet --free-form --null-values --star --regions"),
         "query": (_query, "name input --save"),
     }
     parser = ArgumentParser(prog="tillstar", description="Retail sales analytics on Spark.")

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, Row
 
-from tillstar.sources.publication import Publication
+from tillstar.sources.publication import Publication, Version
 from tillstar.sources.scratch import new_folder
 
 _ROWS_LOGGED = 200
@@ -20,11 +20,12 @@ def log_findings(log: logging.Logger, title: str, findings: DataFrame, kept_in:
         log.warning("%s:\n  %s", title, "\n  ".join(lines))
 
 
-def report_findings(log: logging.Logger, table: str, findings: DataFrame) -> None:
-    """For a job without an output folder: keep the findings as a table in a new shared folder, and log them."""
+def report_findings(log: logging.Logger, table: str, findings: DataFrame) -> Version:
+    """For a job that publishes nothing: keep all findings as a table in a new shared folder, and log them."""
     spark = findings.sparkSession
     report = Publication(spark, new_folder(spark, table)).publish({table: findings})
     log_findings(log, table, report.read(table), report.root)
+    return report
 
 
 def _describe(row: Row) -> str:

@@ -1,53 +1,78 @@
 """Splitting cleaned order lines into a checked star."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
 from tillstar.errors import IntegrityError
-from tillstar.model.dimensions import PRODUCT, STORE, attach_keys, date_dimension, location_dimension
+from tillstar.model.dimensions import PRODUCT, STORE, attach_keys, date_dimension, location_dimension, merge_dates
 from tillstar.model.star import DATE_TABLE, Star
+from tillstar.model.tallying import LEVEL, group_by_level
 from tillstar.operators.joins import require_unique_keys
+from tillstar.operators.staging import union_all
 from tillstar.schema import FACT_COLUMNS
-from tillstar.sources.scratch import checkpointed, stored
+from tillstar.sources.scratch import stored
+
+_MEMBER_LEVELS = {STORE.name: STORE.natural_key, PRODUCT.name: PRODUCT.natural_key, "date": ["order_date"]}
 
 
-def build_star(lines: DataFrame, city_regions: DataFrame | None = None) -> Star:
-    """The star of cleaned lines, which are read several times and so should be stored.
+def build_star(lines: DataFrame, city_regions: DataFrame | None = None, line_count: int | None = None) -> Star:
+    """The star of cleaned lines. Give their ``line_count`` if it is known, and the fact is checked against it.
 
-    Ids depend on the whole set of members: a new store can renumber the others. Publish the
-    fact and the dimensions together, and grow a published star by upserting instead.
+    The lines are read once for the members of all dimensions, and once more when the fact is written.
+    Ids depend on the whole set of members: a new store can renumber the others. Publish the fact and
+    the dimensions together, and grow a published star by upserting instead.
     """
-    stores, products, dates, line_count = concurrently(
+    members = count_members(lines)
+    dates = date_dimension(_at_level(members, "date"))
+    stores, products, line_count, _ = concurrently(
         lines.sparkSession,
-        lambda: stored(STORE.build(lines)),
-        lambda: stored(PRODUCT.build(lines)),
-        lambda: _checked_dates(lines),
-        lines.count,
+        lambda: stored(STORE.number(_at_level(members, STORE.name))),
+        lambda: stored(PRODUCT.number(_at_level(members, PRODUCT.name))),
+        lambda: lines.count() if line_count is None else line_count,
+        lambda: require_unique_keys({DATE_TABLE: dates.select("order_date")}),
     )
-    locations = None
-    if city_regions is not None:
-        locations = location_dimension(stores, city_regions).select("city", "province", "region").orderBy("city")
-    return Star(build_fact(lines, stores, products, line_count), stores, products, dates, locations)
+    fact = build_fact(lines, stores, products, line_count, members)
+    locations = None if city_regions is None else location_dimension(stores, city_regions).orderBy("city")
+    return Star(fact, stores, products, dates.orderBy("order_date"), locations)
+
+
+def completed(star: Star, city_regions: DataFrame) -> Star:
+    """The star with a row for every date of its fact, the weekend flag, and a location for every store's city."""
+    locations = location_dimension(star.stores, city_regions)
+    return replace(star, dates=merge_dates(star.dates, star.fact), locations=locations)
 
 
-def build_fact(lines: DataFrame, stores: DataFrame, products: DataFrame, line_count: int) -> DataFrame:
+def count_members(lines: DataFrame) -> DataFrame:
+    """Every store, product and date, told apart by ``level``, with the number of its ``lines``. Stored."""
+    return stored(group_by_level(lines, _MEMBER_LEVELS, [F.count("*").alias("lines")]))
+
+
+def build_fact(
+    lines: DataFrame, stores: DataFrame, products: DataFrame, line_count: int, members: DataFrame | None = None
+) -> DataFrame:
     """The fact rows of cleaned lines. Raises unless there are ``line_count`` of them, all with both ids.
 
-    The check reads only the key columns, so the whole fact is not produced until it is written.
+    The check looks up the :func:`count_members`, so the lines themselves are joined only when written.
     """
-    keys = (STORE.id_column, PRODUCT.id_column)
-    fact = attach_keys(lines, stores, products).select(*FACT_COLUMNS)
-    counts = fact.agg(F.count("*").alias("rows"), *[F.count(key).alias(key) for key in keys]).first()
-    if counts["rows"] != line_count:
-        raise IntegrityError(f"{line_count} lines became {counts['rows']} fact rows")
-    for key in keys:
-        if unmapped := line_count - counts[key]:
+    members = count_members(lines) if members is None else members
+    looked_up = union_all(
+        _at_level(members, dimension.name)
+        .join(table, list(dimension.natural_key), "left")
+        .select(F.lit(dimension.id_column).alias("key"), F.col(dimension.id_column).isNull().alias("unmapped"), "lines")
+        for dimension, table in ((STORE, stores), (PRODUCT, products))
+    )
+    counts = looked_up.groupBy("key").agg(F.sum("lines"), F.sum(F.when(F.col("unmapped"), F.col("lines"))))
+    keyed, counts = concurrently(lines.sparkSession, lambda: attach_keys(lines, stores, products), counts.collect)
+    for key, rows, unmapped in counts or [(None, 0, 0)]:
+        if rows != line_count:
+            raise IntegrityError(f"{line_count} lines became {rows} fact rows")
+        if unmapped:
             raise IntegrityError(f"{unmapped} fact rows have no {key}")
-    return fact
+    return keyed.select(*FACT_COLUMNS)
 
 
-def _checked_dates(lines: DataFrame) -> DataFrame:
-    dates = checkpointed(date_dimension(lines).orderBy("order_date"))
-    require_unique_keys({DATE_TABLE: dates.select("order_date")})
-    return dates
+def _at_level(members: DataFrame, level: str) -> DataFrame:
+    return members.where(F.col(LEVEL) == level).select(*_MEMBER_LEVELS[level], "lines")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import calendar_parts
+from tillstar.functions.calendar import calendar_parts, is_weekend
 from tillstar.functions.text import fits, format_key
 from tillstar.operators.joins import require_unique_keys
 from tillstar.operators.ranking import with_place
@@ -32,7 +32,7 @@ class Dimension:
 
     def build(self, lines: DataFrame) -> DataFrame:
         """The members on the lines, sorted by code point and numbered from 1 without gaps."""
-        return self._number(self.members(lines), after=F.lit(0))
+        return self.number(self.members(lines))
 
     def merge(self, existing: DataFrame, lines: DataFrame) -> DataFrame:
         """The existing rows with their ids, and the new members on the lines, flagged by ``is_new``.
@@ -43,7 +43,7 @@ class Dimension:
         member_id = F.col(self.id_column)
         digits = F.when(fits(member_id, f"{self.id_prefix}[0-9]+"), F.substr(member_id, F.lit(len(self.id_prefix) + 1)))
         highest = existing.agg(F.coalesce(F.max(digits.cast("decimal(37,0)")), F.lit(0))).scalar()
-        added = self._number(self.members(lines).join(existing, list(self.natural_key), "left_anti"), after=highest)
+        added = self.number(self.members(lines).join(existing, list(self.natural_key), "left_anti"), after=highest)
         return existing.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
     def drift(self, existing: DataFrame, lines: DataFrame, fact: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ class Dimension:
         names = dict(zip((self.id_column, *self.natural_key), ("member_id", *COMMON_KEY)))
         return members.withColumnsRenamed(names).withColumn("dimension", F.lit(self.name))
 
-    def _number(self, members: DataFrame, after: Column) -> DataFrame:
+    def number(self, members: DataFrame, after: Column | int = 0) -> DataFrame:
+        """Distinct members with their ids, which count on from ``after`` in code point order."""
         member_id = format_key(self.id_prefix, after + F.col("place"), self.id_width)
         return with_place(members, self.natural_key).select(member_id.alias(self.id_column), *self.natural_key)
 
@@ -81,7 +82,17 @@ PRODUCT = Dimension("product", "DimProduct", "product_id", ("product", "category
 
 def date_dimension(lines: DataFrame) -> DataFrame:
     """One row per order date on the lines, with its calendar attributes. Days without sales stay out."""
-    return lines.select("order_date").distinct().withColumns(calendar_parts(F.col("order_date")))
+    return with_weekend_flag(lines.select("order_date").distinct().withColumns(calendar_parts(F.col("order_date"))))
+
+
+def with_weekend_flag(dates: DataFrame) -> DataFrame:
+    """A date dimension with ``is_weekend``."""
+    return dates.withColumn("is_weekend", is_weekend(F.col("order_date")))
+
+
+def merge_dates(existing: DataFrame, lines: DataFrame) -> DataFrame:
+    """The existing date dimension and the dates on the lines that it lacks, all with the weekend flag."""
+    return with_weekend_flag(existing).unionByName(date_dimension(lines).join(existing, "order_date", "left_anti"))
 
 
 def resolve_cities(city_regions: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
 from tillstar.findings import report_findings
-from tillstar.functions.calendar import is_weekend
 from tillstar.model import dimensions, selections
 from tillstar.model.dimensions import COMMON_KEY, PRODUCT, STORE
 from tillstar.model.integrity import check_integrity
@@ -36,8 +35,7 @@ def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension of the feed's valid rows, with a weekend flag."""
-    dates = dimensions.date_dimension(valid_lines(read_feed(spark, data_dir)))
-    return dates.withColumn("is_weekend", is_weekend(F.col("order_date")))
+    return dimensions.date_dimension(valid_lines(read_feed(spark, data_dir)))
 
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,29 +8,25 @@ a line was delivered, so separate feeds have to be applied in the order in which
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.concurrency import concurrently
-from tillstar.errors import PublicationError, ValidationError
 from tillstar.functions.money import or_zero, sum_money
-from tillstar.model.dimensions import PRODUCT, STORE, attach_keys, date_dimension
-from tillstar.model.star import DATE_TABLE, FACT_TABLE, Star
+from tillstar.model.dimensions import PRODUCT, STORE
+from tillstar.model.star import FACT_TABLE
 from tillstar.model.tallying import LEVEL, tally
 from tillstar.operators.joins import require_unique_keys, side_by_side
+from tillstar.operators.staging import union_all
 from tillstar.plans.publish import fact_partition
+from tillstar.plans.updating import QUARANTINE, merge_members, of_deliveries, updating
+from tillstar.quality.cells import cell_text
 from tillstar.quality.cleaning import valid_lines
 from tillstar.quality.deliveries import latest_deliveries
-from tillstar.quality.validation import clean_feed
-from tillstar.schema import DELIVERY, FACT_COLUMNS
+from tillstar.quality.validation import CleanedFeed, clean_feed
+from tillstar.schema import DELIVERY, ROW_LOCATOR
 from tillstar.sources.publication import Publication, Version
-from tillstar.sources.scratch import checkpointed, stored
+from tillstar.sources.scratch import stored
 
 DAILY_MEASURES = ("lines", "orders", "units", "revenue", "profit")
-
-
-def merge_members(lines: DataFrame, stores: DataFrame, products: DataFrame) -> list[DataFrame]:
-    """Both dimensions with the new members on the lines, flagged by ``is_new``. Existing ids stay."""
-    return concurrently(
-        lines.sparkSession, lambda: stored(STORE.merge(stores, lines)), lambda: stored(PRODUCT.merge(products, lines))
-    )
+# In the quarantine: true for a row that came by an upsert, and so belongs to a delivery that replaces its order.
+UPSERTED = "upserted"
 
 
 def publish_merged_dimensions(lines: DataFrame, stores: DataFrame, products: DataFrame, output_folder: str) -> Version:
@@ -40,59 +36,28 @@ def publish_merged_dimensions(lines: DataFrame, stores: DataFrame, products: Dat
     return Publication(lines.sparkSession, output_folder).publish({STORE.table: stores, PRODUCT.table: products})
 
 
-def upsert_orders(raw: DataFrame, star_folder: str) -> Version:
+def upsert_orders(
+    raw: DataFrame, star_folder: str, *, free_form: bool = False, city_regions: DataFrame | None = None
+) -> Version:
     """Apply a feed's valid rows to a star published as Parquet, rewriting only the months that change.
 
     The fact and all dimensions change in one version. Its ``OrderChanges`` table says for each
-    incoming order whether it was ``inserted`` or ``replaced``, and its ``Quarantine`` holds the
-    feed's invalid rows.
+    incoming order whether it was ``inserted`` or ``replaced``, and the feed's invalid rows join its
+    ``Quarantine``. ``free_form`` also accepts dates and times whose layout has to be inferred.
+    ``city_regions`` replaces the map that the star's cities are placed by.
     """
-    with Publication(raw.sparkSession, star_folder).update() as draft:
-        star = Star.from_version(draft)
-        if not draft.tables[FACT_TABLE].partitioned:
-            raise PublicationError(f"The fact in {star_folder} is not stored by month; publish the star as Parquet")
-        feed = clean_feed(raw)
-        _require_compatible(feed.lines, star.fact)
-        merged, orders = concurrently(
-            draft.spark,
-            lambda: merge_members(feed.lines, star.stores, star.products),
-            lambda: stored(latest_deliveries(feed.lines)),
-        )
-        stores, products = (table.drop("is_new") for table in merged)
-        lines = feed.lines.join(orders, orders.columns, "left_semi")
-
-        month = fact_partition().alias("month")
-        incoming, dates, replaced = concurrently(
-            draft.spark,
-            lambda: attach_keys(lines, stores, products).select(*FACT_COLUMNS),
-            lambda: checkpointed(date_dimension(lines)),
-            lambda: checkpointed(star.fact.select("order_id", month).distinct().join(orders, "order_id", "left_semi")),
-        )
-        months = [row.month for row in replaced.select("month").union(dates.select(month)).distinct().collect()]
-        rewritten = draft.read(FACT_TABLE, months).join(orders, "order_id", "left_anti").unionByName(incoming)
-
-        other_tables = {
-            STORE.table: stores,
-            PRODUCT.table: products,
-            DATE_TABLE: star.dates.unionByName(dates.join(star.dates, "order_date", "left_anti")),
-            "OrderChanges": _order_changes(orders, replaced),
-            "Quarantine": feed.quarantine,
-        }
-        concurrently(
-            draft.spark,
-            lambda: draft.replace_partitions(FACT_TABLE, rewritten, fact_partition(), months),
-            lambda: draft.replace_all(other_tables),
-        )
-        draft.notes.update(feed.counts)
-    return draft
-
+    with updating(raw.sparkSession, star_folder) as update:
+        feed = clean_feed(raw, free_form)
+        delivered = stored(update.admit(feed.lines, city_regions))
+        orders = stored(latest_deliveries(delivered))
+        replaced = update.replace_orders(orders, of_deliveries(delivered, orders))
 
-def _require_compatible(lines: DataFrame, fact: DataFrame) -> None:
-    if missing := [column for column in DELIVERY if column not in lines.columns]:
-        raise ValidationError(f"Deliveries cannot be put in order without {', '.join(missing)}")
-    incoming, held = (table.schema["order_id"].dataType.simpleString() for table in (lines, fact))
-    if incoming != held:
-        raise ValidationError(f"The feed's order ids are of type {incoming}, but the star's are {held}")
+        known = update.history_of(orders).select("order_id", *DELIVERY).distinct()
+        update.record(of_deliveries(delivered, known, "left_anti"), replaced.join(known, "order_id", "left_anti"))
+        update.replace("OrderChanges", _order_changes(orders, replaced))
+        update.replace(QUARANTINE, _merged_quarantine(update.draft, feed))
+        update.draft.notes.update(feed.counts)
+    return update.draft
 
 
 def _order_changes(orders: DataFrame, replaced: DataFrame) -> DataFrame:
@@ -100,6 +65,20 @@ def _order_changes(orders: DataFrame, replaced: DataFrame) -> DataFrame:
     return orders.select("order_id").join(was_stored, "order_id", "left").fillna({"origin": "inserted"})
 
 
+def _merged_quarantine(version: Version, feed: CleanedFeed) -> DataFrame:
+    """The feed's invalid rows, and the earlier ones that it has not sent again, mended or not."""
+    parts = [feed.quarantine.withColumn(UPSERTED, F.lit(True))]
+    if QUARANTINE in version.tables:
+        parts.append(version.read(QUARANTINE).join(feed.judged.select(*ROW_LOCATOR), list(ROW_LOCATOR), "left_anti"))
+    # Feeds may bring a cell in different types. Its text is what all of them have.
+    types = dict(parts[0].dtypes)
+    clashing = [name for name, kind in parts[-1].dtypes if types.get(name, kind) != kind]
+    return union_all(
+        part.withColumns({name: cell_text(part[name], part.schema[name].dataType) for name in clashing})
+        for part in parts
+    )
+
+
 def compare_versions(before: Version, after: Version) -> DataFrame:
     """The months whose lines or revenue differ between two versions of a star.
 

@@ -1,15 +1,16 @@
 """The full load: from workbooks or any raw sales table to a published star."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.errors import ValidationError
-from tillstar.findings import log_findings
+from tillstar.findings import log_findings, report_findings
 from tillstar.model.build import build_star
 from tillstar.plans.publish import publish_star
+from tillstar.plans.updating import CITY_MAP, QUARANTINE
 from tillstar.quality.screening import screen_workbooks
 from tillstar.quality.validation import clean_feed
 from tillstar.schema import DEFAULT_SHEET
@@ -18,6 +19,8 @@ from tillstar.sources.publication import Version
 
 log = logging.getLogger(__name__)
 
+REJECTED_WORKBOOKS = "RejectedWorkbooks"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -37,33 +40,37 @@ def load_workbooks(
     *,
     strict: bool = False,
     free_form: bool = False,
+    null_values: Collection[str] = (),
     city_regions: DataFrame | None = None,
 ) -> LoadResult:
     """Validate and clean the workbooks in a folder, build their star and publish it as CSV.
 
-    A workbook with any fault is left out whole and listed in ``RejectedWorkbooks``; with
-    ``strict`` it stops the run instead. ``free_form`` also accepts dates and times whose layout
-    has to be inferred, and ``city_regions`` adds the location dimension.
+    A workbook with any fault is left out whole and listed in ``RejectedWorkbooks``; with ``strict`` it
+    stops the run instead. A run that publishes nothing keeps that table in a new shared folder and names
+    it. ``free_form`` also accepts dates and times whose layout has to be inferred, cells that hold one of
+    the ``null_values`` are read as empty, and ``city_regions`` adds the location dimension.
     """
-    screening = screen_workbooks(read_files(spark, input_folder), sheet_name, free_form)
-    log_findings(log, "Rejected workbooks", screening.rejected, "the RejectedWorkbooks table")
-    if strict and (first := screening.rejected.orderBy("source_file").first()):
-        raise ValidationError(f"A workbook is rejected: {first.asDict()}")
-
-    rows, repaired = screening.ledger.agg(F.sum("loaded_rows"), F.sum("repaired_hours")).first()
-    if not rows:
-        log.warning("No workbook in %s is accepted; nothing is published", input_folder)
-        return LoadResult(None, screening.rejected, 0, 0)
+    screening = screen_workbooks(read_files(spark, input_folder), sheet_name, free_form, null_values)
+    rows, repaired, refused = screening.loaded_rows, screening.repaired_hours, strict and screening.rejected_files
+    if refused or not rows:
+        report = report_findings(log, REJECTED_WORKBOOKS, screening.rejected)
+        listed = f"all {screening.rejected_files} rejections are published in {report.root}"
+        if refused:
+            first = screening.rejected.orderBy("source_file").first()
+            raise ValidationError(f"A workbook is rejected: {first.asDict()}; {listed}")
+        log.warning("No workbook in %s is accepted, so no star is written; %s", input_folder, listed)
+        return LoadResult(None, report.read(REJECTED_WORKBOOKS), 0, 0)
     log.log(logging.WARNING if repaired else logging.INFO, "Loaded %d rows; %d hours repaired", rows, repaired)
 
     version = publish_star(
-        build_star(screening.lines, city_regions),
+        build_star(screening.lines, city_regions, rows),
         output_folder,
         "csv",
-        attachments={"RejectedWorkbooks": screening.rejected},
+        attachments={REJECTED_WORKBOOKS: screening.rejected},
         notes={"rows_loaded": rows, "repaired_hours": repaired},
     )
-    return LoadResult(version, screening.rejected, rows, repaired)
+    log_findings(log, "Rejected workbooks", screening.rejected, f"{REJECTED_WORKBOOKS} in {version.root}")
+    return LoadResult(version, version.read(REJECTED_WORKBOOKS), rows, repaired)
 
 
 def load_table(
@@ -80,16 +87,18 @@ def load_table(
 
     Raises, writing nothing, for doubled or missing columns, for a table without rows and, with
     ``strict``, for any invalid row. See :func:`clean_feed` for ``free_form`` and ``numeric_text``.
+    ``city_regions`` adds the location dimension, and is kept with the star so that upserts can use it.
     """
     feed = clean_feed(raw, free_form, numeric_text)
     feed.require_rows()
     if strict:
         feed.require_valid()
+    rows = feed.rows_read - feed.invalid_rows
     version = publish_star(
-        build_star(feed.lines, city_regions),
+        build_star(feed.lines, city_regions, rows),
         output_folder,
         file_format,
-        attachments={"Quarantine": feed.quarantine},
+        attachments={QUARANTINE: feed.quarantine} | ({} if city_regions is None else {CITY_MAP: city_regions}),
         notes=feed.counts,
     )
-    return LoadResult(version, version.read("Quarantine"), feed.rows_read - feed.invalid_rows, feed.repaired_hours)
+    return LoadResult(version, version.read(QUARANTINE), rows, feed.repaired_hours)

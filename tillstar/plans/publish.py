@@ -1,5 +1,6 @@
 """Publishing a star so that readers always see one complete version of it."""
 
+import csv
 from collections.abc import Mapping
 from functools import partial
 
@@ -7,9 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillstar.concurrency import concurrently
 from tillstar.functions.calendar import month_index, month_label
-from tillstar.model.star import FACT_TABLE, Star
+from tillstar.model.dimensions import with_weekend_flag
+from tillstar.model.star import DATE_TABLE, FACT_TABLE, Star
+from tillstar.schema import EXPORT_HEADINGS
+from tillstar.sources.filesystem import SharedPath
 from tillstar.sources.publication import Draft, Publication, Version
 
+CURRENT_EXPORT = "current.csv"
+
 
 def fact_partition() -> Column:
     """The partition of a Parquet fact that a line is stored in: its month."""
@@ -25,7 +31,8 @@ def publish_star(
 ) -> Version:
     """Write all tables of the star, and only then let them replace what the folder showed before.
 
-    ``csv`` is the format that the dashboard loads. ``parquet`` stores the fact by month, ready for
+    ``csv`` is the format that the dashboard loads: it has only the exported columns, and ``current.csv``
+    in the folder names the folder of each table. ``parquet`` stores the fact by month, ready for
     upserts. ``attachments`` are further tables of the same run, and ``notes`` go into its manifest.
     A run that stops half way changes nothing for readers and can simply be started again.
     """
@@ -36,17 +43,29 @@ def publish_star(
             partial(write_star_tables, draft, star.tables(), file_format),
             partial(draft.replace_all, attachments or {}),
         )
+    if file_format == "csv":
+        listed = (f"{name},{held}\n" for name in star.tables() for held in draft.tables[name].folders.values())
+        SharedPath(draft.spark, f"{draft.root}/{CURRENT_EXPORT}").update_text("Table,Folder\n" + "".join(listed))
     return draft
 
 
+def current_export(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The folder of each table of the newest complete export, found as any outside tool can find it."""
+    listed = csv.DictReader(SharedPath(spark, f"{folder}/{CURRENT_EXPORT}").read_text().splitlines())
+    return {row["Table"]: f"{folder}/{row['Folder']}" for row in listed}
+
+
 def write_star_tables(draft: Draft, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
     """Write tables of a star into a version that is not visible yet."""
 
     def write(name: str) -> None:
-        if name == FACT_TABLE and file_format == "parquet":
-            draft.replace_partitions(name, tables[name], fact_partition())
+        table = tables[name]
+        if file_format != "parquet":
+            draft.replace(name, table.select(*filter(EXPORT_HEADINGS.get, table.columns)), file_format)
+        elif name == FACT_TABLE:
+            draft.replace_partitions(name, table, fact_partition())
         else:
-            draft.replace(name, tables[name], file_format)
+            draft.replace(name, with_weekend_flag(table) if name == DATE_TABLE else table)
 
     concurrently(draft.spark, *(partial(write, name) for name in tables))
 

@@ -3,19 +3,30 @@
 Each run publishes to a new folder under ``spark.checkpoint.dir``.
 """
 
+from dataclasses import replace
+from datetime import date
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import schema
-from tillstar.model.dimensions import COMMON_KEY, PRODUCT, STORE
+from tillstar.concurrency import map_concurrently
+from tillstar.model.build import completed
+from tillstar.model.dimensions import COMMON_KEY, PRODUCT, STORE, location_dimension
 from tillstar.model.star import FACT_TABLE, Star, read_star
-from tillstar.operators.staging import union_all
-from tillstar.plans import incremental
-from tillstar.plans.dashboard import load_star_csv, refresh_dashboard
+from tillstar.operators.staging import spine, union_all
+from tillstar.plans import incremental, repairs
+from tillstar.plans.consolidation import consolidate_history
+from tillstar.plans.dashboard import EXPORT_SCHEMAS, load_star_csv, refresh_dashboard
 from tillstar.plans.load import load_table, load_workbooks
-from tillstar.plans.publish import publish_star
+from tillstar.plans.publish import current_export, publish_star, write_star_tables
 from tillstar.quality.cleaning import valid_lines
+from tillstar.reports.traffic import city_weekend_sales
+from tillstar.sources.csv_export import heading_record
 from tillstar.sources.csv_records import read_records
+from tillstar.sources.files import archived_name, read_files
+from tillstar.sources.publication import Draft, Version
 from tillstar.sources.scratch import new_folder, stored
 from tillstar.sources.tables import read_feed, read_table, restore_archive
 
@@ -38,10 +49,36 @@ def sheet_rows_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star as the dashboard's CSV files, and return the exact text of every record in them."""
     export = publish_star(read_star(spark, data_dir), new_folder(spark, "star-csv"), "csv")
+    return _exported_records(spark, export.root)
+
+
+def refresh_dashboard_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside reader finds at one fixed path after an export, a new load, and an export that stops."""
+    folder, city_regions = new_folder(spark, "star-csv"), read_table(spark, data_dir, "city_regions")
+    star = read_star(spark, data_dir)
+    star = replace(star, locations=location_dimension(star.stores, city_regions))
+
+    def found(stage: str) -> DataFrame:
+        tables = union_all([_exported_records(spark, folder), spine(spark, table_name=EXPORT_SCHEMAS)])
+        sizes = F.count("record"), F.coalesce(F.sum(F.octet_length("record")), F.lit(0))
+        return tables.groupBy("table_name").agg(*sizes).select(F.lit(stage), "*")
+
+    publish_star(star, folder, "csv")
+    first = found("first")
+    loaded = load_table(read_feed(spark, data_dir), folder, "csv", city_regions=city_regions)
+    second = found("second")
+    write_star_tables(Draft(loaded.version), dict(islice(star.tables().items(), 2)), "csv")
+    return first.union(second).union(found("failed")).toDF("stage", "table_name", "records", "record_bytes")
+
+
+def _exported_records(spark: SparkSession, export_folder: str) -> DataFrame:
+    folders = current_export(spark, export_folder)
+    tables = map_concurrently(spark, lambda folder: read_records(spark, folder).records, folders)
     return union_all(
-        read_records(spark, folder).where(F.col("position") > 1).select(F.lit(name).alias("table_name"), "record")
-        for name in sorted(export.tables)
-        for folder in export.folders(name)
+        records.where(F.col("record") != heading_record(EXPORT_SCHEMAS[name].fieldNames()))
+        .withColumn("table_name", F.lit(name))
+        .select("table_name", "record")
+        for name, records in tables.items()
     )
 
 
@@ -70,8 +107,7 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_orders_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, apply the feed's new and corrected orders, and return the fact with each line's origin."""
-    published = publish_star(read_star(spark, data_dir), new_folder(spark, "star"))
-    updated = incremental.upsert_orders(read_feed(spark, data_dir), published.root)
+    updated = _upserted_star(spark, data_dir)
     return updated.read(FACT_TABLE).join(updated.read("OrderChanges"), "order_id", "left").fillna({"origin": "kept"})
 
 
@@ -89,3 +125,45 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = incremental.update_daily_summary(fact, read_feed(spark, data_dir), created.root)
     touched = updated.read("TouchedDates").withColumn("touched", F.lit(True))
     return updated.read("DailySales").join(touched, "order_date", "left").fillna({"touched": False})
+
+
+def maintain_location_and_calendar(spark: SparkSession, data_dir: str, cut: date = date(2021, 4, 1)) -> DataFrame:
+    """Each city's weekday and weekend sales in the stored star, at first and after each of two upserts."""
+    city_regions, raw = read_table(spark, data_dir, "city_regions"), read_feed(spark, data_dir)
+    versions = [publish_star(completed(read_star(spark, data_dir), city_regions), new_folder(spark, "star"))]
+    for load in (raw.where(F.col("received_at") < cut), raw.where(F.col("received_at") >= cut)):
+        versions.append(incremental.upsert_orders(load, versions[0].root, city_regions=city_regions))
+    return union_all(
+        city_weekend_sales(Star.from_version(version)).select(F.lit(stage).cast("bigint").alias("stage"), "*")
+        for stage, version in enumerate(versions)
+    )
+
+
+def recover_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, apply the feed, retry its invalid rows with inferred layouts, and say what became of each."""
+    return repairs.recover_quarantine(spark, _upserted_star(spark, data_dir).root).read("RetriedRows")
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, apply the feed, withdraw every file with an invalid row, and return the orders that change."""
+    updated = _upserted_star(spark, data_dir)
+    return repairs.withdraw_files(spark, updated.root, updated.read("Quarantine")).read("WithdrawnOrders")
+
+
+def consolidate_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact of the CSV archives, the published fact, the raw feed and the workbooks, with each order once."""
+    workbooks = read_files(spark, restore_archive(spark, data_dir, "workbooks"))
+    return consolidate_history(
+        restore_archive(spark, data_dir, "fact_exports"),
+        read_star(spark, data_dir),
+        read_feed(spark, data_dir),
+        workbooks.withColumn("source_file", archived_name(F.col("source_file"))),
+        read_table(spark, data_dir, "workbooks"),
+        read_table(spark, data_dir, "city_regions"),
+        new_folder(spark, "history"),
+    ).read(FACT_TABLE)
+
+
+def _upserted_star(spark: SparkSession, data_dir: str) -> Version:
+    published = publish_star(read_star(spark, data_dir), new_folder(spark, "star"))
+    return incremental.upsert_orders(read_feed(spark, data_dir), published.root)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tillstar.findings import report_findings
 from tillstar.functions.dates import format_date
 from tillstar.operators.joins import repeated_keys
-from tillstar.quality import audits, cleaning, deliveries, free_form, profiling, spelling, validation
+from tillstar.quality import audits, cleaning, deliveries, free_form, null_markers, profiling, spelling, validation
 from tillstar.quality.cells import clean_cells
 from tillstar.schema import MONEY_COLUMNS, ROW_LOCATOR, TEXT_COLUMNS
+from tillstar.sources.files import archived_name, read_files
 from tillstar.sources.scratch import new_folder
-from tillstar.sources.tables import read_feed, read_table
+from tillstar.sources.tables import read_feed, read_table, restore_archive
 
 log = logging.getLogger(__name__)
 
@@ -129,3 +130,9 @@ def money_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of a week or more in which a store reported nothing while the chain traded."""
     return audits.reporting_gaps(read_table(spark, data_dir, "fact_sales"))
+
+
+def null_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placeholders such as N/A in the workbooks, and the files that reading them as empty cells would reject."""
+    found = null_markers.audit_null_markers(read_files(spark, restore_archive(spark, data_dir, "workbooks")))
+    return found.withColumn("source_file", archived_name(F.col("source_file")))

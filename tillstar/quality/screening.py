@@ -1,17 +1,19 @@
 """Accepting or rejecting delivered workbooks, each as a whole."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_money
+from tillstar.operators.staging import union_all
 from tillstar.quality.cleaning import accepted, judge_rows
 from tillstar.quality.free_form import with_recovered_cells
 from tillstar.quality.validation import gate_files
-from tillstar.schema import DEFAULT_SHEET
+from tillstar.schema import DEFAULT_SHEET, MONEY_TOTAL
 from tillstar.sources.scratch import stored
-from tillstar.sources.workbooks import scan_sheets
+from tillstar.sources.workbooks import WorkbookScan, scan_sheets
 
 
 @dataclass(frozen=True)
@@ -20,6 +22,9 @@ class Screening:
 
     ledger: DataFrame
     lines: DataFrame
+    rejected_files: int
+    loaded_rows: int
+    repaired_hours: int
 
     @property
     def rejected(self) -> DataFrame:
@@ -27,30 +32,42 @@ class Screening:
         failure = ("status", "headings", "failed_rule", "failed_rows", "sample_rows")
         return self.ledger.where(F.col("status") != "loaded").select("source_file", *failure)
 
+    def ledger_of(self, delivered: DataFrame) -> DataFrame:
+        """The ledger, in which any other ``source_file`` that was delivered had no bytes and is unreadable."""
+        nothing = F.lit(0).cast("bigint")
+        empty = delivered.join(self.ledger, "source_file", "left_anti")
+        entries = {"status": F.lit("unreadable"), "loaded_rows": nothing, "repaired_hours": nothing}
+        return union_all([self.ledger, empty.withColumns(entries)])
 
-def screen_workbooks(files: DataFrame, sheet_name: str = DEFAULT_SHEET, free_form: bool = False) -> Screening:
+
+def screen_workbooks(
+    files: DataFrame, sheet_name: str = DEFAULT_SHEET, free_form: bool = False, null_values: Collection[str] = ()
+) -> Screening:
     """Accept the workbooks whose structure is sound and whose every row is valid.
 
-    The ledger's ``status`` is ``loaded``, ``invalid_rows``, or what is wrong with the structure.
+    The ledger's ``status`` is ``loaded``, ``invalid_rows``, or what is wrong with the structure. A cell
+    that holds one of the ``null_values`` is read as an empty one.
     """
-    scan = scan_sheets(files, sheet_name)
+    return screen_sheets(scan_sheets(files, sheet_name, null_values), free_form)
+
+
+def screen_sheets(scan: WorkbookScan, free_form: bool = False) -> Screening:
+    """:func:`screen_workbooks` for workbooks that are already scanned."""
     judged = stored(judge_rows(with_recovered_cells(scan.rows) if free_form else scan.rows))
-    totals = judged.groupBy("source_file").agg(
-        sum_money("revenue").alias("revenue"), F.count_if("hour_repaired").alias("repaired")
-    )
-    passed = F.col("passed")
-    ledger = stored(
-        scan.structure.join(gate_files(judged).join(totals, "source_file"), "source_file", "left").select(
-            "source_file",
-            F.when(passed, "loaded").when(~passed, "invalid_rows").otherwise(F.col("status")).alias("status"),
-            "headings",
-            "failed_rule",
-            "failed_rows",
-            "sample_rows",
-            F.when(passed, F.col("row_count")).otherwise(0).alias("loaded_rows"),
-            F.when(passed, F.col("repaired")).otherwise(0).alias("repaired_hours"),
-            F.when(passed, F.col("revenue")).alias("revenue"),
-        )
+    gate = gate_files(judged, revenue=sum_money("revenue"), repaired=F.count_if("hour_repaired"))
+    passed, counts = F.col("passed"), Observation()
+    ledger = scan.structure.join(gate, "source_file", "left").select(
+        "source_file",
+        F.when(passed, "loaded").when(~passed, "invalid_rows").otherwise(F.col("status")).alias("status"),
+        "headings",
+        "failed_rule",
+        "failed_rows",
+        "sample_rows",
+        F.when(passed, F.col("row_count")).otherwise(0).alias("loaded_rows"),
+        F.when(passed, F.col("repaired")).otherwise(0).alias("repaired_hours"),
+        F.when(passed, F.col("revenue")).cast(MONEY_TOTAL).alias("revenue"),
     )
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("loaded_rows", "repaired_hours")]
+    ledger = stored(ledger.observe(counts, F.count_if(F.col("status") != "loaded").alias("rejected_files"), *sums))
     failed = ledger.where(F.col("status") == "invalid_rows")
-    return Screening(ledger, accepted(judged).join(failed, "source_file", "left_anti"))
+    return Screening(ledger, accepted(judged).join(failed, "source_file", "left_anti"), **counts.get)

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillstar.errors import ValidationError
@@ -144,21 +144,25 @@ def count_violations(raw: DataFrame) -> DataFrame:
     )
 
 
-def gate_files(judged: DataFrame) -> DataFrame:
-    """Pass or fail each file of judged rows, with its earliest broken rule and five rows that break it."""
+def gate_files(judged: DataFrame, **totals: Column) -> DataFrame:
+    """Pass or fail each file of judged rows, with its earliest broken rule and five rows that break it.
+
+    ``totals`` are further sums or counts to take over each file's rows in the same pass.
+    """
     # The valid rows of a file shrink to one count before anything is shuffled.
     verdicts = checkpointed(
         judged.groupBy(
             "source_file",
             rule_order(F.col("failed_rule")).alias("rule"),
             F.when(~is_valid(), F.col("source_row")).alias("bad_row"),
-        ).count()
+        ).agg(F.count("*").alias("count"), *[total.alias(name) for name, total in totals.items()])
     )
+    sums, failed = [F.sum(name).alias(name) for name in totals], F.min_by("count", "rule").alias("failed")
     files = (
         verdicts.groupBy("source_file", "rule")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), *sums)
         .groupBy("source_file")
-        .agg(F.sum("count").alias("row_count"), F.min("rule").alias("rule"), F.min_by("count", "rule").alias("failed"))
+        .agg(F.sum("count").alias("row_count"), F.min("rule").alias("rule"), failed, *sums)
     )
     in_row_order = Window.partitionBy("source_file", "rule").orderBy("bad_row")
     samples = (
@@ -175,4 +179,5 @@ def gate_files(judged: DataFrame) -> DataFrame:
         rule_at(F.col("rule")).alias("failed_rule"),
         F.coalesce("failed", F.lit(0)).alias("failed_rows"),
         "sample_rows",
+        *totals,
     )
