@@ -1,6 +1,7 @@
 """The continuous jobs under restarts, replays and disorder. The faulty deliveries are made up for the tests."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
@@ -103,6 +104,26 @@ def test_the_latest_delivery_wins_whenever_its_parts_are_read(deliver):
     ]
 
 
+def test_details_between_an_old_and_a_new_key_are_not_read(deliver):
+    deliver(live_tables.latest_orders, [raw_row(order_id=1)])
+    between = deliver(live_tables.latest_orders, [raw_row(order_id=500_000)]).folders("OrdersDetails")[-1]
+    # With its pages overwritten and only the footer left, the file fails any scan that does not skip it.
+    for path in Path(between).glob("*.parquet"):
+        content = path.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        path.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    orders = deliver(live_tables.latest_orders, [raw_row(3, order_id=1), raw_row(order_id=1_000_000)]).read("Orders")
+    assert rows_of(orders, "order_id", "lines") == [(1, 2), (1_000_000, 1), (500_000, 1)]
+    with pytest.raises(StreamingQueryException):
+        deliver(live_tables.latest_orders, [raw_row(3, order_id=500_000)])
+
+
+def test_a_stream_infers_layouts_on_request(deliver):
+    tables = deliver(partial(ingest.ingest_lines, free_form=True), [raw_row(order_time="7 pm")])
+    assert rows_of(tables.read("CleanLines"), "order_time") == [("19:00:00",)]
+
+
 def test_an_alert_is_raised_and_withdrawn_as_its_hour_fills(deliver, caplog):
     columns = ("files", "row_count", "alert", "worst_rule")
     first = deliver(live_tables.feed_health, [raw_row(2, store=None, cost=None)])
@@ -123,17 +144,24 @@ def test_an_order_split_over_batches_counts_once_on_its_card(spark, deliver):
     assert rows_of(tables.read("RegionCards"), "region", "orders", "revenue") == [("Central", 1, 20), (None, 2, 20)]
 
 
-def test_each_uploaded_workbook_is_loaded_once(spark, tmp_path, output):
-    sound = workbook([HEADINGS, sheet_line()])
-    waves = [{"a.xlsx": sound, "empty.xlsx": b""}, {"copy.xlsx": sound, "cut.xlsx": sound[:99]}]
-    for wave in waves:
+def test_each_uploaded_workbook_is_loaded_once(spark, tmp_path, output, monkeypatch, configure):
+    configure({"spark.sql.streaming.fileSource.log.compactInterval": 2})
+    sound, screen = workbook([HEADINGS, sheet_line()]), ingest.screen_workbooks
+    during_a_batch = [{}, {"copy 100%.xlsx": sound}]
+
+    def screen_while_a_file_arrives(*arguments):
+        write_files(Path(uploads), during_a_batch.pop())
+        return screen(*arguments)
+
+    monkeypatch.setattr(ingest, "screen_workbooks", screen_while_a_file_arrives)
+    for wave in ({"a.xlsx": sound, "empty.xlsx": b""}, {"cut.xlsx": sound[:99]}):
         uploads = write_files(tmp_path / "uploads [new]", wave)
         ingest.ingest_workbooks(spark, uploads, output).trigger(availableNow=True).start().awaitTermination()
     tables = Publication(spark, output).latest()
-    assert rows_of(tables.read("CleanLines"), "source_file") == [("a.xlsx",), ("copy.xlsx",)]
+    assert rows_of(tables.read("CleanLines"), "source_file") == [("a.xlsx",), ("copy 100%.xlsx",)]
     assert rows_of(tables.read("Ledger"), "source_file", "status") == [
         ("a.xlsx", "loaded"),
-        ("copy.xlsx", "loaded"),
+        ("copy 100%.xlsx", "loaded"),
         ("cut.xlsx", "unreadable"),
         ("empty.xlsx", "unreadable"),
     ]

@@ -1,4 +1,5 @@
 """The continuous jobs. Each returns a stream writer: choose a trigger and start it.
 
 None uses a watermark. Corrections and lost deliveries arrive weeks late, and all of them count.
+With ``free_form``, the jobs that read raw rows also accept dates and times whose layout has to be inferred.
 """

@@ -1,5 +1,6 @@
 """Continuous loading of order lines and of workbooks."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,23 +9,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.concurrency import concurrently
 from tillstar.quality.cleaning import accepted, judge_rows, valid_lines
+from tillstar.quality.free_form import with_recovered_cells
 from tillstar.quality.screening import screen_workbooks
 from tillstar.quality.validation import quarantined
 from tillstar.schema import DEFAULT_SHEET, ROW_LOCATOR
-from tillstar.sources.files import empty_files, watch_files
+from tillstar.sources.files import files_of_batch, watch_files
 from tillstar.sources.publication import Draft
 from tillstar.sources.scratch import stored
-from tillstar.streaming.sink import publish_batches
+from tillstar.streaming.sink import checkpoint_folder, publish_batches
 
 
-def ingest_lines(raw: DataFrame, output_folder: str) -> DataStreamWriter:
+def ingest_lines(raw: DataFrame, output_folder: str, free_form: bool = False) -> DataStreamWriter:
     """Append valid rows to ``CleanLines`` and the others, with their raw cells, to ``Quarantine``."""
 
     def write(batch: DataFrame, draft: Draft) -> None:
         judged = stored(batch)
         _append_all(draft, CleanLines=accepted(judged), Quarantine=quarantined(judged))
 
-    return publish_batches(judge_rows(raw, [*ROW_LOCATOR, "received_at"], with_raw_cells=True), output_folder, write)
+    rows = with_recovered_cells(raw) if free_form else raw
+    return publish_batches(judge_rows(rows, [*ROW_LOCATOR, "received_at"], with_raw_cells=True), output_folder, write)
 
 
 def ingest_workbooks(
@@ -33,43 +36,38 @@ def ingest_workbooks(
     output_folder: str,
     sheet_name: str = DEFAULT_SHEET,
     files_per_batch: int = 100_000,
+    free_form: bool = False,
+    null_values: Collection[str] = (),
 ) -> DataStreamWriter:
     """Load each workbook that appears in a folder once: a row in ``Ledger``, and its ``CleanLines`` if accepted.
 
-    Uploads have to appear whole, by being renamed into the folder.
+    Uploads have to appear whole, by being renamed into the folder. Leave the checkpoint where it is:
+    the job reads from it which files of a batch were empty.
     """
 
     def write(files: DataFrame, draft: Draft) -> None:
-        unseen = empty_files(files.sparkSession, upload_folder)
-        if "Ledger" in draft.tables:
-            unseen = unseen.join(draft.read("Ledger"), "source_file", "left_anti")
-        screening = screen_workbooks(files.unionByName(unseen), sheet_name)
-        _append_all(draft, CleanLines=screening.lines, Ledger=screening.ledger)
+        checkpoint = checkpoint_folder(output_folder)
+        delivered = files_of_batch(files.sparkSession, upload_folder, checkpoint, draft.notes["batch_id"])
+        screening = screen_workbooks(files, sheet_name, free_form, null_values)
+        _append_all(draft, CleanLines=screening.lines, Ledger=screening.ledger_of(delivered))
 
     return publish_batches(watch_files(spark, upload_folder, files_per_batch), output_folder, write)
 
 
-def drop_resent_lines(raw: DataFrame, output_folder: str) -> DataStreamWriter:
+def drop_resent_lines(raw: DataFrame, output_folder: str, free_form: bool = False) -> DataStreamWriter:
     """Append each valid line to ``DistinctLines`` when it is first seen.
 
     A resent file repeats its lines on the same sheet rows, whereas a line rung up twice takes two
-    rows. So a copy is the same values on the same row.
+    rows. So a copy is the same values on the same row. The state holds a SHA-256 digest of each line.
     """
-    lines = valid_lines(raw, keep=["source_row"])
-    # On a stream, dropDuplicates would shuffle every copy. An aggregation merges them where they are read.
-    seen_in_one_batch = F.min("batch_time") == F.max("batch_time")
-    first_seen = (
-        lines.select(F.struct("*").alias("line"), F.current_timestamp().alias("batch_time"))
-        .groupBy("line")
-        .agg(seen_in_one_batch.alias("is_new"))
-        .where("is_new")
-        .select("line.*")
-    )
+    lines = valid_lines(with_recovered_cells(raw) if free_form else raw, keep=["source_row"])
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    first_seen = lines.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
     def write(new_lines: DataFrame, draft: Draft) -> None:
         draft.append("DistinctLines", new_lines)
 
-    return publish_batches(first_seen, output_folder, write).outputMode("update")
+    return publish_batches(first_seen, output_folder, write)
 
 
 def _append_all(draft: Draft, **tables: DataFrame) -> None:

@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.functions.bit_sets import block_and_bit, count_members
 from tillstar.functions.money import sum_money, sum_totals
-from tillstar.model.measures import with_ratios
+from tillstar.model.measures import ORDER_BIT, with_ratios
 from tillstar.model.star import Star
+from tillstar.model.tallying import ORDER_BLOCK, order_bits
+from tillstar.operators.joins import join_groups
+from tillstar.operators.staging import union_all
 from tillstar.quality.cleaning import RULES, judge_rows, rule_at, valid_lines
+from tillstar.quality.free_form import with_recovered_cells
 from tillstar.schema import DELIVERY
 from tillstar.sources.publication import Draft
-from tillstar.streaming.sink import publish_batches, upsert_from_details
+from tillstar.streaming.sink import add_details, publish_batches, upsert_from_details
 
 log = logging.getLogger(__name__)
 
 
-def hourly_store_sales(raw: DataFrame, output_folder: str, late_after_hours: int = 48) -> DataStreamWriter:
+def hourly_store_sales(
+    raw: DataFrame, output_folder: str, late_after_hours: int = 48, free_form: bool = False
+) -> DataStreamWriter:
     """Keep ``HourlySales`` per store by order time, counting the lines that arrived late."""
     keys = ["store", "city", "order_date", "order_hour"]
     ordered_at = F.concat_ws(" ", "order_date", "order_time").cast("timestamp_ntz")
     is_late = F.col("received_at") - ordered_at > F.make_dt_interval(hours=F.lit(late_after_hours))
     totals = (
-        valid_lines(raw, keep=["received_at"])
+        valid_lines(with_recovered_cells(raw) if free_form else raw, keep=["received_at"])
         .groupBy(*keys)
         .agg(
             F.count("*").alias("lines"),
@@ -42,7 +47,7 @@ def hourly_store_sales(raw: DataFrame, output_folder: str, late_after_hours: int
     return publish_batches(totals, output_folder, write).outputMode("update")
 
 
-def latest_orders(raw: DataFrame, output_folder: str) -> DataStreamWriter:
+def latest_orders(raw: DataFrame, output_folder: str, free_form: bool = False) -> DataStreamWriter:
     """Keep one row per order in ``Orders``: the totals of its latest delivery, whenever that was read."""
 
     def summarize(details: DataFrame) -> DataFrame:
@@ -69,10 +74,13 @@ def latest_orders(raw: DataFrame, output_folder: str) -> DataStreamWriter:
         )
         upsert_from_details(draft, "Orders", ["order_id"], details, summarize)
 
-    return publish_batches(valid_lines(raw, keep=DELIVERY), output_folder, write)
+    rows = with_recovered_cells(raw) if free_form else raw
+    return publish_batches(valid_lines(rows, keep=DELIVERY), output_folder, write)
 
 
-def feed_health(raw: DataFrame, output_folder: str, alert_above_percent: int = 5) -> DataStreamWriter:
+def feed_health(
+    raw: DataFrame, output_folder: str, alert_above_percent: int = 5, free_form: bool = False
+) -> DataStreamWriter:
     """Keep ``FeedHealth`` per hour of arrival, with an ``alert`` where too many rows are invalid."""
     keys = ["received_date", "received_hour"]
 
@@ -101,28 +109,31 @@ def feed_health(raw: DataFrame, output_folder: str, alert_above_percent: int = 5
         if alerts := upsert_from_details(draft, "FeedHealth", keys, details, summarize).where("alert").count():
             log.warning("Too many rows are invalid in %d hours; see FeedHealth in %s", alerts, output_folder)
 
-    return publish_batches(judge_rows(raw, keep=DELIVERY), output_folder, write)
+    rows = with_recovered_cells(raw) if free_form else raw
+    return publish_batches(judge_rows(rows, keep=DELIVERY), output_folder, write)
 
 
 def region_cards(fact: DataFrame, star: Star, output_folder: str) -> DataStreamWriter:
     """Keep monthly ``RegionCards`` from a stream of fact lines, placed by the dimensions of ``star``."""
     keys = ["sales_month", "region"]
-
-    def summarize(details: DataFrame) -> DataFrame:
-        sums = [*[sum_totals(amount).alias(amount) for amount in ("revenue", "profit")], F.sum("units").alias("units")]
-        blocks = details.groupBy(*keys, "block").agg(*sums, F.bit_or("bits").alias("bits"))
-        cards = blocks.groupBy("region", "sales_month").agg(*sums, count_members("bits").alias("orders"))
-        return with_ratios(cards, ["aov", "margin"])
+    sums = [*[sum_totals(amount).alias(amount) for amount in ("revenue", "profit")], F.sum("units").alias("units")]
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        block, bit = block_and_bit(F.col("order_id"), batch.schema["order_id"].dataType)
-        lines = replace(star, fact=batch).lines(*keys)
-        details = lines.groupBy(*keys, block.alias("block")).agg(
-            sum_money("revenue").alias("revenue"),
-            sum_money("profit").alias("profit"),
-            F.sum("quantity").alias("units"),
-            F.bit_or(bit).alias("bits"),
-        )
-        upsert_from_details(draft, "RegionCards", keys, details, summarize)
+        arrived = replace(star, fact=batch).with_attributes(**order_bits(batch))
+        amounts = [sum_money(amount).alias(amount) for amount in ("revenue", "profit")]
+        bits = F.bit_or(ORDER_BIT).alias(ORDER_BIT)
+        per_store = arrived.per_store([*keys, ORDER_BLOCK], [*amounts, F.sum("quantity").alias("units"), bits])
+        details = per_store.groupBy(ORDER_BLOCK, *keys).agg(*sums, bits)
+        added, earlier = add_details(draft, "RegionCards", [ORDER_BLOCK, *keys], details)
+
+        # A card gains the batch's sums, and those of its orders that no earlier batch had.
+        seen = earlier.groupBy(ORDER_BLOCK, *keys).agg(F.bit_or(ORDER_BIT).alias("seen"))
+        unseen = F.col(ORDER_BIT).bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
+        gains = join_groups(added, seen, [ORDER_BLOCK, *keys]).withColumn("orders", F.bit_count(unseen))
+        if "RegionCards" in draft.tables:
+            touched = join_groups(draft.read("RegionCards"), added.select(*keys).distinct(), keys, "left_semi")
+            gains = union_all([gains, touched])
+        cards = gains.groupBy("region", "sales_month").agg(*sums, F.sum("orders").alias("orders"))
+        draft.upsert("RegionCards", with_ratios(cards, ["aov", "margin"]), keys)
 
     return publish_batches(fact, output_folder, write)

@@ -1,10 +1,13 @@
 """Writing each micro-batch to several tables exactly once."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, NumericType
 
 from tillstar.errors import PublicationError
 from tillstar.operators.joins import join_groups
@@ -13,6 +16,8 @@ from tillstar.sources.scratch import scratch_scope
 
 BatchWriter = Callable[[DataFrame, Draft], object]
 
+_KEY_RANGES = 64
+
 
 def publish_batches(stream: DataFrame, output_folder: str, write: BatchWriter) -> DataStreamWriter:
     """Publish what ``write`` makes of each batch as one version.
@@ -33,10 +38,15 @@ def publish_batches(stream: DataFrame, output_folder: str, write: BatchWriter) -
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(), publication.update() as draft:
-            write(batch, draft)
             draft.notes.update(query_id=query_id, batch_id=batch_id)
+            write(batch, draft)
 
-    return stream.writeStream.option("checkpointLocation", f"{output_folder}/_checkpoint").foreachBatch(publish)
+    return stream.writeStream.option("checkpointLocation", checkpoint_folder(output_folder)).foreachBatch(publish)
+
+
+def checkpoint_folder(output_folder: str) -> str:
+    """Where the stream that publishes to a folder keeps its progress."""
+    return f"{output_folder}/_checkpoint"
 
 
 def upsert_from_details(
@@ -44,14 +54,31 @@ def upsert_from_details(
 ) -> DataFrame:
     """Keep a table current whose rows cannot be had by adding to their old values.
 
-    The batch's pre-aggregated ``details`` are appended to ``<table>Details``. Only the keys that
-    they touch are summarized again from there and upserted; those rows are returned. The range of
-    the first key, which must not be null, reaches the scan and lets it skip older details.
+    The batch's pre-aggregated ``details`` go to :func:`add_details`. Only the keys that they touch are
+    summarized again and upserted; those rows are returned. The first key must not be null.
     """
-    added = draft.append(f"{table}Details", details)
-    if table not in draft.tables:
-        return draft.upsert(table, summarize(added), keys)
-    lowest, highest = added.agg(F.min(keys[0]), F.max(keys[0])).first()
-    nearby = draft.read(f"{table}Details").where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest)))
-    touched = join_groups(nearby, added.select(*keys).distinct(), keys, "left_semi")
-    return draft.upsert(table, summarize(touched), keys)
+    added, earlier = add_details(draft, table, keys, details)
+    return draft.upsert(table, summarize(earlier.unionByName(added)), keys)
+
+
+def add_details(draft: Draft, table: str, keys: Sequence[str], details: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append a batch's rows to ``<table>Details``. Returns them as stored, and the earlier rows with their keys.
+
+    Details are stored in the order of the first key, and only those near the batch's values of it are read.
+    """
+    name = f"{table}Details"
+    history = draft.read(name) if name in draft.tables else None
+    added = draft.append(name, details.sortWithinPartitions(keys[0]))
+    if history is None:
+        return added, added.limit(0)
+    return added, join_groups(history.where(_near(added, keys[0])), added.select(*keys).distinct(), keys, "left_semi")
+
+
+def _near(rows: DataFrame, key: str) -> Column:
+    """A few plain ranges that hold every value of the key. They reach the scan, which skips what lies between."""
+    kind, value = rows.schema[key].dataType, F.col(key)
+    number = F.unix_date(value) if isinstance(kind, DateType) else value if isinstance(kind, NumericType) else F.lit(0)
+    lowest, highest = (rows.agg(edge(number.cast("double"))).scalar() for edge in (F.min, F.max))
+    banded = rows.withColumn("_band", F.width_bucket(number.cast("double"), lowest, highest, _KEY_RANGES))
+    bands = banded.groupBy("_band").agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, (value.between(first, last) for _, first, last in bands), F.lit(False))
