@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import as_lists, changes, flat_lists, offsets_of, rows_of, run_sums, split_words
 from tillstar.llm.frames import (
     NO_ID,
+    compacted,
     distinct_texts,
     document_id,
     row_count,
@@ -55,12 +56,12 @@ def group_near_duplicates(
     exact = Fraction(threshold).limit_denominator(10**6)
     sets = staged(_shingle_sets(docs, shingle_words, exact))
     open_sets = sets.where("n_shared > 0")
-    groups = _linked_groups(staged(_signed(open_sets, exact, sorted(class_limits))), open_sets, exact)
+    groups = _linked_groups(compacted(_signed(open_sets, exact, sorted(class_limits))), open_sets, exact)
 
     first = F.struct("id", "digest")
     members = groups.join(open_sets.select("digest", "id", "n_rows"), "digest")
     totals = members.groupBy("group").agg(F.min(first).alias("first"), F.sum("n_rows").alias("total"), row_count())
-    totals = staged(totals)
+    totals = compacted(totals)
     grouped = salted_join(groups, totals.drop("n_rows"), ["group"], totals, ["digest"])
     or_own = (F.coalesce("first", first).alias("first"), F.coalesce("total", "n_rows").alias("total"))
     findings = sets.join(grouped, "digest", "left").select("digest", "n_rows", "size", *or_own)
@@ -74,7 +75,7 @@ def group_near_duplicates(
             "is_representative": alone | (leader["id"] == document_id()) & (leader["digest"] == found["digest"]),
         }
 
-    return with_findings(docs, staged(findings), results)
+    return with_findings(docs, compacted(findings), results)
 
 
 def _shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -111,7 +112,7 @@ def _signed(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -
     """One row per set and ``signature``. ``centrality`` is the mean frequency of the set's tokens."""
     tokens = sets.select("digest", F.explode("tokens").alias("token"))
     # Nearly all shared tokens are in just two texts, and leaving those out keeps this table small.
-    counts = staged(tokens.groupBy("token").agg(row_count()).where("n_rows > 2"))
+    counts = compacted(tokens.groupBy("token").agg(row_count()).where("n_rows > 2"))
     frequent = salted_join(tokens, counts, ["token"], counts, ["digest"])
     frequent = frequent.groupBy("digest").agg(F.collect_list(F.struct("token", "n_rows")).alias("frequent"))
     ordered = sets.join(frequent, "digest", "left").select(
@@ -139,15 +140,12 @@ def _frequencies(batch: pa.RecordBatch) -> np.ndarray:
 def _linked_groups(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``group`` of each ``digest`` that has a link."""
     members = signed.select("signature", "digest", F.struct("centrality", "digest", "size", "n_shared").alias("a"))
-    hubs = staged(members.groupBy("signature").agg(F.max("a").alias("b"), row_count()).where("n_rows > 1"))
+    hubs = compacted(members.groupBy("signature").agg(F.max("a").alias("b"), row_count()).where("n_rows > 1"))
     spokes = salted_join(members, hubs, ["signature"], hubs, ["digest"]).where("a.digest != b.digest")
     groups = _components(_verified(spokes, sets, threshold))
 
-    # Two sets alone under a signature have just been compared.
-    crowded = hubs.where("n_rows > 2")
-    members = salted_join(members, crowded.select("signature"), ["signature"], crowded, ["digest"])
-    members = staged(members.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest")))
-    late_links = _verified(_across_groups(members, crowded), sets, threshold)
+    members = members.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest"))
+    late_links = _verified(_across_groups(members, hubs), sets, threshold)
     if late_links.isEmpty():
         return groups
     return _components(late_links.unionByName(groups.toDF("a", "b")))
@@ -156,9 +154,11 @@ def _linked_groups(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> D
 def _across_groups(members: DataFrame, counts: DataFrame) -> DataFrame:
     """The pairs under one signature in different groups. A signature's largest group is only ever one side."""
     sizes = members.groupBy("signature", "group").agg(row_count())
-    largest = sizes.groupBy("signature").agg(F.max(F.struct("n_rows", "group"))["group"].alias("largest"), row_count())
-    mixed = salted_join(members, largest.where("n_rows > 1").drop("n_rows"), ["signature"], counts, ["digest"])
-    mixed = staged(mixed)
+    largest = F.max(F.struct("n_rows", "group"))["group"].alias("largest")
+    # Two sets alone under a signature have been compared already.
+    is_open = ((F.count("*") > 1) & (F.sum("n_rows") > 2)).alias("is_open")
+    unsettled = sizes.groupBy("signature").agg(largest, is_open).where("is_open").drop("is_open")
+    mixed = compacted(salted_join(members, unsettled, ["signature"], counts, ["digest"]))
     outsiders = mixed.where("group != largest").selectExpr("signature", "a AS b", "group AS other")
     pairs = salted_join(mixed, outsiders, ["signature"], counts, ["digest"])
     return pairs.where("group = largest OR group < other")
@@ -175,22 +175,14 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
     sizes = F.col("a.size") + F.col("b.size")
     possible = candidates.where(suffices(F.least("a.n_shared", "b.n_shared"), sizes))
-    pairs = staged(possible.select("a.digest", "b.digest", sizes).toDF("a", "b", "sizes").distinct())
+    pairs = compacted(possible.select("a.digest", "b.digest", sizes).toDF("a", "b", "sizes").distinct())
     if pairs.isEmpty():
         return pairs.select("a", "b")
     partners = pairs.groupBy("b").agg(row_count())
     pairs = salted_join(pairs.join(tokens_of("a"), "a"), tokens_of("b"), ["b"], partners, ["a"])
     overlap = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long")
-    return staged(pairs.where(suffices(overlap, F.col("sizes"))).select("a", "b"))
+    return compacted(pairs.where(suffices(overlap, F.col("sizes"))).select("a", "b"))
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """The ``group`` of each ``digest`` in the links. Folding each ``a`` into its ``b`` first settles the stars."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("digest"), "b")
-    stars = staged(ends.groupBy("digest").agg(F.min("b").alias("group")))
-    between = links.join(stars.toDF("a", "star_a"), "a").join(stars.toDF("b", "star_b"), "b").where("star_a != star_b")
-    between = staged(between.select("star_a", "star_b").toDF("a", "b").distinct())
-    if between.isEmpty():
-        return stars
-    joined = stars.join(connected_components(between).toDF("group", "component"), "group", "left")
-    return staged(joined.select("digest", F.coalesce("component", "group").alias("group")))
+    return connected_components(links).toDF("digest", "group")

@@ -1,7 +1,7 @@
 """Finding which of a text's fingerprints any other text has, before anything larger is moved.
 
 Most shingles and substrings of a corpus occur once. Ruling those out costs about six bytes each here,
-because a batch sends its fingerprints to each bucket as one packed row.
+because a batch sends its fingerprints to each bucket as one packed row. The answers travel back the same way.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,15 +9,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.llm.batches import as_lists, changes, flat_lists, rows_of, runs_of, use_small_batches
-from tillstar.llm.frames import shuffle_partitions
+from tillstar.llm.frames import never_broadcast, shuffle_partitions
 
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _SEVERAL_TEXTS = 0
+_PACKED = "bucket long, settled boolean, owners array<long>, marks array<int>"
 
 
 def with_shared_marks(texts: DataFrame, fingerprints: Fingerprinter, corpus_bytes: int) -> DataFrame:
@@ -30,6 +30,7 @@ def with_shared_marks(texts: DataFrame, fingerprints: Fingerprinter, corpus_byte
     """
     use_small_batches(texts.sparkSession)
     n_buckets = max(2 * shuffle_partitions(texts.sparkSession), corpus_bytes // _TEXT_BYTES_PER_BUCKET)
+    n_homes = n_buckets // 2
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         announced = np.zeros(0, np.uint64)
@@ -45,10 +46,13 @@ def with_shared_marks(texts: DataFrame, fingerprints: Fingerprinter, corpus_byte
             askers = np.concatenate((owners[alone], np.full(len(news), _SEVERAL_TEXTS)))
             yield _packed((asked >> 32) % n_buckets, askers, asked, False)
 
-    sent = texts.mapInArrow(send, "bucket long, settled boolean, owners array<long>, marks array<int>")
-    answers = sent.groupBy("bucket").applyInArrow(_answer, "digest long, marks array<int>")
-    marks = answers.groupBy("digest").agg(F.flatten(F.collect_list("marks")).alias("marks"))
-    return texts.join(marks, "digest", "left")
+    def answer(bucket: pa.Table) -> pa.Table:
+        owners, marks = _shared_in(bucket)
+        return pa.table(_packed(owners % n_homes, owners, marks, True))
+
+    answers = texts.mapInArrow(send, _PACKED).groupBy("bucket").applyInArrow(answer, _PACKED)
+    marks = answers.groupBy("bucket").applyInArrow(_by_owner, "digest long, marks array<int>")
+    return texts.join(never_broadcast(marks), "digest", "left")
 
 
 def is_shared(rows: np.ndarray, hashes: np.ndarray, marks: pa.Array) -> np.ndarray:
@@ -83,17 +87,24 @@ def _packed(buckets: np.ndarray, owners: np.ndarray, hashes: np.ndarray, settled
     )
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    """For each owner in a bucket, its marks that are settled or were sent more than once."""
-    owners, offsets = flat_lists(bucket["owners"].combine_chunks())
-    marks, _ = flat_lists(bucket["marks"].combine_chunks())
-    shared = np.repeat(bucket["settled"].to_numpy(), np.diff(offsets))
+def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    (owners, offsets), (marks, _) = (flat_lists(bucket[name].combine_chunks()) for name in ("owners", "marks"))
+    return owners, marks, np.repeat(bucket["settled"].to_numpy(), np.diff(offsets))
+
+
+def _shared_in(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and marks in a bucket that are settled or were sent more than once."""
+    owners, marks, shared = _unpacked(bucket)
     asked = np.flatnonzero(~shared)
     by_mark = np.sort(marks[asked].astype(np.int64) << 32 | asked)
     senders = np.diff(runs_of(by_mark >> 32))
     shared[by_mark[np.repeat(senders > 1, senders)] & 0xFFFFFFFF] = True
+    shared &= owners != _SEVERAL_TEXTS
+    return owners[shared], marks[shared]
+
 
-    answered = np.flatnonzero(shared & (owners != _SEVERAL_TEXTS))
-    answered = answered[np.argsort(owners[answered], kind="stable")]
-    offsets = runs_of(owners[answered])
-    return pa.table({"digest": owners[answered[offsets[:-1]]], "marks": as_lists(marks[answered], offsets)})
+def _by_owner(bucket: pa.Table) -> pa.Table:
+    owners, marks, _ = _unpacked(bucket)
+    order = np.argsort(owners)
+    offsets = runs_of(owners[order])
+    return pa.table({"digest": owners[order[offsets[:-1]]], "marks": as_lists(marks[order], offsets)})
