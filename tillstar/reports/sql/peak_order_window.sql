@@ -1,8 +1,11 @@
--- The best three hours in a row of each store and of the chain.
+-- The best three hours in a row of each store and of the chain, which has its hours even without lines.
 WITH hourly AS (
     SELECT store_id, start_hour, count(DISTINCT order_id) FILTER (order_hour = start_hour) AS in_hour
-    FROM (SELECT store_id, order_id, order_hour, unnest(range(24)) AS start_hour FROM fact_sales)
-    GROUP BY GROUPING SETS ((store_id, start_hour), (start_hour))
+    FROM (
+        SELECT unnest([store_id, NULL]) AS store_id, order_id, order_hour FROM fact_sales
+        UNION ALL SELECT NULL, NULL, NULL
+    ), range(24) AS hours(start_hour)
+    GROUP BY store_id, start_hour
 ), spans AS (
     SELECT
         store_id, start_hour, start_hour + 3 AS end_hour,
