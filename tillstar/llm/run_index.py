@@ -6,13 +6,28 @@ come in numbered blocks, each an index of its own within the same arrays, so tha
 comparisons cost one set of numpy calls.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from tillstar.llm.batches import offsets_of, ranges, runs_of
+from tillstar.llm.batches import changes, offsets_of, ranges, runs_of
 
 _BLOCK_END, _PASSAGE_END, _FIRST_BYTE = 0, 1, 2
 _SYMBOL_BITS = 9
+# How many symbols one 64-bit comparison covers.
+_PACKED = 4
+# After so many bytes, a pattern that is a copy has nearly always found its original.
+_STEPS_TO_SETTLE = 8
+
+
+class _Cursors(NamedTuple):
+    """Where each pattern stands: its row, the run that is likely to hold it, its place in the text, its match."""
+
+    rows: np.ndarray
+    runs: np.ndarray
+    places: np.ndarray
+    matched: np.ndarray
 
 
 class RunLengthIndex:
@@ -22,68 +37,107 @@ class RunLengthIndex:
         lengths = np.diff(offsets)
         starts = offsets_of(lengths + 1)
         block_starts = starts[runs_of(blocks)]
-        self._text = np.full(starts[-1], _PASSAGE_END, np.uint16)
-        self._text[ranges(starts[:-1], lengths)] = data + np.uint16(_FIRST_BYTE)
-        self._text[block_starts[1:] - 1] = _BLOCK_END
+        text = np.full(starts[-1], _PASSAGE_END, "<u2")
+        text[ranges(starts[:-1], lengths)] = data + np.uint16(_FIRST_BYTE)
+        text[block_starts[1:] - 1] = _BLOCK_END
         block_of = np.repeat(blocks, lengths + 1)
 
-        suffixes = suffix_array(self._text, block_of)
-        transform = block_of << _SYMBOL_BITS | self._text[suffixes - 1]
-        runs = runs_of(transform)
-        by_letter = np.argsort(transform[runs[:-1]], kind="stable")
-        self._heads, self._lengths = runs[:-1][by_letter], np.diff(runs)[by_letter]
+        suffixes = suffix_array(text, block_of)
+        transform = block_of << _SYMBOL_BITS | text[suffixes - 1]
+        # Runs are numbered by letter and then by row, which is also the order of the rows that they map to.
+        bounds = runs_of(transform)
+        by_letter = np.sort(transform[bounds[:-1]] << 32 | np.arange(len(bounds) - 1)) & 0xFFFFFFFF
+        self._heads, self._ends = bounds[by_letter], bounds[by_letter + 1]
         self._letters = transform[self._heads]
         self._keys = self._letters << 32 | self._heads
-        self._mapped_heads = offsets_of(self._lengths)
-        self._head_samples = suffixes[self._heads]
-        self._tail_samples = suffixes[self._heads + self._lengths - 1]
-        self._block_starts = block_starts
+        self._head_samples, self._tail_samples = suffixes[self._heads], suffixes[self._ends - 1]
+
+        mapped_heads, numbers = offsets_of(self._ends - self._heads)[:-1], np.empty_like(by_letter)
+        numbers[by_letter] = np.arange(len(numbers))
+        self._shifts = mapped_heads - self._heads
+        self._next_runs = np.repeat(numbers, np.diff(bounds))[mapped_heads]
+        self._text, self._block_starts = text, block_starts
+        self._packed_text = np.ndarray(len(text), "<u8", np.pad(text, (0, _PACKED)), strides=text.itemsize)
 
     @property
     def n_runs(self) -> int:
         return len(self._heads)
 
-    def matching_statistics(self, data: np.ndarray, offsets: np.ndarray, blocks: np.ndarray, cap: int) -> np.ndarray:
-        """For each byte of some patterns, how many bytes from it on occur in the pattern's block, up to ``cap``."""
-        longest_first = np.argsort(-np.diff(offsets), kind="stable")
-        lengths, ends, blocks = np.diff(offsets)[longest_first], offsets[1:][longest_first], blocks[longest_first]
-        contexts = sliding_window_view(np.pad(self._text, (0, cap)), cap)
-        letter_bases = (blocks << _SYMBOL_BITS) + _FIRST_BYTE
-        # Each pattern stands at a row of the transform, knows that row's place in the text, and has matched so much.
-        rows, places, matched = self._block_starts[blocks], self._block_starts[blocks + 1] - 1, np.zeros_like(lengths)
-        statistics = np.zeros(len(data), np.int32)
-        for step, live in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-            at = ends[:live] - 1 - step
-            letters = letter_bases[:live] + data[at]
-            rows, places, matched = self._extend(letters, rows[:live], places[:live], matched[:live], contexts)
-            statistics[at] = matched = np.minimum(matched, cap)
-        return statistics
-
-    def _extend(
-        self, letters: np.ndarray, rows: np.ndarray, places: np.ndarray, matched: np.ndarray, contexts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Put one letter before each match. A row that has another letter moves to the best run that has it."""
-        below = np.searchsorted(self._keys, letters << 32 | rows, side="right")
-        runs = below - 1
-        has_above = (self._letters[runs] == letters) & (runs >= 0)
-        found = has_above & (rows < self._heads[runs] + self._lengths[runs])
-
-        lost = np.flatnonzero(~found)
-        above, below = runs[lost], np.minimum(below[lost], self.n_runs - 1)
-        tails, heads = self._tail_samples[above], self._head_samples[below]
-        own = contexts[places[lost]]
-        with_above = np.where(has_above[lost], _common_length(own, contexts[tails]), -1)
-        with_below = np.where(self._letters[below] == letters[lost], _common_length(own, contexts[heads]), -1)
-        best, up = np.maximum(with_above, with_below), with_above >= with_below
-        moves = best >= 0
-        moved = lost[moves]
-        runs[moved] = np.where(up, above, below)[moves]
-        rows[moved] = np.where(up, self._heads[above] + self._lengths[above] - 1, self._heads[below])[moves]
-        places[moved] = np.where(up, tails, heads)[moves]
-        matched[lost] = np.minimum(matched[lost], best)
-        found[moved] = True
-
-        return np.where(found, self._mapped_heads[runs] + rows - self._heads[runs], rows), places - found, matched + 1
+    def matching_statistics(
+        self, data: np.ndarray, offsets: np.ndarray, blocks: np.ndarray, at_least: int = 0
+    ) -> np.ndarray:
+        """For each byte of some patterns, how many bytes from it on occur in the pattern's block.
+
+        A pattern is given up, leaving zeros, once no match of ``at_least`` bytes can start further left.
+        """
+        statistics, starts, at = np.zeros(len(data), np.int32), offsets[:-1], offsets[1:]
+        bases = (blocks << _SYMBOL_BITS) + _FIRST_BYTE
+        rows, places = self._block_starts[blocks], self._block_starts[blocks + 1] - 1
+        cursors = _Cursors(rows, np.zeros_like(rows), places, np.zeros_like(rows))
+        for step in count(1):
+            live = np.flatnonzero((at > starts) & (at - starts + cursors.matched >= at_least))
+            if not len(live):
+                return statistics
+            starts, at, bases = starts[live], at[live] - 1, bases[live]
+            cursors = self._extend(bases + data[at], _Cursors(*(column[live] for column in cursors)))
+            statistics[at] = cursors.matched
+            if step == _STEPS_TO_SETTLE:
+                done = self._reads_on(data, starts, at, cursors.places)
+                rest = (at - starts)[done]
+                statistics[ranges(starts[done], rest)] = -ranges(-cursors.matched[done] - rest, rest)
+                at[done] = starts[done]
+
+    def _reads_on(self, data: np.ndarray, starts: np.ndarray, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether all the rest of a pattern stands before its place in the text, so that its match just grows."""
+        rest = at - starts
+        differs = self._text.take(ranges(places - rest, rest), mode="wrap") - _FIRST_BYTE != data[ranges(starts, rest)]
+        return np.diff(np.searchsorted(np.flatnonzero(differs), offsets_of(rest))) == 0
+
+    def _extend(self, letters: np.ndarray, cursors: _Cursors) -> _Cursors:
+        """Put one letter before each match. Mostly the row lies in the likely run, and nothing is searched."""
+        rows, runs, places, matched = cursors
+        found = (self._letters[runs] == letters) & (rows < self._ends[runs])
+        unsure = np.flatnonzero(~found)
+        runs[unsure] = above = np.searchsorted(self._keys, letters[unsure] << 32 | rows[unsure], side="right") - 1
+        found[unsure] = (self._letters[above] == letters[unsure]) & (rows[unsure] < self._ends[above])
+        if len(lost := unsure[~found[unsure]]):
+            found[self._move(lost, letters[lost], cursors)] = True
+        rows, runs = rows + found * self._shifts[runs], found * self._next_runs[runs]
+        return _Cursors(rows, runs, places - found, matched + 1)
+
+    def _move(self, lost: np.ndarray, letters: np.ndarray, cursors: _Cursors) -> np.ndarray:
+        """Move cursors whose row has another letter to the better of the nearest run ends that have theirs.
+
+        Returns those that moved. The others' blocks lack the letter, and their matches start anew.
+        """
+        above = cursors.runs[lost]
+        runs = np.stack((above, np.minimum(above + 1, self.n_runs - 1)))
+        rows = np.stack((self._ends[runs[0]] - 1, self._heads[runs[1]]))
+        places = np.stack((self._tail_samples[runs[0]], self._head_samples[runs[1]]))
+        limits = np.where(self._letters[runs] == letters, cursors.matched[lost], -1)
+        common = self._common_lengths(np.tile(cursors.places[lost], 2), places.ravel(), limits.ravel()).reshape(2, -1)
+
+        cursors.matched[lost] = best = np.maximum(*common)
+        moves = np.flatnonzero(best >= 0)
+        chosen, moved = moves + len(lost) * (common[1] > common[0])[moves], lost[moves]
+        for column, options in ((cursors.rows, rows), (cursors.runs, runs), (cursors.places, places)):
+            column[moved] = options.take(chosen)
+        return moved
+
+    def _common_lengths(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """How far the text reads the same from two places, up to the limits. Most differ within one comparison."""
+        lengths = _equal_symbols(self._packed_text[left], self._packed_text[right]).astype(np.int64)
+        if len(going := np.flatnonzero((lengths == _PACKED) & (limits > _PACKED))):
+            steps, last = np.arange(0, limits[going].max(), _PACKED), len(self._packed_text) - 1
+            sides = (self._packed_text[np.minimum(side[going, None] + steps, last)] for side in (left, right))
+            equal = _equal_symbols(*sides)
+            lengths[going] = np.where(equal < _PACKED, steps + equal, last).min(axis=1)
+        return np.minimum(lengths, limits)
+
+
+def _equal_symbols(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    differences = left ^ right
+    return np.bitwise_count(differences - 1 & ~differences) // (64 // _PACKED)
 
 
 def suffix_array(text: np.ndarray, block_of: np.ndarray) -> np.ndarray:
@@ -91,26 +145,28 @@ def suffix_array(text: np.ndarray, block_of: np.ndarray) -> np.ndarray:
 
     Each block ends in a symbol that it has nowhere else. A pass sorts only the suffixes that still tie.
     """
-    depth = (63 - int(block_of[-1]).bit_length()) // _SYMBOL_BITS
-    keys, padded = block_of.copy(), np.pad(text, (0, depth))
+    places = np.arange(len(text))
+    place_bits = len(text).bit_length()
+    depth = (63 - place_bits - int(block_of[-1]).bit_length()) // _SYMBOL_BITS
+    prefixes, padded = block_of.copy(), np.pad(text, (0, depth))
     for step in range(depth):
-        keys <<= _SYMBOL_BITS
-        keys |= padded[step : step + len(text)]
-
-    suffixes, tied, ranks = np.arange(len(text)), np.arange(len(text)), np.empty(len(text), np.int64)
-    while len(tied):
+        prefixes <<= _SYMBOL_BITS
+        prefixes |= padded[step : step + len(text)]
+    prefixes = np.sort(prefixes << place_bits | places)
+
+    suffixes, ranks = prefixes & (1 << place_bits) - 1, np.empty_like(places)
+    ranks[suffixes] = places
+    rows, keys = places, prefixes >> place_bits
+    while True:
+        firsts = changes(keys)
+        tied = np.flatnonzero(~(firsts & np.append(firsts[1:], True)))
+        if not len(tied):
+            return suffixes
+        rows = rows[tied]
+        members = suffixes[rows]
+        ranks[members] = shared_ranks = np.maximum.accumulate(rows * firsts[tied])
+        keys = shared_ranks << 32 | ranks[members + depth]
         order = np.argsort(keys, kind="stable")
-        suffixes[tied] = places = suffixes[tied][order]
-        ties = runs_of(keys[order])
-        sizes = np.diff(ties)
-        ranks[places] = np.repeat(tied[ties[:-1]], sizes)
-        tied = tied[np.repeat(sizes > 1, sizes)]
-        keys = ranks[suffixes[tied]] << 32 | ranks[suffixes[tied] + depth]
+        suffixes[rows], keys = members[order], keys[order]
+        ranks[members[order]] = rows
         depth *= 2
-    return suffixes
-
-
-def _common_length(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    differs = left != right
-    first = differs.argmax(axis=1)
-    return np.where(differs[np.arange(len(first)), first], first, left.shape[1])

@@ -8,7 +8,7 @@ No index of the whole corpus would fit a task, so the corpus is split such that
 3. A shard builds a :class:`~tillstar.llm.run_index.RunLengthIndex` of the earlier passages of each
    anchor, streams the later ones through it, and marks where the match is ``min_bytes`` long.
 4. An anchor that is in very many documents is split over shards. Its windows that found no match there
-   are dealt out again, each now its own anchor.
+   are cut and dealt out again by longer anchors, at last by the whole window.
 """
 
 from collections.abc import Iterator
@@ -47,9 +47,11 @@ from tillstar.llm.run_index import RunLengthIndex
 from tillstar.llm.sharing import is_shared, with_shared_marks
 
 _WORD_BYTES = 8
+# How much of a window its anchor is taken from, pass by pass.
+_ANCHOR_SHARES = (0.48, 0.8, 1.0)
 _HASHED_AT_ONCE = 2**16
-_MAX_PASSAGE_WINDOWS = 64
-_PASSAGES_PER_SHARD = 12_000
+_MAX_PASSAGE_WINDOWS = 32
+_PASSAGES_PER_SHARD = 30_000
 
 
 class _Passages(NamedTuple):
@@ -104,13 +106,13 @@ def _cut_texts(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Each distinct text with those of its ``passages`` whose anchor another text has."""
 
     def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        passages = _passages(*flat_bytes(texts), min_bytes)
+        passages = _passages(*flat_bytes(texts), min_bytes, 0)
         return passages.rows, passages.anchors
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch["text"])
-            passages = _passages(data, offsets, min_bytes)
+            passages = _passages(data, offsets, min_bytes, 0)
             shared = is_shared(passages.rows, passages.anchors, batch["marks"])
             rows, hashes, starts, lengths = (column[shared] for column in passages)
             bodies = as_binary(data[ranges(starts, lengths)], offsets_of(lengths))
@@ -125,12 +127,14 @@ def _cut_texts(docs: DataFrame, min_bytes: int) -> DataFrame:
     return with_shared_marks(distinct_texts(docs), anchors, text_bytes(docs)).mapInArrow(cut, columns)
 
 
-def _passages(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> _Passages:
+def _passages(data: np.ndarray, offsets: np.ndarray, min_bytes: int, passes_done: int) -> _Passages:
     """Cut texts so that every window lies in exactly one passage, which has that window's anchor."""
+    anchor_bytes = max(int(min_bytes * _ANCHOR_SHARES[min(passes_done, len(_ANCHOR_SHARES) - 1)]), _WORD_BYTES)
     n_windows = max(len(data) - min_bytes + 1, 0)
     anchors = np.empty(n_windows, np.uint64)
     for at in range(0, n_windows, _HASHED_AT_ONCE):
-        anchors[at : at + _HASHED_AT_ONCE] = _window_anchors(data[at : at + _HASHED_AT_ONCE + min_bytes - 1], min_bytes)
+        part = data[at : at + _HASHED_AT_ONCE + min_bytes - 1]
+        anchors[at : at + _HASHED_AT_ONCE] = _window_anchors(part, min_bytes, anchor_bytes)
     begins = changes(anchors)
     begins[offsets[offsets < n_windows]] = True
     starts = np.flatnonzero(begins)
@@ -143,13 +147,13 @@ def _passages(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> _Passage
     return _Passages(np.repeat(rows, pieces), mix(anchors[starts]), starts, windows + min_bytes - 1)
 
 
-def _window_anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
-    """For each window, the lowest hash of the strings of about half its length inside it."""
+def _window_anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> np.ndarray:
+    """For each window, the lowest hash of the strings of ``anchor_bytes`` inside it."""
     words = mix(np.ndarray(len(data) - _WORD_BYTES + 1, "<u8", data, strides=1))
     hashes, length = words, _WORD_BYTES
-    while length + _WORD_BYTES <= min_bytes // 2:
-        hashes = hashes[:-_WORD_BYTES] * np.uint64(31) + words[length:]
-        length += _WORD_BYTES
+    while step := min(_WORD_BYTES, anchor_bytes - length):
+        length += step
+        hashes = hashes[:-step] * np.uint64(31) + words[length - _WORD_BYTES :]
     covered, choices = 1, min_bytes - length + 1
     while covered < choices:
         step = min(covered, choices - covered)
@@ -161,13 +165,15 @@ def _window_anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
 def _matches(passages: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
     """The ``digest``, ``start`` and ``end`` of the parts of passages that an earlier document has."""
 
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, min_bytes)
+    def searched_by_shard(dealt: DataFrame, passes_done: int) -> DataFrame:
+        columns = "digest long, id long, start int, end int, anchor long, body binary"
+        return dealt.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, min_bytes, passes_done), columns)
 
     found = []
     while True:
         n_shards = max(shuffle_partitions(passages.sparkSession), passages.count() // _PASSAGES_PER_SHARD)
-        holders = passages.groupBy("anchor").agg(F.countDistinct("id").alias("n_rows"))
+        # Counting passages is cheaper, but only counting documents is sure to leave fewer in every pass.
+        holders = passages.groupBy("anchor").agg((F.countDistinct("id") if found else F.count("*")).alias("n_rows"))
         crowded = compacted(holders.where(F.col("n_rows") > crowd))
         salt = F.pmod(F.xxhash64("id", F.lit(len(found))), F.ceil(F.col("n_rows") / crowd))
         # Spark broadcasts this list while its size allows, and beyond that splits the partitions of its keys.
@@ -176,23 +182,15 @@ def _matches(passages: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
             salt.isNotNull().alias("split"),
             F.pmod(F.xxhash64("anchor", salt), F.lit(n_shards)).alias("shard"),
         )
-        columns = "digest long, id long, start int, end int, unsettled binary"
-        searched = staged(dealt.groupBy("shard").applyInArrow(search, columns))
-        found.append(searched.where("unsettled IS NULL").select("digest", "start", "end"))
+        searched = staged(searched_by_shard(dealt, len(found) + 1))
+        found.append(searched.where("anchor IS NULL").select("digest", "start", "end"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, found)
-        passages = _single_windows(searched.where("unsettled IS NOT NULL"), min_bytes)
+        passages = searched.where("anchor IS NOT NULL").drop("end")
 
 
-def _single_windows(parts: DataFrame, min_bytes: int) -> DataFrame:
-    steps = parts.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - min_bytes)))
-    body = F.col("unsettled").substr(F.col("step") + 1, F.lit(min_bytes))
-    start = F.col("start") + F.col("step")
-    return steps.select("digest", "id", F.xxhash64(body).alias("anchor"), start.alias("start"), body.alias("body"))
-
-
-def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
-    """The runs of matched windows in a shard, and with their bytes the unmatched runs of split anchors."""
+def _search_shard(shard: pa.Table, min_bytes: int, passes_done: int) -> pa.Table:
+    """The runs of matched windows in a shard, and as new passages the unmatched windows of split anchors."""
     shard = shard.sort_by([("anchor", "ascending"), ("id", "ascending")])
     data, offsets = flat_bytes(shard["body"].combine_chunks())
     matched = _matched_windows(data, offsets, shard["anchor"].to_numpy(), shard["id"].to_numpy(), min_bytes)
@@ -200,17 +198,22 @@ def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
     unsettled = np.zeros(len(data), bool)
     unsettled[ranges(offsets[:-1][split], np.diff(offsets)[split] - min_bytes + 1)] = True
 
-    def runs(windows: np.ndarray, with_bytes: bool) -> pa.Table:
+    def runs(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         firsts, ends = np.flatnonzero(np.diff(windows, prepend=False)).reshape(-1, 2).T
-        rows, lengths = np.searchsorted(offsets, firsts, side="right") - 1, ends - firsts + min_bytes - 1
+        return firsts, ends - firsts + min_bytes - 1
+
+    def located(firsts: np.ndarray, lengths: np.ndarray, **more: object) -> pa.Table:
+        rows = np.searchsorted(offsets, firsts, side="right") - 1
         starts = shard["start"].to_numpy()[rows] + firsts - offsets[rows]
-        bodies = pa.nulls(len(rows), pa.binary())
-        if with_bytes:
-            bodies = as_binary(data[ranges(firsts, lengths)], offsets_of(lengths))
-        places = {"start": starts.astype(np.int32), "end": (starts + lengths).astype(np.int32), "unsettled": bodies}
-        return pa.table({name: shard[name].take(rows) for name in ("digest", "id")} | places)
+        places = {"start": starts.astype(np.int32), "end": (starts + lengths).astype(np.int32)}
+        return pa.table({name: shard[name].take(rows) for name in ("digest", "id")} | places | more)
 
-    return pa.concat_tables([runs(matched, False), runs(unsettled & ~matched, True)])
+    firsts, lengths = runs(unsettled & ~matched)
+    left_over = ranges(firsts, lengths)
+    _, anchors, starts, lengths = _passages(data[left_over], offsets_of(lengths), min_bytes, passes_done)
+    bodies = as_binary(data[ranges(left_over[starts], lengths)], offsets_of(lengths))
+    again = located(left_over[starts], lengths, anchor=anchors.view(np.int64), body=bodies)
+    return pa.concat_tables([again, located(*runs(matched))], promote_options="default")
 
 
 def _matched_windows(
@@ -240,6 +243,6 @@ def _matched_windows(
         indexed = ranges(offsets[earlier], lengths[earlier])
         index = RunLengthIndex(data[indexed], offsets_of(lengths[earlier]), blocks[left])
         streamed, bounds = ranges(offsets[later], lengths[later]), offsets_of(lengths[later])
-        matched[streamed] |= index.matching_statistics(data[streamed], bounds, blocks[right], min_bytes) == min_bytes
+        matched[streamed] |= index.matching_statistics(data[streamed], bounds, blocks[right], min_bytes) >= min_bytes
         is_open[later] = run_sums(matched[streamed], bounds) <= lengths[later] - min_bytes
     return matched
