@@ -86,7 +86,8 @@ def test_dimensions_too_large_to_broadcast_give_the_same_result(spark, data_dir,
     assert_matches_sql(result, sql_definitions()[name], data_dir)
 
 
-def test_the_join_of_a_very_busy_store_is_split(star, configure, explain):
+def test_the_join_of_a_very_busy_store_is_split_in_any_session(spark, star, configure, explain):
+    spark.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -10,6 +10,7 @@ from tillstar.functions.text import fits, format_key
 from tillstar.operators.joins import require_unique_keys
 from tillstar.operators.ranking import with_place
 from tillstar.operators.staging import union_all
+from tillstar.session import split_busy_keys
 
 # A natural key in any dimension: the store or product, its city or category, and a product's size.
 COMMON_KEY = ("name", "parent", "product_size")
@@ -126,6 +127,7 @@ def attach_keys(lines: DataFrame, stores: DataFrame, products: DataFrame) -> Dat
     Raises if a dimension repeats an id or a natural key, so no line is ever doubled.
     """
     require_unique_keys(STORE.unique_keys(stores) | PRODUCT.unique_keys(products))
+    split_busy_keys(lines.sparkSession)
     return lines.join(stores, list(STORE.natural_key), "left").join(products, list(PRODUCT.natural_key), "left")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.errors import UnknownNameError
 from tillstar.functions import calendar
 from tillstar.model.dimensions import PRODUCT, STORE, resolve_cities
+from tillstar.session import split_busy_keys
 from tillstar.sources.publication import Version
 from tillstar.sources.tables import read_table
 
@@ -113,6 +114,7 @@ class Star:
 
         Only the dimensions that are needed are joined, because Spark does not drop an unused join.
         """
+        split_busy_keys(self.fact.sparkSession)
         lines, wanted = self.fact, list(dict.fromkeys([*attributes, *self.filters]))
         stores = self.stores
         if set(wanted) & set(self.store_attributes) - set(stores.columns):

@@ -13,9 +13,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-_QUERY_SETTINGS = {
-    # Split the join partition of a very busy store even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_QUERY_SETTINGS = _SKEW_SETTINGS | {
     # The JVM does not compile a longer method, and Spark's fallback is far faster than an interpreted one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -39,6 +38,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def split_busy_keys(spark: SparkSession) -> None:
+    """Have Spark split the join partition of a very busy key even where that costs one more shuffle.
+
+    The lookups ask for this themselves, so it also holds in a caller's own session unless that rules it out.
+    """
+    _set_where_open(spark, _SKEW_SETTINGS)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session leaves open."""
