@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import flat_bytes, per_worker, rows_of, use_small_batches, with_computed
-from tillstar.llm.sampling import training_sample
+from tillstar.llm.sampling import MAX_TRAINING_ROWS, training_sample
 
 UNDETERMINED = "und"
 
@@ -59,7 +59,7 @@ class LanguageIdentifier:
 
 def fit_language_identifier(
     docs: DataFrame,
-    max_training_rows: int = 8000,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     landmarks: int = 256,
     ridge: float = 0.01,
     spectrum: Spectrum = Spectrum(),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.frames import staged, whole_text
 
 MAX_LABELS = 256
+MAX_TRAINING_ROWS = 8000
 
 _DRAWS = 2**52
 

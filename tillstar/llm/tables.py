@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.frames import staged
+from tillstar.llm.sampling import MAX_TRAINING_ROWS
 from tillstar.sources.filesystem import literally
 
 CORPUS_SCHEMAS = {
@@ -31,10 +33,15 @@ def held_out_of_classifiers() -> Column:
     return in_fold(1, 3)
 
 
-def quality_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``label`` of the documents that have a quality label and are not held out."""
-    known = labels.where(~held_out_of_classifiers()).select("doc_id", F.col("quality").alias("label")).distinct()
-    return docs.where(~held_out_of_classifiers()).select("doc_id", "text").join(known, "doc_id").drop("doc_id")
+def quality_examples(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """The ``text`` and ``label`` of documents that have a quality label and are not held out.
+
+    At most ``max_rows`` labels are drawn, by a hash of the id. Those are broadcast, so no text is shuffled.
+    """
+    known = labels.where(~held_out_of_classifiers()).select("doc_id", F.col("quality").alias("label")).dropna()
+    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(staged(drawn)), "doc_id").drop("doc_id")
 
 
 def read_piece_model(path: str | None = None) -> bytes:
