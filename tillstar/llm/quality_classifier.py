@@ -1,6 +1,6 @@
 """A quality classifier on averaged word and character n-gram embeddings (Joulin and others, 2016).
 
-Shards of a labelled sample run stochastic gradient descent side by side, and their models are averaged
+Shards of a labelled sample run stochastic gradient descent side by side, and Spark averages their models
 between passes. Scoring needs no shuffle.
 """
 
@@ -17,6 +17,7 @@ from tillstar.llm.batches import (
     as_lists,
     changes,
     flat_bytes,
+    flat_lists,
     hash_texts,
     mix,
     offsets_of,
@@ -27,7 +28,7 @@ from tillstar.llm.batches import (
     use_small_batches,
     with_computed,
 )
-from tillstar.llm.sampling import training_sample
+from tillstar.llm.sampling import MAX_TRAINING_ROWS, training_sample
 
 _GRAM_LENGTHS = (3, 4)
 # Two embeddings belong to no hash: one that ends every text, and one for a word that repeats the word before.
@@ -35,6 +36,7 @@ _END, _REPEAT, _FIRST_HASHED = 0, 1, 2
 _SHARDS = 4
 _TEXTS_AT_ONCE = 128
 _MIN_STEPS = 2000
+_WEIGHTS_PER_SLICE = 2**16
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class QualityModel:
 
 def fit_quality_model(
     examples: DataFrame,
-    max_training_rows: int = 8000,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     buckets: int = 2**18,
     dimensions: int = 8,
     passes: int = 3,
@@ -72,13 +74,13 @@ def fit_quality_model(
             shard, trained = shard.sort_by("draw"), shared.value.copy()
             targets = np.array(labels, int)[shard["label"].to_numpy()]
             _descend(trained[:-2], trained[-2:], _bags(shard["text"].combine_chunks(), buckets), targets, rates)
-            return pa.table({"shard": shard["shard"][:1], "n_rows": [len(shard)], "weights": [trained.tobytes()]})
+            return _in_slices(trained.ravel(), shard["shard"][0].as_py(), len(shard))
 
-        parts = sorted(sample.groupBy("shard").applyInArrow(train, "shard long, n_rows long, weights binary").collect())
-        shared.unpersist()
-        n_rows = sum(part.n_rows for part in parts)
-        shares = (np.frombuffer(part.weights, np.float32) * (part.n_rows / n_rows) for part in parts)
-        return sum(shares).reshape(start.shape) if parts else start
+        slices = sample.groupBy("shard").applyInArrow(train, "at long, shard long, n_rows long, values array<float>")
+        averaged = slices.groupBy("at").applyInArrow(_average_slice, "at long, values array<float>").toArrow()
+        shared.destroy()
+        values, _ = flat_lists(averaged.sort_by("at")["values"].combine_chunks())
+        return values.reshape(start.shape) if len(values) else start
 
     for rates in pairwise(np.linspace(learning_rate, 0, passes + 1)):
         weights = averaged_pass(weights, rates)
@@ -107,6 +109,20 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_computed(docs, score, "score double, predicted int")
 
 
+def _in_slices(weights: np.ndarray, shard: int, n_rows: int) -> pa.Table:
+    starts = np.arange(0, len(weights), _WEIGHTS_PER_SLICE)
+    origin = {"shard": np.full(len(starts), shard), "n_rows": np.full(len(starts), n_rows)}
+    return pa.table({"at": starts, **origin, "values": as_lists(weights, np.append(starts, len(weights)))})
+
+
+def _average_slice(slices: pa.Table) -> pa.Table:
+    """The mean of the shards' versions of one slice, weighted by their rows and summed in a fixed order."""
+    slices = slices.sort_by("shard")
+    values = flat_lists(slices["values"].combine_chunks())[0].reshape(len(slices), -1)
+    mean = np.average(values, axis=0, weights=slices["n_rows"].to_numpy()).astype(np.float32)
+    return pa.table({"at": slices["at"][:1], "values": [mean]})
+
+
 def _word_features(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each word and of the character n-grams of ``<word>``, with each word's offsets."""
     data, offsets = flat_bytes(pc.binary_join_element_wise(b"<", vocabulary, b">", b""))
