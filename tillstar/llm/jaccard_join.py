@@ -6,7 +6,8 @@
    family of near copies with one comparison per member.
 4. Sets with a common signature that are still in different groups are verified against each other.
 
-The only candidates never verified are those already known to be in one group, so no link is lost.
+Before its shingles are fetched, a candidate has to pass a bound from a bitmap of each set (Sandes, Teodoro
+and Melo, 2020). The only others never verified are those already known to be in one group, so no link is lost.
 """
 
 from collections.abc import Iterator, Sequence
@@ -35,6 +36,8 @@ from tillstar.llm.prefix_signatures import least_overlap, signatures
 from tillstar.llm.sharing import is_shared, with_shared_marks
 from tillstar.operators.components import connected_components
 
+_BITMAP = [f"bits_{word}" for word in range(4)]
+
 
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, class_limits: Sequence[int] = (16, 1024)
@@ -109,7 +112,10 @@ def _distinct_within_rows(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.n
 
 
 def _signed(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -> DataFrame:
-    """One row per set and ``signature``. ``centrality`` is the mean frequency of the set's tokens."""
+    """One row per set and ``signature``. ``centrality`` is the mean frequency of the set's tokens.
+
+    Each shared token flips one bit of the set's bitmap, so two sets differ in at least as many tokens as bits.
+    """
     tokens = sets.select("digest", F.explode("tokens").alias("token"))
     # Nearly all shared tokens are in just two texts, and leaving those out keeps this table small.
     counts = compacted(tokens.groupBy("token").agg(row_count()).where("n_rows > 2"))
@@ -125,10 +131,18 @@ def _signed(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -
             frequencies, sizes = _frequencies(batch), batch["size"].to_numpy()
             rows, signed = signatures(sizes, rows_of(offsets), values, frequencies, threshold, class_limits)
             known = {name: batch[name].take(rows) for name in ("digest", "size", "n_shared")}
+            known |= dict(zip(_BITMAP, _bitmaps(values, offsets).take(rows, axis=1)))
             centrality = run_sums(frequencies, offsets) / sizes
             yield pa.record_batch(known | {"centrality": centrality[rows], "signature": signed})
 
-    return ordered.mapInArrow(sign, "digest long, size long, n_shared long, centrality double, signature long")
+    longs = ", ".join(f"{name} long" for name in ("digest", "size", "n_shared", *_BITMAP))
+    return ordered.mapInArrow(sign, f"{longs}, centrality double, signature long")
+
+
+def _bitmaps(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    bitmaps = np.zeros((len(_BITMAP), len(offsets) - 1), np.int64)
+    np.bitwise_xor.at(bitmaps, ((tokens >> 6) % len(_BITMAP), rows_of(offsets)), 1 << (tokens & 63))
+    return bitmaps
 
 
 def _frequencies(batch: pa.RecordBatch) -> np.ndarray:
@@ -139,7 +153,8 @@ def _frequencies(batch: pa.RecordBatch) -> np.ndarray:
 
 def _linked_groups(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``group`` of each ``digest`` that has a link."""
-    members = signed.select("signature", "digest", F.struct("centrality", "digest", "size", "n_shared").alias("a"))
+    described = F.struct("centrality", "digest", "size", "n_shared", *_BITMAP)
+    members = signed.select("signature", "digest", described.alias("a"))
     hubs = compacted(members.groupBy("signature").agg(F.max("a").alias("b"), row_count()).where("n_rows > 1"))
     spokes = salted_join(members, hubs, ["signature"], hubs, ["digest"]).where("a.digest != b.digest")
     groups = _components(_verified(spokes, sets, threshold))
@@ -174,7 +189,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
         return sets.select(F.col("digest").alias(side), F.col("tokens").alias(f"tokens_{side}"))
 
     sizes = F.col("a.size") + F.col("b.size")
-    possible = candidates.where(suffices(F.least("a.n_shared", "b.n_shared"), sizes))
+    differing = sum(F.bit_count(F.col("a")[word].bitwiseXOR(F.col("b")[word])) for word in _BITMAP)
+    by_bitmap = F.shiftright(F.col("a.n_shared") + F.col("b.n_shared") - differing, 1)
+    possible = candidates.where(suffices(F.least("a.n_shared", "b.n_shared", by_bitmap), sizes))
     pairs = compacted(possible.select("a.digest", "b.digest", sizes).toDF("a", "b", "sizes").distinct())
     if pairs.isEmpty():
         return pairs.select("a", "b")
