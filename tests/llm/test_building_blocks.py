@@ -1,5 +1,7 @@
 """The steps that the corpus operators share."""
 
+import re
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import evaluate, rows_of
 from tillstar.llm.batches import WordCache, split_words
 from tillstar.llm.expressions import SPANS, merged
-from tillstar.llm.frames import row_count, salted_join
+from tillstar.llm.frames import key_columns, row_count, salted_join, with_findings
 
 
 @settings(deadline=None)
@@ -40,3 +42,13 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure):
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
     loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 3
+
+
+def test_helper_columns_avoid_the_callers_and_are_named_alike_in_every_run(spark):
+    clashing = ["_id", "_ID_", "_digest", "_found", "_tag", "_Salt", "_n_salts"]
+    docs = spark.createDataFrame([(1, "a", *clashing)], ["doc_id", "text", *clashing])
+    findings = docs.select(key_columns()[1]).groupBy("digest").agg(row_count())
+    runs = [with_findings(docs, findings, lambda found: {"copies": found["n_rows"]}) for _ in range(2)]
+    assert runs[0].collect() == [(1, "a", *clashing, 1)]
+    first, second = (re.sub(r"#\d+", "", run._jdf.queryExecution().analyzed().toString()) for run in runs)
+    assert first == second

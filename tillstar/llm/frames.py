@@ -1,7 +1,6 @@
 """DataFrame steps that the operators share: keying documents, staging tables and joining past hot keys."""
 
 from collections.abc import Callable, Mapping, Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +85,7 @@ def salted_join(
     ``counts`` gives the ``n_rows`` of each key. Only the hashes of the 2,000 most frequent keys are
     broadcast, and no other key can hold more than a 2,000th of the rows.
     """
-    tag, n_salts, salt = _fresh_name(), _fresh_name(), _fresh_name()
+    tag, n_salts, salt = (_unused_name(stem, rows, table) for stem in ("tag", "n_salts", "salt"))
     needed = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows.sparkSession)))
     hot = counts.where(F.col("n_rows") > _ROWS_PER_SALT).select(F.xxhash64(*keys).alias(tag), "n_rows")
     hot = F.broadcast(hot.orderBy(F.desc("n_rows"), tag).limit(_HOT_KEYS).select(tag, needed.alias(n_salts)))
@@ -102,7 +101,7 @@ def salted_join(
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing the struct once."""
-    name = _fresh_name()
+    name = _unused_name("fields", docs)
     docs = docs.withColumn(name, result)
     return docs.withColumns({field: F.col(name)[field] for field in docs.schema[name].dataType.names}).drop(name)
 
@@ -115,8 +114,8 @@ def with_findings(
     ``findings`` has at most one row per :data:`KEY`. Findings about texts instead have one row per
     ``digest`` with its ``n_rows``, and a text with many copies is then joined by many tasks.
     """
-    found, by_text = _fresh_name(), "n_rows" in findings.columns
-    names = {key: _fresh_name() for key in KEY}
+    found, by_text = _unused_name("found", docs, findings), "n_rows" in findings.columns
+    names = {key: _unused_name(key, docs, findings) for key in KEY}
     keyed = docs.withColumns(dict(zip(names.values(), key_columns(*context))))
     findings = findings.withColumn(found, F.struct(*findings.columns)).withColumnsRenamed(names)
     if by_text:
@@ -127,6 +126,9 @@ def with_findings(
     return joined.withColumns(dict(columns(F.col(found)))).drop(found, *names.values())
 
 
-def _fresh_name() -> str:
-    """A column name that no caller's table has."""
-    return f"_{uuid4().hex[:12]}"
+def _unused_name(stem: str, *frames: DataFrame) -> str:
+    """A column name that none of the frames has. It is the same in every run, so plans can be compared."""
+    taken, name = {column.lower() for frame in frames for column in frame.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
