@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose, results, words
 from tillstar.llm.attention import Attention, Optimiser, Weights, cut_windows
 from tillstar.llm.batches import offsets_of
-from tillstar.llm.language_model import LanguageModel, score_with_language_model, train_language_model
+from tillstar.llm.language_model import LanguageModel, score_with_language_model, train_language_model, with_subwords
 from tillstar.llm.word_counts import count_words, score_by_word_counts
 
 
@@ -74,6 +74,16 @@ def test_a_trained_model_prefers_the_word_order_that_it_saw(spark):
     assert {row.n_subwords for row in odd if not (row.text or "").strip()} == {1}
 
 
+def test_subwords_cut_beforehand_give_the_same_model_and_scores(spark):
+    rows = [(1, prose(1, 400, "ab")), *odd_rows()]
+    docs = documents(spark, rows)
+    from_texts, from_subwords = train_language_model(docs), train_language_model(with_subwords(docs), "subwords")
+    assert np.array_equal(from_texts.weights.flat(), from_subwords.weights.flat())
+    direct = results(score_with_language_model(docs, from_texts), rows)
+    prepared = results(score_with_language_model(with_subwords(docs), from_subwords, "subwords"), rows)
+    assert [row.score for row in prepared] == pytest.approx([row.score for row in direct])
+
+
 def test_the_baseline_is_exact_when_only_some_words_are_broadcast(spark):
     training = [(1, "The the THE cat É"), (1, "The the THE cat É"), (2, None), (3, prose(1, 400, "ab")), (4, "x" * 99)]
     rows = [*training, (5, "the é dog"), *odd_rows()]
@@ -89,7 +99,7 @@ def test_the_baseline_is_exact_when_only_some_words_are_broadcast(spark):
 def test_without_training_texts_scores_are_still_defined(spark):
     nothing = documents(spark, [])
     counts = count_words(nothing)
-    model = train_language_model(nothing, counts)
+    model = train_language_model(nothing)
     (row,) = score_by_word_counts(score_with_language_model(documents(spark, [(1, "a b")]), model), counts).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0) and isfinite(row.score)
     assert score_by_word_counts(score_with_language_model(nothing, model), counts).collect() == []

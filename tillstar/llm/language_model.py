@@ -2,7 +2,8 @@
 
 Training is one epoch over all texts. They are dealt by a hash into waves, each four times the size of the
 one before, and each wave into shards. Every shard trains its own copy of the weights, and Spark averages
-the changes before the next wave.
+the changes before the next wave. A corpus that is both learnt and scored need be cut into subwords only once:
+store :func:`with_subwords` of it and name that column to both steps.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,15 +11,23 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillstar.llm.attention import Attention, Optimiser, Weights, cut_windows
-from tillstar.llm.batches import WordCache, flat_lists, per_worker, run_sums, split_words, with_computed
-from tillstar.llm.frames import whole_text
+from tillstar.llm.batches import (
+    WordCache,
+    as_binary,
+    flat_bytes,
+    per_worker,
+    run_sums,
+    split_words,
+    use_small_batches,
+    with_computed,
+)
+from tillstar.llm.frames import staged
 from tillstar.llm.tables import read_piece_model
-from tillstar.llm.word_counts import WordCounts, count_words
 
 _WINDOWS_AT_ONCE = 256
 _WORDS_PER_SHARD = 2**21
@@ -30,18 +39,21 @@ class Subwords:
 
     def __init__(self, piece_model: bytes):
         self._processor = SentencePieceProcessor(model_proto=piece_model)
-        self._encoded = WordCache(self.of_words)
+        self._encoded = WordCache(self._of_words)
 
     def starts_word(self) -> list[bool]:
         """Whether each id is the first of a word."""
         return [self._processor.id_to_piece(number).startswith("▁") for number in range(len(self._processor))]
 
-    def of_words(self, words: list[bytes]) -> pa.Array:
-        return pa.array(self._processor.encode(words, num_threads=1), pa.list_(pa.int32()))
-
-    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def of_texts(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, packed into bytes: Spark moves those far faster than lists of numbers."""
         words = split_words(texts)
-        return words.expand(self._encoded(words.vocabulary))
+        ids, offsets = words.expand(self._encoded(words.vocabulary))
+        return as_binary(ids, offsets * ids.itemsize)
+
+    def _of_words(self, words: list[bytes]) -> pa.Array:
+        id_type = pa.from_numpy_dtype(_id_type(len(self._processor)))
+        return pa.array(self._processor.encode(words, num_threads=1), pa.list_(id_type))
 
 
 @dataclass(frozen=True)
@@ -61,8 +73,13 @@ class LanguageModel:
     def padding(self) -> int:
         return len(self.classes) - 1
 
+    @property
+    def end(self) -> int:
+        """The id after the last subword's, and so the number of subwords."""
+        return self.padding - 1
+
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return cut_windows(ids, offsets, len(self.weights.positions), self.stride, self.padding - 1, self.padding)
+        return cut_windows(ids, offsets, len(self.weights.positions), self.stride, self.end, self.padding)
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each text's ids followed by the end."""
@@ -86,9 +103,15 @@ class LanguageModel:
             optimiser.step(inputs, layer.gradients(self.classes.take(targets), targets != self.padding))
 
 
+def with_subwords(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Add ``subwords``, the packed ids of the text's words in lower case. A null or blank text has none."""
+    cutter = per_worker(docs.sparkSession, Subwords, read_piece_model(model_path))
+    return with_computed(docs, lambda texts: {"subwords": cutter().of_texts(texts)}, "subwords binary")
+
+
 def train_language_model(
     docs: DataFrame,
-    counts: WordCounts | None = None,
+    subwords: str | None = None,
     model_path: str | None = None,
     dimensions: int = 8,
     classes: int = 16,
@@ -97,7 +120,7 @@ def train_language_model(
     waves: int = 3,
     learning_rate: float = 0.02,
 ) -> LanguageModel:
-    """Train on every subword of every text. Pass the texts' word ``counts`` if they are already known.
+    """Train on every subword of every text. ``subwords`` names their column, if made with the same model file.
 
     Windows of ``context`` subwords advance by ``stride``, so each subword is predicted from at least
     ``context - stride + 1`` before it. The defaults are sized to score a whole corpus on CPUs; more
@@ -106,54 +129,75 @@ def train_language_model(
     """
     if not 1 <= stride <= context or classes < 2:
         raise ValueError("The stride must be from 1 to the context, and there must be two classes or more.")
-    counts, piece_model = counts or count_words(docs), read_piece_model(model_path)
-    subwords = per_worker(docs.sparkSession, Subwords, piece_model)
+    if subwords is None:
+        docs, subwords = staged(with_subwords(docs, model_path).select("doc_id", "subwords")), "subwords"
+    use_small_batches(docs.sparkSession)
+    texts = docs.select(F.xxhash64("doc_id", _packed(subwords)).alias("draw"), _packed(subwords).alias("ids"))
+
+    piece_model = read_piece_model(model_path)
     starts_word = np.append(Subwords(piece_model).starts_word(), True)
-    class_of, log_shares = _frequency_classes(_subword_counts(counts, subwords, len(starts_word)), starts_word, classes)
+    counts = _subword_counts(texts.select("ids"), len(starts_word) - 1)
+    class_of, log_shares = _frequency_classes(counts, starts_word, classes)
     weights = Weights.initial(len(class_of), class_of.max() + 1, dimensions, context)
     model = LanguageModel(piece_model, np.append(class_of, 0), np.append(log_shares, 0), weights, stride)
 
-    texts = docs.select(F.xxhash64("doc_id", whole_text()).alias("draw"), whole_text().cast("binary").alias("text"))
     parts = [_WAVE_GROWTH**wave for wave in range(waves)]
     for wave, size in enumerate(parts):
         first = sum(parts[:wave])
         dealt = texts.where(F.pmod("draw", F.lit(sum(parts))).between(first, first + size - 1))
-        n_shards = counts.n_tokens * size // sum(parts) // _WORDS_PER_SHARD + 1
-        shards = dealt.repartition(n_shards, "draw").sortWithinPartitions("draw").select("text")
-        model = _train_wave(model, shards, subwords, learning_rate / 2**wave)
+        n_shards = int(counts[starts_word].sum()) * size // sum(parts) // _WORDS_PER_SHARD + 1
+        shards = dealt.repartition(n_shards, "draw").sortWithinPartitions("draw").select("ids")
+        model = _train_wave(model, shards, learning_rate / 2**wave)
     return model
 
 
-def score_with_language_model(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_with_language_model(docs: DataFrame, model: LanguageModel, subwords: str | None = None) -> DataFrame:
     """Add ``score``, the log10 probability of the text, with its ``n_subwords`` and ``perplexity`` per subword.
 
     The model reads words in lower case and does not see the white space between them. The end of the text
     counts as a subword, and is all that a null or blank text has. Each row is scored by its own text alone.
-    For the other odd rows see :mod:`tillstar.llm`.
+    If ``subwords`` names a column from :func:`with_subwords`, that is read in place of the text. For the
+    other odd rows see :mod:`tillstar.llm`.
     """
-    subwords = per_worker(docs.sparkSession, Subwords, model.piece_model)
+    fields = "score double, n_subwords long, perplexity double"
 
-    def score(texts: pa.Array) -> dict:
-        ids, offsets = subwords().of_texts(texts)
+    def score(packed: pa.Array) -> dict:
+        ids, offsets = _unpacked(packed, model.end)
         scores, lengths = model.log10_probabilities(ids, offsets), np.diff(offsets) + 1
         return {"score": scores, "n_subwords": lengths, "perplexity": 10 ** (-scores / lengths)}
 
-    return with_computed(docs, score, "score double, n_subwords long, perplexity double")
+    if subwords is not None:
+        return with_computed(docs, score, fields, _packed(subwords))
+    cutter = per_worker(docs.sparkSession, Subwords, model.piece_model)
+    return with_computed(docs, lambda texts: score(cutter().of_texts(texts)), fields)
 
 
-def _subword_counts(counts: WordCounts, subwords: Callable[[], Subwords], n_ids: int) -> np.ndarray:
-    """How often the counted texts have each subword, and last the end."""
+def _id_type(n_subwords: int) -> np.dtype:
+    return np.min_scalar_type(n_subwords)
+
+
+def _packed(column: str) -> Column:
+    return F.coalesce(column, F.lit(b""))
+
+
+def _unpacked(packed: pa.Array, n_subwords: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of texts from :meth:`Subwords.of_texts`."""
+    data, offsets = flat_bytes(packed)
+    ids = data.view(_id_type(n_subwords))
+    return ids, offsets // ids.itemsize
+
+
+def _subword_counts(texts: DataFrame, n_subwords: int) -> np.ndarray:
+    """How often the texts have each subword, and last the end."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(n_ids)
+        totals = np.zeros(n_subwords + 1)
         for batch in batches:
-            ids, offsets = flat_lists(subwords().of_words(batch["word"].to_pylist()))
-            totals += np.bincount(ids, np.repeat(batch["count"].to_numpy(), np.diff(offsets)), n_ids)
+            ids, _ = _unpacked(batch["ids"], n_subwords)
+            totals += np.append(np.bincount(ids, minlength=n_subwords), len(batch))
         yield _sparse(totals)
 
-    totals = _summed(counts.table, count, n_ids)
-    totals[-1] = counts.n_texts
-    return totals
+    return _summed(texts, count, n_subwords + 1)
 
 
 def _frequency_classes(counts: np.ndarray, starts_word: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,9 +216,7 @@ def _frequency_classes(counts: np.ndarray, starts_word: np.ndarray, n_classes: i
     return classes, np.log(counts / np.bincount(classes, counts)[classes])
 
 
-def _train_wave(
-    model: LanguageModel, shards: DataFrame, subwords: Callable[[], Subwords], rate: float
-) -> LanguageModel:
+def _train_wave(model: LanguageModel, shards: DataFrame, rate: float) -> LanguageModel:
     """Train a copy of the weights on each partition, and average them by the number of subwords seen."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +224,7 @@ def _train_wave(
         own = replace(model, weights=model.weights.with_values(start))
         optimiser = Optimiser(own.weights, rate)
         for batch in batches:
-            ids, offsets = subwords().of_texts(batch["text"])
+            ids, offsets = _unpacked(batch["ids"], model.end)
             own.learn(ids, offsets, optimiser)
             n_seen += len(ids) + len(batch)
         yield _sparse(n_seen * np.append(own.weights.flat() - start, 1.0))

@@ -7,7 +7,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import as_lists, offsets_of, per_worker, run_sums, split_words, use_small_batches
@@ -15,6 +15,8 @@ from tillstar.llm.frames import KEY, key_columns, never_broadcast, staged, whole
 
 END = b""
 
+_SMOOTHING = 0.1
+_COMMON_WORDS = 2**19
 _MAX_COMMON_WORD_BYTES = 32
 
 
@@ -45,7 +47,7 @@ def count_words(docs: DataFrame) -> WordCounts:
 
 
 def score_by_word_counts(
-    docs: DataFrame, counts: WordCounts, smoothing: float = 0.1, common_words: int = 2**19
+    docs: DataFrame, counts: WordCounts, smoothing: float = _SMOOTHING, common_words: int = _COMMON_WORDS
 ) -> DataFrame:
     """Add ``base_score``: the log10 probability of each text's words and end, with ``smoothing`` added to each count.
 
@@ -53,6 +55,14 @@ def score_by_word_counts(
     those with a count. A null text is just an end. At most ``common_words`` short, frequent words are
     broadcast, and all others are looked up by a join. For the other odd rows see :mod:`tillstar.llm`.
     """
+    scores = word_count_scores(docs, counts, smoothing, common_words)
+    return with_findings(docs, scores, lambda found: {name: found[name] for name in scores.drop(*KEY).columns})
+
+
+def word_count_scores(
+    docs: DataFrame, counts: WordCounts, smoothing: float = _SMOOTHING, common_words: int = _COMMON_WORDS
+) -> DataFrame:
+    """The results of :func:`score_by_word_counts` alone, in one row per ``id`` and ``digest``."""
     use_small_batches(docs.sparkSession)
     common = per_worker(docs.sparkSession, pa.Table.combine_chunks, _most_frequent(counts.table, common_words))
 
@@ -83,15 +93,13 @@ def score_by_word_counts(
     # Every token scores as an unknown one would, plus the gain from its count.
     unknown = log10(smoothing / (counts.n_tokens + smoothing * (counts.n_distinct + 1)))
     end_gain = log10(1 + counts.n_texts / smoothing)
-
-    def results(found: Column) -> dict[str, Column]:
-        return {
-            "n_tokens": found["n_words"] + 1,
-            "n_known": found["n_words"] - found["rare"] + found["rare_known"] + min(counts.n_texts, 1),
-            "base_score": (found["n_words"] + 1) * unknown + found["gain"] + found["rare_gain"] + end_gain,
-        }
-
-    return with_findings(docs, findings, results)
+    n_tokens = F.col("n_words") + 1
+    return findings.select(
+        *KEY,
+        n_tokens.alias("n_tokens"),
+        (F.col("n_words") - F.col("rare") + F.col("rare_known") + min(counts.n_texts, 1)).alias("n_known"),
+        (n_tokens * unknown + F.col("gain") + F.col("rare_gain") + end_gain).alias("base_score"),
+    )
 
 
 def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
