@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, results, words
-from tillstar.llm.attention import Attention, Optimiser, Weights, cut_windows
+from tillstar.llm.attention import Attention, Optimiser, Weights, cut_windows, exponentials
 from tillstar.llm.batches import offsets_of
 from tillstar.llm.language_model import LanguageModel, score_with_language_model, train_language_model, with_subwords
 from tillstar.llm.word_counts import count_words, score_by_word_counts
@@ -33,6 +33,22 @@ def test_gradients_match_finite_differences():
             assert gradient.flat[at] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-5)
 
 
+def test_single_precision_exponentials_are_close_positive_and_ordered():
+    near, wide = np.linspace(-6, 6, 999, dtype=np.float32), np.linspace(-99, 99, 999, dtype=np.float32)
+    assert np.allclose(exponentials(near.copy()), np.exp(near), rtol=3e-4, atol=0)
+    values = exponentials(wide)
+    assert values[0] > 0 and isfinite(values[-1]) and (np.diff(values) >= 0).all()
+
+
+def test_single_precision_gives_the_gradients_of_double_precision():
+    weights, ids = random_weights(), np.arange(12).reshape(2, 6)
+    double, single = (
+        Attention(one, ids, 4).gradients(ids[:, :4] % 3, ids[:, :4] != 7).flat()
+        for one in (weights, weights.with_values(weights.flat()))
+    )
+    assert np.linalg.norm(single - double) < 1e-3 * np.linalg.norm(double)
+
+
 def test_a_prediction_is_a_distribution_and_sees_only_what_came_before():
     ids = np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 9, 5, 6]])
     layer = Attention(random_weights(), ids, 6)

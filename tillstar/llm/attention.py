@@ -14,6 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tillstar.llm.batches import offsets_of, ranges
 
 _MAX_LOGIT = np.float32(30)
+_SQUARINGS = 8
 
 
 class Weights(NamedTuple):
@@ -67,51 +68,60 @@ def cut_windows(
 
 
 class Attention:
-    """The layer applied to a batch of ``ids``, predicting what follows each of the last ``stride`` of a row."""
+    """The layer applied to a batch of ``ids``, predicting what follows each of the last ``stride`` of a row.
+
+    Both softmaxes keep their choices, keys or classes, on the first axis, where numpy sums and scales fastest.
+    """
 
     def __init__(self, weights: Weights, ids: np.ndarray, stride: int):
         self._weights, self._stride = weights, stride
-        context = ids.shape[1]
-        self._distances = np.arange(context - stride, context)[:, None] - np.arange(context)
-        masked_bias = np.exp(weights.distance_bias)[self._distances] * (self._distances >= 0)
+        context, dimensions = weights.positions.shape
+        self._distances = np.arange(context - stride, context) - np.arange(context)[:, None]
+        masked_bias = np.exp(weights.distance_bias).take(self._distances) * (self._distances >= 0)
 
         self._inputs = weights.embeddings.take(ids, axis=0)
         self._inputs += weights.positions
-        self._own = np.ascontiguousarray(self._inputs[:, -stride:])
+        self._hidden = np.empty((len(ids), stride, 2 * dimensions), self._inputs.dtype)
+        self._own = self._hidden[..., :dimensions]
+        self._own[:] = self._inputs[:, -stride:]
         self._queries = _project(self._own, weights.query)
-        self._attention = _exponentials(self._queries @ self._inputs.mT)
-        self._attention *= masked_bias
-        self._attention *= 1 / _row_sums(self._attention)
-        self._mixed = self._attention @ self._inputs
-        self._hidden = np.concatenate((self._own, self._mixed), axis=2)
-        self._output = np.vstack((weights.from_token, weights.from_context))
-        self._odds = _exponentials(_project(self._hidden, self._output))
+        self._attention = exponentials(self._against_keys(self._queries))
+        self._attention *= masked_bias[:, None].repeat(len(ids), axis=1)
+        self._attention *= 1 / self._attention.sum(axis=0)
+        np.matmul(self._attention.transpose(1, 2, 0), self._inputs, out=self._hidden[..., dimensions:])
+        self._output = np.concatenate((weights.from_token, weights.from_context))
+        self._odds = exponentials(self._output.T @ _rows(self._hidden).T)
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of the given class at each predicted place."""
-        return np.log(self._odds.take(self._cells(classes)) / _row_sums(self._odds)[..., 0])
+        return np.log(self._odds.take(_cells(classes)) / self._odds.sum(axis=0)).reshape(classes.shape)
 
     def gradients(self, classes: np.ndarray, counted: np.ndarray) -> Weights:
         """Of the summed loss at the ``counted`` places. ``embeddings`` has a row for each input, not each id."""
-        by_logit = self._odds * (counted[..., None] / _row_sums(self._odds))
-        by_logit.ravel()[self._cells(classes)] -= counted
-        by_mixed = _project(by_logit, self._weights.from_context.T)
-        by_score = by_mixed @ self._inputs.mT
-        by_score -= _row_sums(by_mixed * self._mixed)
+        dimensions = self._inputs.shape[-1]
+        by_logit = self._odds * (counted.ravel() / self._odds.sum(axis=0))
+        by_logit.ravel()[_cells(classes)] -= counted.ravel()
+        by_mixed = (by_logit.T @ self._weights.from_context.T).reshape(self._own.shape)
+        by_score = self._against_keys(by_mixed)
         by_score *= self._attention
-        by_query = by_score @ self._inputs
-
-        by_input = self._attention.mT @ by_mixed
-        by_input += by_score.mT @ self._queries
-        by_own = _project(by_logit, self._weights.from_token.T) + _project(by_query, self._weights.query.T)
-        by_input[:, -self._stride :] += by_own
-        visible = self._distances >= 0
-        by_distance = np.bincount(self._distances[visible], by_score.sum(axis=0)[visible]).astype(by_input.dtype)
-        by_output = np.vsplit(_outer_sum(self._hidden, by_logit), 2)
-        return Weights(by_input, by_input.sum(axis=0), _outer_sum(self._own, by_query), by_distance, *by_output)
-
-    def _cells(self, classes: np.ndarray) -> np.ndarray:
-        return np.arange(0, self._odds.size, self._odds.shape[-1]).reshape(classes.shape) + classes
+        by_score -= self._attention * by_score.sum(axis=0)
+        by_query = by_score.transpose(1, 2, 0) @ self._inputs
+
+        by_input = self._attention.swapaxes(0, 1) @ by_mixed
+        by_input += by_score.swapaxes(0, 1) @ self._queries
+        by_own = by_logit.T @ self._weights.from_token.T
+        by_own += _rows(by_query) @ self._weights.query.T
+        by_input[:, -self._stride :] += by_own.reshape(self._own.shape)
+        over_windows, visible = np.ones(len(classes), by_input.dtype), self._distances >= 0
+        by_distance = np.bincount(self._distances[visible], (over_windows @ by_score)[visible]).astype(by_input.dtype)
+        by_output = (by_logit @ _rows(self._hidden)).T.reshape(2, dimensions, -1)
+        return Weights(by_input, by_input.sum(axis=0), _rows(self._own).T @ _rows(by_query), by_distance, *by_output)
+
+    def _against_keys(self, vectors: np.ndarray) -> np.ndarray:
+        """The product of each input with each vector of its window, indexed by input, window and vector."""
+        products = np.empty((self._inputs.shape[1], *vectors.shape[:2]), vectors.dtype)
+        np.matmul(self._inputs, vectors.mT, out=products.swapaxes(0, 1))
+        return products
 
 
 class Optimiser:
@@ -129,28 +139,41 @@ class Optimiser:
 
     def step(self, ids: np.ndarray, gradients: Weights) -> None:
         self._steps += 1
-        dimensions = self._weights.embeddings.shape[1]
-        uses = np.bincount(ids.ravel()).take(ids).astype(np.float32)
-        moves = gradients.embeddings * (-self._EMBEDDING_SPEED * self._rate / (self._DAMPING + uses))[..., None]
-        cells = (ids * dimensions)[..., None] + np.arange(dimensions)
-        np.add.at(self._weights.embeddings.ravel(), cells.ravel(), moves.ravel())
+        ids = ids.ravel()
+        speeds = -self._EMBEDDING_SPEED * self._rate / (self._DAMPING + np.bincount(ids).take(ids).astype(np.float32))
+        for dimension, gradient in zip(self._weights.embeddings.T, _rows(gradients.embeddings).T):
+            np.add.at(dimension, ids, gradient * speeds)
         for part, gradient, square in zip(self._weights[1:], gradients[1:], self._squares):
             square += (1 - self._DECAY) * (gradient**2 - square)
             part -= self._rate * gradient / np.sqrt(square / (1 - self._DECAY**self._steps) + 1e-12)
 
 
-def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (vectors.reshape(-1, len(matrix)) @ matrix).reshape(*vectors.shape[:-1], -1)
+def exponentials(logits: np.ndarray) -> np.ndarray:
+    """In place. Bounding the logits keeps every sum finite and positive, and is cheaper than centring them.
+
+    Not every processor has a vectorised exponential in numpy, so single precision takes the Padé form
+    ((c + x) / (c - x)) ** (c / 2). It is within 0.03% for logits up to 6 in size, and positive for all,
+    so the probabilities still add up to 1.
+    """
+    np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    pole = np.float32(2 ** (_SQUARINGS + 1))
+    np.divide(2 * pole, np.subtract(pole, logits, out=logits), out=logits)
+    logits -= 1
+    for _ in range(_SQUARINGS):
+        np.square(logits, out=logits)
+    return logits
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    return _project(values, np.ones(values.shape[-1], values.dtype))
+def _rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors.reshape(-1, vectors.shape[-1])
 
 
-def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
+def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_rows(vectors) @ matrix).reshape(*vectors.shape[:-1], -1)
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    """In place. Bounding the logits keeps every sum finite and positive, and is cheaper than centring them."""
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+def _cells(classes: np.ndarray) -> np.ndarray:
+    """Where the class of each place lies in a flattened array indexed by class and place."""
+    return classes.ravel() * classes.size + np.arange(classes.size)
