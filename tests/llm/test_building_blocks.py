@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import evaluate, rows_of
-from tillstar.llm.batches import WordCache, split_words
+from tillstar.llm.batches import WordCache, WordIndex, split_words
 from tillstar.llm.expressions import SPANS, merged
 from tillstar.llm.frames import key_columns, row_count, salted_join, with_findings
 
@@ -22,6 +22,15 @@ def test_words_are_split_within_each_text(texts):
     assert found == [text.encode().lower().split() for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=3), unique=True), st.lists(st.binary(max_size=3)))
+def test_a_word_index_finds_its_words_and_no_others(held, others):
+    index = WordIndex(pa.array(held[:2], pa.binary()))
+    index.extend(pa.array(held[2:], pa.binary()))
+    expected = [held.index(word) if word in held else -1 for word in others + held]
+    assert index.places(pa.array(others + held, pa.binary())).tolist() == expected
+
+
 def test_a_full_word_cache_still_answers():
     asked = []
     cache = WordCache(lambda words: asked.extend(words) or pa.array(map(len, words), pa.int64()), capacity=2)

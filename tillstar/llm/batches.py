@@ -165,6 +165,39 @@ def split_words(texts: pa.Array, lower: bool = True, in_word: np.ndarray = NOT_S
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(firsts, offsets))
 
 
+class WordIndex:
+    """Distinct ``words`` ordered by hash, so that a search costs by the words asked for and not by those held."""
+
+    _HASHED_AT_ONCE = 2**14
+
+    def __init__(self, words: pa.Array):
+        self.words, self._hashes, self._places = words[:0], np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.extend(words)
+
+    def extend(self, words: pa.Array) -> None:
+        hashes, order = self._by_hash(words)
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._places = np.insert(self._places, at, len(self.words) + order)
+        self.words = pa.concat_arrays([self.words, words])
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """The place of each word, or -1. Bytes are compared, so a shared hash can cause a miss but no false hit."""
+        places = np.full(len(words), -1)
+        if len(self.words):
+            hashes, order = self._by_hash(words)
+            places[order] = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+            places[pc.not_equal(self.words.take(places), words).to_numpy(zero_copy_only=False)] = -1
+        return places
+
+    def _by_hash(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes = np.empty(len(words), np.uint64)
+        for at in range(0, len(words), self._HASHED_AT_ONCE):
+            hashes[at : at + self._HASHED_AT_ONCE] = hash_texts(words[at : at + self._HASHED_AT_ONCE])
+        order = np.argsort(hashes)
+        return hashes[order], order
+
+
 class WordCache:
     """A costly function of distinct words that remembers its results for the first ``capacity`` of them."""
 
@@ -172,14 +205,16 @@ class WordCache:
 
     def __init__(self, compute: Callable[[list[bytes]], pa.Array], capacity: int = 2**19, max_bytes: int = 2**24):
         self._compute, self._capacity, self._max_bytes = compute, capacity, max_bytes
-        self._words, self._results = pa.array([], pa.binary()), compute([])
+        self._known, self._results = WordIndex(pa.array([], pa.binary())), compute([])
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        places = self._known.places(words)
         new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = (new[at : at + self._CALL_WORDS].to_pylist() for at in range(0, len(new), self._CALL_WORDS))
+        places[places < 0] = len(self._known.words) + np.arange(len(new))
+        unknown = new.to_numpy(zero_copy_only=False)
+        parts = (unknown[at : at + self._CALL_WORDS].tolist() for at in range(0, len(new), self._CALL_WORDS))
         results = pa.concat_arrays([self._results, *map(self._compute, parts)])
-        if len(results) <= self._capacity and self._words.nbytes + new.nbytes <= self._max_bytes:
-            self._words, self._results = pa.concat_arrays([self._words, new]), results
+        if len(results) <= self._capacity and self._known.words.nbytes + new.nbytes <= self._max_bytes:
+            self._known.extend(new)
+            self._results = results
         return results.take(places)

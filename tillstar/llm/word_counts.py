@@ -6,11 +6,10 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import as_lists, offsets_of, per_worker, run_sums, split_words, use_small_batches
+from tillstar.llm.batches import WordIndex, as_lists, offsets_of, per_worker, run_sums, split_words, use_small_batches
 from tillstar.llm.frames import KEY, key_columns, never_broadcast, staged, whole_text, with_findings
 
 END = b""
@@ -64,15 +63,13 @@ def word_count_scores(
 ) -> DataFrame:
     """The results of :func:`score_by_word_counts` alone, in one row per ``id`` and ``digest``."""
     use_small_batches(docs.sparkSession)
-    common = per_worker(docs.sparkSession, pa.Table.combine_chunks, _most_frequent(counts.table, common_words))
+    common = per_worker(docs.sparkSession, _indexed, _most_frequent(counts.table, common_words))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = split_words(batch["text"])
-            # Hashing the batch's few words and probing with the table is faster than the other way round.
-            places = pc.index_in(common()["word"], words.vocabulary).fill_null(-1).to_numpy()
-            found = np.zeros(len(words.vocabulary) + 1)
-            found[places] = common()["count"].to_numpy()
+            index, frequencies = common()
+            found = frequencies[index.places(words.vocabulary)]
             is_rare = (found == 0)[words.codes]
             sums = {
                 "n_words": np.diff(words.offsets),
@@ -102,6 +99,11 @@ def word_count_scores(
     )
 
 
+def _indexed(common: pa.Table) -> tuple[WordIndex, np.ndarray]:
+    """The words, and their counts followed by a 0 for any other word."""
+    return WordIndex(common["word"].combine_chunks().cast(pa.binary())), np.append(common["count"].to_numpy(), 0)
+
+
 def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
     """The short words in the highest bands of counts, as many bands as stay within the limit together."""
     short = table.where(F.length("word") <= _MAX_COMMON_WORD_BYTES)
