@@ -6,10 +6,12 @@ from math import isfinite, log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, results, words
 from tillstar.llm.attention import Attention, Optimiser, Weights, cut_windows, exponentials
 from tillstar.llm.batches import offsets_of
+from tillstar.llm.fluency import fluency_scores
 from tillstar.llm.language_model import LanguageModel, score_with_language_model, train_language_model, with_subwords
 from tillstar.llm.word_counts import count_words, score_by_word_counts
 
@@ -112,6 +114,17 @@ def test_the_baseline_is_exact_when_only_some_words_are_broadcast(spark):
         assert row.base_score == pytest.approx(sum(log10((counts[token] + 0.1) / total) for token in own))
 
 
+def test_scoring_with_both_models_at_once_agrees_with_each_alone(spark):
+    docs = documents(spark, [(1, prose(1, 400, "ab")), (4, "x" * 99), (4, "x" * 99), (5, "x" * 99 + " y"), *odd_rows()])
+    training = docs.where("doc_id IS DISTINCT FROM 5")
+    alone = score_by_word_counts(score_with_language_model(docs, train_language_model(training)), count_words(training))
+    columns = ["doc_id", "n_tokens", "n_known", "n_subwords", "base_score", "score"]
+    together = fluency_scores(docs, F.col("doc_id") == 5)
+    found, expected = (scored.select(columns).orderBy(columns).collect() for scored in (together, alone))
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+    assert fluency_scores(documents(spark, []), F.lit(False)).collect() == []
+
+
 def test_without_training_texts_scores_are_still_defined(spark):
     nothing = documents(spark, [])
     counts = count_words(nothing)

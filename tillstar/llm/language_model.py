@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tillstar.llm.attention import Attention, Optimiser, Weights, cut_windows
 from tillstar.llm.batches import (
     WordCache,
+    Words,
     as_binary,
     flat_bytes,
     per_worker,
@@ -29,7 +30,8 @@ from tillstar.llm.batches import (
 from tillstar.llm.frames import staged
 from tillstar.llm.tables import read_piece_model
 
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_PER_STEP = 256
+_WINDOWS_SCORED_AT_ONCE = 1024
 _WORDS_PER_SHARD = 2**21
 _WAVE_GROWTH = 4
 
@@ -45,9 +47,8 @@ class Subwords:
         """Whether each id is the first of a word."""
         return [self._processor.id_to_piece(number).startswith("▁") for number in range(len(self._processor))]
 
-    def of_texts(self, texts: pa.Array) -> pa.Array:
+    def packed(self, words: Words) -> pa.Array:
         """Each text's ids, packed into bytes: Spark moves those far faster than lists of numbers."""
-        words = split_words(texts)
         ids, offsets = words.expand(self._encoded(words.vocabulary))
         return as_binary(ids, offsets * ids.itemsize)
 
@@ -85,8 +86,8 @@ class LanguageModel:
         """Of each text's ids followed by the end."""
         windows, window_offsets = self.windows(ids, offsets)
         sums = np.zeros(len(windows))
-        for at in range(0, len(windows), _WINDOWS_AT_ONCE):
-            batch = windows[at : at + _WINDOWS_AT_ONCE].astype(np.intp)
+        for at in range(0, len(windows), _WINDOWS_SCORED_AT_ONCE):
+            batch = windows[at : at + _WINDOWS_SCORED_AT_ONCE].astype(np.intp)
             targets = batch[:, -self.stride :]
             logs = Attention(self.weights, batch[:, :-1], self.stride).log_probabilities(self.classes.take(targets))
             sums[at : at + len(batch)] = (logs * (targets != self.padding) + self.log_shares.take(targets)).sum(axis=1)
@@ -96,8 +97,8 @@ class LanguageModel:
         """Train the weights in place on every window of the texts, in random order."""
         windows, _ = self.windows(ids, offsets)
         order = np.random.default_rng(len(windows)).permutation(len(windows))
-        for at in range(0, len(windows), _WINDOWS_AT_ONCE):
-            batch = windows.take(order[at : at + _WINDOWS_AT_ONCE], axis=0).astype(np.intp)
+        for at in range(0, len(windows), _WINDOWS_PER_STEP):
+            batch = windows.take(order[at : at + _WINDOWS_PER_STEP], axis=0).astype(np.intp)
             inputs, targets = batch[:, :-1], batch[:, -self.stride :]
             layer = Attention(self.weights, inputs, self.stride)
             optimiser.step(inputs, layer.gradients(self.classes.take(targets), targets != self.padding))
@@ -106,7 +107,7 @@ class LanguageModel:
 def with_subwords(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``subwords``, the packed ids of the text's words in lower case. A null or blank text has none."""
     cutter = per_worker(docs.sparkSession, Subwords, read_piece_model(model_path))
-    return with_computed(docs, lambda texts: {"subwords": cutter().of_texts(texts)}, "subwords binary")
+    return with_computed(docs, lambda texts: {"subwords": cutter().packed(split_words(texts))}, "subwords binary")
 
 
 def train_language_model(
@@ -169,7 +170,7 @@ def score_with_language_model(docs: DataFrame, model: LanguageModel, subwords: s
     if subwords is not None:
         return with_computed(docs, score, fields, _packed(subwords))
     cutter = per_worker(docs.sparkSession, Subwords, model.piece_model)
-    return with_computed(docs, lambda texts: score(cutter().of_texts(texts)), fields)
+    return with_computed(docs, lambda texts: score(cutter().packed(split_words(texts))), fields)
 
 
 def _id_type(n_subwords: int) -> np.dtype:
@@ -181,7 +182,7 @@ def _packed(column: str) -> Column:
 
 
 def _unpacked(packed: pa.Array, n_subwords: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and offsets of texts from :meth:`Subwords.of_texts`."""
+    """The ids and offsets of texts from :meth:`Subwords.packed`."""
     data, offsets = flat_bytes(packed)
     ids = data.view(_id_type(n_subwords))
     return ids, offsets // ids.itemsize

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.decontamination import find_contamination
-from tillstar.llm.frames import KEY, key_columns, never_broadcast, staged, whole_text
+from tillstar.llm.fluency import fluency_scores
+from tillstar.llm.frames import whole_text
 from tillstar.llm.jaccard_join import group_near_duplicates
 from tillstar.llm.language_id import fit_language_identifier, identify_languages
-from tillstar.llm.language_model import score_with_language_model, train_language_model, with_subwords
 from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.line_chunks import remove_repeated_chunks
 from tillstar.llm.line_frequency import remove_frequent_lines
@@ -16,7 +16,6 @@ from tillstar.llm.quality_classifier import fit_quality_model, score_quality
 from tillstar.llm.substring_dedup import remove_repeated_substrings
 from tillstar.llm.tables import held_out_of_classifiers, in_fold, quality_examples, read_corpus_table
 from tillstar.llm.text_statistics import with_text_statistics
-from tillstar.llm.word_counts import count_words, word_count_scores
 
 _MIN_WORDS = 50
 _MAX_REPEAT_PERCENT = 50
@@ -34,15 +33,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by word counts and by self-attention, both learnt from nine tenths."""
-    docs, held_out = _documents(spark, data_dir), in_fold(0, 10)
-    counts = count_words(docs.where(~held_out))
-    encoded = staged(with_subwords(docs).select("doc_id", *key_columns(), "subwords"))
-    model = train_language_model(encoded.where(~held_out), "subwords")
-    baseline = never_broadcast(word_count_scores(docs, counts))
-    scored = score_with_language_model(encoded, model, "subwords").join(baseline, KEY, "left")
-    tokens = ("n_tokens", "n_known", F.lit(counts.n_tokens).cast("long").alias("train_tokens"))
-    scores = ("base_score", "score", "n_subwords", "perplexity")
-    return scored.select("doc_id", held_out.alias("held_out"), *tokens, *scores)
+    return fluency_scores(_documents(spark, data_dir), held_out=in_fold(0, 10))
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

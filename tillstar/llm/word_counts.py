@@ -1,6 +1,6 @@
 """The word counts of a corpus, and the smoothed unigram model that any better model should be held against."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import log10
 
@@ -9,10 +9,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import WordIndex, as_lists, offsets_of, per_worker, run_sums, split_words, use_small_batches
+from tillstar.llm.batches import (
+    WordIndex,
+    Words,
+    as_lists,
+    offsets_of,
+    per_worker,
+    run_sums,
+    split_words,
+    use_small_batches,
+    with_computed,
+)
 from tillstar.llm.frames import KEY, key_columns, never_broadcast, staged, whole_text, with_findings
 
 END = b""
+LOOKUP_FIELDS = "n_words long, n_common long, gain double, rare array<binary>"
 
 _SMOOTHING = 0.1
 _COMMON_WORDS = 2**19
@@ -54,49 +65,50 @@ def score_by_word_counts(
     those with a count. A null text is just an end. At most ``common_words`` short, frequent words are
     broadcast, and all others are looked up by a join. For the other odd rows see :mod:`tillstar.llm`.
     """
-    scores = word_count_scores(docs, counts, smoothing, common_words)
+    look_up = common_word_lookup(counts, smoothing, common_words)
+    texts = docs.select(*key_columns(), "text")
+    looked_up = with_computed(texts, lambda batch: look_up(split_words(batch)), LOOKUP_FIELDS).drop("text")
+    scores = base_scores(staged(looked_up), counts, smoothing)
     return with_findings(docs, scores, lambda found: {name: found[name] for name in scores.drop(*KEY).columns})
 
 
-def word_count_scores(
-    docs: DataFrame, counts: WordCounts, smoothing: float = _SMOOTHING, common_words: int = _COMMON_WORDS
-) -> DataFrame:
-    """The results of :func:`score_by_word_counts` alone, in one row per ``id`` and ``digest``."""
-    use_small_batches(docs.sparkSession)
-    common = per_worker(docs.sparkSession, _indexed, _most_frequent(counts.table, common_words))
+def common_word_lookup(
+    counts: WordCounts, smoothing: float = _SMOOTHING, common_words: int = _COMMON_WORDS
+) -> Callable[[Words], dict]:
+    """A function for tasks that gives the :data:`LOOKUP_FIELDS`: the ``gain`` of common words, and the ``rare``."""
+    common = per_worker(counts.table.sparkSession, _indexed, _most_frequent(counts.table, common_words))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = split_words(batch["text"])
-            index, frequencies = common()
-            found = frequencies[index.places(words.vocabulary)]
-            is_rare = (found == 0)[words.codes]
-            sums = {
-                "n_words": np.diff(words.offsets),
-                "gain": run_sums(np.log10(1 + found / smoothing)[words.codes], words.offsets),
-                "rare": as_lists(words.vocabulary.take(words.codes[is_rare]), offsets_of(is_rare)[words.offsets]),
-            }
-            yield pa.record_batch({key: batch[key] for key in KEY} | sums)
-
-    texts = docs.select(*key_columns(), whole_text().cast("binary").alias("text"))
-    partial = texts.mapInArrow(look_up, "id long, digest long, n_words long, gain double, rare array<binary>")
-    partial = staged(partial.dropDuplicates(KEY))
-    rare = partial.select(*KEY, F.explode("rare").alias("word")).join(never_broadcast(counts.table), "word")
-    rare = rare.groupBy(*KEY).agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain")
-    )
-    findings = partial.withColumn("rare", F.size("rare")).join(rare, KEY, "left").fillna(0)
+    def look_up(words: Words) -> dict:
+        index, frequencies = common()
+        found = frequencies[index.places(words.vocabulary)]
+        is_rare = (found == 0)[words.codes]
+        rare_offsets = offsets_of(is_rare)[words.offsets]
+        return {
+            "n_words": np.diff(words.offsets),
+            "n_common": np.diff(words.offsets - rare_offsets),
+            "gain": run_sums(np.log10(1 + found / smoothing)[words.codes], words.offsets),
+            "rare": as_lists(words.vocabulary.take(words.codes[is_rare]), rare_offsets),
+        }
+
+    return look_up
+
+
+def base_scores(looked_up: DataFrame, counts: WordCounts, smoothing: float = _SMOOTHING) -> DataFrame:
+    """One row of results per ``id`` and ``digest``, from stored rows of :func:`common_word_lookup`."""
+    rare = looked_up.select(*KEY, "rare").dropDuplicates(KEY).select(*KEY, F.explode("rare").alias("word"))
+    sums = (F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain"))
+    rare = rare.join(never_broadcast(counts.table), "word").groupBy(*KEY).agg(*sums)
 
     # Every token scores as an unknown one would, plus the gain from its count.
     unknown = log10(smoothing / (counts.n_tokens + smoothing * (counts.n_distinct + 1)))
     end_gain = log10(1 + counts.n_texts / smoothing)
-    n_tokens = F.col("n_words") + 1
-    return findings.select(
-        *KEY,
-        n_tokens.alias("n_tokens"),
-        (F.col("n_words") - F.col("rare") + F.col("rare_known") + min(counts.n_texts, 1)).alias("n_known"),
-        (n_tokens * unknown + F.col("gain") + F.col("rare_gain") + end_gain).alias("base_score"),
-    )
+    scores = {
+        "n_tokens": F.col("n_words") + 1,
+        "n_known": F.col("n_common") + F.zeroifnull("rare_known") + min(counts.n_texts, 1),
+        "base_score": (F.col("n_words") + 1) * unknown + F.col("gain") + F.zeroifnull("rare_gain") + end_gain,
+    }
+    common = looked_up.select(*KEY, "n_words", "n_common", "gain").dropDuplicates(KEY)
+    return common.join(never_broadcast(rare), KEY, "left").withColumns(scores).select(*KEY, *scores)
 
 
 def _indexed(common: pa.Table) -> tuple[WordIndex, np.ndarray]:
