@@ -6,6 +6,7 @@ With one head, the query and key projections act only through their product, whi
 ``from_context`` is the value projection times the output projection.
 """
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -76,8 +77,9 @@ class Attention:
     def __init__(self, weights: Weights, ids: np.ndarray, stride: int):
         self._weights, self._stride = weights, stride
         context, dimensions = weights.positions.shape
-        self._distances = np.arange(context - stride, context) - np.arange(context)[:, None]
-        masked_bias = np.exp(weights.distance_bias).take(self._distances) * (self._distances >= 0)
+        self._distances = _distances(context, stride)
+        masked_bias = np.zeros(context + 1, weights.distance_bias.dtype)
+        np.exp(weights.distance_bias, out=masked_bias[:context])
 
         self._inputs = weights.embeddings.take(ids, axis=0)
         self._inputs += weights.positions
@@ -86,7 +88,7 @@ class Attention:
         self._own[:] = self._inputs[:, -stride:]
         self._queries = _project(self._own, weights.query)
         self._attention = exponentials(self._against_keys(self._queries))
-        self._attention *= masked_bias[:, None].repeat(len(ids), axis=1)
+        self._attention *= masked_bias.take(self._distances)[:, None].repeat(len(ids), axis=1)
         self._attention *= 1 / self._attention.sum(axis=0)
         np.matmul(self._attention.transpose(1, 2, 0), self._inputs, out=self._hidden[..., dimensions:])
         self._output = np.concatenate((weights.from_token, weights.from_context))
@@ -98,9 +100,9 @@ class Attention:
 
     def gradients(self, classes: np.ndarray, counted: np.ndarray) -> Weights:
         """Of the summed loss at the ``counted`` places. ``embeddings`` has a row for each input, not each id."""
-        dimensions = self._inputs.shape[-1]
-        by_logit = self._odds * (counted.ravel() / self._odds.sum(axis=0))
-        by_logit.ravel()[_cells(classes)] -= counted.ravel()
+        dimensions, counted = self._inputs.shape[-1], counted.astype(self._odds.dtype).ravel()
+        by_logit = self._odds * (counted / self._odds.sum(axis=0))
+        np.subtract.at(by_logit.ravel(), _cells(classes), counted)
         by_mixed = (by_logit.T @ self._weights.from_context.T).reshape(self._own.shape)
         by_score = self._against_keys(by_mixed)
         by_score *= self._attention
@@ -112,8 +114,8 @@ class Attention:
         by_own = by_logit.T @ self._weights.from_token.T
         by_own += _rows(by_query) @ self._weights.query.T
         by_input[:, -self._stride :] += by_own.reshape(self._own.shape)
-        over_windows, visible = np.ones(len(classes), by_input.dtype), self._distances >= 0
-        by_distance = np.bincount(self._distances[visible], (over_windows @ by_score)[visible]).astype(by_input.dtype)
+        by_pair = np.ones(len(classes), by_input.dtype) @ by_score
+        by_distance = np.bincount(self._distances.ravel(), by_pair.ravel())[: len(by_pair)].astype(by_input.dtype)
         by_output = (by_logit @ _rows(self._hidden)).T.reshape(2, dimensions, -1)
         return Weights(by_input, by_input.sum(axis=0), _rows(self._own).T @ _rows(by_query), by_distance, *by_output)
 
@@ -135,17 +137,22 @@ class Optimiser:
 
     def __init__(self, weights: Weights, rate: float):
         self._weights, self._rate, self._steps = weights, rate, 0
-        self._squares = [np.zeros_like(part) for part in weights[1:]]
+        self._bounds = offsets_of([part.size for part in weights[1:]]).tolist()
+        self._squares = np.zeros(self._bounds[-1], weights.query.dtype)
 
     def step(self, ids: np.ndarray, gradients: Weights) -> None:
         self._steps += 1
         ids = ids.ravel()
         speeds = -self._EMBEDDING_SPEED * self._rate / (self._DAMPING + np.bincount(ids).take(ids).astype(np.float32))
-        for dimension, gradient in zip(self._weights.embeddings.T, _rows(gradients.embeddings).T):
-            np.add.at(dimension, ids, gradient * speeds)
-        for part, gradient, square in zip(self._weights[1:], gradients[1:], self._squares):
-            square += (1 - self._DECAY) * (gradient**2 - square)
-            part -= self._rate * gradient / np.sqrt(square / (1 - self._DECAY**self._steps) + 1e-12)
+        moves = _rows(gradients.embeddings) * speeds[:, None]
+        for column, move in zip(_paired(self._weights.embeddings).T, _paired(moves).T):
+            np.add.at(column, ids, move)
+
+        gradient = np.concatenate(gradients[1:], axis=None)
+        self._squares += (1 - self._DECAY) * (gradient**2 - self._squares)
+        moves = self._rate * gradient / np.sqrt(self._squares / (1 - self._DECAY**self._steps) + 1e-12)
+        for part, start in zip(self._weights[1:], self._bounds):
+            part -= moves[start : start + part.size].reshape(part.shape)
 
 
 def exponentials(logits: np.ndarray) -> np.ndarray:
@@ -166,6 +173,18 @@ def exponentials(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
+@cache
+def _distances(context: int, stride: int) -> np.ndarray:
+    """How far each key lies before each query. A key after its query gets ``context``, which masks it."""
+    distances = np.arange(context - stride, context) - np.arange(context)[:, None]
+    return np.where(distances >= 0, distances, context)
+
+
+def _paired(rows: np.ndarray) -> np.ndarray:
+    """A view with two columns in each complex number, if they pair up, which halves the scattered additions."""
+    return rows if rows.shape[1] % 2 else rows.view(np.promote_types(rows.dtype, np.complex64))
+
+
 def _rows(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(-1, vectors.shape[-1])
 
