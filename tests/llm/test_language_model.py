@@ -115,9 +115,11 @@ def test_the_baseline_is_exact_when_only_some_words_are_broadcast(spark):
 
 
 def test_scoring_with_both_models_at_once_agrees_with_each_alone(spark):
-    docs = documents(spark, [(1, prose(1, 400, "ab")), (4, "x" * 99), (4, "x" * 99), (5, "x" * 99 + " y"), *odd_rows()])
+    rare = "x" * 99
+    docs = documents(spark, [(1, prose(1, 400, "ab")), (4, rare), (4, rare), (5, f"{rare} y"), *odd_rows()])
     training = docs.where("doc_id IS DISTINCT FROM 5")
-    alone = score_by_word_counts(score_with_language_model(docs, train_language_model(training)), count_words(training))
+    by_attention = score_with_language_model(docs, train_language_model(training))
+    alone = score_by_word_counts(by_attention, count_words(training))
     columns = ["doc_id", "n_tokens", "n_known", "n_subwords", "base_score", "score"]
     together = fluency_scores(docs, F.col("doc_id") == 5)
     found, expected = (scored.select(columns).orderBy(columns).collect() for scored in (together, alone))
