@@ -1,5 +1,8 @@
 """The licence scan. The holders and works in these notices are made up."""
 
+from itertools import product
+from re import _parser
+
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, results
 from tillstar.llm.license_rules import CATEGORIES, RULES, SENTENCES, Rule
 from tillstar.llm.licenses import scan_licenses
@@ -30,6 +33,12 @@ CASES = [
     ("Licensed under the MIT license or the Apache License, Version 2.0.", ["Apache-2.0", "MIT"], "permissive"),
     ("Text is available under a Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"], "copyleft"),
     ("Licensed under CC BY 4.0. Art is licensed under CC BY-NC-ND.", ["CC-BY-4.0", "CC-BY-NC-ND"], "non-commercial"),
+    ("Released under the GPL v3.", ["GPL-3.0"], "copyleft"),
+    ("This code is released under GPLv3.", ["GPL-3.0"], "copyleft"),
+    ("Available under the AGPL.", ["AGPL"], "copyleft"),
+    ("Published under the LGPL.", ["LGPL"], "copyleft"),
+    ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Provided under BSD 3-Clause.", ["BSD-3-Clause"], "permissive"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Licensed under the Made Up Terms.", [], "unknown"),
     ("At MIT she got a driving licence and turned right.", [], "none"),
@@ -52,6 +61,36 @@ def test_a_caller_can_bring_their_own_rules(spark):
     assert [row.licenses for row in results(scanned, rows)] == [["House"], []]
 
 
+def wordings(pattern: _parser.SubPattern) -> list[str]:
+    """A text for each way through a parsed pattern, with every repeat at its fewest."""
+
+    def choices(kind: str, value) -> list[str]:
+        if kind == "BRANCH":
+            return [text for branch in value[1] for text in wordings(branch)]
+        if kind in ("MIN_REPEAT", "MAX_REPEAT"):
+            return [text * value[0] for text in wordings(value[2])] if value[0] else [""]
+        if kind == "LITERAL":
+            return [chr(value)]
+        return {"ASSERT_NOT": [""], "IN": ["1"]}[kind]
+
+    return ["".join(parts) for parts in product(*(choices(str(kind), value) for kind, value in pattern))]
+
+
+def test_the_cues_let_every_wording_of_every_sentence_through(spark):
+    cases = [(name, text) for name, pattern in SENTENCES.items() for text in wordings(_parser.parse(pattern))]
+    rows = list(enumerate(text for _, text in cases))
+    docs = documents(spark, rows)
+    filtered, unfiltered = (results(scanned, rows) for scanned in (scan_licenses(docs), scan_licenses(docs, cues=[""])))
+    assert all(name in row.sentence_ids for (name, _), row in zip(cases, unfiltered))
+    assert [row.text for row, whole in zip(filtered, unfiltered) if row != whole] == []
+
+
+def test_added_sentences_need_no_cues(spark):
+    rows, rules = [(1, "Never sell. Available under the AGPL.")], [*RULES, Rule("House", "non-commercial", "sell")]
+    scanned = scan_licenses(documents(spark, rows), SENTENCES | {"sell": "never sell"}, rules)
+    assert results(scanned, rows)[0].licenses == ["House", "AGPL"]
+
+
 def test_rules_use_known_sentences_and_categories():
     assert {name.rstrip("?") for rule in RULES for name in rule.sentences.split()} <= SENTENCES.keys()
     assert {rule.category for rule in RULES} == set(CATEGORIES)

@@ -14,8 +14,9 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# Every known sentence has one of these in lower case, so text without them needs no closer look.
-CUES = ("licen", "right", "permi", "warrant", "distribut", "public", "commons", "cc", "advertis")
+# Every wording of every pattern in SENTENCES has one of these, so a sentence without them cannot match.
+# They are sought in lower case before normalising, and so have to lie within one word.
+CUES = ("licen", "right", "permi", "distribut", "public", "advertis", "under", "provided", "endorse")
 
 _VERB = "(?:licensed|released|distributed|published|available|provided)"
 _GRANT = rf"(?<!not |never |longer |not be ){_VERB} under (?:\w+ ){{0,12}}?"

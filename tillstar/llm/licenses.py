@@ -25,7 +25,7 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    cues: Sequence[str] = CUES,
+    cues: Sequence[str] | None = None,
 ) -> DataFrame:
     """Find the licences that each text states, anywhere in it. Adds:
 
@@ -35,12 +35,16 @@ def scan_licenses(
     - ``license_category``: the most restrictive category among them. Without any it is ``unknown`` if
       there are licence sentences, and otherwise ``none``, as for a null or empty text.
 
-    Only sentences with one of the ``cues`` are looked up. Each row is judged by its own text alone. For
-    the other odd rows see :mod:`tillstar.llm`.
+    ``cues`` are parts of words, one of which is in every possible match; they save looking up the other
+    sentences. The built-in ``sentences`` bring theirs. With any other table, or with empty ``cues``, every
+    sentence is looked up unless the caller gives some. Each row is judged by its own text alone. For the
+    other odd rows see :mod:`tillstar.llm`.
     """
+    if cues is None:
+        cues = CUES if sentences == SENTENCES else ()
 
     def has_cue(text: Column) -> Column:
-        return reduce(operator.or_, (text.contains(cue) for cue in cues))
+        return reduce(operator.or_, (text.contains(cue) for cue in cues)) if cues else F.lit(True)
 
     def identifiers(text: Column) -> Column:
         candidates = F.transform(F.filter(F.split(text, _SENTENCE_END), has_cue), normalised_sentence)
