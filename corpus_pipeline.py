@@ -28,7 +28,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document that loses all its words that way goes. Null and blank texts pass as they are.
     """
-    cleaned, is_cut = remove_repeated_chunks(_with_original(docs)), F.col("n_removed_chunks") > 0
+    cleaned, is_cut = remove_repeated_chunks(_with_original(docs)), F.col("n_removed_lines") > 0
     shorter = F.col("original").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         shorter = shorter.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))

@@ -1,5 +1,6 @@
 """Text statistics, boilerplate removal and the removal of repeated blocks of lines."""
 
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -64,6 +65,24 @@ def test_chunks_are_cut_alike_wherever_a_block_stands(spark, min_lines, window):
     assert len(cuts[0]) > 15 and all(own == cuts[0] for own in cuts)
 
 
+def kept_by_brute_force(rows: list[tuple], min_lines: int = 2, min_bytes: int = 50) -> dict[tuple, str | None]:
+    """Each row's text without the lines of any large enough block that stands whole somewhere before."""
+    before, places, kept = [], {}, {}
+    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
+        lines, removed = (text or "").split("\n"), set()
+        for start, line in enumerate(lines):
+            for place in places.setdefault(line, []):
+                equal = [own == other for own, other in zip(lines[start:], before[place:])]
+                end = start + [*equal, False].index(False)
+                if end - start >= min_lines and len("\n".join(lines[start:end]).encode()) >= min_bytes:
+                    removed.update(range(start, end))
+            places[line].append(len(before))
+            before.append(line)
+        before.append(None)
+        kept[doc_id, text] = text and "\n".join(line for at, line in enumerate(lines) if at not in removed)
+    return kept
+
+
 def test_only_the_first_occurrence_of_a_chunk_stays(spark):
     block, inner = prose(1, 200, per_line=10), prose(2, 200, per_line=10)
     rows = [
@@ -77,19 +96,41 @@ def test_only_the_first_occurrence_of_a_chunk_stays(spark):
     ]
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
     chunked, seen, expected = chunks_of(spark, [text for _, text in distinct]), set(), {}
+    kept_texts = kept_by_brute_force(rows)
     for (doc_id, text), spans in zip(distinct, chunked):
         kept = []
         for chunk in ("\n".join(text.split("\n")[start:end]) for start, end in spans or []):
             if chunk not in seen or "\n" not in chunk or len(chunk.encode()) < 50:
                 kept.append(chunk)
             seen.add(chunk)
-        expected[doc_id, text] = (text and "\n".join(kept), len(spans or []) - len(kept))
+        expected[doc_id, text] = (kept_texts[doc_id, text], len(spans or []) - len(kept))
 
     cleaned = results(remove_repeated_chunks(documents(spark, rows)), rows)
     assert [(row.kept_text, row.n_removed_chunks) for row in cleaned] == [expected[row] for row in rows]
     assert {row.doc_id for row in cleaned if row.n_removed_lines} == {5, 7, 9, None}
 
 
+def test_short_passages_go_whole_between_different_neighbours(spark):
+    rows, expected = [], []
+    for n, n_lines in enumerate([2, 3, 4, 5] * 5):
+        passage = prose(n, 12 * n_lines, per_line=12)
+        a, b, c, d = (prose(100 * side + n, 36, per_line=12) for side in range(1, 5))
+        rows += [(n, f"{a}\n{passage}\n{b}"), (100 + n, f"{c}\n{passage}\n{d}")]
+        expected += [(f"{a}\n{passage}\n{b}", 0), (f"{c}\n{d}", n_lines)]
+    cleaned = results(remove_repeated_chunks(documents(spark, rows)), rows)
+    assert [(row.kept_text, row.n_removed_lines) for row in cleaned] == expected
+
+
+@pytest.mark.parametrize("min_lines, min_bytes", [(2, 50), (3, 20)])
+def test_blocks_of_short_blank_and_equal_lines_match_brute_force(spark, min_lines, min_bytes):
+    chance, pool = random.Random(1), ["", "a", "é" * 6, "b" * 24, "c" * 25, "d" * 60]
+    rows = [(n, "\n".join(chance.choices(pool, k=chance.randint(1, 14)))) for n in range(150)]
+    rows += [(200, "\n" * 49), (201, "\n" * 50), (202, "\n" * 50), (203, "\n".join(["e" * 30] * 5))]
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_lines, min_bytes=min_bytes)
+    expected = kept_by_brute_force(rows, min_lines, min_bytes)
+    assert [row.kept_text for row in results(cleaned, rows)] == [expected[row] for row in rows]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     for operator in (with_text_statistics, remove_frequent_lines, remove_repeated_chunks):
         assert operator(documents(spark, [], ", source string")).collect() == []

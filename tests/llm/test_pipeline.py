@@ -52,5 +52,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, write_folder):
     assert next(row.n_chars for row in encoded if row.doc_id == 202) < len(planted[2][1]) / 2
 
 
+def test_a_repeated_pair_of_lines_is_cut_out(spark, write_folder):
+    pair = prose(1, 24, per_line=12)
+    docs = documents(spark, [(1, f"one\n{pair}\ntwo"), (2, f"three\n{pair}\nfour")])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, write_folder())
+    assert dict(kept.select("doc_id", "text").collect()) == {1: f"one\n{pair}\ntwo", 2: "three\nfour"}
+
+
 def test_empty_tables_give_no_rows(spark, write_folder):
     assert corpus_pipeline.run(spark, write_folder()).select("doc_id", "token_ids").collect() == []

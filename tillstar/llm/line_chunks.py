@@ -1,4 +1,4 @@
-"""Removal of repeated blocks of lines, found by content-defined chunking."""
+"""Removal of repeated blocks of lines, found by content-defined chunking and by short blocks across the cuts."""
 
 from functools import reduce
 
@@ -10,36 +10,40 @@ from tillstar.llm.frames import KEY, compacted, key_columns, row_count, salted_j
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2, min_bytes: int = 50) -> DataFrame:
-    """Keep only the first occurrence in the corpus of each chunk of ``min_lines`` or more lines.
+    """Remove each block of ``min_lines`` or more lines that stands whole at an earlier place in the corpus.
 
-    Texts are cut by :func:`chunk_spans`. Hashes single out the chunks that may repeat, and those are
-    then compared byte for byte. Chunks under ``min_bytes`` stay, as they repeat by chance. First means
-    in the smallest ``doc_id``, then on the earliest line; between different texts under one id, a hash
-    of the text decides.
+    Texts are cut by :func:`chunk_spans`. A short passage, or the edge of a long one, may hold no whole
+    chunk, so the :func:`shortest_blocks` are compared too. Hashes single out the blocks that may repeat,
+    and those are then compared byte for byte. Blocks under ``min_bytes`` stay, as they repeat by chance.
+    Earlier means in a smaller ``doc_id``, or wholly above in the same text; between different texts under
+    one id, a hash of the text decides.
 
     Adds ``kept_text``, ``removed_lines`` (spans of line numbers), ``n_removed_lines`` and
-    ``n_removed_chunks``. A null, empty or one-line text stays as it is. A repeated row is no repeat of
-    itself. For the other odd rows see :mod:`tillstar.llm`.
+    ``n_removed_chunks``. The last counts only the chunks that equal an earlier chunk, so it can be 0 where
+    lines go. A null, empty or one-line text stays as it is. A repeated row is no repeat of itself. For the
+    other odd rows see :mod:`tillstar.llm`.
     """
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("A chunk has two lines or more, and the rolling hash covers 1 to 64.")
-    chunks = _chunks(docs, min_lines, window, min_bytes)
-    repeated = compacted(chunks.groupBy("hash").agg(row_count()).where("n_rows > 1"))
+    blocks = staged(_hashed_blocks(docs, min_lines, window, min_bytes))
+    repeated = compacted(blocks.groupBy("hash").agg(row_count()).where("n_rows > 1"))
     spread_by = [*KEY, "lines"]
-    suspects = staged(salted_join(chunks, repeated.select("hash"), ["hash"], repeated, spread_by))
+    suspects = staged(_with_bodies(docs, salted_join(blocks, repeated.select("hash"), ["hash"], repeated, spread_by)))
 
-    place = F.struct(*spread_by)
-    firsts = staged(suspects.groupBy("hash", "body").agg(F.min(place).alias("first"), row_count()))
-    later = salted_join(suspects, firsts, ["hash", "body"], firsts, spread_by).where(place != F.col("first"))
-    findings = compacted(later.groupBy(*KEY).agg(F.collect_set("lines").alias("chunks")))
+    same, ending = ["hash", "is_chunk", "body"], F.struct(*KEY, F.col("lines.end").alias("line"))
+    firsts = staged(suspects.groupBy(*same).agg(F.min(ending).alias("first_end"), row_count()))
+    is_later = F.struct(*KEY, F.col("lines.start").alias("line")) >= F.col("first_end")
+    later = salted_join(suspects, firsts, same, firsts, spread_by).where(is_later)
+    chunks = F.collect_set(F.when(F.col("is_chunk"), F.col("lines.start")))
+    findings = compacted(later.groupBy(*KEY).agg(F.collect_set("lines").alias("spans"), F.size(chunks).alias("chunks")))
 
     def results(found: Column) -> dict[str, Column]:
-        chunks = spans_or_none(found["chunks"])
+        removed = merged(spans_or_none(found["spans"]))
         return {
-            "kept_text": let(merged(chunks), lambda removed: without_lines(F.col("text"), removed)),
-            "removed_lines": merged(chunks),
-            "n_removed_lines": total_length(chunks),
-            "n_removed_chunks": F.size(chunks).cast("long"),
+            "kept_text": let(removed, lambda bound: without_lines(F.col("text"), bound)),
+            "removed_lines": removed,
+            "n_removed_lines": total_length(removed),
+            "n_removed_chunks": F.coalesce(found["chunks"], F.lit(0)).cast("long"),
         }
 
     return with_findings(docs, findings, results)
@@ -79,15 +83,75 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
     return F.transform(hashes, rolled)
 
 
-def _chunks(docs: DataFrame, min_lines: int, window: int, min_bytes: int) -> DataFrame:
-    """One row per chunk that is large enough: its document, span of ``lines``, ``body`` and ``hash``."""
+def shortest_blocks(lines: Column, min_lines: int = 2, min_bytes: int = 50) -> Column:
+    """The shortest span of ``min_lines`` and ``min_bytes`` or more that starts, and that ends, at each line.
 
-    def with_bodies(lines: Column) -> Column:
-        return F.transform(
-            chunk_spans(lines, min_lines, window),
-            lambda part: F.struct(part.alias("lines"), F.array_join(lines_in(lines, part), "\n").alias("body")),
+    By default most are pairs of adjacent lines. Each depends on its own lines only, and those within a
+    passage of that size cover all of it, whatever its neighbours are.
+    """
+    n_lines = F.size(lines)
+
+    def spans(ends: Column, ends_from_behind: Column) -> Column:
+        starting = F.transform(ends, lambda end, at: span(at, end))
+        ending = F.transform(ends_from_behind, lambda end, at: span(n_lines - end, n_lines - at))
+        return F.concat(
+            F.filter(starting, lambda one: one["end"].isNotNull()),
+            F.filter(ending, lambda one: F.get(ends, one["start"]) != one["end"]),
         )
 
-    chunks = docs.select(*key_columns(), "text").select(*KEY, F.inline(let(lines_of(F.col("text")), with_bodies)))
+    def both_ways(sizes: Column) -> Column:
+        forwards, backwards = (_block_ends(ordered, min_lines, min_bytes) for ordered in (sizes, F.reverse(sizes)))
+        return let(forwards, lambda ends: spans(ends, backwards))
+
+    return let(F.transform(lines, lambda line: F.octet_length(line)), both_ways)
+
+
+def _block_ends(sizes: Column, min_lines: int, min_bytes: int) -> Column:
+    """For lines of these sizes, where a block from each first is large enough; null if the text ends before."""
+
+    def grown(block: Column, size: Column) -> Column:
+        longer = F.struct((block["end"] + 1).alias("end"), (block["bytes"] + 1 + size).alias("bytes"))
+        return F.when(block["bytes"] < min_bytes, longer).otherwise(block)
+
+    def end_if_large(block: Column) -> Column:
+        return F.when(block["bytes"] >= min_bytes, block["end"])
+
+    def end_from(size: Column, at: Column) -> Column:
+        n_bytes = sum((1 + F.get(sizes, at + step) for step in range(1, min_lines)), size)
+        fewest = F.struct((at + min_lines).alias("end"), n_bytes.alias("bytes"))
+        # Each further line adds at least its line break, so no block needs more of them than these.
+        further = F.slice(sizes, at + min_lines + 1, min_bytes)
+        return F.coalesce(end_if_large(fewest), F.aggregate(further, fewest, grown, end_if_large))
+
+    return F.transform(sizes, end_from)
+
+
+def _body(lines: Column, part: Column) -> Column:
+    return F.array_join(lines_in(lines, part), "\n")
+
+
+def _hashed_blocks(docs: DataFrame, min_lines: int, window: int, min_bytes: int) -> DataFrame:
+    """One row per shortest block and per chunk that is large enough: document, ``lines``, ``is_chunk`` and ``hash``."""
+
+    def with_bodies(lines: Column) -> Column:
+        def described(spans: Column, is_chunk: bool) -> Column:
+            kind = F.lit(is_chunk).alias("is_chunk")
+            return F.transform(spans, lambda one: F.struct(one.alias("lines"), kind, _body(lines, one).alias("body")))
+
+        chunks, shortest = chunk_spans(lines, min_lines, window), shortest_blocks(lines, min_lines, min_bytes)
+        return F.concat(described(chunks, True), described(shortest, False))
+
+    blocks = docs.select(*key_columns(), "text").select(*KEY, F.inline(let(lines_of(F.col("text")), with_bodies)))
     large = (F.col("lines.end") - F.col("lines.start") >= min_lines) & (F.octet_length("body") >= min_bytes)
-    return chunks.where(large).withColumn("hash", F.xxhash64("body"))
+    return blocks.where(large).withColumn("hash", F.xxhash64("is_chunk", "body")).drop("body")
+
+
+def _with_bodies(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Cut each block's ``body`` from its text again. Blocks overlap, so keeping all bodies would triple the corpus."""
+    wanted = compacted(blocks.groupBy(*KEY).agg(F.collect_set(F.struct("lines", "is_chunk", "hash")).alias("blocks")))
+    texts = with_findings(docs.select("doc_id", "text"), wanted, lambda found: {"wanted": found})
+
+    def cut(lines: Column) -> Column:
+        return F.transform("blocks", lambda block: block.withField("body", _body(lines, block["lines"])))
+
+    return texts.select("wanted.*", "text").select(*KEY, F.inline(let(lines_of(F.col("text")), cut)))
