@@ -48,6 +48,14 @@ def test_a_line_goes_where_it_is_above_both_limits_of_its_host(spark):
     assert "Python" not in plan_of(cleaned) and "Arrow" not in plan_of(cleaned)
 
 
+def test_a_large_host_loses_a_line_above_the_ceiling_whatever_its_share(spark):
+    unique = "translate(string(id), '0123456789', 'abcdefghij')"
+    text = f"CASE WHEN id < 21 THEN 'Sign in' WHEN id < 41 THEN 'Thanks' ELSE {unique} END"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"{text} AS text", "'large' AS source")
+    rejected = remove_frequent_lines(docs).where("NOT kept").select("doc_id", "kept_text")
+    assert sorted(rejected.collect()) == [(doc_id, "") for doc_id in range(21)]
+
+
 def chunks_of(spark, texts: list[str | None], *settings: int) -> list:
     return evaluate(spark, lambda text: chunk_spans(lines_of(text), *settings), texts)
 

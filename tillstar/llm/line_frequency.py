@@ -13,12 +13,14 @@ def remove_frequent_lines(
     max_documents: int = 5,
     max_share: float = 0.001,
     min_kept_share: float = 0.5,
+    ceiling: int = 20,
 ) -> DataFrame:
     """Remove the lines that a host repeats across its documents, and reject documents with little else.
 
     Lines are compared by a 64-bit hash after lower-casing, writing every digit as 0 and evening out
     white space. A line goes from all documents of a host when more than ``max_documents`` of them have
-    it and these are more than ``max_share`` of those that have any text. Blank lines always stay.
+    it and these are more than ``max_share`` of those that have any text. That share never asks for
+    more than ``ceiling`` documents, so a large host cannot hide its boilerplate. Blank lines always stay.
 
     Adds ``kept_text``, ``removed_lines`` (spans of line numbers), ``n_removed_lines``, ``kept_share``
     (of the characters in lines that are not blank) and ``kept``: whether that is ``min_kept_share`` or
@@ -27,7 +29,7 @@ def remove_frequent_lines(
     odd rows see :mod:`tillstar.llm`.
     """
     documents = staged(_hashed_lines(docs, host).dropDuplicates(KEY))
-    frequent = compacted(_frequent_lines(documents, max_documents, max_share))
+    frequent = compacted(_frequent_lines(documents, max_documents, max_share, ceiling))
     lines = documents.select(*KEY, "host", F.inline("lines"))
     judged = salted_join(lines, frequent, ["host", "hash"], frequent, KEY, "left")
 
@@ -67,10 +69,10 @@ def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
     return docs.select(*key_columns(host), F.xxhash64(host).alias("host"), lines.alias("lines"))
 
 
-def _frequent_lines(documents: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(documents: DataFrame, max_documents: int, max_share: float, ceiling: int) -> DataFrame:
     """The ``host`` and ``hash`` of each line above both limits, and in ``n_rows`` how many documents have it."""
     hosts = documents.where(F.size("lines") > 0).groupBy("host").agg(row_count())
     holders = documents.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     counted = holders.groupBy("host", "hash").agg(row_count()).where(F.col("n_rows") > max_documents)
-    limits = hosts.select("host", (F.col("n_rows") * max_share).alias("limit"))
+    limits = hosts.select("host", F.least(F.col("n_rows") * max_share, F.lit(ceiling)).alias("limit"))
     return salted_join(counted, limits, ["host"], hosts, ["hash"]).where(F.col("n_rows") > F.col("limit")).drop("limit")

@@ -10,7 +10,7 @@ WITH rows AS (
 ), judged_lines AS (
     SELECT row_id, line,
            count(DISTINCT document) OVER (PARTITION BY source, form)
-               > greatest(5, 0.001 * count(DISTINCT document) OVER (PARTITION BY source)) AS goes
+               > greatest(5, least(20, 0.001 * count(DISTINCT document) OVER (PARTITION BY source))) AS goes
     FROM lines
 ), by_line AS (
     SELECT row_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (goes) AS n_removed_lines,
