@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 from math import isfinite, log10
 
 import numpy as np
@@ -13,6 +14,7 @@ from tillstar.llm.attention import Attention, Optimiser, Weights, cut_windows, e
 from tillstar.llm.batches import offsets_of
 from tillstar.llm.fluency import fluency_scores
 from tillstar.llm.language_model import LanguageModel, score_with_language_model, train_language_model, with_subwords
+from tillstar.llm.lexicon import fit_lexicon
 from tillstar.llm.word_counts import count_words, score_by_word_counts
 
 
@@ -92,6 +94,27 @@ def test_a_trained_model_prefers_the_word_order_that_it_saw(spark):
     assert {row.n_subwords for row in odd if not (row.text or "").strip()} == {1}
 
 
+def test_held_out_texts_of_long_words_score_better_than_by_word_counts(spark):
+    # Two made-up languages, whose words take several subwords each.
+    chance = random.Random(0)
+    languages = [["".join(chance.choices(letters, k=9)) for _ in range(60)] for letters in ("bcdfghj", "kpqvwxz")]
+    rows = [(n, " ".join(chance.choices(languages[n % 2], k=150))) for n in range(1000)]
+    scored = fluency_scores(documents(spark, rows), F.col("doc_id") < 50).where("held_out")
+    score, base_score = scored.agg(F.sum("score"), F.sum("base_score")).first()
+    assert base_score < score < 50 * 150 * log10(1 / 60)
+
+
+@pytest.mark.parametrize("limit", [2, 99])
+def test_the_probabilities_of_all_texts_add_up_to_one_however_few_words_are_remembered(spark, limit):
+    starts_word, seen = np.array([False, True, True, True]), [[1, 0, 2, 1, 0, 2, 1, 0, 1, 1, 0, 2], [2, 0, 0], []]
+    lexicon = fit_lexicon(spark.createDataFrame([(bytes(ids),) for ids in seen], "ids binary"), starts_word, limit)
+    shares = np.log([1, 0.05, 0.05, 0.9, 1])
+    model = LanguageModel(b"", np.array([0, 1, 1, 1, 0]), shares, Weights.initial(4, 2, 4, 4), 3, lexicon)
+    texts = [ids for length in range(12) for ids in product(range(3), repeat=length)]
+    ids = np.array([number for text in texts for number in text], np.uint8)
+    assert 0.995 < (10 ** model.log10_probabilities(ids, offsets_of(list(map(len, texts))))).sum() < 1.00001
+
+
 def test_subwords_cut_beforehand_give_the_same_model_and_scores(spark):
     rows = [(1, prose(1, 400, "ab")), *odd_rows()]
     docs = documents(spark, rows)

@@ -96,7 +96,13 @@ class Attention:
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of the given class at each predicted place."""
-        return np.log(self._odds.take(_cells(classes)) / self._odds.sum(axis=0)).reshape(classes.shape)
+        return np.log(self.probabilities(classes, 0)[0]).reshape(classes.shape)
+
+    def probabilities(self, classes: np.ndarray, lowest: int) -> tuple[np.ndarray, np.ndarray]:
+        """At each predicted place, row by row: of the given class, and of all classes from ``lowest`` on together."""
+        upper = self._odds[lowest:].sum(axis=0)
+        total = upper + self._odds[:lowest].sum(axis=0)
+        return self._odds.take(_cells(classes)) / total, upper / total
 
     def gradients(self, classes: np.ndarray, counted: np.ndarray) -> Weights:
         """Of the summed loss at the ``counted`` places. ``embeddings`` has a row for each input, not each id."""

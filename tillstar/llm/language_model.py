@@ -4,10 +4,14 @@ Training is one epoch over all texts. They are dealt by a hash into waves, each
 one before, and each wave into shards. Every shard trains its own copy of the weights, and Spark averages
 the changes before the next wave. A corpus that is both learnt and scored need be cut into subwords only once:
 store :func:`with_subwords` of it and name that column to both steps.
+
+The attention layer predicts every subword. Inside a word, :mod:`tillstar.llm.lexicon` sharpens those predictions.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +24,23 @@ from tillstar.llm.batches import (
     WordCache,
     Words,
     as_binary,
-    flat_bytes,
     per_worker,
     run_sums,
+    runs_of,
     split_words,
     use_small_batches,
     with_computed,
 )
 from tillstar.llm.frames import staged
+from tillstar.llm.lexicon import Lexicon, fit_lexicon, frequent_pairs, id_type, unpacked
 from tillstar.llm.tables import read_piece_model
 
 _WINDOWS_PER_STEP = 256
 _WINDOWS_SCORED_AT_ONCE = 1024
 _WORDS_PER_SHARD = 2**21
 _WAVE_GROWTH = 4
+_SUBWORDS_SCORED_AT_ONCE = 2**19
+_CLASS_PASSES = 12
 
 
 class Subwords:
@@ -53,8 +60,8 @@ class Subwords:
         return as_binary(ids, offsets * ids.itemsize)
 
     def _of_words(self, words: list[bytes]) -> pa.Array:
-        id_type = pa.from_numpy_dtype(_id_type(len(self._processor)))
-        return pa.array(self._processor.encode(words, num_threads=1), pa.list_(id_type))
+        arrow_type = pa.from_numpy_dtype(id_type(len(self._processor)))
+        return pa.array(self._processor.encode(words, num_threads=1), pa.list_(arrow_type))
 
 
 @dataclass(frozen=True)
@@ -62,6 +69,7 @@ class LanguageModel:
     """A trained model. Its ids are those of the ``piece_model``, then the end of a text, then padding.
 
     For each id it has the ``classes`` that the layer predicts, and the ``log_shares`` within that class.
+    The classes of ids that start a word come last. Without a ``lexicon``, the layer alone spells every word.
     """
 
     piece_model: bytes
@@ -69,6 +77,7 @@ class LanguageModel:
     log_shares: np.ndarray
     weights: Weights
     stride: int
+    lexicon: Lexicon | None = None
 
     @property
     def padding(self) -> int:
@@ -84,14 +93,34 @@ class LanguageModel:
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each text's ids followed by the end."""
-        windows, window_offsets = self.windows(ids, offsets)
-        sums = np.zeros(len(windows))
+        logs = np.zeros(len(offsets) - 1)
+        for first, last in pairwise(runs_of(offsets[:-1] // _SUBWORDS_SCORED_AT_ONCE)):
+            bounds = offsets[first : last + 1] - offsets[first]
+            targets, predicted, breaks = self._predictions(ids[offsets[first] : offsets[last]], bounds)
+            bounds += np.arange(len(bounds))
+            if self.lexicon is None:
+                logs[first:last] = run_sums(np.log(predicted), bounds)
+            else:
+                logs[first:last] = self.lexicon.log_probabilities(targets, bounds, predicted, breaks)
+        return logs / np.log(10)
+
+    def _predictions(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids with an end after each text, the probability of each, and that of any new word in its place."""
+        windows, _ = self.windows(ids, offsets)
+        parts = []
         for at in range(0, len(windows), _WINDOWS_SCORED_AT_ONCE):
             batch = windows[at : at + _WINDOWS_SCORED_AT_ONCE].astype(np.intp)
-            targets = batch[:, -self.stride :]
-            logs = Attention(self.weights, batch[:, :-1], self.stride).log_probabilities(self.classes.take(targets))
-            sums[at : at + len(batch)] = (logs * (targets != self.padding) + self.log_shares.take(targets)).sum(axis=1)
-        return run_sums(sums, window_offsets) / np.log(10)
+            layer = Attention(self.weights, batch[:, :-1], self.stride)
+            parts.append(layer.probabilities(self.classes.take(batch[:, -self.stride :]), self._first_start_class))
+        targets = windows[:, -self.stride :].ravel()
+        is_real = targets != self.padding
+        of_class, breaks = (np.concatenate(values)[is_real] for values in zip(*parts))
+        targets = targets[is_real]
+        return targets.astype(id_type(self.end)), of_class * np.exp(self.log_shares).take(targets), breaks
+
+    @cached_property
+    def _first_start_class(self) -> int:
+        return 0 if self.lexicon is None else self.classes[:-1][self.lexicon.starts_word].min()
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, optimiser: Optimiser) -> None:
         """Train the weights in place on every window of the texts, in random order."""
@@ -126,7 +155,8 @@ def train_language_model(
     Windows of ``context`` subwords advance by ``stride``, so each subword is predicted from at least
     ``context - stride + 1`` before it. The defaults are sized to score a whole corpus on CPUs; more
     ``dimensions`` and ``classes`` fit better and cost in proportion. Only sums as long as the subword
-    vocabulary or the weights are collected. Without any text the model keeps its initial weights.
+    vocabulary or the weights are collected, and a fixed number of the most frequent words and pairs. Without any
+    text the model keeps its initial weights.
     """
     if not 1 <= stride <= context or classes < 2:
         raise ValueError("The stride must be from 1 to the context, and there must be two classes or more.")
@@ -138,7 +168,7 @@ def train_language_model(
     piece_model = read_piece_model(model_path)
     starts_word = np.append(Subwords(piece_model).starts_word(), True)
     counts = _subword_counts(texts.select("ids"), len(starts_word) - 1)
-    class_of, log_shares = _frequency_classes(counts, starts_word, classes)
+    class_of, log_shares = _context_classes(counts, starts_word, classes, *frequent_pairs(texts, len(counts) - 1))
     weights = Weights.initial(len(class_of), class_of.max() + 1, dimensions, context)
     model = LanguageModel(piece_model, np.append(class_of, 0), np.append(log_shares, 0), weights, stride)
 
@@ -149,7 +179,7 @@ def train_language_model(
         n_shards = int(counts[starts_word].sum()) * size // sum(parts) // _WORDS_PER_SHARD + 1
         shards = dealt.repartition(n_shards, "draw").sortWithinPartitions("draw").select("ids")
         model = _train_wave(model, shards, learning_rate / 2**wave)
-    return model
+    return replace(model, lexicon=fit_lexicon(texts, starts_word))
 
 
 def score_with_language_model(docs: DataFrame, model: LanguageModel, subwords: str | None = None) -> DataFrame:
@@ -163,7 +193,7 @@ def score_with_language_model(docs: DataFrame, model: LanguageModel, subwords: s
     fields = "score double, n_subwords long, perplexity double"
 
     def score(packed: pa.Array) -> dict:
-        ids, offsets = _unpacked(packed, model.end)
+        ids, offsets = unpacked(packed, model.end)
         scores, lengths = model.log10_probabilities(ids, offsets), np.diff(offsets) + 1
         return {"score": scores, "n_subwords": lengths, "perplexity": 10 ** (-scores / lengths)}
 
@@ -173,46 +203,51 @@ def score_with_language_model(docs: DataFrame, model: LanguageModel, subwords: s
     return with_computed(docs, lambda texts: score(cutter().packed(split_words(texts))), fields)
 
 
-def _id_type(n_subwords: int) -> np.dtype:
-    return np.min_scalar_type(n_subwords)
-
-
 def _packed(column: str) -> Column:
     return F.coalesce(column, F.lit(b""))
 
 
-def _unpacked(packed: pa.Array, n_subwords: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and offsets of texts from :meth:`Subwords.packed`."""
-    data, offsets = flat_bytes(packed)
-    ids = data.view(_id_type(n_subwords))
-    return ids, offsets // ids.itemsize
-
-
 def _subword_counts(texts: DataFrame, n_subwords: int) -> np.ndarray:
     """How often the texts have each subword, and last the end."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n_subwords + 1)
         for batch in batches:
-            ids, _ = _unpacked(batch["ids"], n_subwords)
+            ids, _ = unpacked(batch["ids"], n_subwords)
             totals += np.append(np.bincount(ids, minlength=n_subwords), len(batch))
         yield _sparse(totals)
 
     return _summed(texts, count, n_subwords + 1)
 
 
-def _frequency_classes(counts: np.ndarray, starts_word: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each id's class and the logarithm of its share in it.
-
-    Ids that start a word get half of the classes and the others the rest. Within each half they are
-    ordered by count and cut into classes of about equal total.
-    """
-    counts, classes, per_half = counts + 0.1, np.zeros(len(counts), np.int64), n_classes // 2
+def _frequency_classes(counts: np.ndarray, starts_word: np.ndarray, per_half: int) -> np.ndarray:
+    """Classes of about equal total count: first those of the ids inside a word, then those that start one."""
+    classes = np.zeros(len(counts), np.int64)
     for half in (False, True):
         ids = np.flatnonzero(starts_word == half)
         ids = ids[np.argsort(-counts[ids], kind="stable")]
         before = (np.cumsum(counts[ids]) - counts[ids]) / counts[ids].sum()
         classes[ids] = half * per_half + (before * per_half).astype(np.int64)
+    return classes
+
+
+def _context_classes(
+    counts: np.ndarray, starts_word: np.ndarray, n_classes: int, before: np.ndarray, after: np.ndarray, met: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each id's class and the logarithm of its share in it, given how often ids ``met`` as ``before`` and ``after``.
+
+    Context says little about how frequent the next subword is. So from the :func:`_frequency_classes`, each id
+    moves again and again to the class of its half whose members follow the same ids as it does.
+    """
+    counts, per_half = counts + 0.1, n_classes // 2
+    classes, moving = _frequency_classes(counts, starts_word, per_half), np.unique(after)
+    for _ in range(_CLASS_PASSES):
+        fits, class_after = np.zeros((2 * per_half, len(counts))), classes[after]
+        for number, fit in enumerate(fits):
+            preceding = np.bincount(before, met * (class_after == number), len(counts)) + counts / counts.sum()
+            fit += np.bincount(after, met * np.log(preceding / preceding.sum())[before], len(counts))
+            fit[starts_word != (number >= per_half)] = -np.inf
+        classes[moving] = fits[:, moving].argmax(axis=0)
     classes = np.unique(classes, return_inverse=True)[1]
     return classes, np.log(counts / np.bincount(classes, counts)[classes])
 
@@ -225,7 +260,7 @@ def _train_wave(model: LanguageModel, shards: DataFrame, rate: float) -> Languag
         own = replace(model, weights=model.weights.with_values(start))
         optimiser = Optimiser(own.weights, rate)
         for batch in batches:
-            ids, offsets = _unpacked(batch["ids"], model.end)
+            ids, offsets = unpacked(batch["ids"], model.end)
             own.learn(ids, offsets, optimiser)
             n_seen += len(ids) + len(batch)
         yield _sparse(n_seen * np.append(own.weights.flat() - start, 1.0))

@@ -76,7 +76,7 @@ def common_word_lookup(
     counts: WordCounts, smoothing: float = _SMOOTHING, common_words: int = _COMMON_WORDS
 ) -> Callable[[Words], dict]:
     """A function for tasks that gives the :data:`LOOKUP_FIELDS`: the ``gain`` of common words, and the ``rare``."""
-    common = per_worker(counts.table.sparkSession, _indexed, _most_frequent(counts.table, common_words))
+    common = per_worker(counts.table.sparkSession, _indexed, most_frequent(counts.table, common_words))
 
     def look_up(words: Words) -> dict:
         index, frequencies = common()
@@ -116,7 +116,7 @@ def _indexed(common: pa.Table) -> tuple[WordIndex, np.ndarray]:
     return WordIndex(common["word"].combine_chunks().cast(pa.binary())), np.append(common["count"].to_numpy(), 0)
 
 
-def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
+def most_frequent(table: DataFrame, limit: int) -> pa.Table:
     """The short words in the highest bands of counts, as many bands as stay within the limit together."""
     short = table.where(F.length("word") <= _MAX_COMMON_WORD_BYTES)
     band = F.floor(4 * F.log2("count"))
