@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillstar.session import build_session
 
@@ -49,3 +50,17 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The formatted plan of every table that is written as Parquet during one test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **kwargs) -> None:
+        explain = writer._spark._jvm.PythonSQLUtils.explainString
+        plans.append(explain(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -15,7 +15,7 @@ from tillstar.model.tallying import LEVEL, tally
 from tillstar.operators.joins import require_unique_keys, side_by_side
 from tillstar.operators.staging import union_all
 from tillstar.plans.publish import fact_partition
-from tillstar.plans.updating import QUARANTINE, merge_members, of_deliveries, updating
+from tillstar.plans.updating import QUARANTINE, latest_lines, merge_members, of_deliveries, updating
 from tillstar.quality.cells import cell_text
 from tillstar.quality.cleaning import valid_lines
 from tillstar.quality.deliveries import latest_deliveries
@@ -49,8 +49,8 @@ def upsert_orders(
     with updating(raw.sparkSession, star_folder) as update:
         feed = clean_feed(raw, free_form)
         delivered = stored(update.admit(feed.lines, city_regions))
-        orders = stored(latest_deliveries(delivered))
-        replaced = update.replace_orders(orders, of_deliveries(delivered, orders))
+        orders = stored(delivered.select("order_id").distinct())
+        replaced = stored(update.replace_orders(orders, latest_lines(delivered)))
 
         known = update.history_of(orders).select("order_id", *DELIVERY).distinct()
         update.record(of_deliveries(delivered, known, "left_anti"), replaced.join(known, "order_id", "left_anti"))
@@ -60,6 +60,24 @@ def upsert_orders(
     return update.draft
 
 
+def lines_with_origin(upserted: Version) -> DataFrame:
+    """The fact as :func:`upsert_orders` left it, with each line's ``origin``: kept, replaced or inserted.
+
+    A month that the upsert opened has no kept line. So there only the replaced orders are looked up, and in the
+    other months only the incoming orders that have a line in them.
+    """
+    before = Publication(upserted.spark, upserted.root).version(upserted.number - 1)
+    months, changes = set(before.require(FACT_TABLE).folders), upserted.read("OrderChanges")
+    earlier = upserted.read(FACT_TABLE, months)
+    opened = upserted.read(FACT_TABLE, set(upserted.require(FACT_TABLE).folders) - months)
+    late = stored(changes.join(earlier.select("order_id").distinct(), "order_id", "left_semi"))
+    replaced = stored(changes.where(F.col("origin") == "replaced"))
+    return union_all(
+        lines.join(exceptions, "order_id", "left").fillna({"origin": usual})
+        for lines, exceptions, usual in ((earlier, late, "kept"), (opened, replaced, "inserted"))
+    )
+
+
 def _order_changes(orders: DataFrame, replaced: DataFrame) -> DataFrame:
     was_stored = replaced.select("order_id", F.lit("replaced").alias("origin")).distinct()
     return orders.select("order_id").join(was_stored, "order_id", "left").fillna({"origin": "inserted"})

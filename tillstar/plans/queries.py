@@ -107,8 +107,7 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_orders_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, apply the feed's new and corrected orders, and return the fact with each line's origin."""
-    updated = _upserted_star(spark, data_dir)
-    return updated.read(FACT_TABLE).join(updated.read("OrderChanges"), "order_id", "left").fillna({"origin": "kept"})
+    return incremental.lines_with_origin(_upserted_star(spark, data_dir))
 
 
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ Beside the star lie three tables that make changes repeatable and reversible:
   those orders, which name no delivery.
 - ``Quarantine``: the invalid rows of all loads so far, each once.
 - ``CityRegions``: the last map of cities that a load was given.
+
+Which orders clash is settled on their keys alone. Whole lines are then joined only with that stored list, which
+Spark can broadcast long after the list of all incoming orders has grown too large for it.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,7 @@ from tillstar.model.dimensions import PRODUCT, STORE, attach_keys, location_dime
 from tillstar.model.star import DATE_TABLE, FACT_TABLE, LOCATION_TABLE, Star
 from tillstar.operators.staging import union_all
 from tillstar.plans.publish import fact_partition
-from tillstar.quality.deliveries import latest_deliveries
+from tillstar.quality.deliveries import superseded_deliveries
 from tillstar.schema import DELIVERY
 from tillstar.sources.publication import Draft, Publication
 from tillstar.sources.scratch import stored
@@ -47,7 +50,7 @@ def of_deliveries(lines: DataFrame, deliveries: DataFrame, how: str = "left_semi
 
 def latest_lines(history: DataFrame) -> DataFrame:
     """The lines of each order's latest delivery, or its published lines if it has no delivery."""
-    return of_deliveries(history, latest_deliveries(history))
+    return of_deliveries(history, stored(superseded_deliveries(history)), "left_anti")
 
 
 class StarUpdate:
@@ -88,12 +91,12 @@ class StarUpdate:
         Only the months that lose or gain a line are rewritten.
         """
         month, ids = fact_partition().alias("month"), orders.select("order_id")
-        losing = self.star.fact.select("order_id", month).distinct().join(ids, "order_id", "left_semi")
+        losing = stored(self.star.fact.select("order_id", month).distinct().join(ids, "order_id", "left_semi"))
         months = [row.month for row in losing.select("month").union(lines.select(month)).distinct().collect()]
         held = self.draft.read(FACT_TABLE, months)
-        rewritten = held.join(ids, "order_id", "left_anti").unionByName(lines.select(*held.columns))
-        self._writes.append(partial(self.draft.replace_partitions, FACT_TABLE, rewritten, fact_partition(), months))
-        return held.join(ids, "order_id", "left_semi")
+        added, kept = lines.select(*held.columns), held.join(losing, "order_id", "left_anti")
+        self._writes.append(partial(self.draft.replace_partitions, FACT_TABLE, added, fact_partition(), months, kept))
+        return held.join(losing, "order_id", "left_semi")
 
     def history_of(self, orders: DataFrame) -> DataFrame:
         """The history of some orders, stored."""

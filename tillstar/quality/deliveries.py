@@ -14,9 +14,18 @@ OUTCOMES = ("quarantined", "superseded", "current")
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
     """One row per order that names the delivery received last; of files received together, the last by name."""
+    return _aged_deliveries(lines).where("age = 1").drop("age")
+
+
+def superseded_deliveries(lines: DataFrame) -> DataFrame:
+    """One row for each delivery of an order that is not among the :func:`latest_deliveries`."""
+    return _aged_deliveries(lines).where("age > 1").drop("age")
+
+
+def _aged_deliveries(lines: DataFrame) -> DataFrame:
     deliveries = lines.select("order_id", *DELIVERY).distinct()
     newest_first = Window.partitionBy("order_id").orderBy(*[F.desc(column) for column in DELIVERY])
-    return deliveries.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+    return deliveries.withColumn("age", F.row_number().over(newest_first))
 
 
 def reconcile_files(raw: DataFrame) -> DataFrame:
