@@ -50,3 +50,9 @@ def test_an_upsert_tells_the_origin_of_lines_without_dealing_them_by_order(spark
     ]
     assert rows_of(fact.where("order_id >= 5").groupBy("origin").count()) == [("inserted", NEW_ORDERS)]
     assert joins_that_shuffle_lines(written_plans) == []
+
+
+def test_a_withdrawal_does_not_deal_the_history_by_order(spark, sales, written_plans):
+    withdrawn = queries.withdraw_deliveries(spark, sales)
+    assert rows_of(withdrawn) == [(1, "earlier_delivery", "faulty", 1, 8, "first", 1, 7)]
+    assert joins_that_shuffle_lines(written_plans) == []

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import or_zero, sum_money
 from tillstar.operators.staging import union_all
 from tillstar.plans.incremental import UPSERTED
-from tillstar.plans.updating import HISTORY, QUARANTINE, latest_lines, updating
+from tillstar.plans.updating import HISTORY, QUARANTINE, latest_lines, of_orders, updating
 from tillstar.quality.cleaning import is_valid
 from tillstar.quality.validation import clean_feed
 from tillstar.schema import DELIVERY, ROW_LOCATOR
 from tillstar.sources.publication import Version
 from tillstar.sources.scratch import stored
 
+_TOTALLED = ("order_id", *DELIVERY, "revenue")
+
 
 def recover_quarantine(spark: SparkSession, star_folder: str) -> Version:
     """Retry the quarantined rows with inferred date and time layouts, and load those that now pass.
@@ -65,13 +67,16 @@ def withdraw_files(spark: SparkSession, star_folder: str, files: DataFrame | Col
         files = spark.createDataFrame([(name,) for name in files], "source_file string")
     names = stored(files.select("source_file").distinct())
     with updating(spark, star_folder) as update:
-        known = update.history_of(update.history.join(names, "source_file", "left_semi").select("order_id").distinct())
-        taken_out = stored(_order_totals(latest_lines(known).join(names, "source_file", "left_semi"), "withdrawn_"))
-        remaining = known.join(taken_out, "order_id", "left_semi").join(names, "source_file", "left_anti")
-        lines = stored(latest_lines(remaining))
+        withdrawn = stored(update.history.join(names, "source_file", "left_semi").select(*_TOTALLED))
+        remaining = update.history.join(names, "source_file", "left_anti")
+        alternatives = of_orders(remaining, withdrawn)
+        latest = latest_lines(withdrawn.unionByName(alternatives.select(*_TOTALLED)))
+        taken_out = stored(_order_totals(latest.join(names, "source_file", "left_semi"), "withdrawn_"))
+        restored = stored(alternatives.select("order_id").distinct().join(taken_out, "order_id", "left_semi"))
+        lines = stored(latest_lines(alternatives.join(restored, "order_id", "left_semi")))
 
         update.replace_orders(taken_out, lines)
-        update.replace(HISTORY, update.history.join(names, "source_file", "left_anti").to(update.history.schema))
+        update.replace(HISTORY, remaining.to(update.history.schema))
         n_lines, file = F.col("restored_lines"), F.col("restored_file")
         outcome = F.when(n_lines.isNull(), "removed").when(file.isNull(), "published").otherwise("earlier_delivery")
         report = taken_out.join(_order_totals(lines, "restored_"), "order_id", "left").select(

@@ -48,6 +48,12 @@ def of_deliveries(lines: DataFrame, deliveries: DataFrame, how: str = "left_semi
     return lines.select("*", delivery).join(named, ["order_id", "delivery"], how).select(*lines.columns)
 
 
+def of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of the given orders, stored. However many orders have no line here, the lines never meet them."""
+    present, wanted = (table.select("order_id").distinct() for table in (lines, orders))
+    return stored(lines.join(stored(present.join(wanted, "order_id", "left_semi")), "order_id", "left_semi"))
+
+
 def latest_lines(history: DataFrame) -> DataFrame:
     """The lines of each order's latest delivery, or its published lines if it has no delivery."""
     return of_deliveries(history, stored(superseded_deliveries(history)), "left_anti")
