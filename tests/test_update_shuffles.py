@@ -56,3 +56,9 @@ def test_a_withdrawal_does_not_deal_the_history_by_order(spark, sales, written_p
     withdrawn = queries.withdraw_deliveries(spark, sales)
     assert rows_of(withdrawn) == [(1, "earlier_delivery", "faulty", 1, 8, "first", 1, 7)]
     assert joins_that_shuffle_lines(written_plans) == []
+
+
+def test_a_second_load_does_not_deal_the_lines_of_the_first_by_order(spark, sales, written_plans):
+    stages = queries.maintain_location_and_calendar(spark, sales).groupBy("stage").sum("lines")
+    assert rows_of(stages) == [(0, 3), (1, NEW_ORDERS // 2 + 3), (2, NEW_ORDERS + 4)]
+    assert joins_that_shuffle_lines(written_plans) == []

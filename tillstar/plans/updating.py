@@ -108,7 +108,7 @@ class StarUpdate:
         """The history of some orders, stored."""
         if HISTORY not in self.draft.tables:
             return self.history
-        return stored(self.history.join(orders.select("order_id"), "order_id", "left_semi"))
+        return of_orders(self.history, orders)
 
     def record(self, *lines: DataFrame) -> None:
         """Add lines to the history."""
