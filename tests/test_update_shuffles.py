@@ -62,3 +62,9 @@ def test_a_second_load_does_not_deal_the_lines_of_the_first_by_order(spark, sale
     stages = queries.maintain_location_and_calendar(spark, sales).groupBy("stage").sum("lines")
     assert rows_of(stages) == [(0, 3), (1, NEW_ORDERS // 2 + 3), (2, NEW_ORDERS + 4)]
     assert joins_that_shuffle_lines(written_plans) == []
+
+
+def test_a_recovery_does_not_deal_the_fact_by_order(spark, sales, written_plans):
+    retried = queries.recover_quarantined_rows(spark, sales)
+    assert rows_of(retried, "source_row", "outcome", "order_time", "order_lines") == [(3, "current", "19:00:00", 1)]
+    assert joins_that_shuffle_lines(written_plans) == []

@@ -35,7 +35,7 @@ def recover_quarantine(spark: SparkSession, star_folder: str) -> Version:
         released = stored(update.admit(retried.lines.withColumns(delivery)))
         orders = released.select("order_id").distinct()
         known = update.history_of(orders)
-        published = stored(update.star.fact.join(orders.join(known, "order_id", "left_anti"), "order_id", "left_semi"))
+        published = of_orders(update.star.fact, orders.join(known, "order_id", "left_anti"))
         lines = stored(latest_lines(union_all([known, published, released])))
 
         update.replace_orders(orders, lines)
