@@ -68,3 +68,11 @@ def test_a_recovery_does_not_deal_the_fact_by_order(spark, sales, written_plans)
     retried = queries.recover_quarantined_rows(spark, sales)
     assert rows_of(retried, "source_row", "outcome", "order_time", "order_lines") == [(3, "current", "19:00:00", 1)]
     assert joins_that_shuffle_lines(written_plans) == []
+
+
+def test_restated_months_are_found_without_dealing_lines_by_order(spark, sales, written_plans):
+    assert rows_of(queries.restated_months(spark, sales)) == [
+        ("2023-05", 3, 3, 30, 21),
+        ("2024-01", 0, NEW_ORDERS + 1, 0, 10 * NEW_ORDERS + 8),
+    ]
+    assert joins_that_shuffle_lines(written_plans) == []
