@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql
 from tests.workbook_files import HEADINGS, sheet_line, workbook, write_files
 from tillstar.catalog import named_queries, sql_definitions
-from tillstar.model import selections
+from tillstar.model import selections, tallying
 from tillstar.model.star import Between, read_star
 from tillstar.model.summary import summarize
 from tillstar.operators.ranking import top_with_ties
@@ -73,6 +73,13 @@ def test_saved_selections_are_matched_once_and_only_merged_rows_are_copied(spark
     assert "Generate" not in reading_the_fact and "fact_sales" not in result
 
 
+def test_the_cube_groups_orders_in_more_tasks_as_lines_grow(spark, data_dir, star, written_plans, monkeypatch):
+    monkeypatch.setattr(tallying, "_ROWS_PER_TASK", star.fact.count() // 11, raising=False)
+    assert_matches_sql(named_queries()["slicer_cube"](spark, data_dir), sql_definitions()["slicer_cube"], data_dir)
+    tasks = re.findall(r"hashpartitioning\(order_id.*?, (\d+)\), (\w+)", "\n".join(written_plans))
+    assert tasks and all(int(count) >= 11 and reason == "REPARTITION_BY_NUM" for count, reason in tasks)
+
+
 def test_the_best_are_found_without_sorting_everything(star, explain):
     assert "TakeOrderedAndProject" in explain(visuals.top_outlets(star, top=5))
     assert "WindowGroupLimit" in explain(top_with_ties(summarize(star, ["revenue"], ["store"]), "revenue"))

@@ -7,7 +7,7 @@ counts are never added up from smaller groups, because an order can span several
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.bit_sets import block_and_bit
@@ -21,6 +21,8 @@ Levels = Mapping[str | int, Sequence[str]]
 LEVEL = "level"
 ORDER_BLOCK = "_order_block"
 
+_ROWS_PER_TASK = 500_000
+
 
 def order_bits(lines: DataFrame) -> dict[str, Column]:
     """The columns that lines need before their orders can be counted: the block of ids, and the bit in it."""
@@ -59,26 +61,40 @@ def add_up(partials: DataFrame, tallies: Sequence[str], levels: Levels, also: Da
     return _finish(partials, tallies, levels, also)
 
 
-def typical_orders(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One ``order_id`` for each footprint, and in ``alike`` how many orders have that footprint.
+def typical_orders(lines: DataFrame, columns: Sequence[str], line_count: int) -> DataFrame:
+    """The combinations of one ``order_id`` for each footprint, and in ``alike`` how many orders have that footprint.
 
     An order's footprint is the set of combinations of the columns on its lines. Orders with the same
     footprint count alike under any grouping by them. Footprints are told apart by two 64-bit hashes
-    that need no order, so even a huge order is never gathered in one row.
+    that need no order, so even a huge order is never gathered in one row. Its lines are thinned out by as
+    many tasks as read them, and the number of tasks follows the ``line_count``.
     """
     combination = [part for column in columns for part in (F.isnull(column), column)]
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *combination)).alias(f"_{seed}") for seed in (0, 1)]
-    footprints = lines.select("order_id", *columns).distinct().groupBy("order_id").agg(*hashes)
-    typical = footprints.groupBy("_0", "_1").agg(F.min("order_id").alias("order_id"), F.count("*").alias("alike"))
-    return stored(typical.select("order_id", "alike"))
+    in_order = Window.partitionBy("order_id")
+    hashes = {f"_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), *combination)).over(in_order) for seed in (0, 1)}
+    rows = lines.dropna(subset="order_id").select("order_id", *columns, F.spark_partition_id().alias("_reader"))
+    rows = _dealt(rows, line_count, "order_id", "_reader").distinct().drop("_reader")
+    footprints = _dealt(rows, line_count, "order_id").distinct().withColumns(hashes)
+    typical = footprints.groupBy(*hashes, *columns).agg(F.min("order_id"), F.count("*"))
+    return stored(typical.drop(*hashes).toDF(*columns, "order_id", "alike"))
 
 
 def count_typical_orders(rows: DataFrame, levels: Levels) -> DataFrame:
-    """Distinct ``orders`` at many levels, from rows of the :func:`typical_orders` with their attributes."""
-    reached = group_by_level(rows, levels, [F.max("alike").alias("orders")], within=["order_id"])
+    """Distinct ``orders`` at many levels, from the :func:`typical_orders`. Each is expanded within its own task."""
+    shown = {
+        name: F.when(F.col(LEVEL).isin([label for label in levels if name in levels[label]]), F.col(name))
+        for name in attributes_of(levels)
+    }
+    expanded = _dealt(rows, rows.count() * len(levels), "order_id").withColumn(LEVEL, F.explode(F.lit(list(levels))))
+    reached = expanded.withColumns(shown).groupBy("order_id", LEVEL, *shown).agg(F.max("alike").alias("orders"))
     return regroup(reached, levels, [F.sum("orders").alias("orders")])
 
 
+def _dealt(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """For an aggregate that hardly shrinks its rows, and so holds them all: a bounded number of rows to each task."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK), *keys)
+
+
 def attributes_of(levels: Levels) -> list[str]:
     """The attributes that any level groups by, in order of first use."""
     return list(dict.fromkeys(attribute for grouping in levels.values() for attribute in grouping))

@@ -1,7 +1,5 @@
 """Drill-downs along the date, product and location hierarchies, and the slicer cube."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +43,8 @@ def slicer_cells(star: Star) -> DataFrame:
     """The measures for every combination of four slicers, so that a dashboard need not read the fact."""
     slicers = ["city", "category", "payment_method", "customer_type"]
     sums = cube(star, ["lines", "units", "revenue", "profit"], slicers)
-    # Orders that are alike by store are alike by city, so only one of each kind is looked up and expanded.
-    typical = typical_orders(star.lines("category"), ["store_id", *slicers[1:]])
-    examples = replace(star, fact=star.fact.join(typical, "order_id"))
-    combinations = examples.per_store(["order_id", *slicers], [F.max("alike").alias("alike")])
-    orders = count_typical_orders(combinations, cube_levels(slicers))
+    typical = typical_orders(star.lines(*slicers), slicers, star.fact.count())
+    orders = count_typical_orders(typical, cube_levels(slicers))
     return side_by_side([sums, orders], [LEVEL, *slicers]).select(
         F.col(LEVEL).cast("bigint").alias("rolled_up"), *slicers, "lines", "orders", "units", "revenue", "profit"
     )
