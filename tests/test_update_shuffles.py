@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import CITY_REGIONS, PRODUCTS, STORES, fact_line, raw_row, rows_of, write_data_folder
+from tests.test_csv import FACT_HEADINGS, RECORD
 from tillstar.plans import queries
 
 NEW_ORDERS = 12_000
@@ -76,3 +77,21 @@ def test_restated_months_are_found_without_dealing_lines_by_order(spark, sales,
         ("2024-01", 0, NEW_ORDERS + 1, 0, 10 * NEW_ORDERS + 8),
     ]
     assert joins_that_shuffle_lines(written_plans) == []
+
+
+def test_a_backfill_opens_its_archives_once_and_writes_its_lines_once(spark, tmp_path, written_plans):
+    archive = "\n".join([FACT_HEADINGS, RECORD.rpartition(",")[0] + ',"two\nlines"']).encode()
+    folder = write_data_folder(
+        tmp_path,
+        fact_exports=[(f"{number}.csv", archive) for number in range(3)],
+        fact_sales=[fact_line(22)],
+        sheet_rows=[raw_row(2, order_id=33)],
+    )
+    assert rows_of(queries.consolidate_sales_history(spark, folder), "origin", "customer_type") == [
+        *[("archive", "two\nlines")] * 3,
+        ("feed", "New"),
+        ("published", "New"),
+    ]
+    plans = "\n".join(written_plans)
+    assert len(re.findall(r"\) Scan text", plans)) == 1
+    assert len(re.findall(r"AdaptiveSparkPlan\nOutput .*unit_price.*origin", plans)) == 1

@@ -10,16 +10,17 @@ from tillstar.findings import log_findings
 from tillstar.model.build import completed
 from tillstar.model.dimensions import attach_keys
 from tillstar.model.integrity import check_integrity
-from tillstar.model.star import Star
+from tillstar.model.star import FACT_TABLE, Star
 from tillstar.operators.staging import spine, union_all
 from tillstar.plans.load import REJECTED_WORKBOOKS
-from tillstar.plans.publish import publish_star
+from tillstar.plans.publish import write_star_tables
 from tillstar.plans.updating import CITY_MAP, QUARANTINE, merge_members
 from tillstar.quality.screening import screen_workbooks
 from tillstar.quality.validation import clean_feed
 from tillstar.schema import CELL_COLUMNS, DELIVERY, FACT_COLUMNS
+from tillstar.session import default_settings
 from tillstar.sources.fact_csv import read_fact_files
-from tillstar.sources.publication import Version
+from tillstar.sources.publication import Publication, Version
 from tillstar.sources.scratch import stored
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 # The sources, from the least trusted to the most.
 ORIGINS = ("archive", "published", "feed", "workbook")
 
+# Spark counts 4 MB for opening a file, and so would start a task, and write a table file, for every 32 small ones.
+_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def consolidate_history(
     archive_folder: str,
@@ -47,35 +51,39 @@ def consolidate_history(
     ``RejectedFiles``, ``RejectedWorkbooks`` and ``Quarantine``. A repeated dimension key stops the run.
     """
     spark = raw.sparkSession
-    (archived, rejected_files), feed, screening = concurrently(
-        spark,
-        lambda: read_fact_files(spark, archive_folder),
-        lambda: clean_feed(raw),
-        lambda: screen_workbooks(workbooks),
-    )
+    with default_settings(spark, _SMALL_FILE_SETTINGS):
+        (archived, rejected_files), feed, screening = concurrently(
+            spark,
+            lambda: read_fact_files(spark, archive_folder),
+            lambda: clean_feed(raw),
+            lambda: screen_workbooks(workbooks),
+        )
     uploaded = screening.lines.join(receipts.select(*DELIVERY), "source_file", "left")
     keyed = _from_origins(archive=archived.select(*FACT_COLUMNS), published=star.fact.select(*FACT_COLUMNS))
     named = _from_origins(feed=feed.lines.select(*DELIVERY, *CELL_COLUMNS), workbook=uploaded)
 
-    versions = stored(_order_versions(union_all([keyed, named])))
-    superseded = stored(versions.where("superseded").select("order_id", "version"))
-    keyed, named = (lines.join(superseded, superseded.columns, "left_anti") for lines in (keyed, named))
-    named = stored(named)
+    accepted = union_all([keyed, named])
+    superseded = stored(_superseded_versions(accepted))
+    keyed, named = (lines.join(superseded, ["order_id", "version"], "left_anti") for lines in (keyed, named))
     stores, products = (table.drop("is_new") for table in merge_members(named, star.stores, star.products))
-    fact = stored(union_all([keyed, attach_keys(named, stores, products)]).select(*FACT_COLUMNS, "origin"))
-
-    whole = completed(Star(fact, stores, products, star.dates), city_regions)
-    integrity = check_integrity(whole)
-    integrity.require_none("repeated")
-    attachments = {
-        "SourceTotals": _source_totals(versions),
-        "UnknownKeys": integrity.findings.where("problem = 'unmapped'"),
-        "RejectedFiles": rejected_files,
-        REJECTED_WORKBOOKS: screening.rejected,
-        QUARANTINE: feed.quarantine.withColumn("order_id", F.col("order_id").cast("string")),
-        CITY_MAP: city_regions,
-    }
-    version = publish_star(whole, output_folder, attachments=attachments)
+    lines = union_all([keyed, attach_keys(named, stores, products)]).select(*FACT_COLUMNS, "origin")
+
+    # The lines are written once, and checked where they lie. No reader sees them unless the block ends well.
+    with Publication(spark, output_folder).update(from_scratch=True) as version:
+        write_star_tables(version, {FACT_TABLE: lines})
+        whole = completed(Star(version.read(FACT_TABLE), stores, products, star.dates), city_regions)
+        integrity = check_integrity(whole)
+        integrity.require_none("repeated")
+        dimensions = {name: table for name, table in whole.tables().items() if name != FACT_TABLE}
+        attachments = {
+            "SourceTotals": _source_totals(accepted, superseded, whole.fact),
+            "UnknownKeys": integrity.findings.where("problem = 'unmapped'"),
+            "RejectedFiles": rejected_files,
+            REJECTED_WORKBOOKS: screening.rejected,
+            QUARANTINE: feed.quarantine.withColumn("order_id", F.col("order_id").cast("string")),
+            CITY_MAP: city_regions,
+        }
+        concurrently(spark, lambda: write_star_tables(version, dimensions), lambda: version.replace_all(attachments))
     log_findings(log, "Lines per source", version.read("SourceTotals"), f"SourceTotals in {version.root}")
     return version
 
@@ -96,17 +104,17 @@ def _from_origins(**sources: DataFrame) -> DataFrame:
     return union_all(labelled(origin, lines) for origin, lines in sources.items())
 
 
-def _order_versions(lines: DataFrame) -> DataFrame:
-    """Each version of each order, with the ``count`` of its lines and whether it is ``superseded``."""
+def _superseded_versions(lines: DataFrame) -> DataFrame:
+    """Each version of an order that has a higher one, with the ``count`` of its lines."""
     age = F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("version")))
-    return lines.groupBy("order_id", "origin", "version").count().withColumn("superseded", age > 1)
+    return lines.groupBy("order_id", "origin", "version").count().withColumn("age", age).where("age > 1").drop("age")
 
 
-def _source_totals(versions: DataFrame) -> DataFrame:
-    lost = F.col("superseded")
-    counted = {"accepted": lost.isNotNull(), "superseded": lost, "written": ~lost}
-    return (
-        union_all([versions, spine(versions.sparkSession, origin=ORIGINS)])
-        .groupBy("origin")
-        .agg(*[F.sum(F.when(counts, F.col("count")).otherwise(0)).alias(name) for name, counts in counted.items()])
-    )
+def _source_totals(accepted: DataFrame, superseded: DataFrame, written: DataFrame) -> DataFrame:
+    counted = [
+        accepted.select("origin", F.lit(1).alias("accepted")),
+        superseded.select("origin", F.col("count").alias("superseded")),
+        written.select("origin", F.lit(1).alias("written")),
+    ]
+    rows = union_all([*counted, spine(accepted.sparkSession, origin=ORIGINS)])
+    return rows.groupBy("origin").agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in rows.columns[1:]])

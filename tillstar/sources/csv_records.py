@@ -30,17 +30,20 @@ class CsvText:
     files: DataFrame
 
 
-def read_records(spark: SparkSession, folder: str) -> CsvText:
+def read_records(spark: SparkSession, folder: str, open_once: bool = False) -> CsvText:
     """The text of every record under a folder, without byte order marks, line ends or blank lines.
 
     A first pass counts the quotes in each split of each file. Only the splits that hold part of a
     multi-line record are then shuffled; the lines of all others are records as they stand. A quote
-    that is never closed ends the file: its line is returned as a malformed last record.
+    that is never closed ends the file: its line is returned as a malformed last record. ``open_once``
+    stores the lines for the later passes, which is cheaper than opening many small files again.
     """
     scan, text = spark.read.text(literally(folder), lineSep="\n", recursiveFileLookup=True), F.col("value")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     split, toggles = F.col("_metadata.file_block_start").alias("split"), (quotes % 2).alias("toggles")
     lines = scan.select(F.col("_metadata.file_path").alias("source_file"), split, toggles, text)
+    if open_once:
+        lines = stored(_numbered(lines))
     is_filled, name = ~text.isin("", "\r"), relative_name(spark, folder, F.col("source_file")).alias("source_file")
 
     found = Observation()
@@ -62,7 +65,7 @@ def opening_of(line: Column) -> Column:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line", F.monotonically_increasing_id())
+    return lines if "line" in lines.columns else lines.withColumn("line", F.monotonically_increasing_id())
 
 
 def _survey_splits(lines: DataFrame, is_filled: Column) -> DataFrame:

@@ -24,13 +24,14 @@ class JudgedFiles:
     rejected: DataFrame
 
 
-def judge_csv_files(spark: SparkSession, folder: str, schema: StructType) -> JudgedFiles:
+def judge_csv_files(spark: SparkSession, folder: str, schema: StructType, open_once: bool = False) -> JudgedFiles:
     """Parse a file, or all under a folder, in as many tasks as their size calls for.
 
     A file must start with the table's headings, and every value must be written as the export writes
-    it. No field of the fact may be empty, nor a number, a date or the key of a dimension.
+    it. No field of the fact may be empty, nor a number, a date or the key of a dimension. ``open_once`` suits
+    many small files; see :func:`read_records`.
     """
-    text = read_records(spark, folder)
+    text = read_records(spark, folder, open_once)
     records = stored(_parse(text.records, schema))
     rows = records.where(~F.col("is_headings")).select("source_file", *schema.fieldNames())
     return JudgedFiles(rows, _rejections(records, text.files, schema))

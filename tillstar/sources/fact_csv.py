@@ -18,7 +18,7 @@ def read_fact_files(spark: SparkSession, csv_folder: str) -> tuple[DataFrame, Da
 
     One bad record rejects its whole file, since a file that is cut off or shifted cannot be trusted.
     """
-    judged = judge_csv_files(spark, csv_folder, FACT_SALES)
+    judged = judge_csv_files(spark, csv_folder, FACT_SALES, open_once=True)
     rejected = stored(judged.rejected)
     return judged.rows.join(rejected, "source_file", "left_anti"), rejected
 
