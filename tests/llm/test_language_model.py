@@ -81,6 +81,17 @@ def test_attention_learns_what_the_previous_id_cannot_tell():
     assert model.log10_probabilities(ids.ravel(), offsets).mean() > from_previous_id_alone / 2
 
 
+def test_long_training_does_not_run_away():
+    # Made-up words of three ids each, with frequencies as skewed as in real text.
+    chance = np.random.default_rng(0)
+    ids = (chance.zipf(1.1, (50_000, 3)) % 8000)[chance.zipf(1.1, 800_000) % 50_000].ravel()
+    offsets, classes = offsets_of(np.full(2000, 1200)), np.append(np.arange(8001) % 16, 0)
+    model = LanguageModel(b"", classes, np.zeros(8002), Weights.initial(8001, 16, 8, 16), stride=12)
+    model.learn(ids, offsets, Optimiser(model.weights, 0.05))
+    assert np.isfinite(model.weights.flat()).all()
+    assert (model.log10_probabilities(ids[: offsets[50]], offsets[:51]) > 1200 * log10(1 / 10)).all()
+
+
 def test_a_trained_model_prefers_the_word_order_that_it_saw(spark):
     sentence = "the small cat sat on a warm mat and then slept".split()
     training = [(n, " ".join((sentence * 40)[n % 11 :])) for n in range(1200)]

@@ -136,10 +136,12 @@ class Optimiser:
     """Changes weights in place: the small matrices by RMSProp, and only the embeddings in use by plain descent.
 
     An embedding moves by about the mean of its gradients in the batch, so frequent and rare ids learn alike.
+    Their squares estimate how sharply its loss curves, and shorten the step. Without that brake the steps overshoot
+    as the matrices grow, further each time, until the weights overflow.
     """
 
     _DECAY = 0.95
-    _EMBEDDING_SPEED, _DAMPING = 100, 4
+    _EMBEDDING_SPEED, _DAMPING, _BRAKE = 100, 4, 8
 
     def __init__(self, weights: Weights, rate: float):
         self._weights, self._rate, self._steps = weights, rate, 0
@@ -148,9 +150,10 @@ class Optimiser:
 
     def step(self, ids: np.ndarray, gradients: Weights) -> None:
         self._steps += 1
-        ids = ids.ravel()
-        speeds = -self._EMBEDDING_SPEED * self._rate / (self._DAMPING + np.bincount(ids).take(ids).astype(np.float32))
-        moves = _rows(gradients.embeddings) * speeds[:, None]
+        ids, by_input, speed = ids.ravel(), _rows(gradients.embeddings), self._EMBEDDING_SPEED * self._rate
+        inertia = 1 + np.square(by_input) @ np.full(by_input.shape[1], self._BRAKE * speed, by_input.dtype)
+        speeds = -speed / (self._DAMPING + np.bincount(ids, inertia).take(ids).astype(np.float32))
+        moves = by_input * speeds[:, None]
         for column, move in zip(_paired(self._weights.embeddings).T, _paired(moves).T):
             np.add.at(column, ids, move)
 

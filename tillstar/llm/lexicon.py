@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,11 @@ class Continuations:
     def shares_of(self, runs: pa.Array) -> np.ndarray:
         return self.shares[self.index.places(runs)]
 
+    def shares_of_numbers(self, runs: np.ndarray) -> np.ndarray:
+        """The faster way if all runs are equally long, and each is given as one number."""
+        known = flat_bytes(self.index.words)[0].view(runs.dtype)
+        return self.shares.take(pc.index_in(runs, pa.array(known)).fill_null(-1).to_numpy())
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -67,15 +73,15 @@ class Lexicon:
         end, bounds = len(self.starts_word) - 1, _word_bounds(ids, offsets, self.starts_word)
         starts, words = bounds[:-1], as_binary(ids, bounds * ids.itemsize).dictionary_encode()
         codes, (distinct, distinct_bounds) = words.indices.to_numpy(), unpacked(words.dictionary, end)
-        pairs, pair_codes = np.unique(_pairs(distinct, distinct_bounds, end), return_inverse=True)
+        pair_shares = self.pairs.shares_of_numbers(_pairs(distinct, distinct_bounds, end))
 
         steps = predicted.copy()
         steps[starts] = breaks[starts]
         steps = np.roll(steps, -1) * self.pairs.left_over.take(ids)
-        steps += self.pairs.shares_of(_each_packed(pairs))[pair_codes][ranges(distinct_bounds[codes], np.diff(bounds))]
+        steps += pair_shares.take(ranges(distinct_bounds.take(codes), np.diff(bounds)))
         spelled = run_sums(np.log(steps), bounds) + np.log(self.words.left_over).take(ids[starts])
-        with np.errstate(divide="ignore"):
-            endings = np.logaddexp(np.log(self.words.shares_of(words.dictionary))[codes], spelled)
+        remembered = self.words.shares_of(words.dictionary).take(codes)
+        endings = np.log(remembered + np.exp(spelled), out=spelled, where=remembered > 0)
 
         texts, openings = np.searchsorted(starts, offsets), predicted[starts] / breaks[starts]
         openings[texts[:-1]], endings[texts[1:] - 1] = predicted[offsets[:-1]], 0
