@@ -1,7 +1,10 @@
 """The steps that the corpus operators share."""
 
 import re
+from collections.abc import Callable
+from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +13,21 @@ from pyspark.sql import functions as F
 from tests.support import evaluate, rows_of
 from tillstar.llm.batches import WordCache, WordIndex, split_words
 from tillstar.llm.expressions import SPANS, merged
-from tillstar.llm.frames import key_columns, row_count, salted_join, with_findings
+from tillstar.llm.frames import compacted, key_columns, row_count, salted_join, with_findings
+from tillstar.llm.quality_classifier import fit_quality_model
+
+
+def with_widest_stage[Result](spark, action: Callable[[], Result]) -> tuple[Result, int]:
+    """The result of an action, and the most tasks that any of its stages has."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return result, max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
 @settings(deadline=None)
@@ -53,6 +70,26 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure):
     assert max(loads) < sum(loads) / 3
 
 
+def test_a_small_table_takes_a_share_of_the_tasks_that_grows_with_the_partitions(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    counts = spark.range(1000).groupBy(F.col("id") % 100).count()
+    for partitions, expected in ((2 * cores, cores), (24 * cores, 3 * cores)):
+        configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False})
+        table, tasks = with_widest_stage(spark, lambda: compacted(counts))
+        assert sorted(rows_of(table)) == [(key, 10) for key in range(100)]
+        assert tasks == expected
+
+
+def test_fitting_a_bounded_sample_does_not_start_a_task_per_shuffle_partition(spark, configure):
+    examples = spark.createDataFrame([(f"word {n}", n % 2) for n in range(20)], "text string, label int")
+    expected = fit_quality_model(examples, passes=1)
+    partitions = 8 * spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    model, tasks = with_widest_stage(spark, lambda: fit_quality_model(examples, passes=1))
+    assert tasks <= partitions // 8
+    assert model.embeddings.any() and np.array_equal(model.embeddings, expected.embeddings)
+
+
 def test_helper_columns_avoid_the_callers_and_are_named_alike_in_every_run(spark):
     clashing = ["_id", "_ID_", "_digest", "_found", "_tag", "_Salt", "_n_salts"]
     docs = spark.createDataFrame([(1, "a", *clashing)], ["doc_id", "text", *clashing])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import Words, as_lists, offsets_of, per_worker, ranges, split_words, use_small_batches
 from tillstar.llm.expressions import ascii_lower, let, merged, span, spans_or_none, total_length, words_of
-from tillstar.llm.frames import KEY, compacted, key_columns, row_count, salted_join, whole_text, with_findings
+from tillstar.llm.frames import KEY, bundled, compacted, key_columns, row_count, salted_join, whole_text, with_findings
 
 # After lower-casing, a word is a run of ASCII digits, ASCII letters and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -53,13 +53,13 @@ def find_contamination(
         raise ValueError("The containment must be above 0 and at most 1.")
     share = Fraction(containment).limit_denominator(10**6)
     items = compacted(_item_windows(benchmark, window_words))
-    windows = items.select("window", "size").distinct()
+    windows = bundled(items.select("window", "size").distinct())
     scanned = compacted(_scan(docs, items, shingle_words, share, filter_bits).dropDuplicates(KEY))
 
     spans = scanned.select(*KEY, F.inline("spans"))
     phrases = compacted(spans.groupBy("phrase", "size").agg(row_count()))
     leaks = _containing(phrases, windows, shingle_words, share).join(items, "window").select("phrase", "item_id")
-    hits = salted_join(spans, compacted(leaks.distinct()), ["phrase"], phrases, [*KEY, "start"])
+    hits = bundled(salted_join(spans, compacted(bundled(leaks).distinct()), ["phrase"], phrases, [*KEY, "start"]))
     hits = hits.groupBy(*KEY).agg(
         F.collect_set(span(F.col("start"), F.col("start") + F.col("size"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -95,7 +95,7 @@ def _word_runs(words: Column, length: int) -> Column:
 def _scan(docs: DataFrame, items: DataFrame, shingle_words: int, share: Fraction, filter_bits: int) -> DataFrame:
     """Each document's ``n_words``, and the ``spans`` that pass the length bound."""
     use_small_batches(docs.sparkSession)
-    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
+    sizes = sorted(row["size"] for row in bundled(items.select("size").distinct()).collect())
     known = per_worker(docs.sparkSession, np.asarray, _shingle_bits(items, shingle_words, filter_bits))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def _shingle_bits(items: DataFrame, shingle_words: int, filter_bits: int) -> np.
                 yield pa.record_batch({"cell": cell, "bit": bit.view(np.int64)})
 
     bits = items.select("window", "size").mapInArrow(set_bits, "cell long, bit long")
-    filled = bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    filled = bundled(bits.groupBy("cell").agg(F.bit_or("bit").alias("bits"))).toArrow()
     cells = np.zeros(n_cells, np.uint64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return cells
@@ -180,7 +180,7 @@ def _containing(phrases: DataFrame, windows: DataFrame, shingle_words: int, shar
         .withColumn("rarity", F.row_number().over(rarest_first))
         .where(F.col("rarity") <= slack + 1)
     )
-    pairs = salted_join(probes, prefixes, ["size", "shingle"], frequencies, ["phrase"])
+    pairs = bundled(salted_join(probes, bundled(prefixes), ["size", "shingle"], frequencies, ["phrase"]))
     pairs = pairs.where(F.abs(F.col("found_at") - F.col("at")) <= slack).select("phrase", "window", "size").distinct()
     pairs = pairs.withColumns({"ours": shingles_of("phrase"), "theirs": shingles_of("window")})
     ours, theirs = F.col("ours"), F.col("theirs")

@@ -13,6 +13,7 @@ NO_ID = 2**63 - 1
 
 _HOT_KEYS = 2000
 _ROWS_PER_SALT = 200
+_PARTITIONS_PER_TASK = 8
 _STAGING_SETTINGS = {
     # Once a table is written, nothing will read the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -62,9 +63,19 @@ def staged(frame: DataFrame) -> DataFrame:
         return stored(frame)
 
 
+def bundled(frame: DataFrame) -> DataFrame:
+    """For a step on far less than the corpus: each task takes several shuffle partitions, one after the other.
+
+    Partitions are sized for the texts, and Spark keeps a record of every task, however little it did. The
+    number of tasks still follows that of the partitions, and is never cut below one per core.
+    """
+    spark = frame.sparkSession
+    return frame.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // _PARTITIONS_PER_TASK))
+
+
 def compacted(frame: DataFrame) -> DataFrame:
-    """:func:`staged` for a table far smaller than the corpus: one file per core, not one per shuffle partition."""
-    return staged(frame.repartition(frame.sparkSession.sparkContext.defaultParallelism))
+    """:func:`staged` for a table far smaller than the corpus: a few files, not one per shuffle partition."""
+    return staged(bundled(frame))
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import as_lists, changes, flat_lists, offsets_of, rows_of, run_sums, split_words
 from tillstar.llm.frames import (
     NO_ID,
+    bundled,
     compacted,
     distinct_texts,
     document_id,
@@ -65,7 +66,7 @@ def group_near_duplicates(
     members = groups.join(open_sets.select("digest", "id", "n_rows"), "digest")
     totals = members.groupBy("group").agg(F.min(first).alias("first"), F.sum("n_rows").alias("total"), row_count())
     totals = compacted(totals)
-    grouped = salted_join(groups, totals.drop("n_rows"), ["group"], totals, ["digest"])
+    grouped = bundled(salted_join(groups, totals.drop("n_rows"), ["group"], totals, ["digest"]))
     or_own = (F.coalesce("first", first).alias("first"), F.coalesce("total", "n_rows").alias("total"))
     findings = sets.join(grouped, "digest", "left").select("digest", "n_rows", "size", *or_own)
 
@@ -119,7 +120,7 @@ def _signed(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -
     tokens = sets.select("digest", F.explode("tokens").alias("token"))
     # Nearly all shared tokens are in just two texts, and leaving those out keeps this table small.
     counts = compacted(tokens.groupBy("token").agg(row_count()).where("n_rows > 2"))
-    frequent = salted_join(tokens, counts, ["token"], counts, ["digest"])
+    frequent = bundled(salted_join(tokens, counts, ["token"], counts, ["digest"]))
     frequent = frequent.groupBy("digest").agg(F.collect_list(F.struct("token", "n_rows")).alias("frequent"))
     ordered = sets.join(frequent, "digest", "left").select(
         "digest", "size", "n_shared", "tokens", F.col("frequent.token").alias("counted"), "frequent.n_rows"
@@ -157,7 +158,7 @@ def _linked_groups(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     members = signed.select("signature", "digest", described.alias("a"))
     hubs = compacted(members.groupBy("signature").agg(F.max("a").alias("b"), row_count()).where("n_rows > 1"))
     spokes = salted_join(members, hubs, ["signature"], hubs, ["digest"]).where("a.digest != b.digest")
-    groups = _components(_verified(spokes, sets, threshold))
+    groups = _components(_verified(bundled(spokes), sets, threshold))
 
     members = members.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest"))
     late_links = _verified(_across_groups(members, hubs), sets, threshold)
@@ -168,11 +169,11 @@ def _linked_groups(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> D
 
 def _across_groups(members: DataFrame, counts: DataFrame) -> DataFrame:
     """The pairs under one signature in different groups. A signature's largest group is only ever one side."""
-    sizes = members.groupBy("signature", "group").agg(row_count())
+    sizes = bundled(members.groupBy("signature", "group").agg(row_count()))
     largest = F.max(F.struct("n_rows", "group"))["group"].alias("largest")
     # Two sets alone under a signature have been compared already.
     is_open = ((F.count("*") > 1) & (F.sum("n_rows") > 2)).alias("is_open")
-    unsettled = sizes.groupBy("signature").agg(largest, is_open).where("is_open").drop("is_open")
+    unsettled = bundled(sizes.groupBy("signature").agg(largest, is_open).where("is_open").drop("is_open"))
     mixed = compacted(salted_join(members, unsettled, ["signature"], counts, ["digest"]))
     outsiders = mixed.where("group != largest").selectExpr("signature", "a AS b", "group AS other")
     pairs = salted_join(mixed, outsiders, ["signature"], counts, ["digest"])
@@ -195,7 +196,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     pairs = compacted(possible.select("a.digest", "b.digest", sizes).toDF("a", "b", "sizes").distinct())
     if pairs.isEmpty():
         return pairs.select("a", "b")
-    partners = pairs.groupBy("b").agg(row_count())
+    partners = bundled(pairs.groupBy("b").agg(row_count()))
     pairs = salted_join(pairs.join(tokens_of("a"), "a"), tokens_of("b"), ["b"], partners, ["a"])
     overlap = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long")
     return compacted(pairs.where(suffices(overlap, F.col("sizes"))).select("a", "b"))

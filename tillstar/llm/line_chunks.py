@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.expressions import let, lines_in, lines_of, merged, span, spans_or_none, total_length, without_lines
-from tillstar.llm.frames import KEY, compacted, key_columns, row_count, salted_join, staged, with_findings
+from tillstar.llm.frames import KEY, bundled, compacted, key_columns, row_count, salted_join, staged, with_findings
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2, min_bytes: int = 50) -> DataFrame:
@@ -33,7 +33,7 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2,
     same, ending = ["hash", "is_chunk", "body"], F.struct(*KEY, F.col("lines.end").alias("line"))
     firsts = staged(suspects.groupBy(*same).agg(F.min(ending).alias("first_end"), row_count()))
     is_later = F.struct(*KEY, F.col("lines.start").alias("line")) >= F.col("first_end")
-    later = salted_join(suspects, firsts, same, firsts, spread_by).where(is_later)
+    later = bundled(salted_join(suspects, firsts, same, firsts, spread_by).where(is_later))
     chunks = F.collect_set(F.when(F.col("is_chunk"), F.col("lines.start")))
     findings = compacted(later.groupBy(*KEY).agg(F.collect_set("lines").alias("spans"), F.size(chunks).alias("chunks")))
 
@@ -148,7 +148,8 @@ def _hashed_blocks(docs: DataFrame, min_lines: int, window: int, min_bytes: int)
 
 def _with_bodies(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     """Cut each block's ``body`` from its text again. Blocks overlap, so keeping all bodies would triple the corpus."""
-    wanted = compacted(blocks.groupBy(*KEY).agg(F.collect_set(F.struct("lines", "is_chunk", "hash")).alias("blocks")))
+    described = F.collect_set(F.struct("lines", "is_chunk", "hash")).alias("blocks")
+    wanted = compacted(bundled(blocks).groupBy(*KEY).agg(described))
     texts = with_findings(docs.select("doc_id", "text"), wanted, lambda found: {"wanted": found})
 
     def cut(lines: Column) -> Column:

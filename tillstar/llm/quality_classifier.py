@@ -28,6 +28,7 @@ from tillstar.llm.batches import (
     use_small_batches,
     with_computed,
 )
+from tillstar.llm.frames import bundled
 from tillstar.llm.sampling import MAX_TRAINING_ROWS, training_sample
 
 _GRAM_LENGTHS = (3, 4)
@@ -77,10 +78,12 @@ def fit_quality_model(
             return _in_slices(trained.ravel(), shard["shard"][0].as_py(), len(shard))
 
         slices = sample.groupBy("shard").applyInArrow(train, "at long, shard long, n_rows long, values array<float>")
-        averaged = slices.groupBy("at").applyInArrow(_average_slice, "at long, values array<float>").toArrow()
+        means = bundled(slices).groupBy("at").applyInArrow(_average_slice, "at long, values array<float>")
+        averaged, result = bundled(means).toArrow(), start.copy()
         shared.destroy()
-        values, _ = flat_lists(averaged.sort_by("at")["values"].combine_chunks())
-        return values.reshape(start.shape) if len(values) else start
+        for at, mean in zip(averaged["at"].to_pylist(), averaged["values"]):
+            result.ravel()[at : at + len(mean)] = mean.values.to_numpy()
+        return result
 
     for rates in pairwise(np.linspace(learning_rate, 0, passes + 1)):
         weights = averaged_pass(weights, rates)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import staged, whole_text
+from tillstar.llm.frames import bundled, compacted, whole_text
 
 MAX_LABELS = 256
 MAX_TRAINING_ROWS = 8000
@@ -20,7 +20,7 @@ def training_sample(examples: DataFrame, max_rows: int, shards: int, balanced: b
     label may fill an equal part of it, and otherwise the labels keep their proportions.
     """
     labelled = examples.where(F.col("label").isNotNull())
-    counts = dict(labelled.groupBy("label").count().orderBy("label").limit(MAX_LABELS + 1).collect())
+    counts = dict(bundled(labelled.groupBy("label").count()).orderBy("label").limit(MAX_LABELS + 1).collect())
     if len(counts) > MAX_LABELS:
         raise ValueError(f"A classifier takes at most {MAX_LABELS} different labels.")
     populations = [len(counts) * count if balanced else sum(counts.values()) for count in counts.values()]
@@ -32,8 +32,8 @@ def training_sample(examples: DataFrame, max_rows: int, shards: int, balanced: b
         F.pmod(F.xxhash64(whole_text(), "label"), F.lit(_DRAWS)).alias("draw"),
     )
     chances = F.lit([max_rows / population for population in populations]).cast("array<double>")
-    chosen = drawn.where(F.col("draw") < F.get(chances, F.col("label")) * _DRAWS).distinct()
+    chosen = bundled(drawn.where(F.col("draw") < F.get(chances, F.col("label")) * _DRAWS).distinct())
     shards = min(shards, max_rows)
     place = F.row_number().over(Window.partitionBy("shard").orderBy("draw"))
     placed = chosen.withColumn("shard", F.col("draw") % shards).withColumn("place", place)
-    return staged(placed.where(F.col("place") <= max_rows // shards).drop("place")), list(counts)
+    return compacted(placed.where(F.col("place") <= max_rows // shards).drop("place")), list(counts)
