@@ -4,9 +4,11 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import CITY_REGIONS, PRODUCTS, STORES, fact_line, raw_row, rows_of, write_data_folder
 from tests.test_csv import FACT_HEADINGS, RECORD
+from tillstar.operators.sifting import rows_off_list, rows_on_list
 from tillstar.plans import queries
 
 NEW_ORDERS = 12_000
@@ -40,6 +42,19 @@ def joins_that_shuffle_lines(plans: list[str]) -> list[str]:
     return re.findall(exchange, "\n".join(plans))
 
 
+def lines_dealt_by_order(rows: DataFrame) -> int:
+    """Compute the rows, and count the whole lines that are shuffled by order on the way."""
+
+    def dealt(node) -> int:
+        by_order = node.nodeName() == "Exchange" and "(order_id" in node.outputPartitioning().toString()
+        counts = by_order and "unit_price" in node.output().toString()
+        below = sum(dealt(node.children().apply(at)) for at in range(node.children().size()))
+        return below + (node.metrics().apply("shuffleRecordsWritten").value() if counts else 0)
+
+    rows.collect()
+    return dealt(rows._jdf.queryExecution().executedPlan())
+
+
 def test_an_upsert_tells_the_origin_of_lines_without_dealing_them_by_order(spark, sales, written_plans):
     fact = queries.upsert_orders_into_fact(spark, sales)
     fact.write.parquet(f"{sales}/result")
@@ -79,6 +94,31 @@ def test_restated_months_are_found_without_dealing_lines_by_order(spark, sales,
     assert joins_that_shuffle_lines(written_plans) == []
 
 
+def test_only_clashing_lines_are_dealt_by_order_when_no_list_can_be_broadcast(spark, sales, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    dealt, write = [], DataFrameWriter.parquet
+
+    def counting(writer: DataFrameWriter, *args, **kwargs) -> None:
+        write(writer, *args, **kwargs)
+        if "unit_price" in writer._df.columns:
+            dealt.append(lines_dealt_by_order(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    assert rows_of(queries.restated_months(spark, sales)) == [
+        ("2023-05", 3, 3, 30, 21),
+        ("2024-01", 0, NEW_ORDERS + 1, 0, 10 * NEW_ORDERS + 8),
+    ]
+    assert 0 < sum(dealt) <= 3
+
+
+@pytest.mark.parametrize("n_bits", [1, 8, 2**20])
+def test_sifting_is_exact_however_many_keys_share_a_bit(spark, n_bits):
+    rows = spark.createDataFrame([("line", key) for key in [None, *range(20)] * 2], "value string, key long")
+    listed = spark.createDataFrame([(key,) for key in (None, 3, 3, 7, 99)], "key long")
+    for sift, how in ((rows_on_list, "left_semi"), (rows_off_list, "left_anti")):
+        assert rows_of(sift(rows, listed, ["key"], n_bits)) == rows_of(rows.join(listed, "key", how), "value", "key")
+
+
 def test_a_backfill_opens_its_archives_once_and_writes_its_lines_once(spark, tmp_path, written_plans):
     archive = "\n".join([FACT_HEADINGS, RECORD.rpartition(",")[0] + ',"two\nlines"']).encode()
     folder = write_data_folder(

@@ -7,8 +7,8 @@ Beside the star lie three tables that make changes repeatable and reversible:
 - ``Quarantine``: the invalid rows of all loads so far, each once.
 - ``CityRegions``: the last map of cities that a load was given.
 
-Which orders clash is settled on their keys alone. Whole lines are then joined only with that stored list, which
-Spark can broadcast long after the list of all incoming orders has grown too large for it.
+Which orders clash is settled on their keys alone. Whole lines are then sifted by that stored list, so those of
+the other orders are not shuffled even where the list is too long to broadcast.
 """
 
 from collections.abc import Iterator
@@ -22,6 +22,7 @@ from tillstar.concurrency import concurrently
 from tillstar.errors import PublicationError, ValidationError
 from tillstar.model.dimensions import PRODUCT, STORE, attach_keys, location_dimension, merge_dates
 from tillstar.model.star import DATE_TABLE, FACT_TABLE, LOCATION_TABLE, Star
+from tillstar.operators.sifting import rows_off_list, rows_on_list
 from tillstar.operators.staging import union_all
 from tillstar.plans.publish import fact_partition
 from tillstar.quality.deliveries import superseded_deliveries
@@ -44,14 +45,14 @@ def merge_members(lines: DataFrame, stores: DataFrame, products: DataFrame) -> l
 def of_deliveries(lines: DataFrame, deliveries: DataFrame, how: str = "left_semi") -> DataFrame:
     """The lines of the given deliveries of orders, or with ``left_anti`` the others. No delivery is one too."""
     delivery = F.struct(*DELIVERY).alias("delivery")
-    named = deliveries.select("order_id", delivery)
-    return lines.select("*", delivery).join(named, ["order_id", "delivery"], how).select(*lines.columns)
+    named, sift = deliveries.select("order_id", delivery), {"left_semi": rows_on_list, "left_anti": rows_off_list}[how]
+    return sift(lines.select("*", delivery), named, ["order_id", "delivery"]).select(*lines.columns)
 
 
 def of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines of the given orders, stored. However many orders have no line here, the lines never meet them."""
     present, wanted = (table.select("order_id").distinct() for table in (lines, orders))
-    return stored(lines.join(stored(present.join(wanted, "order_id", "left_semi")), "order_id", "left_semi"))
+    return stored(rows_on_list(lines, stored(present.join(wanted, "order_id", "left_semi")), ["order_id"]))
 
 
 def latest_lines(history: DataFrame) -> DataFrame:
@@ -100,9 +101,9 @@ class StarUpdate:
         losing = stored(self.star.fact.select("order_id", month).distinct().join(ids, "order_id", "left_semi"))
         months = [row.month for row in losing.select("month").union(lines.select(month)).distinct().collect()]
         held = self.draft.read(FACT_TABLE, months)
-        added, kept = lines.select(*held.columns), held.join(losing, "order_id", "left_anti")
+        added, kept = lines.select(*held.columns), rows_off_list(held, losing, ["order_id"])
         self._writes.append(partial(self.draft.replace_partitions, FACT_TABLE, added, fact_partition(), months, kept))
-        return held.join(losing, "order_id", "left_semi")
+        return rows_on_list(held, losing, ["order_id"])
 
     def history_of(self, orders: DataFrame) -> DataFrame:
         """The history of some orders, stored."""
