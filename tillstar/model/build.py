@@ -26,11 +26,11 @@ def build_star(lines: DataFrame, city_regions: DataFrame | None = None, line_cou
     the dimensions together, and grow a published star by upserting instead.
     """
     members = count_members(lines)
-    dates = date_dimension(_at_level(members, "date"))
+    dates = date_dimension(members_at(members, "date"))
     stores, products, line_count, _ = concurrently(
         lines.sparkSession,
-        lambda: stored(STORE.number(_at_level(members, STORE.name))),
-        lambda: stored(PRODUCT.number(_at_level(members, PRODUCT.name))),
+        lambda: stored(STORE.number(members_at(members, STORE.name))),
+        lambda: stored(PRODUCT.number(members_at(members, PRODUCT.name))),
         lambda: lines.count() if line_count is None else line_count,
         lambda: require_unique_keys({DATE_TABLE: dates.select("order_date")}),
     )
@@ -59,7 +59,7 @@ def build_fact(
     """
     members = count_members(lines) if members is None else members
     looked_up = union_all(
-        _at_level(members, dimension.name)
+        members_at(members, dimension.name)
         .join(table, list(dimension.natural_key), "left")
         .select(F.lit(dimension.id_column).alias("key"), F.col(dimension.id_column).isNull().alias("unmapped"), "lines")
         for dimension, table in ((STORE, stores), (PRODUCT, products))
@@ -74,5 +74,6 @@ def build_fact(
     return keyed.select(*FACT_COLUMNS)
 
 
-def _at_level(members: DataFrame, level: str) -> DataFrame:
+def members_at(members: DataFrame, level: str) -> DataFrame:
+    """One level of the :func:`count_members`: ``store``, ``product`` or ``date``."""
     return members.where(F.col(LEVEL) == level).select(*_MEMBER_LEVELS[level], "lines")

@@ -16,6 +16,12 @@ from tillstar.operators.staging import union_all
 _KEYS_NAMED = 5
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, going by its own estimate and threshold, would broadcast the table in a join."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each ``key``, as JSON, that its ``table`` holds in several ``copies``.
 

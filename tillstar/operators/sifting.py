@@ -1,6 +1,7 @@
 """Picking or dropping the few rows of a large table whose keys are on a list, without shuffling the others.
 
-The list may be of any length. Only a bit set of its hashed keys is broadcast, and that has a fixed largest size.
+The list may be of any length. One that Spark broadcasts anyway is joined as it is, in one pass over the rows.
+Of a longer one only a bit set of its hashed keys is broadcast, and that has a fixed largest size.
 A row whose bit is not set cannot be on the list and stays where it is. The others are joined with the list
 itself, so the result is exact. The keys must have the same types on both sides.
 """
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.bit_sets import block_and_bit
+from tillstar.operators.joins import is_broadcast
 
 # A list of a million keys lets 3% of the other rows through to the join.
 FILTER_BITS = 2**25
@@ -18,12 +20,14 @@ FILTER_BITS = 2**25
 
 def rows_on_list(rows: DataFrame, listed: DataFrame, keys: Sequence[str], n_bits: int = FILTER_BITS) -> DataFrame:
     """The rows of a left semi join."""
-    candidates, _ = _sifted(rows, listed, keys, n_bits)
+    candidates = rows if is_broadcast(listed.select(*keys)) else _sifted(rows, listed, keys, n_bits)[0]
     return candidates.join(listed, list(keys), "left_semi").select(*rows.columns)
 
 
 def rows_off_list(rows: DataFrame, listed: DataFrame, keys: Sequence[str], n_bits: int = FILTER_BITS) -> DataFrame:
-    """The rows of a left anti join. Both sides are read more than once, so they should be stored."""
+    """The rows of a left anti join. With a long list both sides are read twice, so they should be stored."""
+    if is_broadcast(listed.select(*keys)):
+        return rows.join(listed, list(keys), "left_anti").select(*rows.columns)
     candidates, others = _sifted(rows, listed, keys, n_bits)
     return others.unionByName(candidates.join(listed, list(keys), "left_anti"))
 

@@ -42,19 +42,23 @@ def upsert_orders(
     """Apply a feed's valid rows to a star published as Parquet, rewriting only the months that change.
 
     The fact and all dimensions change in one version. Its ``OrderChanges`` table says for each
-    incoming order whether it was ``inserted`` or ``replaced``, and the feed's invalid rows join its
-    ``Quarantine``. ``free_form`` also accepts dates and times whose layout has to be inferred.
+    incoming order whether it was ``inserted`` or ``replaced``, and ``LateOrders`` repeats that for those
+    with a line in a month that was stored already. The feed's invalid rows join its ``Quarantine``.
+    ``free_form`` also accepts dates and times whose layout has to be inferred.
     ``city_regions`` replaces the map that the star's cities are placed by.
     """
     with updating(raw.sparkSession, star_folder) as update:
         feed = clean_feed(raw, free_form)
         delivered = stored(update.admit(feed.lines, city_regions))
         orders = stored(delivered.select("order_id").distinct())
-        replaced = stored(update.replace_orders(orders, latest_lines(delivered)))
+        latest = latest_lines(delivered)
+        late = stored(update.late_orders(latest))
+        replaced = stored(update.replace_orders(orders, latest, late))
 
         known = update.history_of(orders).select("order_id", *DELIVERY).distinct()
         update.record(of_deliveries(delivered, known, "left_anti"), replaced.join(known, "order_id", "left_anti"))
         update.replace("OrderChanges", _order_changes(orders, replaced))
+        update.replace("LateOrders", _order_changes(late.select("order_id").distinct(), replaced))
         update.replace(QUARANTINE, _merged_quarantine(update.draft, feed))
         update.draft.notes.update(feed.counts)
     return update.draft
@@ -70,7 +74,7 @@ def lines_with_origin(upserted: Version) -> DataFrame:
     months, changes = set(before.require(FACT_TABLE).folders), upserted.read("OrderChanges")
     earlier = upserted.read(FACT_TABLE, months)
     opened = upserted.read(FACT_TABLE, set(upserted.require(FACT_TABLE).folders) - months)
-    late = stored(changes.join(earlier.select("order_id").distinct(), "order_id", "left_semi"))
+    late = upserted.read("LateOrders")
     replaced = stored(changes.where(F.col("origin") == "replaced"))
     return union_all(
         lines.join(exceptions, "order_id", "left").fillna({"origin": usual})

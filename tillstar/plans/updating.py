@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
 from tillstar.errors import PublicationError, ValidationError
-from tillstar.model.dimensions import PRODUCT, STORE, attach_keys, location_dimension, merge_dates
+from tillstar.model.build import count_members, members_at
+from tillstar.model.dimensions import PRODUCT, STORE, Dimension, attach_keys, location_dimension, merge_dates
 from tillstar.model.star import DATE_TABLE, FACT_TABLE, LOCATION_TABLE, Star
 from tillstar.operators.sifting import rows_off_list, rows_on_list
 from tillstar.operators.staging import union_all
@@ -35,11 +36,18 @@ HISTORY, QUARANTINE, CITY_MAP = "OrderHistory", "Quarantine", "CityRegions"
 _DELIVERY_COLUMNS = "received_at timestamp_ntz, source_file string"
 
 
-def merge_members(lines: DataFrame, stores: DataFrame, products: DataFrame) -> list[DataFrame]:
-    """Both dimensions with the new members on the lines, flagged by ``is_new``. Existing ids stay."""
-    return concurrently(
-        lines.sparkSession, lambda: stored(STORE.merge(stores, lines)), lambda: stored(PRODUCT.merge(products, lines))
-    )
+def merge_members(
+    lines: DataFrame, stores: DataFrame, products: DataFrame, members: DataFrame | None = None
+) -> list[DataFrame]:
+    """Both dimensions with the new members on the lines, flagged by ``is_new``. Existing ids stay.
+
+    Given the lines' :func:`count_members` as ``members``, it does not read the lines themselves.
+    """
+
+    def merged(dimension: Dimension, existing: DataFrame) -> DataFrame:
+        return stored(dimension.merge(existing, lines if members is None else members_at(members, dimension.name)))
+
+    return concurrently(lines.sparkSession, partial(merged, STORE, stores), partial(merged, PRODUCT, products))
 
 
 def of_deliveries(lines: DataFrame, deliveries: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -81,25 +89,32 @@ class StarUpdate:
         New cities are placed by ``city_regions``, or else by the map that the star was last given.
         """
         self._require_compatible(lines)
-        merged = merge_members(lines, self.star.stores, self.star.products)
+        members = count_members(lines)
+        merged = merge_members(lines, self.star.stores, self.star.products, members)
         stores, products = (table.drop("is_new") for table in merged)
         self.replace(STORE.table, stores)
         self.replace(PRODUCT.table, products)
-        self.replace(DATE_TABLE, merge_dates(self.star.dates, lines))
+        self.replace(DATE_TABLE, merge_dates(self.star.dates, members_at(members, "date")))
         if city_regions is not None:
             self.replace(CITY_MAP, city_regions)
         if (city_map := self._stored_city_map() if city_regions is None else city_regions) is not None:
             self.replace(LOCATION_TABLE, location_dimension(stores, city_map))
         return attach_keys(lines, stores, products).to(self.history.schema)
 
-    def replace_orders(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    def late_orders(self, lines: DataFrame) -> DataFrame:
+        """The ``order_id`` and ``month`` of each line that falls into a month that is stored already."""
+        placed = lines.select("order_id", fact_partition().alias("month"))
+        return placed.where(F.col("month").isin(list(self.draft.tables[FACT_TABLE].folders)))
+
+    def replace_orders(self, orders: DataFrame, lines: DataFrame, late: DataFrame | None = None) -> DataFrame:
         """Give the distinct ``orders`` these lines in place of theirs, and return the lines taken out.
 
-        Only the months that lose or gain a line are rewritten.
+        Only the months that lose or gain a line are rewritten. Give the lines' :meth:`late_orders` if they are stored.
         """
+        late = self.late_orders(lines) if late is None else late
         month, ids = fact_partition().alias("month"), orders.select("order_id")
         losing = stored(self.star.fact.select("order_id", month).distinct().join(ids, "order_id", "left_semi"))
-        months = [row.month for row in losing.select("month").union(lines.select(month)).distinct().collect()]
+        months = [row.month for row in losing.select("month").union(late.select("month")).distinct().collect()]
         held = self.draft.read(FACT_TABLE, months)
         added, kept = lines.select(*held.columns), rows_off_list(held, losing, ["order_id"])
         self._writes.append(partial(self.draft.replace_partitions, FACT_TABLE, added, fact_partition(), months, kept))
