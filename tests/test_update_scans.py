@@ -10,6 +10,7 @@ from tests.test_star_updates import delivery
 from tillstar.operators.sifting import rows_off_list, rows_on_list
 from tillstar.plans.incremental import lines_with_origin, upsert_orders
 from tillstar.plans.publish import publish_star
+from tillstar.plans.repairs import recover_quarantine, withdraw_files
 from tillstar.sources.scratch import stored
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -88,3 +89,39 @@ def test_origins_hold_for_null_ids_repeated_lines_and_orders_across_months(spark
     unchanged = upsert_orders(feed(spark, []), output)
     assert rows_of(lines_with_origin(unchanged).groupBy("origin").count()) == [("kept", 13)]
     assert unchanged.folders("FactSales") == after.folders("FactSales")
+
+
+def test_a_recovery_searches_the_whole_fact_and_the_history_once(spark, output, plans):
+    publish_star(star_of(spark, [fact_line(9, "2023-01-01"), fact_line(2, "2023-05-01")]), output)
+    rows = delivery("new", 1, {}, {"order_time": "7 pm"}, {"order_id": 2, "order_time": "7 pm"})
+    upsert_orders(feed(spark, rows), output)
+    plans.clear()
+    recover_quarantine(spark, output)
+    assert len(scans(plans, "FactSales/part=2023-01")) == 1
+    assert len(scans(plans, "OrderHistory")) == 1
+
+
+@pytest.mark.parametrize("threshold", ["1m", -1])
+def test_a_recovery_copes_with_null_ids_repeated_lines_and_withdrawn_orders(spark, output, configure, threshold):
+    configure({THRESHOLD: threshold})
+    held = [(None, "2023-05-01"), (1, "2023-05-01"), (1, "2023-06-01"), (2, "2023-07-01")]
+    publish_star(star_of(spark, [fact_line(*line) for line in held] * 2), output)
+    rows = [
+        *delivery("odd", 1, *({"order_id": order_id, "order_time": "7 pm"} for order_id in (1, 1, 2, 3, 4, None))),
+        *delivery("bad", 2, {"order_id": 2}, {"order_id": 3}),
+        *delivery("good", 3, {"order_id": 4, "revenue": "6"}),
+    ]
+    upsert_orders(feed(spark, rows), output)
+    withdraw_files(spark, output, ["bad"])
+    star = recover_quarantine(spark, output)
+    assert rows_of(star.read("RetriedRows"), "source_row", "outcome", "order_lines", "order_revenue") == [
+        (2, "current", 2, 20),
+        (3, "current", 2, 20),
+        (4, "current", 1, 10),
+        (5, "current", 1, 10),
+        (6, "superseded", 1, 6),
+        (7, "quarantined", None, None),
+    ]
+    assert rows_of(star.read("FactSales").groupBy("order_id").count()) == [(1, 2), (2, 1), (3, 1), (4, 1), (None, 2)]
+    published = star.read("OrderHistory").where("source_file IS NULL")
+    assert rows_of(published.groupBy("order_id").count()) == [(1, 4), (2, 2)]

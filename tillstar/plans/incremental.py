recover_quarantined_rows: search the fact once for released orders

Symptom: Releasing 718 quarantined rows read the whole fact three times and the order history twice.
Evidence: The query read 50,219,466 rows. Two passes over the 4.2 million fact lines looked for the same order ids, and a third read every column of every month to fetch four lines.
Fix: Locate the released orders once, by order id and month. That list picks their history, the months that their published lines are read from, and the lines to replace.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1886 -> 1738 s, shuffle 2.48 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.47 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7874 -> 7317 s, shuffle 15.46 -> 15.42 GB, spill 0.00 -> 0.00 GB, read 33.41 -> 22.96 GB, longest task 68 -> 65 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1908 -> 1674 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.48 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -53,7 +53,7 @@ def upsert_orders(
         orders = stored(delivered.select("order_id").distinct())
         latest = latest_lines(delivered)
         late = stored(update.late_orders(latest))
-        replaced = stored(update.replace_orders(orders, latest, late))
+        replaced = stored(update.replace_orders(update.locate(orders), latest, late))
 
         known = update.history_of(orders).select("order_id", *DELIVERY).distinct()
         update.record(of_deliveries(delivered, known, "left_anti"), replaced.join(known, "order_id", "left_anti"))

@@ -33,12 +33,13 @@ def recover_quarantine(spark: SparkSession, star_folder: str) -> Version:
             for name in DELIVERY
         }
         released = stored(update.admit(retried.lines.withColumns(delivery)))
-        orders = released.select("order_id").distinct()
-        known = update.history_of(orders)
-        published = of_orders(update.star.fact, orders.join(known, "order_id", "left_anti"))
+        places = update.locate(released.select("order_id").distinct())
+        # An order leaves the fact only with the last of its history, so one that is not there has none.
+        known = update.history_of(places, located=True)
+        published = update.fact_of(stored(places.join(known, "order_id", "left_anti")))
         lines = stored(latest_lines(union_all([known, published, released])))
 
-        update.replace_orders(orders, lines)
+        update.replace_orders(places, lines)
         update.record(released, published)
         update.replace(QUARANTINE, quarantine.join(retried.lines.select(*ROW_LOCATOR), list(ROW_LOCATOR), "left_anti"))
         totals = _order_totals(lines, "order_")
@@ -75,7 +76,7 @@ def withdraw_files(spark: SparkSession, star_folder: str, files: DataFrame | Col
         restored = stored(alternatives.select("order_id").distinct().join(taken_out, "order_id", "left_semi"))
         lines = stored(latest_lines(alternatives.join(restored, "order_id", "left_semi")))
 
-        update.replace_orders(taken_out, lines)
+        update.replace_orders(update.locate(taken_out), lines)
         update.replace(HISTORY, remaining.to(update.history.schema))
         n_lines, file = F.col("restored_lines"), F.col("restored_file")
         outcome = F.when(n_lines.isNull(), "removed").when(file.isNull(), "published").otherwise("earlier_delivery")

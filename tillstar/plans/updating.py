@@ -57,10 +57,15 @@ def of_deliveries(lines: DataFrame, deliveries: DataFrame, how: str = "left_semi
     return sift(lines.select("*", delivery), named, ["order_id", "delivery"]).select(*lines.columns)
 
 
-def of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines of the given orders, stored. However many orders have no line here, the lines never meet them."""
-    present, wanted = (table.select("order_id").distinct() for table in (lines, orders))
-    return stored(rows_on_list(lines, stored(present.join(wanted, "order_id", "left_semi")), ["order_id"]))
+def of_orders(lines: DataFrame, orders: DataFrame, located: bool = False) -> DataFrame:
+    """The lines of the given orders, stored. However many orders are new, the lines never meet them.
+
+    That takes a pass over the order ids, unless the orders are a stored list of those ``located`` in the star.
+    """
+    if not located:
+        present, wanted = (table.select("order_id").distinct() for table in (lines, orders))
+        orders = stored(present.join(wanted, "order_id", "left_semi"))
+    return stored(rows_on_list(lines, orders, ["order_id"]))
 
 
 def latest_lines(history: DataFrame) -> DataFrame:
@@ -106,25 +111,34 @@ class StarUpdate:
         placed = lines.select("order_id", fact_partition().alias("month"))
         return placed.where(F.col("month").isin(list(self.draft.tables[FACT_TABLE].folders)))
 
-    def replace_orders(self, orders: DataFrame, lines: DataFrame, late: DataFrame | None = None) -> DataFrame:
-        """Give the distinct ``orders`` these lines in place of theirs, and return the lines taken out.
+    def locate(self, orders: DataFrame) -> DataFrame:
+        """Where the fact holds the distinct ``orders``: one row per ``order_id`` and ``month``, stored."""
+        places = self.star.fact.select("order_id", fact_partition().alias("month")).distinct()
+        return stored(places.join(orders.select("order_id"), "order_id", "left_semi"))
+
+    def fact_of(self, places: DataFrame) -> DataFrame:
+        """The fact lines of orders that :meth:`locate` has found, stored. Only their months are read."""
+        months = _months_of(places)
+        if not months:
+            return self.star.fact.limit(0)
+        return of_orders(self.draft.read(FACT_TABLE, months), places, located=True)
+
+    def replace_orders(self, losing: DataFrame, lines: DataFrame, late: DataFrame | None = None) -> DataFrame:
+        """Add the lines in place of those of the orders that :meth:`locate` has found, and return the lines taken out.
 
         Only the months that lose or gain a line are rewritten. Give the lines' :meth:`late_orders` if they are stored.
         """
-        late = self.late_orders(lines) if late is None else late
-        month, ids = fact_partition().alias("month"), orders.select("order_id")
-        losing = stored(self.star.fact.select("order_id", month).distinct().join(ids, "order_id", "left_semi"))
-        months = [row.month for row in losing.select("month").union(late.select("month")).distinct().collect()]
+        months = _months_of(losing, self.late_orders(lines) if late is None else late)
         held = self.draft.read(FACT_TABLE, months)
         added, kept = lines.select(*held.columns), rows_off_list(held, losing, ["order_id"])
         self._writes.append(partial(self.draft.replace_partitions, FACT_TABLE, added, fact_partition(), months, kept))
         return rows_on_list(held, losing, ["order_id"])
 
-    def history_of(self, orders: DataFrame) -> DataFrame:
-        """The history of some orders, stored."""
+    def history_of(self, orders: DataFrame, located: bool = False) -> DataFrame:
+        """The history of some orders, stored. See :func:`of_orders` for ``located``."""
         if HISTORY not in self.draft.tables:
             return self.history
-        return of_orders(self.history, orders)
+        return of_orders(self.history, orders, located)
 
     def record(self, *lines: DataFrame) -> None:
         """Add lines to the history."""
@@ -146,6 +160,10 @@ class StarUpdate:
             raise ValidationError(f"The feed's order ids are of type {incoming}, but the star's are {held}")
 
 
+def _months_of(*places: DataFrame) -> list[str]:
+    return [row.month for row in union_all(places).select("month").distinct().collect()]
+
+
 @contextmanager
 def updating(spark: SparkSession, star_folder: str) -> Iterator[StarUpdate]:
     """Collect one change, write its tables side by side and publish them, unless the block raises."""
