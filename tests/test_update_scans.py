@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import fact_line, feed, frame, rows_of, star_of
+from tests.support import PRODUCTS, STORES, fact_line, feed, frame, rows_of, star_of, write_data_folder
 from tests.test_star_updates import delivery
 from tillstar.operators.sifting import rows_off_list, rows_on_list
+from tillstar.plans import queries
 from tillstar.plans.incremental import lines_with_origin, upsert_orders
 from tillstar.plans.publish import publish_star
 from tillstar.plans.repairs import recover_quarantine, withdraw_files
+from tillstar.sources.publication import Publication
 from tillstar.sources.scratch import stored
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -125,3 +127,40 @@ def test_a_recovery_copes_with_null_ids_repeated_lines_and_withdrawn_orders(spar
     assert rows_of(star.read("FactSales").groupBy("order_id").count()) == [(1, 2), (2, 1), (3, 1), (4, 1), (None, 2)]
     published = star.read("OrderHistory").where("source_file IS NULL")
     assert rows_of(published.groupBy("order_id").count()) == [(1, 4), (2, 2)]
+
+
+@pytest.fixture
+def backfill(spark, tmp_path, output, monkeypatch):
+    """Consolidate the given tables, and return all that is published."""
+    monkeypatch.setattr(queries, "new_folder", lambda *_: output)
+
+    def run(**tables):
+        queries.consolidate_sales_history(spark, write_data_folder(tmp_path, **tables))
+        return Publication(spark, output).latest()
+
+    return run
+
+
+def test_a_backfill_reads_the_published_fact_twice_and_the_written_one_once(backfill, plans):
+    backfill(fact_sales=[fact_line(2)], sheet_rows=delivery("new", 1, {}))
+    assert len(scans(plans, "fact_sales.parquet")) == 2
+    assert len(scans(plans, "FactSales")) == 1
+
+
+def test_a_backfill_accounts_for_null_keys_and_repeated_lines(backfill):
+    # A line without a date falls into no month, so the totals have to show it as accepted but not written.
+    undated = fact_line(3) | {"order_date": None}
+    held = [fact_line(None), fact_line(1, "2023-05-01"), fact_line(2, store_id=None), undated]
+    rows = delivery("old", 1, {"store": "Annex"}) + delivery("new", 2, {}, {}, {"order_id": None})
+    star = backfill(fact_sales=held * 2, sheet_rows=rows, dim_store=STORES, dim_product=PRODUCTS)
+    totals = [("archive", 0, 0, 0), ("feed", 3, 1, 2), ("published", 8, 2, 4), ("workbook", 0, 0, 0)]
+    assert rows_of(star.read("SourceTotals")) == totals
+    assert rows_of(star.read("UnknownKeys")) == [("store", None, "unmapped", 2, 20)]
+    assert rows_of(star.read("DimDate"), "day_name", "is_weekend") == [("Saturday", True)]
+    assert rows_of(star.read("DimStore")) == STORES
+
+
+def test_a_backfill_of_nothing_reports_no_lines_for_every_source(backfill):
+    totals = backfill().read("SourceTotals")
+    assert totals.schema.simpleString() == "struct<origin:string,accepted:bigint,superseded:bigint,written:bigint>"
+    assert rows_of(totals) == [(origin, 0, 0, 0) for origin in ("archive", "feed", "published", "workbook")]

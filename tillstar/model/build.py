@@ -39,10 +39,13 @@ def build_star(lines: DataFrame, city_regions: DataFrame | None = None, line_cou
     return Star(fact, stores, products, dates.orderBy("order_date"), locations)
 
 
-def completed(star: Star, city_regions: DataFrame) -> Star:
-    """The star with a row for every date of its fact, the weekend flag, and a location for every store's city."""
+def completed(star: Star, city_regions: DataFrame, days: DataFrame | None = None) -> Star:
+    """The star with a row for every date of its fact, the weekend flag, and a location for every store's city.
+
+    ``days`` is a summary of the fact by ``order_date``, to take the dates from instead of reading the fact.
+    """
     locations = location_dimension(star.stores, city_regions)
-    return replace(star, dates=merge_dates(star.dates, star.fact), locations=locations)
+    return replace(star, dates=merge_dates(star.dates, star.fact if days is None else days), locations=locations)
 
 
 def count_members(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Whether a star that was built elsewhere holds together."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from tillstar.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
+_KEYS = {"store": "store_id", "product": "product_id", "date": "order_date"}
 _KEYS_NAMED = 5
 
 
@@ -40,19 +42,30 @@ class IntegrityReport:
             raise IntegrityError("The star is inconsistent: " + "; ".join(keys))
 
 
-def check_integrity(star: Star) -> IntegrityReport:
+def tally_keys(fact: DataFrame, dates_by: Sequence[str] = ()) -> DataFrame:
+    """The ``lines`` and ``revenue`` of every store, product and date in a fact, told apart by ``level``.
+
+    Each date is split further by the columns ``dates_by``.
+    """
+    levels = {name: [key] for name, key in _KEYS.items()}
+    levels["date"].extend(dates_by)
+    return tally(fact, ["lines", "revenue"], levels)
+
+
+def check_integrity(star: Star, tallied: DataFrame | None = None) -> IntegrityReport:
     """Find keys that a dimension lacks (unmapped), holds twice (repeated) or holds in vain (unused).
 
-    The fact is scanned once and reduced to its keys; no line is joined.
+    The fact is scanned once and reduced to its keys; no line is joined. Given its :func:`tally_keys` as
+    ``tallied``, it is not read at all.
     """
-    keys = {"store": "store_id", "product": "product_id", "date": "order_date"}
-    as_text = {name: F.col(key).cast("string") for name, key in keys.items()}
-    used = tally(star.fact, ["lines", "revenue"], {name: [key] for name, key in keys.items()}).select(
+    tallied = tally_keys(star.fact) if tallied is None else tallied
+    as_text = {name: F.col(key).cast("string") for name, key in _KEYS.items()}
+    used = tallied.select(
         F.col(LEVEL).alias("dimension"), F.coalesce(*as_text.values()).alias("key_value"), "lines", "revenue"
     )
     held = [
         table.select(F.lit(name).alias("dimension"), as_text[name].alias("key_value"), F.lit(1).alias("held"))
-        for name, table in zip(keys, (star.stores, star.products, star.dates))
+        for name, table in zip(_KEYS, (star.stores, star.products, star.dates))
     ]
     copies, lines = F.count("held"), F.coalesce(F.sum("lines"), F.lit(0))
     problem = F.when(copies == 0, "unmapped").when(copies > 1, "repeated").when(lines == 0, "unused")

@@ -1,16 +1,18 @@
 """Backfilling one star from every place that the chain's sales are kept in, with each order counted once."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import concurrently
 from tillstar.findings import log_findings
-from tillstar.model.build import completed
+from tillstar.model.build import completed, count_members
 from tillstar.model.dimensions import attach_keys
-from tillstar.model.integrity import check_integrity
+from tillstar.model.integrity import check_integrity, tally_keys
 from tillstar.model.star import FACT_TABLE, Star
+from tillstar.model.tallying import LEVEL
 from tillstar.operators.staging import spine, union_all
 from tillstar.plans.load import REJECTED_WORKBOOKS
 from tillstar.plans.publish import write_star_tables
@@ -62,21 +64,25 @@ def consolidate_history(
     keyed = _from_origins(archive=archived.select(*FACT_COLUMNS), published=star.fact.select(*FACT_COLUMNS))
     named = _from_origins(feed=feed.lines.select(*DELIVERY, *CELL_COLUMNS), workbook=uploaded)
 
-    accepted = union_all([keyed, named])
-    superseded = stored(_superseded_versions(accepted))
+    accepted = Observation()
+    superseded = stored(_superseded_versions(union_all([keyed, named]), accepted))
     keyed, named = (lines.join(superseded, ["order_id", "version"], "left_anti") for lines in (keyed, named))
-    stores, products = (table.drop("is_new") for table in merge_members(named, star.stores, star.products))
+    merged = merge_members(named, star.stores, star.products, count_members(named))
+    stores, products = (table.drop("is_new") for table in merged)
     lines = union_all([keyed, attach_keys(named, stores, products)]).select(*FACT_COLUMNS, "origin")
 
     # The lines are written once, and checked where they lie. No reader sees them unless the block ends well.
     with Publication(spark, output_folder).update(from_scratch=True) as version:
         write_star_tables(version, {FACT_TABLE: lines})
-        whole = completed(Star(version.read(FACT_TABLE), stores, products, star.dates), city_regions)
-        integrity = check_integrity(whole)
+        fact = version.read(FACT_TABLE)
+        tallied = stored(tally_keys(fact, dates_by=["origin"]))
+        days = tallied.where(F.col(LEVEL) == "date")
+        whole = completed(Star(fact, stores, products, star.dates), city_regions, days)
+        integrity = check_integrity(whole, tallied)
         integrity.require_none("repeated")
         dimensions = {name: table for name, table in whole.tables().items() if name != FACT_TABLE}
         attachments = {
-            "SourceTotals": _source_totals(accepted, superseded, whole.fact),
+            "SourceTotals": _source_totals(accepted.get, superseded, days),
             "UnknownKeys": integrity.findings.where("problem = 'unmapped'"),
             "RejectedFiles": rejected_files,
             REJECTED_WORKBOOKS: screening.rejected,
@@ -104,17 +110,23 @@ def _from_origins(**sources: DataFrame) -> DataFrame:
     return union_all(labelled(origin, lines) for origin, lines in sources.items())
 
 
-def _superseded_versions(lines: DataFrame) -> DataFrame:
-    """Each version of an order that has a higher one, with the ``count`` of its lines."""
+def _superseded_versions(lines: DataFrame, seen: Observation) -> DataFrame:
+    """Each version of an order that has a higher one, with the ``count`` of its lines.
+
+    ``seen`` gets the number of all lines per origin. It counts after the last shuffle, where a task
+    that has to run again is not counted twice.
+    """
     age = F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("version")))
-    return lines.groupBy("order_id", "origin", "version").count().withColumn("age", age).where("age > 1").drop("age")
+    versions = lines.groupBy("order_id", "origin", "version").count().withColumn("age", age)
+    totals = [F.sum(F.when(F.col("origin") == origin, F.col("count"))).alias(origin) for origin in ORIGINS]
+    return versions.observe(seen, *totals).where("age > 1").drop("age")
 
 
-def _source_totals(accepted: DataFrame, superseded: DataFrame, written: DataFrame) -> DataFrame:
+def _source_totals(accepted: Mapping[str, int | None], superseded: DataFrame, written: DataFrame) -> DataFrame:
     counted = [
-        accepted.select("origin", F.lit(1).alias("accepted")),
+        *[spine(written.sparkSession, origin=[origin], accepted=[accepted[origin] or 0]) for origin in ORIGINS],
         superseded.select("origin", F.col("count").alias("superseded")),
-        written.select("origin", F.lit(1).alias("written")),
+        written.select("origin", F.col("lines").alias("written")),
     ]
-    rows = union_all([*counted, spine(accepted.sparkSession, origin=ORIGINS)])
+    rows = union_all(counted)
     return rows.groupBy("origin").agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in rows.columns[1:]])
